@@ -29,8 +29,8 @@ def mix_dataset(
     """
     require_apart(spark, csv, output)
     with keyed_records(spark, csv) as records:
-        drawn = checkpoint(draw_per_class(records, cap, seed, key="line_key"))
-    mix = checkpoint(shuffle_rows(drawn, seed, key="line_key").select("position", *FIELDS))
+        drawn = draw_per_class(records, cap, seed, key="line_key")
+        mix = checkpoint(shuffle_rows(drawn, seed, key="line_key").select("position", *FIELDS))
     write_csv(mix.orderBy("position").drop("position"), output)
     return mix
 

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.errors import EmptyClassError, InvalidRecordsError
+from txnrisk.errors import InvalidRecordsError
 from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.functions.labels import SAFE_LABEL
 from txnrisk.jobs.ingest import bulk_load
@@ -26,6 +26,7 @@ from txnrisk.operators.metrics import class_tallies, multiclass_quality
 from txnrisk.operators.ordering import among_highest
 from txnrisk.operators.sampling import TRAIN_SHARE, assign_split, in_balanced_sample
 from txnrisk.schema import FEATURES
+from txnrisk.sources.files import require_apart
 from txnrisk.sources.scratch import scratch_table
 from txnrisk.sources.tables import read_transactions
 
@@ -46,6 +47,7 @@ def train_binary(
 
     Returns each usable record's `binary_label`, whether it was `in_training`, and its `probability`.
     """
+    require_apart(spark, table, model)
     usable, counts, _ = validate_features(read_transactions(spark, table), on_invalid)
     pipeline = fit_balanced_forest(usable, counts, ForestSettings(num_trees, max_depth, seed))
     scored = save_and_reload(spark, pipeline, model).with_risk(usable)
@@ -70,11 +72,10 @@ def train_families(
     A label that only test records have counts as a wrong prediction, or with `on_unseen_label="error"`
     stops the job before it trains. Returns each labelled record's split and prediction.
     """
+    require_apart(spark, table, model)
     usable, counts, _ = validate_features(read_transactions(spark, table), on_invalid)
     records = assign_split(usable.where(F.isnotnull("label")), train_share, seed)
     train, test = (records.where(F.col("split") == side) for side in ("train", "test"))
-    if train.isEmpty():
-        raise EmptyClassError("there are no labelled records to train on")
     if is_strict(on_unseen_label):
         unseen = test.select("label").distinct().subtract(train.select("label").distinct()).first()
         if unseen is not None:
@@ -116,12 +117,11 @@ def train_weighted(
 
     Returns each usable record's `split`, its `row_weight` if it was trained on, and its `probability`.
     """
+    require_apart(spark, table, model)
     records = assign_split(validate_features(read_transactions(spark, table), on_invalid).records, seed=seed)
     trains = F.col("split") == "train"
     counts = count_classes(records.where(trains))
-    counts.require_both()
-    class_weights = F.lit([counts.total / (2 * size) for size in (counts.safe, counts.flagged)])
-    weighted = records.withColumn("row_weight", F.when(trains, class_weights[F.col("binary_label")]))
+    weighted = records.withColumn("row_weight", F.when(trains, counts.balancing_weight()))
 
     with training_set(weighted.where(trains), [*FEATURES, "binary_label", "row_weight"], counts.total) as training:
         pipeline = fit_binary_forest(training, ForestSettings(num_trees, max_depth, seed), weight="row_weight")
@@ -146,6 +146,7 @@ def retrain_on_false_alerts(
     training records as there are ransomware ones. Returns each usable record's `split`, the fit that
     first used it (`added_round`), and its probability under the first and the final model.
     """
+    require_apart(spark, table, model)
     settings = ForestSettings(num_trees, seed=seed)
     records = assign_split(validate_features(read_transactions(spark, table), on_invalid).records, seed=seed)
     trains, unused = F.col("split") == "train", F.isnull("added_round")

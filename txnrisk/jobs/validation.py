@@ -2,8 +2,8 @@
 
 import logging
 from collections.abc import Sequence
-from contextlib import ExitStack
 from functools import partial, reduce
+from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +18,15 @@ from txnrisk.models.fitting import (
     fit_balanced_forest,
     fit_binary_forest,
 )
-from txnrisk.models.store import save_and_reload, save_model
+from txnrisk.models.forest import Forest
+from txnrisk.models.store import Model, save_and_reload, save_model
 from txnrisk.operators.classes import ClassCounts, OnInvalid, class_count_columns, count_classes, validate_features
 from txnrisk.operators.metrics import binary_quality, ranking_areas
 from txnrisk.operators.sampling import TRAIN_SHARE, assign_split
 from txnrisk.session import run_concurrently
+from txnrisk.sources.files import require_apart
 from txnrisk.sources.scratch import scratch_table
-from txnrisk.sources.tables import read_transactions
+from txnrisk.sources.tables import read_transactions, small_table
 
 log = logging.getLogger(__name__)
 
@@ -111,6 +113,7 @@ def tune_forest(
     MLlib's `CrossValidator` cannot balance the training folds while leaving the test fold whole, so
     the folds are dealt here. Returns one row per setting and fold. Ties go to the smaller forest.
     """
+    require_apart(spark, table, model)
     usable, counts, _ = validate_features(read_transactions(spark, table), on_invalid)
     counts.require_both()
     records = usable.withColumn("fold", random_bucket("txn_id", "fold", seed, folds))
@@ -118,44 +121,53 @@ def tune_forest(
     for fold, *fold_counts in records.groupBy("fold").agg(*class_count_columns()).collect():
         sizes[fold] = ClassCounts(*fold_counts)
 
-    grid = [ForestSettings(trees, depth, seed) for trees in sorted(tree_counts) for depth in sorted(depths)]
     training_counts = {fold: counts - size for fold, size in sizes.items() if (counts - size).has_both}
-    areas = _cross_validate(records, training_counts, grid)
-    means = {settings: fmean(by_fold.values()) for settings, by_fold in areas.items() if by_fold}
-    best = max(grid, key=lambda settings: means.get(settings, 0.0))
-    log.info("Chose %d trees of depth %d", best.num_trees, best.max_depth)
-    save_model(fit_balanced_forest(usable, counts, best), model)
+    areas = _cross_validate(records, training_counts, sorted(set(tree_counts)), sorted(set(depths)), seed)
+    means = {setting: fmean(by_fold.values()) for setting, by_fold in areas.items() if by_fold}
+    best = max(areas, key=lambda setting: means.get(setting, 0.0))
+    log.info("Chose %d trees of depth %d", *best)
+    save_model(fit_balanced_forest(usable, counts, ForestSettings(*best, seed)), model)
 
     report = [
-        (s.num_trees, s.max_depth, fold, size.total, size.flagged, areas[s].get(fold), means.get(s), s == best)
-        for s in grid
+        (*setting, fold, size.total, size.flagged, by_fold.get(fold), means.get(setting), setting == best)
+        for setting, by_fold in areas.items()
         for fold, size in sizes.items()
     ]
-    return spark.createDataFrame(report, TUNING_SCHEMA)
+    return small_table(spark, report, TUNING_SCHEMA)
 
 
 def _cross_validate(
-    records: DataFrame, training_counts: dict[int, ClassCounts], grid: Sequence[ForestSettings]
-) -> dict[ForestSettings, dict[int, float]]:
-    """The ROC area of each setting on each fold that has one. A fold's fits share one cached sample."""
+    records: DataFrame, training_counts: dict[int, ClassCounts], tree_counts: list[int], depths: list[int], seed: int
+) -> dict[tuple[int, int], dict[int, float]]:
+    """Per (trees, depth), from small to large: the ROC area on each fold that has one."""
     spark = records.sparkSession
-
-    def fit_and_score(training: DataFrame, fold: int, setting: int) -> DataFrame:
-        forest = save_and_reload(spark, fit_binary_forest(training, grid[setting]))
-        scored = forest.with_risk(records.where(F.col("fold") == fold))
-        return scored.select(F.lit(setting).alias("setting"), "fold", "binary_label", "probability")
-
-    with ExitStack() as caches:
-        trials = []
-        for fold, counts in training_counts.items():
-            others = records.where(F.col("fold") != fold)
-            training = caches.enter_context(balanced_training_set(others, counts, grid[0].seed))
-            trials += [partial(fit_and_score, training, fold, setting) for setting in range(len(grid))]
-        scored = run_concurrently(spark, trials)
-
-    areas: dict[ForestSettings, dict[int, float]] = {settings: {} for settings in grid}
-    if scored:
-        measured = ranking_areas(reduce(DataFrame.union, scored), ["setting", "fold"])
+    grid = list(product(tree_counts, depths))
+
+    def score_fold(fold: int) -> DataFrame:
+        with balanced_training_set(records.where(F.col("fold") != fold), training_counts[fold], seed) as training:
+            fits = [partial(_fit_all_sizes, training, tree_counts, depth, seed) for depth in depths]
+            forests = dict(zip(depths, run_concurrently(spark, fits)))
+        scored = records.where(F.col("fold") == fold)
+        for trees, depth in grid:
+            scored = forests[depth][trees].with_risk(scored, f"risk_{trees}_{depth}")
+        risks = F.array(*(f"risk_{trees}_{depth}" for trees, depth in grid))
+        return scored.select("fold", "binary_label", F.posexplode(risks).alias("setting", "probability"))
+
+    areas: dict[tuple[int, int], dict[int, float]] = {setting: {} for setting in grid}
+    if folds := run_concurrently(spark, [partial(score_fold, fold) for fold in training_counts]):
+        measured = ranking_areas(reduce(DataFrame.union, folds), ["setting", "fold"])
         for setting, fold, area in measured.select("setting", "fold", "roc_area").dropna().collect():
             areas[grid[setting]][fold] = area
     return areas
+
+
+def _fit_all_sizes(training: DataFrame, tree_counts: list[int], depth: int, seed: int) -> dict[int, Model]:
+    """A model per tree count. The smaller ones are cut from the largest, unless only MLlib can hold that."""
+
+    def fit(trees: int) -> Model:
+        return save_and_reload(training.sparkSession, fit_binary_forest(training, ForestSettings(trees, depth, seed)))
+
+    *smaller, most = tree_counts
+    largest = fit(most)
+    shrink = largest.first_trees if isinstance(largest, Forest) else fit
+    return {trees: shrink(trees) for trees in smaller} | {most: largest}

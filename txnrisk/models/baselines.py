@@ -12,6 +12,8 @@ from txnrisk.models.fitting import training_set
 from txnrisk.operators.classes import OnInvalid, filter_flagged, validate_features
 from txnrisk.operators.features import standardise
 from txnrisk.schema import FEATURES
+from txnrisk.sources.scratch import checkpoint
+from txnrisk.sources.tables import small_table
 
 # The features that describe how coins moved, as opposed to when.
 BEHAVIOUR = ("length", "weight", "count", "looped", "neighbors", "income")
@@ -24,16 +26,15 @@ def logistic_coefficients(records: DataFrame, penalty: float = 0.01, on_invalid:
     coefficients, and shows how much of the forest's skill a straight line already has.
     """
     usable, counts, _ = validate_features(records, on_invalid)
-    counts.require_both()
-    class_weights = F.lit([counts.total / (2 * size) for size in (counts.safe, counts.flagged)])
-    weighted = standardise(usable, FEATURES).withColumn("row_weight", class_weights[F.col("binary_label")])
+    weight = counts.balancing_weight()
+    weighted = standardise(usable, FEATURES).withColumn("row_weight", weight)
     regression = LogisticRegression(
-        labelCol="binary_label", weightCol="row_weight", regParam=penalty, standardization=False, tol=1e-8
+        labelCol="binary_label", weightCol="row_weight", regParam=penalty, standardization=False
     )
     # MLlib packs and caches its own copy of the rows for the iterations.
     fitted = regression.fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(weighted))
     terms = [*zip(FEATURES, fitted.coefficients.toArray().tolist()), ("intercept", fitted.intercept)]
-    return records.sparkSession.createDataFrame(terms, "term string, coefficient double")
+    return small_table(records.sparkSession, terms, "term string, coefficient double")
 
 
 def cluster_by_behaviour(records: DataFrame, clusters: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -42,13 +43,15 @@ def cluster_by_behaviour(records: DataFrame, clusters: int = 8, seed: int = DEFA
     Returns each record's `cluster` and its `distance` to the mean of that cluster's members.
     """
     flagged = filter_flagged(records).where(is_usable(BEHAVIOUR))
-    size = flagged.count()
-    if not size:
-        return flagged.selectExpr("txn_id", "label", "int(NULL) AS cluster", "double(NULL) AS distance")
-
     logged = flagged.select("txn_id", "label", *(signed_log(name).alias(name) for name in BEHAVIOUR))
-    assembler = VectorAssembler(inputCols=list(BEHAVIOUR), outputCol="features")
-    points = assembler.transform(standardise(logged, BEHAVIOUR))
+    # Several passes follow, and these records are a small part of the table.
+    scaled = standardise(checkpoint(logged.repartition("txn_id")), BEHAVIOUR)
+    size, greatest = scaled.agg(F.count("*"), F.max(F.greatest(*BEHAVIOUR))).first()
+    if not greatest:
+        # MLlib's k-means fails unless there are two different points.
+        return scaled.selectExpr("txn_id", "label", "0 AS cluster", "0D AS distance")
+
+    points = VectorAssembler(inputCols=list(BEHAVIOUR), outputCol="features").transform(scaled)
     with training_set(points, ["features"], size) as training:
         members = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(training).transform(points)
 

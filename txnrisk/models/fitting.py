@@ -11,6 +11,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 
+from txnrisk.errors import EmptyClassError, InvalidRecordsError
 from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.operators.classes import ClassCounts, count_classes
 from txnrisk.operators.sampling import in_balanced_sample
@@ -23,6 +24,9 @@ BINARY_TREES = 100
 FAMILY_TREES = 20
 MAX_DEPTH = 5
 
+# Every node of a forest holds a weight per class, so a label column full of noise would not fit in memory.
+MAX_CLASSES = 10_000
+
 MIN_ROWS_PER_TASK = 500
 MAX_ROWS_PER_TASK = 1_000_000
 
@@ -97,4 +101,9 @@ def fit_family_forest(labelled: DataFrame, size: int, settings: ForestSettings)
         settings.classifier("label_index"),
     ]
     with training_set(labelled, [*FEATURES, "label"], size) as training:
+        classes = training.select("label").distinct().count()
+        if not classes:
+            raise EmptyClassError("there are no labelled records to train on")
+        if classes > MAX_CLASSES:
+            raise InvalidRecordsError(f"{classes} different labels are more than the {MAX_CLASSES} a forest can take")
         return Pipeline(stages=stages).fit(training)

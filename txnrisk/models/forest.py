@@ -90,7 +90,7 @@ class Forest:
         self.class_labels = list(class_labels)
         self._scales = list(zip(multipliers, divisors, strict=True))
 
-        nodes = nodes.sort_by("node_id")
+        self._nodes = nodes = nodes.sort_by("node_id")
         weights = nodes["class_weights"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
         node_weight = weights.sum(axis=1, keepdims=True)
         shares = np.divide(weights, node_weight, out=np.zeros_like(weights), where=node_weight > 0)
@@ -117,6 +117,12 @@ class Forest:
         self._index = LeafIndex.of(above[leaves], up_to[leaves], group, slot)
         self._shares, self._risk, self._credits = by_slot(shares), by_slot(risk), by_slot(credits)
 
+    def first_trees(self, count: int) -> Self:
+        """A smaller forest. Trees are grown independently, so it is as good as one fitted at that size."""
+        tree = self._nodes["tree_id"].to_numpy()
+        kept = self._nodes.filter(np.isin(tree, np.unique(tree)[:count]))
+        return type(self)(kept, self.class_labels, *zip(*self._scales))
+
     def transform(self, records: DataFrame) -> DataFrame:
         """Add `raw_prediction` (class shares summed over the trees), `probability` and `prediction`."""
         return (

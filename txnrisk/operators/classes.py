@@ -39,6 +39,11 @@ class ClassCounts:
         """Whether there is something to tell apart."""
         return self.safe > 0 and self.flagged > 0
 
+    def balancing_weight(self) -> Column:
+        """The weight of a row that gives both classes the same total, and all rows a mean of 1."""
+        self.require_both()
+        return self.total / (2 * F.when(F.col("binary_label") == 0, self.safe).otherwise(self.flagged).cast("double"))
+
     def require_both(self) -> None:
         """Stop with a plain message when a class is empty."""
         if not self.has_both:

@@ -1,10 +1,13 @@
 """Records to JSON messages and back, for batches and streams alike."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import evaluated_once
 from txnrisk.functions.features import is_usable, unusable_features
+from txnrisk.functions.labels import SAFE_LABEL, names_family
 from txnrisk.schema import FIELDS, MESSAGE_KEY, RECORD_SCHEMA
 
 # Strict JSON, except that senders write NaN and the infinities bare.
@@ -13,6 +16,11 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "true",
     "columnNameOfCorruptRecord": "_fault",
 }
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# Spellings of infinity that Spark's parser takes but the message format does not.
+FOREIGN_INFINITY = r"(?:[+-]?INF|\+Infinity)"
+QUOTED_FOREIGN_INFINITY = rf'("(?:weight|income)"\s*:\s*)"{FOREIGN_INFINITY}"'
 
 
 def encode_records(records: DataFrame) -> DataFrame:
@@ -28,17 +36,32 @@ def decode_records(messages: DataFrame) -> DataFrame:
     gives ten nulls.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, f"{RECORD_SCHEMA}, _fault string", JSON_OPTIONS)
-    # Spark may keep the fields it read before a syntax error, so faulty messages get a second look.
-    record = F.when(F.isnull("_parsed._fault") | _is_json_object(text), F.col("_parsed"))
+    # Spark may keep the fields it read before a syntax error, and is lenient about infinities. The few
+    # messages where either could matter are parsed again.
+    infinite = (F.abs("_parsed.weight") == math.inf) | (F.abs("_parsed.income") == math.inf)
+    doubtful = F.isnotnull("_parsed._fault") | infinite
+    strictly = F.when(_is_json_object(text), _parse(F.regexp_replace(text, QUOTED_FOREIGN_INFINITY, "$1null")))
     return (
-        messages.withColumn("_parsed", parsed)
-        .select(*messages.columns, evaluated_once(record).alias("_record"))
+        messages.withColumn("_parsed", _parse(text))
+        .withColumn("_parsed", F.when(doubtful, strictly).otherwise(F.col("_parsed")))
+        .withColumn("_record", evaluated_once(F.col("_parsed")))
         .select(*messages.columns, "_record.*")
         .drop("_fault")
     )
 
 
+def decode_flagged(messages: DataFrame) -> DataFrame:
+    """`decode_records` for only the messages whose label names a ransomware family.
+
+    Parsing is most of the cost and most messages are safe. A message whose one closing brace follows the
+    safe label is either safe or malformed, so it is dropped unparsed.
+    """
+    text = F.col("value").cast("string")
+    ends_safe = text.endswith(f', "label": "{SAFE_LABEL}"}}') | text.endswith(f',"label":"{SAFE_LABEL}"}}')
+    plainly_safe = ends_safe & (F.instr(text, "}") == F.length(text))
+    return decode_records(messages.where(~plainly_safe)).where(names_family())
+
+
 def dead_letters(decoded: DataFrame) -> DataFrame:
     """The decoded messages that no model can score, unchanged, with the `reason` and the `fields` at fault."""
     value = F.col("value")
@@ -52,5 +75,10 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
     return rejected.select(*MESSAGE_KEY, "sent_at", "value", "reason", fields)
 
 
+def _parse(text: Column) -> Column:
+    return F.from_json(text, f"{RECORD_SCHEMA}, _fault string", JSON_OPTIONS)
+
+
 def _is_json_object(text: Column) -> Column:
-    return F.from_json(text, "map<string, string>", JSON_OPTIONS).isNotNull()
+    parses = F.from_json(text, "map<string, string>", JSON_OPTIONS).isNotNull()
+    return parses & ~F.regexp_replace(text, JSON_STRING, "").rlike(FOREIGN_INFINITY)

@@ -58,7 +58,7 @@ def draw_per_class(records: DataFrame, cap: int, seed: int = DEFAULT_SEED, key:
             passing[label] += count
 
     bound = F.lit(bounds)[F.col("binary_label")]
-    candidates = checkpoint(drawn.where(ceiling <= bound))
+    candidates = checkpoint(drawn.where(ceiling <= bound).repartition("_draw"))
     block = F.floor(F.col("_draw") / bound * _block_count(records))
     ranked = with_position(candidates, ["_draw", key], ["binary_label"], block)
     return ranked.where(F.col("position") < cap).drop("_draw", "position")

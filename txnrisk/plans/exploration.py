@@ -137,17 +137,20 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEATURE_CORRELATIONS_SQL = f"""
-WITH ranks AS (
-    SELECT txn_id, name, place,
-           rank() OVER (PARTITION BY name ORDER BY x) + (count(*) OVER (PARTITION BY name, x) - 1) / 2 AS r
+WITH names AS (SELECT unnest({sql.FEATURE_NAMES} || ['binary_label']) AS name, unnest(range(9)) AS place),
+ranks AS (
+    SELECT txn_id, place,
+           rank() OVER (PARTITION BY place ORDER BY x) + (count(*) OVER (PARTITION BY place, x) - 1) / 2 AS r
     FROM (
-        SELECT txn_id, unnest({sql.FEATURE_NAMES} || ['binary_label']) AS name, unnest(range(9)) AS place,
-               unnest({sql.FEATURE_LIST} || [{sql.BINARY_LABEL}]) AS x
+        SELECT txn_id, unnest(range(9)) AS place, unnest({sql.FEATURE_LIST} || [{sql.BINARY_LABEL}]) AS x
         FROM txn_records WHERE {sql.USABLE}
     )
 )
-SELECT a.name AS first_name, b.name AS second_name, nullif(corr(a.r, b.r), 'NaN'::DOUBLE) AS correlation
-FROM ranks a JOIN ranks b ON a.txn_id = b.txn_id AND a.place < b.place GROUP BY a.name, b.name
+SELECT earlier.name AS first_name, later.name AS second_name, (
+    SELECT nullif(corr(a.r, b.r), 'NaN'::DOUBLE) FROM ranks a JOIN ranks b USING (txn_id)
+    WHERE a.place = earlier.place AND b.place = later.place
+) AS correlation
+FROM names earlier JOIN names later ON earlier.place < later.place
 """
 
 

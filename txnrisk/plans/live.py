@@ -37,10 +37,10 @@ def archive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 ARCHIVE_ALERTS_SQL = f"SELECT {sql.TEN_FIELDS} FROM {_ALERT_MESSAGES}"
 
 
-def stream_replay_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_replay_from_time(spark: SparkSession, data_dir: str, *, start: str = REPLAY_FROM) -> DataFrame:
     """The alerts from a chosen moment on, as after an outage."""
     table, progress = _table_and_progress(spark)
-    alerts.replay_alerts(spark, MESSAGES.path(data_dir), table, progress, start=REPLAY_FROM, drain=True).wait()
+    alerts.replay_alerts(spark, MESSAGES.path(data_dir), table, progress, start=start, drain=True).wait()
     return read_table(spark, table, alerts.REPLAYED_SCHEMA)
 
 

@@ -11,8 +11,6 @@ from txnrisk.schema import FEATURES
 from txnrisk.sources.data_folder import RECORDS
 from txnrisk.sources.scratch import scratch_path
 
-SAMPLE_CAP = 1000
-
 
 def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a label, and how training and alerting treat it."""
@@ -66,9 +64,9 @@ def undersample_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.undersample(spark, RECORDS.path(data_dir))
 
 
-def sample_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly 1000 random records of each class, or all of a smaller class."""
-    return draw_per_class(RECORDS.read(spark, data_dir), SAMPLE_CAP)
+def sample_per_class(spark: SparkSession, data_dir: str, *, cap: int = 1000) -> DataFrame:
+    """Exactly `cap` random records of each class, or all of a smaller class."""
+    return draw_per_class(RECORDS.read(spark, data_dir), cap)
 
 
 def shuffle_records(spark: SparkSession, data_dir: str) -> DataFrame:

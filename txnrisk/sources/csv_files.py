@@ -35,10 +35,10 @@ def read_csv_typed(
     return spark.read.csv(path, RECORD_SCHEMA, header=True, mode=mode, multiLine=line_breaks, **DIALECT)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Read files of one unknown layout, taking names from the header and types from a pass over the data."""
     require_input(spark, path)
-    return spark.read.csv(path, header=True, inferSchema=True, **DIALECT)
+    return spark.read.csv(path, header=True, inferSchema=True, multiLine=line_breaks, **DIALECT)
 
 
 def stream_csv_typed(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +32,12 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     return table.select("txn_id", *FIELDS)
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A handful of figures as a DataFrame. Going through Arrow keeps Python workers out of every use of it."""
+    declared = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(list(zip(*rows)), declared.names), declared)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole table and return it, read back."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.dates import utc_date
-from txnrisk.operators.classes import filter_flagged
 from txnrisk.operators.lookup import Lookup
 from txnrisk.operators.messages import dead_letters
 from txnrisk.reports.addresses import ransomware_history
@@ -12,7 +11,7 @@ from txnrisk.schema import FIELDS, MESSAGE_KEY, MESSAGE_KEY_SCHEMA, MESSAGE_SCHE
 from txnrisk.sources import files
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.topics import EARLIEST, Topic
-from txnrisk.streaming.records import stream_records
+from txnrisk.streaming.records import stream_flagged, stream_records
 from txnrisk.streaming.runner import StreamJob, to_batch_partitions, to_console, to_table
 
 REPLAYED_SCHEMA = f"{MESSAGE_KEY_SCHEMA}, sent_at timestamp, {RECORD_SCHEMA}"
@@ -26,7 +25,7 @@ def archive_alerts(
     spark: SparkSession, topic: Topic | str, alerts: str, progress: str, *, drain: bool = False
 ) -> StreamJob:
     """Append every record of the topic that is labelled as ransomware to a table, and show it on the console."""
-    flagged = filter_flagged(stream_records(spark, topic, progress)).select(*FIELDS)
+    flagged = stream_flagged(spark, topic, progress).select(*FIELDS)
     return StreamJob({"table": to_table(flagged, alerts), "console": to_console(flagged)}, progress, drain)
 
 
@@ -38,7 +37,7 @@ def replay_alerts(
     Given a moment, each partition starts at its first message sent then or later, and all that follow
     count. `start` applies to the first start only.
     """
-    flagged = filter_flagged(stream_records(spark, topic, progress, start))
+    flagged = stream_flagged(spark, topic, progress, start)
     return StreamJob({"table": to_table(flagged.select(*MESSAGE_KEY, "sent_at", *FIELDS), alerts)}, progress, drain)
 
 
@@ -69,7 +68,7 @@ def archive_unique_alerts(
         finally:
             sendings.unpersist()
 
-    flagged = filter_flagged(stream_records(spark, topic, progress)).select(
+    flagged = stream_flagged(spark, topic, progress).select(
         "sent_at", *FIELDS, F.unhex(F.sha2("value", 256)).alias("digest"), utc_date("sent_at").alias("sent_on")
     )
     files.make_folder(spark, alerts)

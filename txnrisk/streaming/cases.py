@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.dates import MICROS_PER_MINUTE
 from txnrisk.functions.features import total_income
-from txnrisk.operators.classes import filter_flagged
 from txnrisk.operators.lookup import Lookup
 from txnrisk.schema import MESSAGE_KEY
 from txnrisk.session import session_settings
 from txnrisk.sources.topics import Topic
 from txnrisk.sources.updates import KeyedTable
-from txnrisk.streaming.records import stream_records
+from txnrisk.streaming.records import stream_flagged
 from txnrisk.streaming.runner import StreamJob, to_keyed_table
 
 SPAN_SCHEMA = "address string, first_at timestamp, last_at timestamp, alerts bigint, total_income double"
@@ -75,7 +74,7 @@ def track_incidents(
 
 
 def _addressed_alerts(spark: SparkSession, topic: Topic | str, progress: str) -> DataFrame:
-    return filter_flagged(stream_records(spark, topic, progress)).where(F.isnotnull("address"))
+    return stream_flagged(spark, topic, progress).where(F.isnotnull("address"))
 
 
 def _span_columns() -> list[Column]:

@@ -11,11 +11,10 @@ from txnrisk.functions.features import total_income
 from txnrisk.functions.labels import binary_label
 from txnrisk.functions.verdicts import ALERT_THRESHOLD, raises_alert
 from txnrisk.models.store import load_binary_model
-from txnrisk.operators.classes import filter_flagged
 from txnrisk.session import session_settings
 from txnrisk.sources.topics import Topic
 from txnrisk.sources.updates import KeyedTable
-from txnrisk.streaming.records import stream_records, usable_messages
+from txnrisk.streaming.records import stream_flagged, stream_records, usable_messages
 from txnrisk.streaming.runner import StreamJob, to_keyed_table
 
 # Tasks reduce their messages to a row per window before the shuffle. The cluster's usual shuffle width
@@ -43,7 +42,7 @@ def count_hourly_alerts(
 ) -> StreamJob:
     """Keep the number and income of labelled alerts per UTC hour and family."""
     hours = (
-        filter_flagged(stream_records(spark, topic, progress))
+        stream_flagged(spark, topic, progress)
         .groupBy(F.window("sent_at", "1 hour"), "label")
         .agg(F.count("*").alias("alerts"), total_income())
         .select(F.col("window.start").alias("hour_start"), "label", "alerts", "total_income")

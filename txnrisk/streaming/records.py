@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.features import is_usable, unusable_features
 from txnrisk.operators.classes import OnInvalid, is_strict
-from txnrisk.operators.messages import decode_records
+from txnrisk.operators.messages import decode_flagged, decode_records
 from txnrisk.schema import MESSAGE_KEY
 from txnrisk.sources.topics import EARLIEST, Topic, open_topic
 from txnrisk.streaming.runner import VALIDATION_METRICS
@@ -16,6 +16,11 @@ def stream_records(spark: SparkSession, topic: Topic | str, progress: str, start
     return decode_records(open_topic(topic).stream(spark, start, progress))
 
 
+def stream_flagged(spark: SparkSession, topic: Topic | str, progress: str, start: str = EARLIEST) -> DataFrame:
+    """`stream_records` for only the messages whose label names a ransomware family."""
+    return decode_flagged(open_topic(topic).stream(spark, start, progress))
+
+
 def usable_messages(records: DataFrame, on_invalid: OnInvalid = "skip") -> DataFrame:
     """The messages that a model can score. The others are counted with each batch, or stop the stream."""
     usable = is_usable()

@@ -65,9 +65,10 @@ def score_and_retrain(
     total cost of retraining in line with the data. It is promoted if its ROC area on held-out
     addresses beats the champion's by `min_gain`.
     """
-    champion = Champion(spark, f"{output}/models", model_name or "initial", load_binary_model(spark, model, model_name))
-    settings = ForestSettings(num_trees, seed=seed)
-    trainer = Trainer(read_transactions(spark, table), output, champion, settings, min_new_flagged, min_growth, min_gain)
+    first_model = load_binary_model(spark, model, model_name)
+    champion = Champion(spark, f"{output}/models", model_name or "initial", first_model)
+    past_records, settings = read_transactions(spark, table), ForestSettings(num_trees, seed=seed)
+    trainer = Trainer(past_records, output, champion, settings, min_new_flagged, min_growth, min_gain)
 
     def score(batch: DataFrame) -> DataFrame:
         name, scorer = champion.current()

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnrisk.sources.files import make_folder
@@ -18,6 +18,7 @@ VALIDATION_METRICS = "validation"
 
 POLL_SECONDS = 1
 CONSOLE_ROWS = 20
+CONSOLE_WIDTH = 40
 
 
 class StreamJob:
@@ -107,6 +108,14 @@ def to_keyed_table(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter
     return aggregates.writeStream.outputMode("update").foreachBatch(table.upsert)
 
 
-def to_console(rows: DataFrame, shown: int = CONSOLE_ROWS) -> DataStreamWriter:
-    """Print the first rows of each batch. Spark's console sink would fetch the whole batch to do that."""
-    return rows.writeStream.foreachBatch(lambda batch, _: batch.show(shown))
+def to_console(rows: DataFrame, order: Column | None = None) -> DataStreamWriter:
+    """Print the first rows of each batch. Spark's console sink would fetch the whole batch to do that.
+
+    Without an `order`, only as much of the batch is computed as it takes to find those rows.
+    """
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        (batch if order is None else batch.orderBy(order)).show(CONSOLE_ROWS, truncate=CONSOLE_WIDTH)
+
+    return rows.writeStream.foreachBatch(show)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.verdicts import ALERT_THRESHOLD, raises_alert, verdict_columns
 from txnrisk.models.store import Model, load_binary_model
-from txnrisk.operators.classes import OnInvalid, filter_flagged
+from txnrisk.operators.classes import OnInvalid
 from txnrisk.schema import FIELDS, MESSAGE_KEY, MESSAGE_KEY_SCHEMA, RECORD_SCHEMA
 from txnrisk.sources.scratch import scratch_path
 from txnrisk.sources.topics import LATEST, Topic
-from txnrisk.streaming.records import stream_records, usable_messages
+from txnrisk.streaming.records import stream_flagged, stream_records, usable_messages
 from txnrisk.streaming.runner import StreamJob, to_console, to_table
 
 VERDICT_SCHEMA = (
@@ -52,7 +52,8 @@ def score_stream(
     usable = usable_messages(stream_records(spark, topic, progress, start), on_invalid)
     judged = message_verdicts(usable, scorer, model_name or model.rstrip("/").rpartition("/")[2], threshold)
     if verdicts is None:
-        return StreamJob({"console": to_console(judged.drop(*MESSAGE_KEY, "model_name"))}, progress, drain)
+        most_certain_first = to_console(judged.drop(*MESSAGE_KEY, "model_name"), F.desc("certainty"))
+        return StreamJob({"console": most_certain_first}, progress, drain)
     return StreamJob({"table": to_table(judged, verdicts)}, progress, drain)
 
 
@@ -78,7 +79,7 @@ def fan_out(
     scored = load_binary_model(spark, model, model_name).with_risk(usable_messages(records))
     routes = {
         "history": records.where(F.greatest(*map(F.isnotnull, FIELDS))),
-        "label_alerts": filter_flagged(records),
+        "label_alerts": stream_flagged(spark, topic, progress),
         "model_alerts": scored.where(raises_alert(threshold=threshold)),
     }
     outputs = {sink: to_table(routes[sink].select(*MESSAGE_KEY, *FIELDS), f"{output}/{sink}") for sink in sinks}
