@@ -1,7 +1,10 @@
 """Comparing a DataFrame with expected rows or with the result of DuckDB SQL."""
 
+import contextlib
+import io
 import math
 import os
+import re
 from pathlib import Path
 
 import duckdb
@@ -37,6 +40,18 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         assert _same(got, wanted, tolerance), f"got {got}, expected {wanted}"
 
 
+def plan_of(result):
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def operators_of(result):
+    """The names of the physical operators, one for each time that it occurs."""
+    return re.findall(r"^\(\d+\) (\w+)", plan_of(result), re.MULTILINE)
+
+
 def _in_utc(table):
     naive = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in table.schema]
     return table.cast(pa.schema(naive))
