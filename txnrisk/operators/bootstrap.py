@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.operators.ordering import running_totals
+from txnrisk.session import shuffle_width
 
 REDRAWS = 10_000
 KINDS_PER_TASK = 2_000
@@ -50,32 +51,27 @@ def clustered_rate_interval(
         F.collect_list("clusters").over(group).alias("shard_sizes"),
         (F.sum("hits").over(group) / F.sum("rows").over(group)).alias("estimate"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by), 1).alias("seed"),
-    ).repartition(rows.sparkSession.sparkContext.defaultParallelism, *by, "shard")
-
-    @F.pandas_udf("rows array<bigint>, hits array<bigint>")
-    def redraw(kinds: pd.Series, shard_sizes: pd.Series, shard: pd.Series, seeds: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(redraw_shard, kinds, shard_sizes, shard, seeds), columns=["rows", "hits"])
-
-    drawn = tasks.withColumn("drawn", redraw("kinds", "shard_sizes", "shard", "seed"))
-    totals = F.posexplode(F.arrays_zip("drawn.rows", "drawn.hits")).alias("redraw", "total")
+    )
+    drawn_schema = tasks.selectExpr(*by, "estimate", "0L AS redraw", "0L AS rows", "0L AS hits").schema
     rates = (
-        drawn.select(*by, "estimate", totals)
+        tasks.repartition(shuffle_width(rows.sparkSession), *by, "shard")
+        .groupBy(*by, "shard")
+        .applyInPandas(redraw_shard, drawn_schema)
         .groupBy(*by, "estimate", "redraw")
-        .agg((F.sum("total.hits") / F.sum("total.rows")).alias("rate"))
+        .agg((F.sum("hits") / F.sum("rows")).alias("rate"))
     )
     tail = (1 - level) / 2
     bounds = F.percentile("rate", [tail, 1 - tail])
     return rates.groupBy(*by, "estimate").agg(bounds[0].alias("low"), bounds[1].alias("high"))
 
 
-def redraw_shard(
-    kinds: np.ndarray, shard_sizes: np.ndarray, shard: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and the hits that one shard contributes to each redraw of its group."""
+def redraw_shard(task: pd.DataFrame) -> pd.DataFrame:
+    """The `rows` and `hits` that one shard contributes to each `redraw` of its group."""
+    (group,) = task.to_dict("records")
+    shard, kinds, shard_sizes, seed = map(group.pop, ("shard", "kinds", "shard_sizes", "seed"))
     # All shards of a group make this same first draw, so their picks add up to the group's size.
     shared = np.random.default_rng([seed, 0])
-    chances = shard_sizes / shard_sizes.sum()
-    picks = shared.multinomial(shard_sizes.sum(), chances, REDRAWS)[:, shard]
+    picks = shared.multinomial(shard_sizes.sum(), shard_sizes / shard_sizes.sum(), REDRAWS)[:, shard]
 
     own = np.random.default_rng([seed, shard + 1])
     left = shard_sizes[shard]
@@ -85,4 +81,4 @@ def redraw_shard(
         picks, left = picks - taken, left - clusters
         rows += taken * kind_rows
         hits += taken * kind_hits
-    return rows, hits
+    return pd.DataFrame(group | {"redraw": np.arange(REDRAWS), "rows": rows, "hits": hits})

@@ -8,18 +8,26 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.features import finite_value
 from txnrisk.schema import FEATURES
+from txnrisk.session import shuffle_width
 
 # A summary misplaces at most 0.5 / GRID_POINTS + 1 / SKETCH_ACCURACY = 0.06% of a feature's values.
 GRID_POINTS = 1000
 SKETCH_ACCURACY = 10_000
 
-# The sketches of the scanning tasks are merged in this many groups, not all by one task.
 MERGE_GROUPS = 256
 
 
+def merge_group() -> Column:
+    """An extra grouping key, so that the sketches of all scanning tasks are not merged by one task."""
+    return F.spark_partition_id() % MERGE_GROUPS
+
+
 def frequent_hashes(rows: DataFrame, keys: Sequence[str], share: float) -> list[int]:
     """At most 1 / `share` key hashes, among them that of every key with `share` of the rows or more."""
-    return rows.select(F.xxhash64(*keys).alias("hash")).freqItems(["hash"], share).first()[0]
+    spark = rows.sparkSession
+    # One task merges all sketches, so their number follows the cluster's size rather than the data's.
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_width(spark))
+    return rows.select(F.xxhash64(*keys).alias("hash")).coalesce(tasks).freqItems(["hash"], share).first()[0]
 
 
 def is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
@@ -41,7 +49,7 @@ def summarise_features(records: DataFrame, by: str) -> DataFrame:
     ranks = json.dumps([(point + 0.5) / GRID_POINTS for point in range(GRID_POINTS)])
     grid = F.percentile_approx("value", F.from_json(F.lit(ranks), "array<double>"), SKETCH_ACCURACY)
     return (
-        values.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        values.withColumn("merge_group", merge_group())
         .groupBy(by, "feature", "merge_group")
         .agg(grid.alias("grid"), F.count("*").alias("mass"), F.avg("value").alias("mean"))
         .select(by, "feature", F.explode("grid").alias("value"), "mass", "mean")

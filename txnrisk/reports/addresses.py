@@ -1,12 +1,12 @@
 """What a transaction table says about its addresses. A single service address may hold a third of it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.features import total_income
 from txnrisk.functions.labels import SAFE_LABEL, names_family
 from txnrisk.operators.classes import filter_flagged
-from txnrisk.operators.sketches import frequent_hashes, is_among
+from txnrisk.operators.sketches import frequent_hashes, is_among, merge_group
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -25,7 +25,7 @@ def profile_addresses(records: DataFrame) -> DataFrame:
         .agg((F.grouping("label") == 0).alias("is_label"), F.count("*").alias("records"), total_income())
     )
 
-    def records_where(condition):
+    def records_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("records")).otherwise(0))
 
     return facets.groupBy("address").agg(
@@ -54,10 +54,14 @@ def distinct_addresses_by_year(records: DataFrame) -> DataFrame:
     Only sketches are shuffled, and the running figure is the union of the yearly ones.
     """
     # The sketch would ignore the empty address, so it is fed hashes.
+    sketch = F.hll_sketch_agg(F.xxhash64("address"), SKETCH_BITS)
     yearly = (
         records.dropna(subset=["address", "year", "label"])
+        .withColumn("merge_group", merge_group())
+        .groupBy("label", "year", "merge_group")
+        .agg(F.count("*").alias("records"), sketch.alias("sketch"))
         .groupBy("label", "year")
-        .agg(F.count("*").alias("records"), F.hll_sketch_agg(F.xxhash64("address"), SKETCH_BITS).alias("sketch"))
+        .agg(F.sum("records").alias("records"), F.hll_union_agg("sketch").alias("sketch"))
     )
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("label").orderBy("year"))
     return yearly.select(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.features import finite_value
@@ -20,7 +20,7 @@ PERCENTILES = (1, 25, 50, 75, 95, 99)
 def profile_features(records: DataFrame) -> DataFrame:
     """Per class and feature: its gaps, and the range, mean and spread of its finite values."""
 
-    def profile(name: str):
+    def profile(name: str) -> Column:
         value = finite_value(name)
         return F.struct(
             F.lit(name).alias("feature"),

@@ -1,6 +1,6 @@
 """How saved models behave on a transaction table. Records without eight finite features are left out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import first_greatest
@@ -137,7 +137,7 @@ def feature_importance(records: DataFrame, model: Model, seed: int = DEFAULT_SEE
     """
     usable = usable_records(records).select("txn_id", "binary_label", *FEATURES)
 
-    def variant(scrambled: str):
+    def variant(scrambled: str) -> Column:
         values = (F.col(f"dealt.{name}" if name == scrambled else name).alias(name) for name in FEATURES)
         return F.struct(F.lit(scrambled).alias("scrambled"), *values)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.confusion import (
@@ -40,7 +40,7 @@ def verdicts(score_log: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFr
 def per_class_report(score_log: DataFrame) -> DataFrame:
     """Per model and class: precision, recall and F1, beside the overall figures that hide them."""
 
-    def one_class(label: int, hits: str, false_calls: str, misses: str):
+    def one_class(label: int, hits: str, false_calls: str, misses: str) -> Column:
         support, predicted = F.col(hits) + F.col(misses), F.col(hits) + F.col(false_calls)
         return F.struct(
             F.lit(label).alias("binary_label"),

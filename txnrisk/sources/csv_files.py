@@ -1,7 +1,7 @@
 """Headed UTF-8 CSV files of transaction records."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +32,8 @@ def read_csv_typed(
     for files whose quoted cells may span lines, at the price of one task per file.
     """
     require_input(spark, path)
-    return spark.read.csv(path, RECORD_SCHEMA, header=True, mode=mode, multiLine=line_breaks, **DIALECT)
+    records = spark.read.csv(path, RECORD_SCHEMA, header=True, mode=mode, multiLine=line_breaks, **DIALECT)
+    return records.select(*FIELDS)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
@@ -95,7 +96,7 @@ def numbered_lines(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTE
         yield numbered.select("file_name", (F.col("start") + F.col("place")).alias("line_no"), "line")
 
 
-def _one_piece_per_task(spark: SparkSession, piece_bytes: int):
+def _one_piece_per_task(spark: SparkSession, piece_bytes: int) -> AbstractContextManager[None]:
     sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
     never_repacked = {"spark.sql.files.maxPartitionNum": str(2**31 - 1)}
     return session_settings(spark, dict.fromkeys(sizes, str(piece_bytes)) | never_repacked)

@@ -127,32 +127,35 @@ class Trainer:
     def learn(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. Repeating it after a failure leads to the same decision."""
         spark = self.past_records.sparkSession
+        arrived = count_classes(write_table(batch, f"{self.output}/labelled/batch={batch_id}")).flagged
+        tally = json.loads(files.read_text(spark, self._tally_path(batch_id - 1))) if batch_id else {}
+        tried, new = tally.get("tried", 0), tally.get("new", 0) + arrived
+        if new >= max(self.min_new_flagged, self.min_growth * tried) and self._hold_trial(batch_id):
+            tried, new = tried + new, 0
+        files.write_text(spark, self._tally_path(batch_id), json.dumps({"tried": tried, "new": new}))
+
+    def _tally_path(self, batch_id: int) -> str:
+        """Where the ransomware messages up to a batch are counted: those before the last trial, and since."""
+        return f"{self.output}/labelled/batch={batch_id}/_tally.json"
+
+    def _hold_trial(self, batch_id: int) -> bool:
+        """Fit and judge a challenger. False if the training or the held-out records still lack a class."""
+        spark = self.past_records.sparkSession
         name = f"retrained-{batch_id:010d}"
         if self.champion.current()[0] == name:
-            return
-        write_table(batch, f"{self.output}/labelled/batch={batch_id}")
-        stored = read_table(spark, f"{self.output}/labelled", f"{TRANSACTION_SCHEMA}, batch bigint")
-        messages = usable_records(stored)
-        if not self._is_due(messages, batch_id):
-            return
-
-        training = self._past_sample.unionByName(self._balanced(messages).drop("batch"))
+            return True
+        messages = usable_records(read_table(spark, f"{self.output}/labelled", TRANSACTION_SCHEMA))
         held_out = messages.where(self._is_held_out())
-        counts = count_classes(training)
+        sample = self._past_sample.unionByName(self._balanced(messages))
+        counts = count_classes(sample)
         if not (counts.has_both and count_classes(held_out).has_both):
-            return
-        with training_set(training, [*FEATURES, "binary_label"], counts.total) as cached:
-            pipeline = fit_binary_forest(cached, self.settings)
-        self._judge(name, save_and_reload(spark, pipeline, self.champion.path_of(name)), held_out, batch_id)
-
-    def _is_due(self, messages: DataFrame, batch_id: int) -> bool:
-        trials = files.matching(messages.sparkSession, f"{self.output}/trials/*.json")
-        tried = [int(trial.rpartition("/")[2].removesuffix(".json")) for trial in trials]
-        is_new = F.col("batch") > max((earlier for earlier in tried if earlier < batch_id), default=-1)
-        new, old = messages.where("binary_label = 1").agg(F.count_if(is_new), F.count_if(~is_new)).first()
-        return new >= max(self.min_new_flagged, self.min_growth * old)
-
-    def _judge(self, name: str, challenger: Model, held_out: DataFrame, batch_id: int) -> None:
+            return False
+        with training_set(sample, [*FEATURES, "binary_label"], counts.total) as training:
+            pipeline = fit_binary_forest(training, self.settings)
+        self._judge(name, save_and_reload(spark, pipeline, self.champion.path_of(name)), held_out)
+        return True
+
+    def _judge(self, name: str, challenger: Model, held_out: DataFrame) -> None:
         champion_name, champion = self.champion.current()
         scored = challenger.with_risk(champion.with_risk(held_out, "champion_area"), "challenger_area")
         scores = scored.unpivot("binary_label", ["champion_area", "challenger_area"], "model", "probability")
@@ -160,7 +163,7 @@ class Trainer:
         promoted = areas["challenger_area"] >= areas["champion_area"] + self.min_gain
         trial = json.dumps({"challenger": name, "champion": champion_name, **areas, "promoted": promoted})
         log.info("Trial: %s", trial)
-        files.write_text(held_out.sparkSession, f"{self.output}/trials/{batch_id:010d}.json", trial)
+        files.write_text(held_out.sparkSession, f"{self.output}/trials/{name}.json", trial)
         if promoted:
             self.champion.promote(name)
 
