@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import HEADER, NAN, ODD_LINES, csv_line, fields, record, write_csv_file, write_records
 from tests.compare import assert_same_rows
@@ -123,6 +124,8 @@ def test_only_new_files_are_loaded_even_after_a_crash(spark, tmp_path):
     deliver(tmp_path / "in", [record()], "second.csv")
     for _ in range(2):
         assert_same_rows(load(), [("first one.csv", 1)] * 2 + [("second.csv", 2)])
+    with pytest.raises(StreamingQueryException, match="another progress folder"):
+        ingest.load_new_files(spark, f"{tmp_path}/in", f"{tmp_path}/table", f"{tmp_path}/other progress")
 
 
 STAYING = [record(day=1), record(day=1), record(address="ADDR"), record(year=2016), record(year=None)]

@@ -1,15 +1,16 @@
-"""Topics, keyed tables and scratch space."""
+"""Topics, tables and scratch space."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from tests.builders import record, record_frame
 from txnrisk.errors import JobError
 from txnrisk.schema import MESSAGE_SCHEMA
 from txnrisk.session import session_settings
 from txnrisk.sources.scratch import scratch_path, scratch_table, shared_folder
-from txnrisk.sources.tables import small_table
+from txnrisk.sources.tables import read_transactions, small_table
 from txnrisk.sources.topics import FolderTopic, KafkaTopic, as_messages, open_topic
 from txnrisk.sources.updates import KeyedTable
 
@@ -42,6 +43,17 @@ def test_kafka_rows_take_the_shape_of_message_files(spark):
     assert as_messages(spark.createDataFrame([], connector)).dtypes == spark.createDataFrame([], MESSAGE_SCHEMA).dtypes
 
 
+def test_records_without_ids_get_the_same_ones_however_the_files_are_split(spark, tmp_path):
+    record_frame(spark, [record()] * 40).repartition(4).drop("txn_id").write.parquet(f"{tmp_path}/table")
+
+    def ids(bytes_per_task):
+        settings = {"spark.sql.files.maxPartitionBytes": bytes_per_task, "spark.sql.files.minPartitionNum": "1"}
+        with session_settings(spark, settings):
+            return {row["txn_id"] for row in read_transactions(spark, f"{tmp_path}/table").collect()}
+
+    assert len(ids("1k")) == 40 and ids("1k") == ids("1g")
+
+
 def test_a_keyed_table_holds_each_keys_newest_rows_across_snapshots_and_repeats(spark, tmp_path):
     table = KeyedTable(str(tmp_path), "key string, value int", ["key"], snapshot_every=3)
     assert table.read(spark).collect() == []

@@ -17,5 +17,12 @@ class EmptyClassError(JobError, ValueError):
     """Balancing or training found no safe or no ransomware records."""
 
 
+class ForeignTableError(JobError):
+    """A stream's output is ahead of the stream's progress, so writing on would lose or repeat rows."""
+
+    def __init__(self, table: str):
+        super().__init__(f"{table} was written by a stream with another progress folder")
+
+
 class ModelError(JobError, ValueError):
     """A saved model is absent, damaged or of the wrong kind."""

@@ -14,7 +14,7 @@ from txnrisk.sources.csv_files import numbered_lines, read_csv_typed, stream_csv
 from txnrisk.sources.scratch import checkpoint
 from txnrisk.sources.tables import read_table, write_table
 from txnrisk.sources.topics import Topic, open_topic
-from txnrisk.sources.updates import JournaledTable
+from txnrisk.sources.updates import JournaledTable, write_batch
 from txnrisk.streaming.runner import StreamJob
 
 # A delivery restates whole address-days.
@@ -45,7 +45,7 @@ def load_new_files(spark: SparkSession, csv: str, table: str, progress: str) ->
     """
 
     def append(records: DataFrame, batch_id: int) -> None:
-        write_table(records, f"{table}/load_run={batch_id + 1}")
+        write_batch(records, table, batch_id + 1, "load_run")
 
     arrivals = stream_csv_typed(spark, csv)
     files.make_folder(spark, table)

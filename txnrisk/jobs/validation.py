@@ -92,8 +92,8 @@ def backtest_by_year(
         if history.has_both:
             tests.append(partial(score_year, year, history))
 
-    none = usable.limit(0).withColumns({"history_rows": F.lit(0).cast("bigint"), "probability": F.lit(0.0)})
-    scored = reduce(DataFrame.unionByName, run_concurrently(spark, tests), none)
+    no_years = usable.where(F.lit(False)).selectExpr("*", "0L AS history_rows", "0D AS probability")
+    scored = reduce(DataFrame.unionByName, run_concurrently(spark, tests), no_years)
     return scored.select("txn_id", "year", "binary_label", "history_rows", "probability")
 
 

@@ -3,7 +3,7 @@
 import logging
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,6 +16,7 @@ from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.operators.classes import ClassCounts, count_classes
 from txnrisk.operators.sampling import in_balanced_sample
 from txnrisk.schema import FEATURES
+from txnrisk.session import cached
 
 log = logging.getLogger(__name__)
 
@@ -46,8 +47,7 @@ class ForestSettings:
         )
 
 
-@contextmanager
-def training_set(rows: DataFrame, columns: Sequence[str], size: int) -> Iterator[DataFrame]:
+def training_set(rows: DataFrame, columns: Sequence[str], size: int) -> AbstractContextManager[DataFrame]:
     """The given columns of about `size` rows, spread evenly and cached for the passes of a fit.
 
     MLlib draws by partition and row order. Both are fixed here from `txn_id` and `size` alone, so a
@@ -55,11 +55,7 @@ def training_set(rows: DataFrame, columns: Sequence[str], size: int) -> Iterator
     """
     tasks = max(math.isqrt(size // MIN_ROWS_PER_TASK), size // MAX_ROWS_PER_TASK) + 1
     arranged = rows.select("txn_id", *columns).repartition(tasks, "txn_id").sortWithinPartitions("txn_id")
-    cached = arranged.drop("txn_id").persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    return cached(arranged.drop("txn_id"))
 
 
 @contextmanager

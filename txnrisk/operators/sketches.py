@@ -44,13 +44,22 @@ def summarise_features(records: DataFrame, by: str) -> DataFrame:
     and `mean`, weighted by `mass`, averages to the exact mean. A group and feature has at most
     MERGE_GROUPS * GRID_POINTS points, so quantiles and distances can be read off with a plain window.
     """
-    finite = records.select(by, *(finite_value(name).alias(name) for name in FEATURES))
-    values = finite.unpivot(by, list(FEATURES), "feature", "value").where(F.isnotnull("value"))
-    ranks = json.dumps([(point + 0.5) / GRID_POINTS for point in range(GRID_POINTS)])
-    grid = F.percentile_approx("value", F.from_json(F.lit(ranks), "array<double>"), SKETCH_ACCURACY)
+    midpoints = [(point + 0.5) / GRID_POINTS for point in range(GRID_POINTS)]
+    # As one JSON literal, since `lit` would call into the JVM for each element of a list.
+    ranks = F.from_json(F.lit(json.dumps(midpoints)), "array<double>")
+
+    def summary(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.percentile_approx(name, ranks, SKETCH_ACCURACY).alias("grid"),
+            F.count(name).alias("mass"),
+            F.avg(name).alias("mean"),
+        )
+
     return (
-        values.withColumn("merge_group", merge_group())
-        .groupBy(by, "feature", "merge_group")
-        .agg(grid.alias("grid"), F.count("*").alias("mass"), F.avg("value").alias("mean"))
+        records.select(by, merge_group().alias("merge_group"), *(finite_value(name).alias(name) for name in FEATURES))
+        .groupBy(by, "merge_group")
+        .agg(F.array(*map(summary, FEATURES)).alias("summaries"))
+        .select(by, F.inline("summaries"))
         .select(by, "feature", F.explode("grid").alias("value"), "mass", "mean")
     )

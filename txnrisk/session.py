@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -47,6 +47,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a `with` block. Lost ones are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
     """Run independent Spark actions side by side, so that the short stages of one leave no cores idle."""
     with ThreadPoolExecutor(at_once) as pool:

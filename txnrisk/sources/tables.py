@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txnrisk.schema import FIELDS
+from txnrisk.schema import FEATURES, FIELDS
 from txnrisk.sources.files import require_input
 
 
@@ -23,12 +23,14 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Scan a transaction table as `txn_id` and the ten fields.
 
-    Records have no key of their own, so a table without `txn_id` is numbered as it is scanned. Random
-    draws on such a table repeat only as long as its files are split into the same tasks.
+    Records have no key of their own. In a table without `txn_id`, each gets a 64-bit hash of its place in
+    its file, which tells repeated records apart and is the same in every pass, however files are split.
     """
     table = read_table(spark, path)
     if "txn_id" not in table.columns:
-        table = table.withColumn("txn_id", F.monotonically_increasing_id())
+        # Only the start of the name, 'part-00007', stays the same when a table is loaded again.
+        file = (F.substring_index("_metadata.file_name", "-", 2), "_metadata.file_size")
+        table = table.withColumn("txn_id", F.xxhash64(*file, "_metadata.row_index", *FEATURES))
     return table.select("txn_id", *FIELDS)
 
 

@@ -6,13 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnrisk.errors import JobError
+from txnrisk.errors import ForeignTableError
 from txnrisk.sources import files
 from txnrisk.sources.tables import read_table, write_table
 
 PENDING = "pending:"
 
 
+def write_batch(rows: DataFrame, table: str, number: int, column: str = "batch") -> DataFrame:
+    """Write one batch of a stream as its own partition, so that a repeat replaces it. Returns it read back."""
+    if files.exists(rows.sparkSession, f"{table}/{column}={number + 1}"):
+        raise ForeignTableError(table)
+    return write_table(rows, f"{table}/{column}={number}")
+
+
 @dataclass(frozen=True)
 class JournaledTable:
     """A plain Parquet table whose partitions are replaced by rows that were computed from them.
@@ -64,7 +71,7 @@ class KeyedTable:
         spark = rows.sparkSession
         versions = self._versions(spark)
         if versions and _batch_of(versions[-1]) > batch_id:
-            raise JobError(f"{self.path} was written by a stream with another progress folder")
+            raise ForeignTableError(self.path)
         changes, kind = rows.withColumn("version", F.lit(batch_id).cast("bigint")), "changes"
         if batch_id % self.snapshot_every == 0:
             kind = "snapshot"

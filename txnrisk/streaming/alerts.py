@@ -8,6 +8,7 @@ from txnrisk.operators.lookup import Lookup
 from txnrisk.operators.messages import dead_letters
 from txnrisk.reports.addresses import ransomware_history
 from txnrisk.schema import FIELDS, MESSAGE_KEY, MESSAGE_KEY_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA
+from txnrisk.session import cached
 from txnrisk.sources import files
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.topics import EARLIEST, Topic
@@ -60,13 +61,11 @@ def archive_unique_alerts(
     """
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        sendings = batch.dropDuplicates(SENDING_KEY).persist()
-        try:
+        with cached(batch.dropDuplicates(SENDING_KEY)) as sendings:
             unseen = _not_yet_archived(sendings, alerts, batch_id) if batch_id else sendings
-            writer = unseen.withColumn("batch", F.lit(batch_id)).write.partitionBy("sent_on", "batch")
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(alerts)
-        finally:
-            sendings.unpersist()
+            in_full_files = unseen.hint("rebalance", "sent_on").withColumn("batch", F.lit(batch_id))
+            writer = in_full_files.write.partitionBy("sent_on", "batch").mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(alerts)
 
     flagged = stream_flagged(spark, topic, progress).select(
         "sent_at", *FIELDS, F.unhex(F.sha2("value", 256)).alias("digest"), utc_date("sent_at").alias("sent_on")
@@ -89,6 +88,7 @@ def flag_known_addresses(
 
 
 def _not_yet_archived(sendings: DataFrame, alerts: str, batch_id: int) -> DataFrame:
+    """The sendings that no earlier batch wrote. Only the folders of their days are listed and read."""
     spark = sendings.sparkSession
     days = sendings.select(F.col("sent_on").cast("string")).distinct().collect()
     folders = [folder for (day,) in days if files.exists(spark, folder := f"{alerts}/sent_on={day}")]

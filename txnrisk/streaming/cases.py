@@ -7,7 +7,7 @@ from txnrisk.functions.dates import MICROS_PER_MINUTE
 from txnrisk.functions.features import total_income
 from txnrisk.operators.lookup import Lookup
 from txnrisk.schema import MESSAGE_KEY
-from txnrisk.session import session_settings
+from txnrisk.session import cached, session_settings
 from txnrisk.sources.topics import Topic
 from txnrisk.sources.updates import KeyedTable
 from txnrisk.streaming.records import stream_flagged
@@ -59,15 +59,12 @@ def track_incidents(
     def fold(batch: DataFrame, batch_id: int) -> None:
         # Alerts less than a gap apart belong together, so a busy address shrinks to one row per gap of time.
         slot = F.floor(F.unix_micros("sent_at") / max(gap, 1)).alias("slot")
-        bursts = batch.groupBy("address", slot).agg(*_span_columns()).drop("slot").persist()
-        try:
+        with cached(batch.groupBy("address", slot).agg(*_span_columns()).drop("slot")) as bursts:
             spans = bursts
             if batch_id:
                 touched = Lookup.of(bursts.select("address").distinct(), ["address"])
                 spans = bursts.unionByName(touched.join(incidents.read(spark, before=batch_id), "left_semi"))
             incidents.upsert(_merge_spans(spans, gap), batch_id)
-        finally:
-            bursts.unpersist()
 
     alerts = _addressed_alerts(spark, topic, progress).select("address", "sent_at", "income")
     return StreamJob({"table": alerts.writeStream.foreachBatch(fold)}, progress, drain)

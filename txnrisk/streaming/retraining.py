@@ -27,8 +27,9 @@ from txnrisk.operators.sampling import in_balanced_sample
 from txnrisk.schema import FEATURES, FIELDS, MESSAGE_KEY, TRANSACTION_SCHEMA
 from txnrisk.sources import files
 from txnrisk.sources.scratch import scratch_table
-from txnrisk.sources.tables import read_table, read_transactions, write_table
+from txnrisk.sources.tables import read_table, read_transactions
 from txnrisk.sources.topics import EARLIEST, Topic
+from txnrisk.sources.updates import write_batch
 from txnrisk.streaming.records import stream_records, usable_messages
 from txnrisk.streaming.runner import StreamJob, to_batch_partitions
 from txnrisk.streaming.scoring import message_verdicts
@@ -127,7 +128,7 @@ class Trainer:
     def learn(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. Repeating it after a failure leads to the same decision."""
         spark = self.past_records.sparkSession
-        arrived = count_classes(write_table(batch, f"{self.output}/labelled/batch={batch_id}")).flagged
+        arrived = count_classes(write_batch(batch, f"{self.output}/labelled", batch_id)).flagged
         tally = json.loads(files.read_text(spark, self._tally_path(batch_id - 1))) if batch_id else {}
         tried, new = tally.get("tried", 0), tally.get("new", 0) + arrived
         if new >= max(self.min_new_flagged, self.min_growth * tried) and self._hold_trial(batch_id):

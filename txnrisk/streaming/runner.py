@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnrisk.sources.files import make_folder
-from txnrisk.sources.tables import write_table
-from txnrisk.sources.updates import KeyedTable
+from txnrisk.sources.updates import KeyedTable, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +96,7 @@ def to_batch_partitions(rows: DataFrame, table: str, step: Callable[[DataFrame],
     """Put each batch through a batch-only `step` into its own partition, which a repeat overwrites."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_table(step(batch), f"{table}/batch={batch_id}")
+        write_batch(step(batch), table, batch_id)
 
     make_folder(rows.sparkSession, table)
     return rows.writeStream.foreachBatch(write)
