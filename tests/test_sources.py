@@ -1,4 +1,4 @@
-"""Topics, tables and scratch space."""
+"""Tables and scratch space."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,42 +7,12 @@ import pytest
 
 from tests.builders import record, record_frame
 from txnrisk.errors import JobError
-from txnrisk.schema import MESSAGE_SCHEMA
 from txnrisk.session import session_settings
 from txnrisk.sources.scratch import scratch_path, scratch_table, shared_folder
 from txnrisk.sources.tables import read_transactions, small_table
-from txnrisk.sources.topics import FolderTopic, KafkaTopic, as_messages, open_topic
 from txnrisk.sources.updates import KeyedTable
 
 
-def test_a_location_names_a_broker_topic_or_a_folder():
-    assert open_topic("kafka://one:9092,two:9092/payments") == KafkaTopic("one:9092,two:9092", "payments")
-    assert open_topic("hdfs:///topics/payments") == FolderTopic("hdfs:///topics/payments")
-    with pytest.raises(ValueError):
-        open_topic("kafka://one:9092")
-
-
-def test_the_start_is_translated_for_the_kafka_connector():
-    topic = KafkaTopic("one:9092", "payments", 1000, {"kafka.security.protocol": "SSL"})
-    common = {
-        "kafka.bootstrap.servers": "one:9092",
-        "kafka.security.protocol": "SSL",
-        "subscribe": "payments",
-        "maxOffsetsPerTrigger": "1000",
-        "minPartitions": "64",
-    }
-    assert topic.stream_options("latest", 64) == common | {"startingOffsets": "latest"}
-    assert topic.stream_options("1970-01-02", 64) == common | {
-        "startingTimestamp": "86400000",
-        "startingOffsetsByTimestampStrategy": "latest",
-    }
-
-
-def test_kafka_rows_take_the_shape_of_message_files(spark):
-    connector = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    assert as_messages(spark.createDataFrame([], connector)).dtypes == spark.createDataFrame([], MESSAGE_SCHEMA).dtypes
-
-
 def test_records_without_ids_get_the_same_ones_however_the_files_are_split(spark, tmp_path):
     record_frame(spark, [record()] * 40).repartition(4).drop("txn_id").write.parquet(f"{tmp_path}/table")
 

@@ -91,23 +91,18 @@ class Forest:
         self._scales = list(zip(multipliers, divisors, strict=True))
 
         self._nodes = nodes = nodes.sort_by("node_id")
-        weights = nodes["class_weights"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-        node_weight = weights.sum(axis=1, keepdims=True)
-        shares = np.divide(weights, node_weight, out=np.zeros_like(weights), where=node_weight > 0)
+        shares = _class_shares(nodes, len(self.class_labels))
         risk = shares[:, 1] if len(self.class_labels) > 1 else np.zeros(len(nodes))
 
         # A tree whose bootstrap sample came out empty has no vote.
-        roots = np.flatnonzero(nodes["is_root"].to_numpy() & (node_weight[:, 0] > 0))
+        roots = np.flatnonzero(nodes["is_root"].to_numpy() & shares.any(axis=1))
         if not len(roots):
             raise ModelError("the forest has no trees")
         self.tree_count = len(roots)
         self.baseline = float(risk[roots].mean())
 
         leaves, above, up_to, credits = _trace_paths(nodes, roots, risk)
-        tree = nodes["tree_id"].to_numpy()[leaves]
-        leaves, tree = leaves[np.argsort(tree, kind="stable")], np.sort(tree)
-        slot = (np.arange(len(leaves)) - np.searchsorted(tree, tree)) % GROUP_SIZE
-        group = np.cumsum(slot == 0) - 1
+        leaves, group, slot = _number_leaves(leaves, nodes["tree_id"].to_numpy())
 
         def by_slot(values: np.ndarray) -> np.ndarray:
             table = np.zeros((group[-1] + 1, GROUP_SIZE + 1, *values.shape[1:]))
@@ -162,6 +157,21 @@ class Forest:
         return sum_over_trees.asNondeterministic()(*FEATURES)
 
 
+def _class_shares(nodes: pa.Table, classes: int) -> np.ndarray:
+    """Each node's class weights over their sum; zeros for a node without weight."""
+    weights = nodes["class_weights"].combine_chunks().flatten().to_numpy().reshape(len(nodes), classes)
+    total = weights.sum(axis=1, keepdims=True)
+    return np.divide(weights, total, out=np.zeros_like(weights), where=total > 0)
+
+
+def _number_leaves(leaves: np.ndarray, tree_of_node: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The leaves in tree order, with the group of each and its slot there. No group spans two trees."""
+    leaves = leaves[np.argsort(tree_of_node[leaves], kind="stable")]
+    tree = tree_of_node[leaves]
+    slot = (np.arange(len(leaves)) - np.searchsorted(tree, tree)) % GROUP_SIZE
+    return leaves, np.cumsum(slot == 0) - 1, slot
+
+
 def _trace_paths(nodes: pa.Table, roots: np.ndarray, risk: np.ndarray) -> tuple[np.ndarray, ...]:
     """Walk all trees level by level: the leaves, and per node its box and the credits along its path."""
     ids, feature, threshold = (nodes[name].to_numpy() for name in ("node_id", "feature_index", "threshold"))

@@ -9,13 +9,6 @@ from txnrisk.reports import addresses, families, features
 from txnrisk.sources.data_folder import MESSAGES, RECORDS
 from txnrisk.sources.scratch import scratch_path
 
-_DATED_FAMILY_RECORDS = """(
-    SELECT * FROM (
-        SELECT *, try(make_date(year, 1, 1) + (day - 1)) AS date
-        FROM txn_records WHERE label <> 'white' AND year BETWEEN 1900 AND 9999
-    ) WHERE year(date) = year
-)"""
-
 
 def family_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records and addresses and how much income each ransomware family has."""
@@ -38,7 +31,7 @@ FAMILY_MONTHLY_TREND_SQL = f"""
 SELECT label, date_trunc('month', date)::DATE AS month_start, count(*) AS records,
        count(DISTINCT address) FILTER (date = first_date) AS new_addresses, {sql.TOTAL_INCOME} AS total_income,
        sum({sql.TOTAL_INCOME}) OVER (PARTITION BY label ORDER BY month_start) AS running_income
-FROM (SELECT *, min(date) OVER (PARTITION BY label, address) AS first_date FROM {_DATED_FAMILY_RECORDS})
+FROM (SELECT *, min(date) OVER (PARTITION BY label, address) AS first_date FROM {sql.DATED_FAMILY_RECORDS})
 GROUP BY label, month_start
 """
 
@@ -62,7 +55,7 @@ def family_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FAMILY_CAMPAIGNS_SQL = f"""
-WITH dated AS {_DATED_FAMILY_RECORDS},
+WITH dated AS {sql.DATED_FAMILY_RECORDS},
 starts AS (
     SELECT label, date AS start_date FROM dated GROUP BY label, date
     QUALIFY (date - lag(date) OVER (PARTITION BY label ORDER BY date) <= 14) IS NOT TRUE

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.jobs.scoring import evaluate_model, score_table
 from txnrisk.models.store import load_binary_model, load_model
+from txnrisk.operators.messages import decode_flagged
 from txnrisk.plans import sql_parts as sql
 from txnrisk.reports import models as reports
-from txnrisk.sources.data_folder import CURRENT_MODEL, FAMILY_MODEL, PREVIOUS_MODEL, RECORDS
+from txnrisk.sources.data_folder import CURRENT_MODEL, FAMILY_MODEL, MESSAGES, PREVIOUS_MODEL, RECORDS
 
 _SCORED = sql.scored("txn_records")
 
@@ -69,6 +70,43 @@ FROM {_SCORED} WHERE label <> 'white' GROUP BY label
 """
 
 
+def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon the current model first alerts on each family's addresses, and the income they collect first."""
+    model = load_binary_model(spark, data_dir, CURRENT_MODEL)
+    return reports.time_to_detection(RECORDS.read(spark, data_dir), model)
+
+
+DETECTION_DELAY_SQL = f"""
+WITH scored AS {sql.scored(sql.DATED_FAMILY_RECORDS)},
+addresses AS (
+    SELECT label, address, min(date) FILTER {sql.ALERTS} AS first_alert, first_alert - min(date) AS delay
+    FROM scored WHERE address NOTNULL GROUP BY label, address
+),
+unnoticed AS (
+    SELECT label, sum(if(date >= first_alert, 0, income)) AS income
+    FROM scored JOIN addresses USING (label, address) GROUP BY label
+)
+SELECT label, count(*) AS addresses, count(delay) AS detected_addresses, avg(delay) AS mean_delay_days,
+       max(delay)::INT AS max_delay_days, income AS income_before_detection
+FROM addresses JOIN unnoticed USING (label) GROUP BY label, income
+"""
+
+
+def live_family_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which families on the topic are new to the table, and how many of their messages the model catches."""
+    model = load_binary_model(spark, data_dir, CURRENT_MODEL)
+    flagged = decode_flagged(MESSAGES.read(spark, data_dir))
+    return reports.live_family_coverage(RECORDS.read(spark, data_dir), flagged, model)
+
+
+LIVE_FAMILY_COVERAGE_SQL = f"""
+SELECT label, count(*) AS messages, count(*) FILTER {sql.ALERTS} AS caught, caught / messages AS recall,
+       coalesce(sum(income) FILTER (NOT {sql.ALERTS}), 0) AS missed_income,
+       (SELECT count(*) FROM txn_records WHERE label = live.label AND {sql.USABLE}) AS table_records
+FROM {sql.scored(sql.DECODED_MESSAGES)} live WHERE label <> 'white' GROUP BY label
+"""
+
+
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts gained and lost, by true class, when the current model replaces the previous one."""
     previous, current = (load_binary_model(spark, data_dir, name) for name in (PREVIOUS_MODEL, CURRENT_MODEL))

@@ -13,6 +13,13 @@ FEATURE_NAMES = str(list(FEATURES))
 ALERTS = "(p::FLOAT::DOUBLE > 0.3::DOUBLE)"
 VERDICT = f"CASE WHEN {ALERTS} THEN '⚠️ RANSOMWARE' ELSE '✅ SAFE' END AS status, p::FLOAT AS certainty"
 
+DATED_FAMILY_RECORDS = """(
+    SELECT * FROM (
+        SELECT *, try(make_date(year, 1, 1) + (day - 1)) AS date
+        FROM txn_records WHERE label <> 'white' AND year BETWEEN 1900 AND 9999
+    ) WHERE year(date) = year
+)"""
+
 
 def _json_field(name: str, kind: str) -> str:
     text, json_type = f"(body ->> '$.{name}')", f"json_type(body, '$.{name}')"

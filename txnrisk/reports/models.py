@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import first_greatest
 from txnrisk.functions.confusion import outcome_counts, precision_and_recall
+from txnrisk.functions.dates import record_date
 from txnrisk.functions.draws import DEFAULT_SEED
+from txnrisk.functions.features import total_income
 from txnrisk.functions.labels import names_family
 from txnrisk.functions.verdicts import ALERT_THRESHOLD, certainty, raises_alert
 from txnrisk.models.forest import Forest
@@ -44,6 +46,46 @@ def family_recall(records: DataFrame, model: Model, threshold: float = ALERT_THR
     )
 
 
+def time_to_detection(records: DataFrame, model: Model, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Per family: how many of its addresses ever alert, how many days that takes, and what they collect first.
+
+    One alert is enough to put an address on a watchlist, so recall per record understates a model. The
+    window runs over an address's days, not its records, so a busy address stays small.
+    """
+    dated = filter_flagged(records).withColumn("date", record_date()).dropna(subset=["address", "date"])
+    days = (
+        model.with_risk(usable_records(dated))
+        .groupBy("label", "address", "date")
+        .agg(F.some(raises_alert(threshold=threshold)).alias("alerts"), total_income())
+    )
+    first_alert = F.min(F.when(F.col("alerts"), F.col("date"))).over(Window.partitionBy("label", "address"))
+    unnoticed = F.when(F.col("date") >= F.col("first_alert"), 0.0).otherwise(F.col("total_income"))
+    addresses = (
+        days.withColumn("first_alert", first_alert)
+        .groupBy("label", "address")
+        .agg(F.max(F.datediff("first_alert", "date")).alias("delay"), F.sum(unnoticed).alias("unnoticed"))
+    )
+    return addresses.groupBy("label").agg(
+        F.count("*").alias("addresses"),
+        F.count("delay").alias("detected_addresses"),
+        F.avg("delay").alias("mean_delay_days"),
+        F.max("delay").alias("max_delay_days"),
+        F.sum("unnoticed").alias("income_before_detection"),
+    )
+
+
+def live_family_coverage(
+    records: DataFrame, flagged_messages: DataFrame, model: Model, threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
+    """Per family on the topic: the model's recall on it, and how many records of it the table has to learn from.
+
+    A family with many messages, few `table_records` and a low recall is the sign that it is time to retrain.
+    """
+    live = family_recall(flagged_messages, model, threshold).withColumnRenamed("records", "messages")
+    known = usable_records(filter_flagged(records)).groupBy("label").agg(F.count("*").alias("table_records"))
+    return live.join(known, "label", "left").fillna({"table_records": 0})
+
+
 def compare_models(
     records: DataFrame, previous: Model, current: Model, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:

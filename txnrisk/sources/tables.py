@@ -37,7 +37,8 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A handful of figures as a DataFrame. Going through Arrow keeps Python workers out of every use of it."""
     declared = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table(list(zip(*rows)), declared.names), declared)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(declared.names)}
+    return spark.createDataFrame(pa.table(columns), declared)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

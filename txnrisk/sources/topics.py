@@ -18,6 +18,7 @@ from txnrisk.sources.tables import read_table, write_table
 EARLIEST = "earliest"
 LATEST = "latest"
 KAFKA_SCHEME = "kafka://"
+KAFKA_FORMAT = "kafka"
 
 
 @dataclass(frozen=True)
@@ -50,12 +51,16 @@ class KafkaTopic:
     def stream(self, spark: SparkSession, start: str, progress: str) -> DataFrame:
         """The messages from `start` on. The connector keeps its own record of where it first started."""
         options = self.stream_options(start, spark.sparkContext.defaultParallelism)
-        return as_messages(spark.readStream.format("kafka").options(**options).load())
+        return (
+            spark.readStream.format(KAFKA_FORMAT)
+            .load(**options)
+            .selectExpr("bigint(partition) AS partition_id", "offset AS msg_offset", "timestamp AS sent_at", "value")
+        )
 
     def publish(self, values: DataFrame) -> None:
         """Send each `value` as one unkeyed message, from the tasks that hold them."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        values.select("value").write.format("kafka").options(**options).save()
+        values.select("value").write.format(KAFKA_FORMAT).mode("append").save(**options)
 
 
 @dataclass(frozen=True)
@@ -132,13 +137,6 @@ def open_topic(topic: Topic | str) -> Topic:
     return KafkaTopic(servers, name)
 
 
-def as_messages(kafka_rows: DataFrame) -> DataFrame:
-    """The Kafka connector's rows under the column names that the jobs use."""
-    return kafka_rows.selectExpr(
-        "bigint(partition) AS partition_id", "offset AS msg_offset", "timestamp AS sent_at", "value"
-    )
-
-
 def parse_moment(text: str) -> datetime:
     """An ISO 8601 date or time, taken as UTC unless it names an offset."""
     moment = datetime.fromisoformat(text)
