@@ -14,6 +14,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             # Half an hour off UTC, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kolkata",

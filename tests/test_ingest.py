@@ -149,7 +149,9 @@ def test_a_merge_replaces_restated_days_and_can_be_repeated(spark, tmp_path, sto
     assert set(Path(stored_table).glob("year=2016/*")) == untouched
 
 
-def test_a_merge_that_dies_while_replacing_files_is_completed(spark, tmp_path, stored_table, monkeypatch):
+@pytest.fixture
+def interrupted_delivery(spark, tmp_path, stored_table, monkeypatch):
+    """A delivery whose merge died after the table's old files had gone, and before the new ones came."""
     finish_pending = JournaledTable.finish_pending
 
     def crash_once_journaled(table, session):
@@ -164,7 +166,17 @@ def test_a_merge_that_dies_while_replacing_files_is_completed(spark, tmp_path, s
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(JournaledTable, "finish_pending", crash_once_journaled)
         ingest.merge_delivery(spark, csv, stored_table)
-    assert_same_rows(ingest.merge_delivery(spark, csv, stored_table).collect(), MERGED)
+    return csv
+
+
+def test_a_merge_that_dies_while_replacing_files_is_completed(spark, stored_table, interrupted_delivery):
+    assert_same_rows(ingest.merge_delivery(spark, interrupted_delivery, stored_table).collect(), MERGED)
+
+
+def test_an_interrupted_merge_does_not_come_back_after_a_fresh_load(spark, stored_table, interrupted_delivery):
+    ingest.bulk_load(spark, interrupted_delivery, stored_table)
+    merged = ingest.merge_delivery(spark, interrupted_delivery, stored_table)
+    assert_same_rows(merged.drop("origin").collect(), map(fields, DELIVERED))
 
 
 def test_an_empty_delivery_changes_nothing(spark, tmp_path, stored_table):

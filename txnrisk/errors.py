@@ -9,6 +9,10 @@ class MissingInputError(JobError, FileNotFoundError):
     """An input location does not exist."""
 
 
+class SettingError(JobError, ValueError):
+    """An argument has a value that the job cannot work with."""
+
+
 class InvalidRecordsError(JobError, ValueError):
     """Some records are unusable, and the caller asked to fail rather than skip them."""
 

@@ -19,6 +19,7 @@ from txnrisk.streaming.runner import StreamJob
 
 # A delivery restates whole address-days.
 RESTATED_BY = ("address", "year", "day")
+MERGED_SCHEMA = f"{RECORD_SCHEMA}, origin string"
 
 # With more distinct years than this, a merge treats all partitions as touched rather than list them.
 MAX_LISTED_YEARS = 1000
@@ -34,6 +35,7 @@ def bulk_load(
     """
     records = read_csv_typed(spark, csv, mode)
     files.require_apart(spark, csv, table)
+    JournaledTable(table, MERGED_SCHEMA).abandon_pending(spark)
     return write_table(records, table, ["year"] if partition_by_year else [])
 
 
@@ -60,21 +62,18 @@ def merge_delivery(spark: SparkSession, csv: str, table: str) -> DataFrame:
     delivery are read and rewritten. A merge that stopped midway is completed by running it again.
     """
     delivery = read_csv_typed(spark, csv)
-    target = JournaledTable(table, f"{RECORD_SCHEMA}, origin string")
+    target = JournaledTable(table, MERGED_SCHEMA)
     target.finish_pending(spark)
-    by_year = files.exists(spark, f"{table}/year=*")
-    if by_year or files.exists(spark, f"{table}/*.parquet"):
-        if extra := set(read_table(spark, table).columns) - {*FIELDS, "origin"}:
-            raise JobError(f"a delivery has no values for these columns of {table}: {sorted(extra)}")
-
-    def stored() -> DataFrame:
-        return read_table(spark, table, target.schema).fillna({"origin": "table"})
+    stored = _read_with_origin(spark, table)
+    if not stored.isEmpty() and (extra := set(read_table(spark, table).columns) - set(stored.columns)):
+        raise JobError(f"a delivery has no values for these columns of {table}: {sorted(extra)}")
 
+    by_year = files.exists(spark, f"{table}/year=*")
     restated = Lookup.of(delivery.select(*RESTATED_BY).distinct(), RESTATED_BY)
-    touched = _in_years_of(stored(), restated.entries) if by_year else stored()
+    touched = _in_years_of(stored, restated.entries) if by_year else stored
     merged = restated.join(touched, "left_anti").unionByName(delivery.withColumn("origin", F.lit("delivery")))
     target.replace(merged, ["year"] if by_year else [])
-    return stored()
+    return _read_with_origin(spark, table)
 
 
 def quarantine_delivery(spark: SparkSession, csv: str, table: str, quarantine: str) -> DataFrame:
@@ -113,6 +112,10 @@ def publish_table(spark: SparkSession, table: str, topic: Topic | str) -> None:
     open_topic(topic).publish(encode_records(read_table(spark, table, RECORD_SCHEMA)))
 
 
+def _read_with_origin(spark: SparkSession, table: str) -> DataFrame:
+    return read_table(spark, table, MERGED_SCHEMA).fillna({"origin": "table"})
+
+
 def _in_years_of(records: DataFrame, others: DataFrame) -> DataFrame:
     years = [row["year"] for row in others.select("year").distinct().take(MAX_LISTED_YEARS + 1)]
     if len(years) > MAX_LISTED_YEARS:

@@ -7,7 +7,7 @@ from typing import Literal, NamedTuple, Self, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.errors import EmptyClassError, InvalidRecordsError
+from txnrisk.errors import EmptyClassError, InvalidRecordsError, SettingError
 from txnrisk.functions.features import is_usable
 from txnrisk.functions.labels import SAFE_LABEL, binary_label, names_family
 
@@ -102,5 +102,5 @@ def report_unusable(count: int, on_invalid: OnInvalid) -> None:
 def is_strict(on_invalid: OnInvalid) -> bool:
     """Whether the caller asked to fail on invalid records."""
     if on_invalid not in get_args(OnInvalid):
-        raise ValueError(f"on_invalid must be one of {get_args(OnInvalid)}, not {on_invalid!r}")
+        raise SettingError(f"on_invalid must be one of {get_args(OnInvalid)}, not {on_invalid!r}")
     return on_invalid == "error"

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.errors import SettingError
 from txnrisk.functions.draws import DEFAULT_SEED, random_bucket, uniform_draw
 from txnrisk.functions.labels import binary_label
 from txnrisk.operators.classes import ClassCounts, binarize_label
@@ -33,7 +34,7 @@ def assign_split(
 ) -> DataFrame:
     """Add `split`, 'train' or 'test'. Rows with the same key land on the same side."""
     if not 0 <= train_share <= 1:
-        raise ValueError(f"train_share must lie between 0 and 1, not {train_share}")
+        raise SettingError(f"train_share must lie between 0 and 1, not {train_share}")
     trains = uniform_draw(key, "split", seed) < train_share
     return records.withColumn("split", F.when(trains, "train").otherwise("test"))
 
@@ -46,7 +47,7 @@ def draw_per_class(records: DataFrame, cap: int, seed: int = DEFAULT_SEED, key:
     shuffled and ranked.
     """
     if cap < 0:
-        raise ValueError(f"cap must not be negative, but is {cap}")
+        raise SettingError(f"cap must not be negative, but is {cap}")
     drawn = binarize_label(records).withColumn("_draw", uniform_draw(key, "sample", seed))
     ceiling = F.pow(2.0, F.ceil(F.log2(F.greatest("_draw", F.lit(2.0**-53)))))
     histogram = drawn.groupBy("binary_label", ceiling).count().collect()

@@ -83,6 +83,7 @@ def busy_addresses(records: DataFrame, share: float = 0.002) -> DataFrame:
     addresses = records.select("address").dropna()
     is_candidate = is_among(["address"], frequent_hashes(addresses, ["address"], share / 2))
     counts = addresses.groupBy(F.when(is_candidate, F.col("address")).alias("address")).count()
+    # The window sees only the candidates and the one group of all others.
     return (
         counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy()))
         .where(F.isnotnull("address") & (F.col("share") >= share))

@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.errors import SettingError
 from txnrisk.functions.columns import place_in_task
 from txnrisk.operators.lookup import Lookup
 from txnrisk.schema import MESSAGE_SCHEMA
@@ -133,11 +134,14 @@ def open_topic(topic: Topic | str) -> Topic:
         return FolderTopic(topic)
     servers, _, name = topic.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
-        raise ValueError(f"expected {KAFKA_SCHEME}host:port/name, not {topic}")
+        raise SettingError(f"expected {KAFKA_SCHEME}host:port/name, not {topic}")
     return KafkaTopic(servers, name)
 
 
 def parse_moment(text: str) -> datetime:
     """An ISO 8601 date or time, taken as UTC unless it names an offset."""
-    moment = datetime.fromisoformat(text)
+    try:
+        moment = datetime.fromisoformat(text)
+    except ValueError:
+        raise SettingError(f"start must be {EARLIEST!r}, {LATEST!r} or an ISO 8601 moment, not {text!r}") from None
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -47,6 +47,11 @@ class JournaledTable:
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(self.path)
         files.write_text(spark, f"{self._journal}/state", "applied")
 
+    def abandon_pending(self, spark: SparkSession) -> None:
+        """Give up an unfinished replacement, whose rows are out of date once the table is loaded anew."""
+        if files.exists(spark, f"{self._journal}/state"):
+            files.write_text(spark, f"{self._journal}/state", "abandoned")
+
     @property
     def _journal(self) -> str:
         return f"{self.path.rstrip('/')}.journal"

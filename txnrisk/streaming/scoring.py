@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.errors import SettingError
 from txnrisk.functions.verdicts import ALERT_THRESHOLD, raises_alert, verdict_columns
 from txnrisk.models.store import Model, load_binary_model
 from txnrisk.operators.classes import OnInvalid
@@ -74,7 +75,7 @@ def fan_out(
     Each has its own progress, so any of the `sinks` can be left out of one run and catch up in another.
     """
     if unknown := set(sinks) - set(FAN_OUT_SINKS):
-        raise ValueError(f"sinks must be among {FAN_OUT_SINKS}, not {sorted(unknown)}")
+        raise SettingError(f"sinks must be among {FAN_OUT_SINKS}, not {sorted(unknown)}")
     records = stream_records(spark, topic, progress)
     scored = load_binary_model(spark, model, model_name).with_risk(usable_messages(records))
     routes = {
