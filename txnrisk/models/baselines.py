@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.functions.features import is_usable, signed_log
-from txnrisk.models.fitting import training_set
+from txnrisk.models.fitting import arranged
 from txnrisk.operators.classes import OnInvalid, filter_flagged, validate_features
 from txnrisk.operators.features import standardise
 from txnrisk.schema import FEATURES
@@ -52,8 +52,8 @@ def cluster_by_behaviour(records: DataFrame, clusters: int = 8, seed: int = DEFA
         return scaled.selectExpr("txn_id", "label", "0 AS cluster", "0D AS distance")
 
     points = VectorAssembler(inputCols=list(BEHAVIOUR), outputCol="features").transform(scaled)
-    with training_set(points, ["features"], size) as training:
-        members = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(training).transform(points)
+    k_means = KMeans(k=clusters, seed=seed, predictionCol="cluster")
+    members = k_means.fit(arranged(points, ["features"], size)).transform(points)
 
     # The fitted centres lag one iteration behind the final members. One row per cluster is broadcast.
     means = members.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in BEHAVIOUR))

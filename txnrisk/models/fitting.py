@@ -28,6 +28,7 @@ MAX_DEPTH = 5
 # Every node of a forest holds a weight per class, so a label column full of noise would not fit in memory.
 MAX_CLASSES = 10_000
 
+# Between these two sizes, a task's share of the training rows grows with the square root of their number.
 MIN_ROWS_PER_TASK = 500
 MAX_ROWS_PER_TASK = 1_000_000
 
@@ -47,15 +48,19 @@ class ForestSettings:
         )
 
 
-def training_set(rows: DataFrame, columns: Sequence[str], size: int) -> AbstractContextManager[DataFrame]:
-    """The given columns of about `size` rows, spread evenly and cached for the passes of a fit.
+def arranged(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
+    """The given columns of about `size` rows, spread evenly over a fitting number of tasks.
 
     MLlib draws by partition and row order. Both are fixed here from `txn_id` and `size` alone, so a
     seed gives the same model on any cluster, and a partition that is lost comes back as it was.
     """
     tasks = max(math.isqrt(size // MIN_ROWS_PER_TASK), size // MAX_ROWS_PER_TASK) + 1
-    arranged = rows.select("txn_id", *columns).repartition(tasks, "txn_id").sortWithinPartitions("txn_id")
-    return cached(arranged.drop("txn_id"))
+    return rows.select("txn_id", *columns).repartition(tasks, "txn_id").sortWithinPartitions("txn_id").drop("txn_id")
+
+
+def training_set(rows: DataFrame, columns: Sequence[str], size: int) -> AbstractContextManager[DataFrame]:
+    """The `arranged` rows, cached for the several passes that a pipeline's stages make."""
+    return cached(arranged(rows, columns, size))
 
 
 @contextmanager

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.lookup import Lookup
 from txnrisk.operators.metrics import score_counts
+from txnrisk.operators.ordering import BLOCKS_PER_RANGE, in_ordered_blocks
 from txnrisk.session import shuffle_width
-from txnrisk.sources.scratch import checkpoint
 
 # How many neighbouring ranges one task merges in each pass.
 FAN_IN = 256
@@ -26,15 +26,17 @@ def fit_calibration(scores: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     Returns `model_name`, `from_probability` and the `calibrated` value that holds from there up to
     the next step. The steps' rates are distinct fractions, so n scores give at most about n^(2/3).
     """
-    ranges = score_counts(scores, ["model_name"]).repartitionByRange("model_name", "probability")
-    steps = checkpoint(ranges.withColumn("block", F.spark_partition_id()))
-    blocks = shuffle_width(scores.sparkSession)
-    while True:
-        steps = steps.groupBy("model_name", "block").applyInPandas(pool_violators, steps.schema)
-        if blocks == 1:
-            break
-        steps = steps.withColumn("block", F.floor(F.col("block") / fan_in).cast("int"))
-        blocks = -(-blocks // fan_in)
+    counts = in_ordered_blocks(score_counts(scores, ["model_name"]), ["model_name", "probability"])
+
+    def pooled(steps: DataFrame, blocks_merged: int) -> DataFrame:
+        merged = steps.withColumn("_block", F.floor(F.col("_block") / blocks_merged))
+        return merged.groupBy("model_name", "_block").applyInPandas(pool_violators, merged.schema)
+
+    steps = pooled(pooled(counts, 1), BLOCKS_PER_RANGE * fan_in)
+    ranges_merged = fan_in
+    while ranges_merged < shuffle_width(scores.sparkSession):
+        steps = pooled(steps, fan_in)
+        ranges_merged *= fan_in
     rate = F.col("flagged") / (F.col("flagged") + F.col("safe"))
     return steps.select("model_name", F.col("probability").alias("from_probability"), rate.alias("calibrated"))
 

@@ -10,8 +10,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions.columns import place_in_task
 from txnrisk.sources.scratch import checkpoint
 
+# Room for the block numbers of one sampled range.
+BLOCKS_PER_RANGE = 1 << 16
+
+
+def in_ordered_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `_block`, a number that rises with the order and cuts the rows into small runs, whatever their values.
+
+    The order is cut into sampled ranges, at most one per shuffle partition. Blocks are later hashed to
+    tasks, which evens out only if each gets several, so a range of n rows is cut again into sqrt(n) / 16.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    block = F.spark_partition_id().cast("bigint") * BLOCKS_PER_RANGE + F.floor(F.sqrt(place_in_task()) / 16)
+    # Sampled boundaries differ from run to run, so all readers must see one stored result.
+    return checkpoint(ranges.withColumn("_block", block))
+
 
 def running_totals(
     rows: DataFrame,
@@ -25,11 +41,7 @@ def running_totals(
     The `by` columns hold no nulls, and `order` has no ties that matter. Blocks are found by sampling
     the order, unless the caller has a `block` number that rises with it and spreads the rows evenly.
     """
-    if block is None:
-        # Sampled boundaries differ from run to run, so both readers below must see one stored result.
-        blocks = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id()))
-    else:
-        blocks = rows.withColumn("_block", block)
+    blocks = in_ordered_blocks(rows, [*by, *order]) if block is None else rows.withColumn("_block", block)
 
     earlier = (Window.unboundedPreceding, -1)
     whole_group = Window.partitionBy(*by)

@@ -7,18 +7,18 @@ from txnrisk.functions.dates import MICROS_PER_MINUTE
 from txnrisk.functions.features import is_usable
 from txnrisk.operators.messages import decode_records
 
-# Offsets are unique within a partition, so a block of 2^16 offsets holds no more messages than that.
-BLOCK_BITS = 16
+# Offsets are unique within a partition, so a block of 2^14 offsets holds no more messages than that.
+BLOCK_BITS = 14
 
 
-def partition_health(messages: DataFrame, late_minutes: int = 10, block_bits: int = BLOCK_BITS) -> DataFrame:
+def partition_health(messages: DataFrame, late_minutes: int = 10) -> DataFrame:
     """Per partition: its offset gaps, its unusable messages, and how far its clock runs backwards.
 
     A message is late by its distance to the latest `sent_at` up to its offset. That running maximum is
     taken within blocks of offsets and carried across them, as a partition is too large for one task.
     """
     block = ["partition_id", "block"]
-    timed = messages.withColumns({"block": F.shiftright("msg_offset", block_bits), "sent": F.unix_micros("sent_at")})
+    timed = messages.withColumns({"block": F.shiftright("msg_offset", BLOCK_BITS), "sent": F.unix_micros("sent_at")})
     earlier_blocks = Window.partitionBy("partition_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         timed.groupBy(block)
