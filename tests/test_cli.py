@@ -19,6 +19,7 @@ def test_options_take_the_types_of_the_jobs_parameters():
     assert (tuning.tree_counts, tuning.depths, tuning.seed, tuning.on_invalid) == ([5, 10], (5, 8), 7, "error")
     live = parse("score-stream topic m --threshold 0.4 --drain".split())
     assert (live.threshold, live.drain, live.start, live.verdicts) == (0.4, True, "latest", None)
+    assert parse("evaluate-model t m --threshold 0.3".split()).threshold == 0.3
 
 
 def test_commands_carry_records_from_csv_to_the_alert_table(spark, tmp_path):

@@ -117,6 +117,15 @@ def test_an_evaluation_reports_its_figures(spark, awkward_tables, reports):
     assert f"Accuracy {quality['accuracy']:.2%}, weighted F1 {quality['weighted_f1']:.4f}" in reports.text
 
 
+def test_a_record_that_is_likelier_safe_can_still_alert(spark, tmp_path):
+    entry, (leaf,) = random_forest("m", ["white", "ransomware"], 1, 0, random.Random(1))
+    forest = (entry, [leaf | {"class_weights": [6.0, 4.0]}])
+    folder = write_data_folder(tmp_path, [record(label="Ash")], forests=[forest])
+    for threshold, accuracy in ((None, 0.0), (0.3, 1.0)):
+        quality = evaluate_model(spark, RECORDS.path(folder), folder, model_name="m", threshold=threshold)
+        assert quality.first()["accuracy"] == accuracy
+
+
 def test_importance_agrees_with_scrambling_each_feature_by_hand(spark, usable, learnable_records):
     forest = store.save_and_reload(spark, fit_binary_forest(usable, ForestSettings(10)))
 

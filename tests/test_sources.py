@@ -1,7 +1,8 @@
 """Tables and scratch space."""
 
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -47,16 +48,26 @@ def test_a_keyed_table_holds_each_keys_newest_rows_across_snapshots_and_repeats(
         table.upsert(small_table(spark, [("a", 0)], table.schema), 0)
 
 
-def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path):
-    shared_folder(spark)
-    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with session_settings(spark, settings), session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        assert scratch_path(spark, "x") != scratch_path(spark, "x")
-        assert scratch_table(spark.range(3)).count() == 3
-    assert list(tmp_path.rglob("*.parquet"))
+def test_scratch_space_lies_in_the_shared_folder_and_is_never_reused(spark):
+    assert scratch_path(spark, "x") != scratch_path(spark, "x")
+    stored = scratch_table(spark.range(3))
+    assert stored.count() == 3
+    assert all(unquote(urlparse(shared_folder(spark)).path) in unquote(file) for file in stored.inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(JobError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def session_on(master, settings):
+    """A made-up session that has no checkpoint folder in use yet."""
+    return Mock(conf=settings, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+
+
+def test_the_shared_folder_is_the_one_that_the_session_names():
+    session = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///scratch"})
+    assert shared_folder(session) == "hdfs:///scratch"
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    assert Path(shared_folder(session_on("local[2]", {}))).is_dir()
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(JobError, match="spark.checkpoint.dir"):
+            shared_folder(session_on(master, {}))

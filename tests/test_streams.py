@@ -10,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.builders import NAN, learnable_records, message, record, write_rows
+from tests.builders import NAN, learnable_records, message, record, write_data_folder, write_rows
 from tests.compare import assert_matches_sql, assert_same_rows
-from txnrisk.plans import live
+from txnrisk.plans import learning, live
 from txnrisk.schema import MESSAGE_SCHEMA, RECORD_SCHEMA
 from txnrisk.sources.data_folder import MESSAGES, RECORDS
 from txnrisk.sources.tables import read_table
@@ -228,6 +228,16 @@ def test_the_failure_of_any_output_is_passed_on(spark, site, drain):
     assert not spark.streams.active
 
 
+def test_a_newly_trained_model_scores_the_stream_as_it_scores_the_table(spark, tmp_path):
+    records = learnable_records(800)
+    messages = [message(place, row | {"address": None, "label": None}) for place, row in enumerate(records)]
+    tables = write_data_folder(tmp_path, records, messages=messages)
+    assert_same_rows(
+        live.train_then_score_stream(spark, tables).select("msg_offset", "certainty").collect(),
+        learning.train_binary_model(spark, tables).selectExpr("txn_id", "float(probability)").collect(),
+    )
+
+
 def test_a_better_model_takes_over_without_a_stop(spark, site, awkward_tables, learnable_table):
     waves = [
         [message(1000 * wave + place, row) for place, row in enumerate(learnable_records(800, seed=10 + wave))]

@@ -81,7 +81,7 @@ def test_the_family_model_learns_from_train_records_only(spark, learnable_record
     one_offs = [record(label=f"Rare{number}") for number in range(20)]
     table = write_records(tmp_path / "table.parquet", learnable_records + one_offs)
     with pytest.raises(InvalidRecordsError, match="Rare.* test records only"):
-        training.train_families(spark, table, f"{tmp_path}/model", on_unseen_label="error")
+        training.train_families(spark, table, f"{tmp_path}/model", fail_on_unseen=True)
 
     rows = by_id(training.train_families(spark, table, f"{tmp_path}/model"))
     train, test = rows[rows["split"] == "train"], rows[rows["split"] == "test"]

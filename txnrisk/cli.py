@@ -122,4 +122,5 @@ def _option(parameter: inspect.Parameter) -> dict:
         return option | {"choices": get_args(kind)}
     if get_origin(kind) is Sequence:
         return option | {"type": get_args(kind)[0], "nargs": "+"}
-    return option | {"type": kind if kind in (int, float) else str}
+    numeric = [member for member in get_args(kind) or [kind] if member in (int, float)]
+    return option | {"type": numeric[0] if numeric else str}

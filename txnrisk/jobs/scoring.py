@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.verdicts import raises_alert
 from txnrisk.models.store import load_binary_model, load_model
 from txnrisk.operators.classes import OnInvalid, validate_features
 from txnrisk.operators.isotonic import apply_calibration, fit_calibration
@@ -28,16 +29,24 @@ def score_table(
 
 
 def evaluate_model(
-    spark: SparkSession, table: str, model: str, *, model_name: str | None = None, on_invalid: OnInvalid = "skip"
+    spark: SparkSession,
+    table: str,
+    model: str,
+    *,
+    model_name: str | None = None,
+    threshold: float | None = None,
+    on_invalid: OnInvalid = "skip",
 ) -> DataFrame:
     """Report a saved binary model's accuracy and weighted F1 on a whole table, from one scoring pass.
 
-    The prediction is the likelier class, not the live alert threshold. If the model was trained on this
-    table the figures flatter it; `holdout_by_address` gives fair ones.
+    The prediction is the likelier class or, given a `threshold`, whether live scoring would alert. If the
+    model was trained on this table the figures flatter it; `holdout_by_address` gives fair ones.
     """
     scorer = load_binary_model(spark, model, model_name)
     valid = validate_features(read_transactions(spark, table), on_invalid)
-    quality = checkpoint(binary_quality(scorer.transform(valid.records), F.col("prediction") == 1))
+    scored = scorer.transform(valid.records).withColumn("risk", F.col("probability")[1])
+    predicted = F.col("prediction") == 1 if threshold is None else raises_alert("risk", threshold)
+    quality = checkpoint(binary_quality(scored, predicted))
     if valid.counts.total:
         figures = quality.first()
         log.info("Accuracy %.2f%%, weighted F1 %.4f", 100 * figures["accuracy"], figures["weighted_f1"])

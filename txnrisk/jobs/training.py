@@ -21,7 +21,7 @@ from txnrisk.models.fitting import (
     training_set,
 )
 from txnrisk.models.store import save_and_reload
-from txnrisk.operators.classes import OnInvalid, count_classes, is_strict, validate_features
+from txnrisk.operators.classes import OnInvalid, count_classes, validate_features
 from txnrisk.operators.metrics import class_tallies, multiclass_quality
 from txnrisk.operators.ordering import among_highest
 from txnrisk.operators.sampling import TRAIN_SHARE, assign_split, in_balanced_sample
@@ -65,18 +65,18 @@ def train_families(
     train_share: float = TRAIN_SHARE,
     seed: int = DEFAULT_SEED,
     on_invalid: OnInvalid = "skip",
-    on_unseen_label: OnInvalid = "skip",
+    fail_on_unseen: bool = False,
 ) -> DataFrame:
     """Fit a forest with one class per label, unbalanced, measure it on held-out records and save it.
 
-    A label that only test records have counts as a wrong prediction, or with `on_unseen_label="error"`
+    A label that only test records have counts as a wrong prediction, or with `fail_on_unseen`
     stops the job before it trains. Returns each labelled record's split and prediction.
     """
     require_apart(spark, table, model)
     usable, counts, _ = validate_features(read_transactions(spark, table), on_invalid)
     records = assign_split(usable.where(F.isnotnull("label")), train_share, seed)
     train, test = (records.where(F.col("split") == side) for side in ("train", "test"))
-    if is_strict(on_unseen_label):
+    if fail_on_unseen:
         unseen = test.select("label").distinct().subtract(train.select("label").distinct()).first()
         if unseen is not None:
             raise InvalidRecordsError(f"the label {unseen['label']!r} occurs in test records only")
@@ -185,6 +185,7 @@ def load_train_evaluate(
 
     Each stage reads only what the one before wrote, so any of them can be run again on its own.
     """
+    require_apart(spark, csv, model)
     bulk_load(spark, csv, table)
     trained = train_binary(spark, table, model, num_trees=num_trees, seed=seed, on_invalid=on_invalid)
     train_safe_rows = trained.where(F.col("in_training") & (F.col("binary_label") == 0)).count()

@@ -10,7 +10,7 @@ from txnrisk.functions.columns import place_in_task
 from txnrisk.operators.lookup import Lookup
 from txnrisk.schema import FIELDS, RECORD_SCHEMA
 from txnrisk.session import session_settings
-from txnrisk.sources.files import require_input
+from txnrisk.sources.files import HOWEVER_OLD, require_input
 
 # RFC 4180: a quote inside a quoted cell is doubled, and a backslash is an ordinary character.
 DIALECT = {"quote": '"', "escape": '"'}
@@ -45,8 +45,7 @@ def read_csv_inferred(spark: SparkSession, path: str, line_breaks: bool = False)
 def stream_csv_typed(spark: SparkSession, path: str) -> DataFrame:
     """The records of the files that arrive in a folder, as a stream, each with its `file_name`."""
     require_input(spark, path)
-    # By default Spark ignores a file that is a week older than the newest one, as a late delivery may be.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(**HOWEVER_OLD)
     return reader.csv(path, RECORD_SCHEMA, header=True, **DIALECT).select(_file_name(), *FIELDS)
 
 

@@ -5,6 +5,9 @@ from pyspark.sql import SparkSession
 
 from txnrisk.errors import JobError, MissingInputError
 
+# By default a file stream ignores a file that is a week older than the newest one, as a late arrival may be.
+HOWEVER_OLD = {"maxFileAge": "36500d"}
+
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""

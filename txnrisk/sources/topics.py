@@ -20,6 +20,7 @@ EARLIEST = "earliest"
 LATEST = "latest"
 KAFKA_SCHEME = "kafka://"
 KAFKA_FORMAT = "kafka"
+BATCH_BYTES_PER_CORE = 512 << 20
 
 
 @dataclass(frozen=True)
@@ -66,10 +67,13 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Message files under a folder or a glob pattern, or one such file."""
+    """Message files under a folder or a glob pattern, or one such file.
+
+    A backlog is read in batches of `max_bytes_per_batch`; by default, a few tasks' worth for every core.
+    """
 
     path: str
-    max_bytes_per_batch: int = 64 << 30
+    max_bytes_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that are there now."""
@@ -83,8 +87,9 @@ class FolderTopic:
             # A file stream takes a folder or a pattern, but not a plain file.
             folder, slash, name = self.path.rpartition("/")
             pattern = f"{folder}{slash}{{{name}}}"
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
-        messages = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch).parquet(pattern)
+        batch_bytes = self.max_bytes_per_batch or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**files.HOWEVER_OLD)
+        messages = reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
         offsets = self._first_offsets(spark, start, progress)
         if offsets is None:

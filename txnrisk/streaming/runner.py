@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnrisk.sources.files import make_folder
@@ -15,6 +15,9 @@ log = logging.getLogger(__name__)
 # The name under which a stream reports, with each batch's progress, the messages that it `skipped`.
 VALIDATION_METRICS = "validation"
 
+# The least time between two batches. By default the next starts as soon as the last has ended.
+BATCH_INTERVAL_SETTING = "spark.txnrisk.batchInterval"
+
 POLL_SECONDS = 1
 CONSOLE_ROWS = 20
 CONSOLE_WIDTH = 40
@@ -28,9 +31,10 @@ class StreamJob:
         self.skipped = 0
         self._drain = drain
         self._reported = dict.fromkeys(outputs, -1)
+        interval = SparkSession.active().conf.get(BATCH_INTERVAL_SETTING, "0 seconds")
         try:
             for name, output in outputs.items():
-                triggered = output.trigger(availableNow=True) if drain else output
+                triggered = output.trigger(availableNow=True) if drain else output.trigger(processingTime=interval)
                 self.queries[name] = triggered.option("checkpointLocation", f"{progress}/{name}").start()
         except BaseException:
             self.stop()
