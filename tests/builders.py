@@ -233,9 +233,9 @@ def awkward_messages(size, rng):
     ] + [message(3, record(label="Ash"), minutes=-1, partition=9)]
 
 
-def write_awkward_tables(folder):
+def write_awkward_tables(folder, seed=3):
     """All standard tables, with far more odd rows, ties and repeats than real ones have."""
-    rng = random.Random(3)
+    rng = random.Random(seed)
     records = awkward_records(600, rng)
     restating = [csv_line(row | {"income": 5.0}) for row in records if row["address"] in ("busy", None)]
     delivery = {

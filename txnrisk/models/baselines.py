@@ -48,7 +48,7 @@ def cluster_by_behaviour(records: DataFrame, clusters: int = 8, seed: int = DEFA
     scaled = standardise(checkpoint(logged.repartition("txn_id")), BEHAVIOUR)
     size, greatest = scaled.agg(F.count("*"), F.max(F.greatest(*BEHAVIOUR))).first()
     if not greatest:
-        # MLlib's k-means fails unless there are two different points.
+        # No value lies above its mean, so there are no two different points, and MLlib's k-means would fail.
         return scaled.selectExpr("txn_id", "label", "0 AS cluster", "0D AS distance")
 
     points = VectorAssembler(inputCols=list(BEHAVIOUR), outputCol="features").transform(scaled)

@@ -23,13 +23,12 @@ def scale_to_unit_deviation(records: DataFrame, on_invalid: OnInvalid = "skip")
 
     The mean is not subtracted, so zeros and signs are kept. A constant feature becomes 0.
     """
-    usable = is_usable()
-    sides = records.groupBy(usable.alias("usable")).agg(F.count("*").alias("rows"), *map(_spread, FEATURES))
-    measured = {side["usable"]: side for side in sides.collect()}
-    report_unusable(measured[False]["rows"] if False in measured else 0, on_invalid)
-    deviations = {name: measured[True][name]["deviation"] if True in measured else None for name in FEATURES}
-    scaled = [_divided(F.col(name), deviation) for name, deviation in deviations.items()]
-    return assemble_features(records.where(usable)).withColumn("features", F.array(*scaled))
+    usable = F.col("usable")
+    values = records.withColumn("usable", is_usable()).withColumns({x: F.when(usable, F.col(x)) for x in FEATURES})
+    measured = values.agg(F.count_if(~usable).alias("unusable"), *map(_spread, FEATURES)).first()
+    report_unusable(measured["unusable"], on_invalid)
+    scaled = [_divided(F.col(name), measured[name]["deviation"]) for name in FEATURES]
+    return assemble_features(records.where(is_usable())).withColumn("features", F.array(*scaled))
 
 
 def standardise(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

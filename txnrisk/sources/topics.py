@@ -6,7 +6,7 @@ Both yield `partition_id`, `msg_offset`, `sent_at` and `value`, so no job knows
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.errors import SettingError
@@ -116,16 +116,13 @@ class FolderTopic:
     def _first_offsets(self, spark: SparkSession, start: str, progress: str) -> DataFrame | None:
         """Where each partition starts, as settled at the first start; None for the very beginning."""
         choice, table = f"{progress}/start/choice", f"{progress}/start/offsets"
-        chosen = files.read_text(spark, choice)
-        if not chosen:
+        if not files.read_text(spark, choice):
             if start != EARLIEST:
-                first = F.max("msg_offset") + 1
-                if start != LATEST:
-                    in_time = F.col("sent_at") >= parse_moment(start)
-                    first = F.coalesce(F.min(F.when(in_time, F.col("msg_offset"))), first)
-                write_table(self.read(spark).groupBy("partition_id").agg(first.alias("first_offset")), table)
-            files.write_text(spark, choice, chosen := start)
-        return None if chosen == EARLIEST else read_table(spark, table, "partition_id bigint, first_offset bigint")
+                write_table(self.read(spark).groupBy("partition_id").agg(_first_offset(start)), table)
+            files.write_text(spark, choice, start)
+        if files.read_text(spark, choice) == EARLIEST:
+            return None
+        return read_table(spark, table, "partition_id bigint, first_offset bigint")
 
 
 Topic = KafkaTopic | FolderTopic
@@ -150,3 +147,9 @@ def parse_moment(text: str) -> datetime:
     except ValueError:
         raise SettingError(f"start must be {EARLIEST!r}, {LATEST!r} or an ISO 8601 moment, not {text!r}") from None
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _first_offset(start: str) -> Column:
+    """Aggregate: a partition's first message sent at or after the moment, or else its end, as Kafka has it."""
+    in_time = F.lit(False) if start == LATEST else F.col("sent_at") >= parse_moment(start)
+    return F.coalesce(F.min(F.when(in_time, F.col("msg_offset"))), F.max("msg_offset") + 1).alias("first_offset")
