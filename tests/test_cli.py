@@ -20,6 +20,7 @@ def test_options_take_the_types_of_the_jobs_parameters():
     live = parse("score-stream topic m --threshold 0.4 --drain".split())
     assert (live.threshold, live.drain, live.start, live.verdicts) == (0.4, True, "latest", None)
     assert parse("evaluate-model t m --threshold 0.3".split()).threshold == 0.3
+    assert parse("--conf a=b=c --conf d=1 audit-topic t".split()).conf == [("a", "b=c"), ("d", "1")]
 
 
 def test_commands_carry_records_from_csv_to_the_alert_table(spark, tmp_path):

@@ -8,9 +8,16 @@ from uuid import uuid4
 
 import pytest
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from tests.builders import csv_line, fields, record, write_csv_file
+from txnrisk.jobs.audits import audit_topic
 from txnrisk.jobs.ingest import publish_csv
 from txnrisk.sources import topics
 from txnrisk.sources.topics import FolderTopic, KafkaTopic, open_topic
@@ -46,6 +53,14 @@ class StandInReader(SimpleDataSourceStreamReader):
         return iter([(None, self.values[at], "", 3, at, now) for at in range(start["next"], end["next"])])
 
 
+class StandInBatchReader(DataSourceReader):
+    def __init__(self, stream):
+        self.stream = stream
+
+    def read(self, partition):
+        return self.stream.read(self.stream.initialOffset())[0]
+
+
 class StandInConnector(DataSource):
     def schema(self):
         return "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -53,6 +68,9 @@ class StandInConnector(DataSource):
     def writer(self, schema, overwrite):
         return StandInWriter(Path(self.options["folder"], self.options["topic"]))
 
+    def reader(self, schema):
+        return StandInBatchReader(self.simpleStreamReader(schema))
+
     def simpleStreamReader(self, schema):
         return StandInReader(Path(self.options["folder"], self.options["subscribe"]))
 
@@ -68,6 +86,7 @@ def test_records_published_to_the_connector_come_back_as_alerts(spark, tmp_path,
     with replay_alerts(spark, topic, f"{tmp_path}/alerts", f"{tmp_path}/progress") as job:
         job.catch_up()
     assert spark.read.parquet(f"{tmp_path}/alerts").drop("sent_at").collect() == [(3, 0, *fields(records[0]))]
+    assert audit_topic(spark, topic).select("partition_id", "messages").collect() == [(3, 2)]
 
 
 def test_a_location_names_a_broker_topic_or_a_folder():

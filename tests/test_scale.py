@@ -107,3 +107,16 @@ def test_filters_and_projections_reach_the_scan(spark, awkward_tables):
 @pytest.mark.parametrize("query", [exploration.family_top_addresses, past_scores.daily_review_queue])
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward_tables, query):
     assert operators_of(query(spark, awkward_tables)).count("WindowGroupLimit") == 2
+
+
+@pytest.mark.parametrize(
+    "query", [preparation.sample_per_class, preparation.index_labels, past_scores.threshold_for_recall]
+)
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, no_broadcasts, awkward_tables, query):
+    result = query(spark, awkward_tables)
+    before = result.collect()
+    executors = spark._jvm.org.apache.spark.SparkEnv.get()
+    executors.mapOutputTracker().removeOutputsOnExecutor(executors.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        executors.blockManager().master().removeRdd(cached, True)
+    assert_same_rows(result.collect(), before)

@@ -10,7 +10,7 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame
 
 from txnrisk.errors import JobError
-from txnrisk.jobs import datasets, ingest, scoring, training, validation
+from txnrisk.jobs import audits, datasets, ingest, scoring, training, validation
 from txnrisk.plans import exploration, intake, learning, live, past_scores, preparation, saved_models
 from txnrisk.session import build_session
 from txnrisk.streaming import alerts, cases, monitoring, retraining
@@ -42,6 +42,8 @@ JOBS = (
     scoring.score_table,
     scoring.evaluate_model,
     scoring.calibrate,
+    audits.audit_topic,
+    audits.measure_drift,
     alerts.archive_alerts,
     alerts.replay_alerts,
     alerts.archive_unique_alerts,
@@ -62,10 +64,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job or named query, and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
     run, save, show = arguments.pop("run"), arguments.pop("save", None), arguments.pop("show", 0)
+    settings = dict(arguments.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("txnrisk").setLevel(logging.INFO)
     try:
-        result = run(build_session(f"txnrisk {run.__name__}"), **arguments)
+        result = run(build_session(f"txnrisk {run.__name__}", settings), **arguments)
     except JobError as error:
         print(f"txnrisk: {error}", file=sys.stderr)
         return 1
@@ -81,6 +84,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs and, under `query`, all named queries."""
     parser = argparse.ArgumentParser(prog="txnrisk", description="Find ransomware payments with Spark.")
+    parser.add_argument("--conf", metavar="KEY=VALUE", type=_setting, action="append", default=[], help="for Spark")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for job in JOBS:
         _add_command(commands, job.__name__.replace("_", "-"), job)
@@ -124,3 +128,8 @@ def _option(parameter: inspect.Parameter) -> dict:
         return option | {"type": get_args(kind)[0], "nargs": "+"}
     numeric = [member for member in get_args(kind) or [kind] if member in (int, float)]
     return option | {"type": numeric[0] if numeric else str}
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.jobs.audits import measure_drift
 from txnrisk.jobs.datasets import build_address_profiles
-from txnrisk.operators.messages import decode_records
 from txnrisk.plans import sql_parts as sql
 from txnrisk.reports import addresses, families, features
 from txnrisk.sources.data_folder import MESSAGES, RECORDS
@@ -149,4 +149,4 @@ FROM names earlier JOIN names later ON earlier.place < later.place
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature on the topic has drifted from the table that models are trained on."""
-    return features.drift(RECORDS.read(spark, data_dir), decode_records(MESSAGES.read(spark, data_dir)))
+    return measure_drift(spark, RECORDS.path(data_dir), MESSAGES.path(data_dir))

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.jobs.audits import audit_topic
 from txnrisk.jobs.datasets import export_csv
 from txnrisk.jobs.ingest import publish_table, quarantine_lines
 from txnrisk.operators.lines import infer_file_columns
 from txnrisk.operators.messages import decode_records
 from txnrisk.plans import sql_parts as sql
-from txnrisk.reports.topics import partition_health
 from txnrisk.schema import FIELDS, MESSAGE_KEY
 from txnrisk.sources.data_folder import LINES, MESSAGES, RECORDS
 from txnrisk.sources.scratch import scratch_path
@@ -95,7 +95,7 @@ DECODE_MESSAGES_SQL = f"SELECT partition_id, msg_offset, {sql.TEN_FIELDS} FROM {
 
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's offset gaps, unusable messages and late arrivals."""
-    return partition_health(MESSAGES.read(spark, data_dir))
+    return audit_topic(spark, MESSAGES.path(data_dir))
 
 
 TOPIC_HEALTH_SQL = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.jobs.scoring import evaluate_model, score_table
-from txnrisk.models.store import load_binary_model, load_model
+from txnrisk.models.store import Model, load_binary_model, load_model
 from txnrisk.operators.messages import decode_flagged
 from txnrisk.plans import sql_parts as sql
 from txnrisk.reports import models as reports
@@ -12,6 +12,10 @@ from txnrisk.sources.data_folder import CURRENT_MODEL, FAMILY_MODEL, MESSAGES, P
 _SCORED = sql.scored("txn_records")
 
 
+def _current_model(spark: SparkSession, data_dir: str) -> Model:
+    return load_binary_model(spark, data_dir, CURRENT_MODEL)
+
+
 def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's votes, probabilities and prediction for every usable record."""
     return score_table(spark, RECORDS.path(data_dir), data_dir, model_name=CURRENT_MODEL)
@@ -40,8 +44,7 @@ FROM scored
 
 def evaluate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's outcomes per year, under the offline rule and under the live threshold."""
-    model = load_binary_model(spark, data_dir, CURRENT_MODEL)
-    return reports.outcomes_by_year(RECORDS.read(spark, data_dir), model)
+    return reports.outcomes_by_year(RECORDS.read(spark, data_dir), _current_model(spark, data_dir))
 
 
 EVALUATE_BY_YEAR_SQL = f"""
@@ -59,8 +62,7 @@ GROUP BY year, rule
 
 def recall_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which families the current model misses at the live threshold, and how much income slips through."""
-    model = load_binary_model(spark, data_dir, CURRENT_MODEL)
-    return reports.family_recall(RECORDS.read(spark, data_dir), model)
+    return reports.family_recall(RECORDS.read(spark, data_dir), _current_model(spark, data_dir))
 
 
 RECALL_BY_FAMILY_SQL = f"""
@@ -72,8 +74,7 @@ FROM {_SCORED} WHERE label <> 'white' GROUP BY label
 
 def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon the current model first alerts on each family's addresses, and the income they collect first."""
-    model = load_binary_model(spark, data_dir, CURRENT_MODEL)
-    return reports.time_to_detection(RECORDS.read(spark, data_dir), model)
+    return reports.time_to_detection(RECORDS.read(spark, data_dir), _current_model(spark, data_dir))
 
 
 DETECTION_DELAY_SQL = f"""
@@ -94,9 +95,8 @@ FROM addresses JOIN unnoticed USING (label) GROUP BY label, income
 
 def live_family_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which families on the topic are new to the table, and how many of their messages the model catches."""
-    model = load_binary_model(spark, data_dir, CURRENT_MODEL)
     flagged = decode_flagged(MESSAGES.read(spark, data_dir))
-    return reports.live_family_coverage(RECORDS.read(spark, data_dir), flagged, model)
+    return reports.live_family_coverage(RECORDS.read(spark, data_dir), flagged, _current_model(spark, data_dir))
 
 
 LIVE_FAMILY_COVERAGE_SQL = f"""
@@ -140,8 +140,7 @@ WHERE label NOTNULL GROUP BY label, predicted_label, known_label
 
 def attribute_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert of the current model, with the family that the multiclass forest finds likeliest."""
-    detector = load_binary_model(spark, data_dir, CURRENT_MODEL)
-    family_model = load_model(spark, data_dir, FAMILY_MODEL)
+    detector, family_model = _current_model(spark, data_dir), load_model(spark, data_dir, FAMILY_MODEL)
     return reports.likeliest_families(RECORDS.read(spark, data_dir), detector, family_model)
 
 
@@ -156,8 +155,7 @@ JOIN (SELECT txn_id, p::FLOAT AS certainty FROM {_SCORED} WHERE {sql.ALERTS}) US
 
 def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature pushed each alert's probability up or down."""
-    model = load_binary_model(spark, data_dir, CURRENT_MODEL)
-    return reports.alert_explanations(RECORDS.read(spark, data_dir), model)
+    return reports.alert_explanations(RECORDS.read(spark, data_dir), _current_model(spark, data_dir))
 
 
 EXPLAIN_ALERTS_SQL = f"""
@@ -183,8 +181,7 @@ FROM {_SCORED} JOIN credits USING (x) WHERE {sql.ALERTS}
 
 def suspect_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 addresses, never labelled as ransomware, that the current model finds most suspicious."""
-    model = load_binary_model(spark, data_dir, CURRENT_MODEL)
-    return reports.unlabelled_suspects(RECORDS.read(spark, data_dir), model)
+    return reports.unlabelled_suspects(RECORDS.read(spark, data_dir), _current_model(spark, data_dir))
 
 
 SUSPECT_ADDRESSES_SQL = f"""
@@ -197,5 +194,4 @@ WHERE address NOTNULL GROUP BY address HAVING count(*) >= 2 QUALIFY rank <= 100
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features the current model depends on, by the ROC area lost when each is scrambled."""
-    model = load_binary_model(spark, data_dir, CURRENT_MODEL)
-    return reports.feature_importance(RECORDS.read(spark, data_dir), model)
+    return reports.feature_importance(RECORDS.read(spark, data_dir), _current_model(spark, data_dir))

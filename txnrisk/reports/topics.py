@@ -7,11 +7,13 @@ from txnrisk.functions.dates import MICROS_PER_MINUTE
 from txnrisk.functions.features import is_usable
 from txnrisk.operators.messages import decode_records
 
+LATE_MINUTES = 10
+
 # Offsets are unique within a partition, so a block of 2^14 offsets holds no more messages than that.
 BLOCK_BITS = 14
 
 
-def partition_health(messages: DataFrame, late_minutes: int = 10) -> DataFrame:
+def partition_health(messages: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFrame:
     """Per partition: its offset gaps, its unusable messages, and how far its clock runs backwards.
 
     A message is late by its distance to the latest `sent_at` up to its offset. That running maximum is

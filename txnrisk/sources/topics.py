@@ -20,6 +20,7 @@ EARLIEST = "earliest"
 LATEST = "latest"
 KAFKA_SCHEME = "kafka://"
 KAFKA_FORMAT = "kafka"
+KAFKA_COLUMNS = ("bigint(partition) AS partition_id", "offset AS msg_offset", "timestamp AS sent_at", "value")
 BATCH_BYTES_PER_CORE = 512 << 20
 
 
@@ -33,7 +34,7 @@ class KafkaTopic:
     options: dict[str, str] = field(default_factory=dict)
 
     def stream_options(self, start: str, tasks: int) -> dict[str, str]:
-        """The connector's options. `minPartitions` lets many tasks share one busy partition."""
+        """The connector's options for a stream that about so many tasks read."""
         if start in (EARLIEST, LATEST):
             position = {"startingOffsets": start}
         else:
@@ -41,29 +42,28 @@ class KafkaTopic:
                 "startingTimestamp": str(round(parse_moment(start).timestamp() * 1000)),
                 "startingOffsetsByTimestampStrategy": LATEST,
             }
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "maxOffsetsPerTrigger": str(self.max_messages_per_batch),
-            "minPartitions": str(tasks),
-            **position,
-            **self.options,
-        }
+        return position | {"maxOffsetsPerTrigger": str(self.max_messages_per_batch)} | self._reader_options(tasks)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the broker holds now."""
+        options = self._reader_options(spark.sparkContext.defaultParallelism)
+        return spark.read.format(KAFKA_FORMAT).load(**options).selectExpr(*KAFKA_COLUMNS)
 
     def stream(self, spark: SparkSession, start: str, progress: str) -> DataFrame:
         """The messages from `start` on. The connector keeps its own record of where it first started."""
         options = self.stream_options(start, spark.sparkContext.defaultParallelism)
-        return (
-            spark.readStream.format(KAFKA_FORMAT)
-            .load(**options)
-            .selectExpr("bigint(partition) AS partition_id", "offset AS msg_offset", "timestamp AS sent_at", "value")
-        )
+        return spark.readStream.format(KAFKA_FORMAT).load(**options).selectExpr(*KAFKA_COLUMNS)
 
     def publish(self, values: DataFrame) -> None:
-        """Send each `value` as one unkeyed message, from the tasks that hold them."""
+        """Send each `value` as one unkeyed message. A task that is run again sends its messages again."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         values.select("value").write.format(KAFKA_FORMAT).mode("append").save(**options)
 
+    def _reader_options(self, tasks: int) -> dict[str, str]:
+        # `minPartitions` lets many tasks share one busy partition.
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "minPartitions": str(tasks)}
+        return options | self.options
+
 
 @dataclass(frozen=True)
 class FolderTopic:
