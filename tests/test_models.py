@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 
 from tests import brute_force
 from tests.builders import is_usable, random_forest, record, record_frame, write_data_folder
@@ -83,6 +83,17 @@ def test_other_pipelines_are_scored_by_mllib_without_python(spark, usable):
     assert brute_force.roc_area(*zip(*scored.select("binary_label", "risk").collect())) > 0.7
 
 
+def test_a_pipeline_with_a_class_for_unseen_labels_still_loads(spark, usable):
+    stages = [
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+        StringIndexer(inputCol="label", outputCol="index", handleInvalid="keep"),
+        ForestSettings(2).classifier("index"),
+    ]
+    model = store.save_and_reload(spark, Pipeline(stages=stages).fit(usable))
+    assert model.class_labels == ["white", "Ash", "Birch", "White", "class 4"]
+    assert len(model.transform(usable).first()["probability"]) == 5
+
+
 def test_a_forest_over_the_size_limit_is_not_fetched(spark, usable, awkward_tables, monkeypatch):
     monkeypatch.setattr(store, "MAX_NODES", 10)
     assert isinstance(store.save_and_reload(spark, fit_binary_forest(usable, ForestSettings(5))), PipelineScorer)

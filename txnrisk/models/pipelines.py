@@ -17,7 +17,8 @@ class PipelineScorer:
 
     def __init__(self, pipeline: PipelineModel):
         indexers = [stage for stage in pipeline.stages if isinstance(stage, StringIndexerModel)]
-        self.class_labels = list(indexers[0].labels if indexers else BINARY_CLASS_LABELS)
+        names = dict(enumerate(indexers[0].labels if indexers else BINARY_CLASS_LABELS))
+        self.class_labels = [names.get(index, f"class {index}") for index in range(pipeline.stages[-1].numClasses)]
         # The label indexer serves training only, and would fail on a label that it has not seen.
         self._pipeline = PipelineModel([stage for stage in pipeline.stages if stage not in indexers])
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk.errors import ModelError
+from txnrisk.functions.labels import SAFE_LABEL
 from txnrisk.models.forest import Forest
 from txnrisk.models.pipelines import BINARY_CLASS_LABELS, PipelineScorer
 from txnrisk.schema import FEATURES
@@ -61,8 +62,8 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> Model
 def load_binary_model(spark: SparkSession, path: str, name: str | None = None) -> Model:
     """Like `load_model`, for jobs that read class 1 as ransomware of any family."""
     model = load_model(spark, path, name)
-    if len(model.class_labels) != 2:
-        raise ModelError(f"{name or path} has {len(model.class_labels)} classes, but a binary model is needed")
+    if len(model.class_labels) != 2 or model.class_labels[0] != SAFE_LABEL:
+        raise ModelError(f"a binary model is needed, with the safe class first, and {name or path} is none")
     return model
 
 
@@ -105,12 +106,16 @@ def _forest_from_pipeline(spark: SparkSession, path: str) -> Forest | None:
             "nodeData.impurityStats AS class_weights",
         )
     )
-    if nodes is None:
-        return None
     if middle.kind == "StringIndexerModel":
-        return Forest(nodes, read_table(spark, middle.data, "labelsArray array<array<string>>").first()[0][0])
-    deviations = spark.read.schema(StructType().add("std", VectorUDT())).parquet(middle.data).first()[0]
-    return Forest(nodes, BINARY_CLASS_LABELS, [1 / std if std else 0.0 for std in deviations.toArray()])
+        labels = read_table(spark, middle.data, "labelsArray array<array<string>>").first()[0][0]
+        multipliers = [1.0] * len(FEATURES)
+    else:
+        labels = BINARY_CLASS_LABELS
+        deviations = spark.read.schema(StructType().add("std", VectorUDT())).parquet(middle.data).first()[0]
+        multipliers = [1 / std if std else 0.0 for std in deviations.toArray()]
+    if nodes is None or len(nodes["class_weights"][0]) != len(labels):
+        return None
+    return Forest(nodes, labels, multipliers)
 
 
 def _read_stage(spark: SparkSession, metadata_file: str) -> _Stage:
