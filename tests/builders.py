@@ -29,7 +29,7 @@ ARROW_TYPES = {
 
 # The last two sort one way by code point and the other way in UTF-16.
 ODD_LABELS = [None, "", "White", " white", "white\t", "whіte", "Ash ", "ash", "Ａ", "\U0001d400"]
-ODD_ADDRESSES = [None, "", " padded ", "a,b", 'say "x"', "back\\slash\\", "two\r\nlines", "ü", "y" * 8000]
+ODD_ADDRESSES = [None, "", " padded ", "a,b", 'say "x"', "back\\slash\\", "two\r\nlines", "nul,\0", "ü", "y" * 8000]
 ODD_VALUES = {
     "year": [None, 1970, 0, 1899, 10000, -(2**31)],
     "day": [None, 0, 366, 367, -1, 2**31 - 1],

@@ -27,6 +27,7 @@ def test_cells_bind_by_position_and_bad_ones_become_null(spark, tmp_path):
         " pad ,2017.0,5,x,NaN,3000000000,0,2,9, white": (" pad ", None, 5, None, NAN, None, 0, 2, 9.0, " white"),
         "short,2020": ("short", 2020, *[None] * 8),
         "long,1,2,3,4,5,6,7,8,Ash,extra": ("long", 1, 2, 3, 4.0, 5, 6, 7, 8.0, "Ash"),
+        "wide" + "," * 30_000: ("wide", *[None] * 9),
         HEADER: ("address", *[None] * 8, "label"),
     }
     csv = write_csv_file(tmp_path / "in" / "a.csv", ["", *lines, "   ", *lines], header="other,names")

@@ -12,8 +12,15 @@ from txnrisk.schema import FIELDS, RECORD_SCHEMA
 from txnrisk.session import session_settings
 from txnrisk.sources.files import HOWEVER_OLD, require_input
 
-# RFC 4180: a quote inside a quoted cell is doubled, and a backslash is an ordinary character.
-DIALECT = {"quote": '"', "escape": '"'}
+DIALECT = {
+    # RFC 4180: a quote inside a quoted cell is doubled, and a backslash is an ordinary character.
+    "quote": '"',
+    "escape": '"',
+    # With the default, the parser swallows NUL characters inside quotes.
+    "charToEscapeQuoteEscaping": '"',
+    # With the default, one line of some 20,000 surplus cells fails the whole job.
+    "maxColumns": "1000000",
+}
 
 # Files whose cells may hold line breaks cannot be split between tasks, so none is written larger than this.
 MAX_ROWS_PER_FILE = 2_000_000
@@ -51,14 +58,8 @@ def stream_csv_typed(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a folder of headed CSV files. Every value reads back unchanged, but empty text as null."""
-    rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).csv(
-        path,
-        mode="overwrite",
-        header=True,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **DIALECT,
-    )
+    writer = rows.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    writer.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 @contextmanager
