@@ -1,11 +1,12 @@
 """Joining many rows to a derived table whose size is not known in advance."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from txnrisk.operators.sketches import frequent_hashes, is_among
 from txnrisk.session import shuffle_width
@@ -18,7 +19,7 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 HOT_KEY_SHARE = 0.001
 
 # What a broadcast hash table spends on a row besides its text: a fixed part and a slot per column.
-ROW_BYTES = 32
+ROW_BYTES = 96
 COLUMN_BYTES = 8
 
 
@@ -46,6 +47,11 @@ class Lookup:
         limit = self.entries.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         return self.size_bytes <= int(limit)
 
+    def renamed(self, names: Mapping[str, str]) -> Self:
+        """The same stored table under other column names, for a second join to the same rows."""
+        entries = self.entries.toDF(*(names.get(name, name) for name in self.entries.columns))
+        return replace(self, entries=entries, keys=[names.get(key, key) for key in self.keys])
+
     def narrowed_to(self, batch: DataFrame) -> Self:
         """A large table cut down to the keys of one batch, so that it need not be shuffled for every batch."""
         if self.is_small:
@@ -79,5 +85,15 @@ class Lookup:
 
 def size_in_bytes(rows: DataFrame) -> Column:
     """Aggregate: about how much memory the rows would take as a broadcast table."""
-    text = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    return F.sum(sum(text, F.lit(ROW_BYTES + COLUMN_BYTES * len(rows.columns))))
+    return F.sum(sum((_value_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(ROW_BYTES)))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(COLUMN_BYTES).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda size, item: size + _value_bytes(item, kind.elementType)), slot)
+    return slot

@@ -72,6 +72,24 @@ def with_position(
     return counted.select(*rows.columns, F.col("_row_before").alias("position"))
 
 
+def with_successor(
+    rows: DataFrame, order: Sequence[Column | str], values: Sequence[str], block: Column | None = None
+) -> DataFrame:
+    """Add `successor`, a struct with the `values` of the next row in a rising order without ties.
+
+    The last row gets the values of the first. The last row of any other block gets those of the next
+    block's first row, so the result does not depend on where blocks end.
+    """
+    blocks = in_ordered_blocks(rows, order) if block is None else rows.withColumn("_block", block)
+    offered = F.struct(*values)
+    heads = blocks.groupBy("_block").agg(F.min_by(offered, F.struct(*order)).alias("_head"))
+    ring = Window.orderBy("_block")
+    next_head = F.coalesce(F.lead("_head").over(ring), F.first("_head").over(ring))
+    local = blocks.withColumn("_next", F.lead(offered).over(Window.partitionBy("_block").orderBy(*order)))
+    joined = local.join(heads.select("_block", next_head.alias("_next_head")), "_block")
+    return joined.select(*rows.columns, F.coalesce("_next", "_next_head").alias("successor"))
+
+
 def top_per_group(rows: DataFrame, by: str, order: Sequence[Column | str], size: int) -> DataFrame:
     """The first `size` rows of each group, with `rank` from 1.
 
