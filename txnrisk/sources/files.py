@@ -15,6 +15,12 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with its file system's scheme."""
+    file_system, path = locate(spark, location)
+    return file_system.makeQualified(path).toString().rstrip("/")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob pattern, sorted."""
     file_system, path = locate(spark, pattern)
@@ -69,10 +75,5 @@ def require_input(spark: SparkSession, location: str) -> None:
 
 def require_apart(spark: SparkSession, kept: str, replaced: str) -> None:
     """Refuse to replace a folder that holds something the job still needs."""
-
-    def qualified(location: str) -> str:
-        file_system, path = locate(spark, location)
-        return file_system.makeQualified(path).toString().rstrip("/") + "/"
-
-    if qualified(kept).startswith(qualified(replaced)):
+    if f"{qualified(spark, kept)}/".startswith(f"{qualified(spark, replaced)}/"):
         raise JobError(f"replacing {replaced} would destroy {kept}")
