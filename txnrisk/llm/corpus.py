@@ -49,3 +49,8 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
 def other_columns(docs: DataFrame, *results: str) -> Column:
     """The struct `others`, which takes a document's columns through an operator that rewrites `text`."""
     return F.struct(*map(named, docs.drop("text", *results).columns)).alias("others")
+
+
+def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of `others` and `text` with the columns of `docs` again, in their order."""
+    return rows.select("others.*", "text").select(*map(named, docs.columns))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from txnrisk.errors import SettingError
 from txnrisk.llm.arrays import list_sums, offsets_of, ranges
 from txnrisk.llm.components import connected_components
-from txnrisk.llm.corpus import named, other_columns, texts_of
+from txnrisk.llm.corpus import other_columns, restored, texts_of
 from txnrisk.llm.shingle_index import ORDER_COARSENESS, index_shingles
 from txnrisk.operators.lookup import Lookup
 from txnrisk.sources.scratch import checkpoint, scratch_table
@@ -51,7 +51,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     texts = texts_of(docs, other_columns(docs))
     classes = _classes(texts.drop("others"), shingle_words, threshold, BLOCK_SHINGLES)
     duplicates = Lookup.of(classes.where("doc_id != component_id").select("doc_id"), ["doc_id"])
-    return duplicates.join(texts, "left_anti").select("others.*", "text").select(*map(named, docs.columns))
+    return restored(duplicates.join(texts, "left_anti"), docs)
 
 
 def _classes(texts: DataFrame, shingle_words: int, threshold: float, block_shingles: int) -> DataFrame:

@@ -3,10 +3,31 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.corpus import BLANKS, DOCUMENTS
+from txnrisk.llm.corpus import BLANKS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from txnrisk.llm.jaccard import near_duplicate_classes
+from txnrisk.llm.packing import pack_pieces, token_pieces
+from txnrisk.llm.quality import score_quality
 from txnrisk.llm.secret_scan import BASE_RULES, scan_secrets
+from txnrisk.llm.segmentation import decode_pieces, encode_n_best
 from txnrisk.llm.substrings import remove_repeated_passages
+from txnrisk.llm.token_counts import count_tokens
+from txnrisk.llm.tokenizer_files import tokenizer_path
+from txnrisk.llm.vector_search import PivotIndex
+from txnrisk.llm.warc import PAGE_ID_FIELD, read_warc, resolve_revisits, write_warc
+from txnrisk.sources.scratch import scratch_path, scratch_table
+
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+CONTEXT_TOKENS = 4096
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th embedding, the five others with the highest inner product, in whole 256ths."""
+    whole = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double"))))
+    vectors = EMBEDDINGS.read(spark, data_dir).select("vec_id", whole.alias("vector"))
+    found = PivotIndex.build(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5, skip_own_id=True)
+    return found.withColumn("score", F.col("score").try_cast("bigint"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +48,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good. Documents have no URL, so source and language are their site."""
+    docs, labels = DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir)
+    return score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
+
+
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, at 85% similarity of four-word shingles."""
     return near_duplicate_classes(DOCUMENTS.read(spark, data_dir), shingle_words=4, threshold=0.85)
@@ -38,3 +65,48 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     irregular_gap = rf"[{BLANKS}]{{2,}}|[\x09-\x0D]"
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), irregular_gap, " "))
     return shortened.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and SentencePiece tokens, and whether it is longer than the context."""
+    counted = count_tokens(DOCUMENTS.read(spark, data_dir), tokenizer_path(PIECE_MODEL))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in the training sequences, with a checksum of its ids."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    pieces = token_pieces(docs, tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT, CONTEXT_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
+
+
+def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three likeliest SentencePiece encodings of each document, and whether each decodes to its text."""
+    model, digest = tokenizer_path(PIECE_MODEL), F.sha2(F.coalesce("text", F.lit("")), 256)
+    docs = DOCUMENTS.read(spark, data_dir).select("doc_id", "text", digest.alias("text_sha256"))
+    return decode_pieces(encode_n_best(docs, model, n_best=3), model).select(
+        "doc_id",
+        "rank",
+        "score",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        (digest == F.col("text_sha256")).alias("round_trip"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and describe each page by what is read back."""
+    folder = scratch_path(spark, "warc")
+    write_warc(PAGES.read(spark, data_dir), folder)
+    page_id = F.col("fields")[PAGE_ID_FIELD].cast("bigint")
+    of_response = {
+        "payload_bytes": F.length("payload").cast("bigint"),
+        "payload_digest": F.sha2("payload", 256),
+        "response_id": page_id,
+    }
+    records = read_warc(spark, folder).where(F.col("damage").isNull()).withColumns({"page_id": page_id, **of_response})
+    records = scratch_table(records.select("page_id", "record_type", "record_id", "refers_to", *of_response))
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("response_id"))
+    return resolve_revisits(records, list(of_response)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to")
+    )

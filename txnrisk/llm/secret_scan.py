@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.errors import SettingError
 from txnrisk.functions.columns import evaluated_once
-from txnrisk.llm.corpus import named, other_columns, texts_of
+from txnrisk.llm.corpus import other_columns, restored, texts_of
 from txnrisk.llm.trigram_index import ANY_TEXT, build_postings, find_candidates, trigram_query
 from txnrisk.operators.lookup import Lookup
 
@@ -87,7 +87,7 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, mask:
     ends = F.array_append(F.col("cuts.from_byte"), F.length("bytes"))
     kept = F.zip_with(starts, ends, lambda start, end: F.substring("bytes", start + 1, end - start).cast("string"))
     text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(F.array_join(kept, mask))
-    return marked.select("others.*", text.alias("text")).select(*map(named, docs.columns))
+    return restored(marked.withColumn("text", text), docs)
 
 
 def _find(texts: DataFrame, rules: Sequence[Rule], postings: DataFrame | None) -> DataFrame:

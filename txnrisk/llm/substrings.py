@@ -29,7 +29,7 @@ from txnrisk.llm.arrays import (
     ranges,
     text_slices,
 )
-from txnrisk.llm.corpus import other_columns, texts_of
+from txnrisk.llm.corpus import other_columns, restored, texts_of
 from txnrisk.llm.parcels import PARCELS, Buckets
 from txnrisk.llm.words import split_words, window_hashes, word_hashes
 from txnrisk.operators.lookup import Lookup
@@ -64,9 +64,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     length is taken whole. Rows without an id are left out, rows with one id count once, input columns
     named like a result are replaced, and an empty table gives no rows.
     """
+    results = ("n_words", "n_removed", "removed")
+    return _shorten(texts_of(docs, other_columns(docs, *results)), window).select("others.*", "text", *results)
+
+
+def drop_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
+    """Just the input's columns after `remove_repeated_passages`, without the documents that lose every word."""
+    shortened = _shorten(texts_of(docs, other_columns(docs)), window)
+    return restored(shortened.where("n_removed = 0 or n_removed < n_words"), docs)
+
+
+def _shorten(rows: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise SettingError(f"window must be at least 1, not {window}")
-    rows = texts_of(docs, other_columns(docs, "n_words", "n_removed", "removed"))
     texts = rows.drop("others")
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD
     # Anchors keep a third of the window or more, so that few of them repeat by chance.
@@ -79,7 +89,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     marked = repeats.join(rows, "left").select("others", "text", "spans")
     counts = {"n_words": F.lit(None).cast("bigint"), "n_removed": F.lit(None).cast("bigint")}
     cut = marked.mapInArrow(_cut_spans, marked.withColumns(counts).schema)
-    return cut.select("others.*", "text", *counts, F.coalesce("spans", F.array()).alias("removed"))
+    return cut.withColumn("removed", F.coalesce("spans", F.array()))
 
 
 def _around_repeats(texts: DataFrame, records_of: Callable, records: int, before: int, after: int) -> Lookup:
