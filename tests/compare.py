@@ -10,8 +10,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-TABLES = ("txn_records", "csv_lines", "topic_messages", "past_scores", "saved_models", "forest_nodes")
-
 
 def supplied_tables(size):
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
@@ -19,10 +17,9 @@ def supplied_tables(size):
 
 def run_sql(data_dir, statement):
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{pattern}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return pa.table(database.sql(statement))
 
 
