@@ -64,9 +64,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
 def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_size: int = 50_000) -> DataFrame:
     """Add each piece's `sequence_id`, and its `offset` there. Offsets leave no gaps and end within `capacity`.
 
-    Pieces are dealt by `doc_id` and `piece` into shards of about `shard_size`, which are packed apart,
-    longest piece first, so about one sequence per shard stays partly empty. Of equally good places the
-    tightest is taken. Only lengths are gathered; all other columns are joined on again.
+    Pieces are dealt by `doc_id` and `piece` into shards of about `shard_size`, which are packed apart, at
+    a loss of a sequence or two each. Of equally good places the tightest is taken. Only lengths are
+    gathered; all other columns are joined on again.
 
     Every row is placed, repeated ones too. A `length` that is null, below 1 or above the capacity is an
     error. Input columns named like a result are replaced, and an empty table gives no rows.
@@ -74,13 +74,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_size: int = 50_00
     columns = pieces.drop("sequence_id", "offset").columns
     row_number = F.monotonically_increasing_id().alias("row")
     stored = scratch_table(pieces.select(row_number, F.struct(*map(named, columns)).alias("given")))
-    sizes = stored.select("row", "given.doc_id", "given.piece", "given.length")
+    sizes = stored.select("row", "given.length", F.xxhash64("given.doc_id", "given.piece").alias("draw"))
     count, fitting = sizes.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if fitting < count:
         raise SettingError(f"{count - fitting} pieces have no length from 1 to {capacity}")
 
     shards = max(1, math.ceil(count / shard_size))
-    dealt = sizes.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), shards)).groupBy("shard")
+    dealt = sizes.withColumn("shard", F.pmod("draw", shards)).groupBy("shard")
     placements = dealt.applyInArrow(lambda shard: _pack_shard(shard, shards, capacity), PLACEMENTS)
     return stored.join(placements, "row").select("given.*", "sequence_id", "offset")
 
@@ -116,9 +116,25 @@ def place_by_sum_of_squares(lengths: list[int], capacity: int) -> Iterator[tuple
 
 
 def _pack_shard(shard: pa.Table, shards: int, capacity: int) -> pa.Table:
-    shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-    sequences, offsets = np.array(list(place_by_sum_of_squares(shard["length"].to_pylist(), capacity))).T
-    return pa.table({"row": shard["row"], "sequence_id": sequences * shards + shard["shard"][0].as_py(), "offset": offsets})
+    """Pack in random order, which suits the rule best, and then once more whatever did not come out full.
+
+    Pieces of over half a sequence, no two of which can share one, go first. The second pass takes the
+    longest first, so that short pieces use up the gaps that were kept in stock.
+    """
+    shard = shard.sort_by([("draw", "ascending"), ("row", "ascending")])
+    lengths = shard["length"].to_numpy()
+    sequences, offsets = np.zeros((2, len(lengths)), np.int64)
+
+    def place(rows: np.ndarray, first_sequence: int) -> None:
+        if len(rows):
+            sequences[rows], offsets[rows] = zip(*place_by_sum_of_squares(lengths[rows].tolist(), capacity))
+            sequences[rows] += first_sequence
+
+    place(np.argsort(2 * lengths <= capacity, kind="stable"), 0)
+    loose = np.flatnonzero(np.bincount(sequences, lengths)[sequences] < capacity)
+    place(loose[np.argsort(-lengths[loose], kind="stable")], len(lengths))
+    sequence_ids = np.unique(sequences, return_inverse=True)[1] * shards + shard["shard"][0].as_py()
+    return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": offsets})
 
 
 class _TextEncoder:
