@@ -1,4 +1,9 @@
-"""Named queries: each applies one operator to a whole table of a data folder."""
+"""Named queries: each applies one operator to a whole table of a data folder.
+
+Where plain SQL can say what a query returns, a constant beside it does so in DuckDB's dialect.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +35,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("score", F.col("score").try_cast("bigint"))
 
 
+NEAREST_VECTORS_SQL = """
+WITH whole AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+)
+SELECT query.vec_id AS query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, other.vec_id)::INT AS rank,
+       other.vec_id, score
+FROM whole query JOIN whole other ON query.vec_id <> other.vec_id,
+     LATERAL (SELECT list_dot_product(query.vector, other.vector)::BIGINT AS score)
+WHERE query.vec_id % 50 = 0
+QUALIFY rank <= 5
+"""
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many secrets each base rule finds, a digest of those, and the spans of all rules."""
     base_kinds = [rule.kind for rule in BASE_RULES]
@@ -59,6 +78,26 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(DOCUMENTS.read(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
+JACCARD_CLASSES_SQL = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^{BLANKS}]+') AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))])
+    AS shingle FROM texts WHERE len(words) > 0
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY one, other, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))
+),
+reach AS (SELECT doc_id, doc_id AS one FROM documents UNION SELECT doc_id, other FROM reach JOIN links USING (one))
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reach.doc_id) AS n_shingles, min(one) AS component_id
+FROM reach GROUP BY doc_id
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many lie in a repeated run of 35, and a digest of the others."""
     shortened = remove_repeated_passages(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"), window=35)
@@ -67,6 +106,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortened.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH words AS (
+    SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word,
+           unnest([array_to_string(words[i:i + 34], ' ') FOR i IN range(1, len(words) - 33)]) AS passage
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^{BLANKS}]+') AS words FROM documents)
+),
+judged AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    FROM (SELECT doc_id, place, word, count(passage) OVER (PARTITION BY passage) > 1 AS repeated FROM words)
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and SentencePiece tokens, and whether it is longer than the context."""
     counted = count_tokens(DOCUMENTS.read(spark, data_dir), tokenizer_path(PIECE_MODEL))
@@ -110,3 +165,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_revisits(records, list(of_response)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to")
     )
+
+
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       if(payload_bytes >= 100 AND page_id > first_id, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', first_id, NULL) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY html) AS first_id FROM pages)
+"""
