@@ -18,8 +18,8 @@ from txnrisk.models.fitting import (
     fit_balanced_forest,
     fit_binary_forest,
 )
-from txnrisk.models.forest import Forest
-from txnrisk.models.store import Model, save_and_reload, save_model
+from txnrisk.models.pipelines import PipelineScorer
+from txnrisk.models.store import save_model
 from txnrisk.operators.classes import ClassCounts, OnInvalid, class_count_columns, count_classes, validate_features
 from txnrisk.operators.metrics import binary_quality, ranking_areas
 from txnrisk.operators.sampling import TRAIN_SHARE, assign_split
@@ -55,7 +55,7 @@ def holdout_by_address(
     pipeline = fit_balanced_forest(train, count_classes(train), ForestSettings(num_trees, seed=seed))
 
     columns = ["txn_id", "address", "binary_label", "split"]
-    tested = scratch_table(save_and_reload(spark, pipeline).with_risk(test).select(*columns, "probability"))
+    tested = scratch_table(PipelineScorer(pipeline).with_risk(test).select(*columns, "probability"))
     quality = binary_quality(tested, F.col("probability") > 0.5).select("*", *precision_and_recall())
     figures = quality.select(100 * F.col("accuracy"), "weighted_f1", "recall").first()
     log.info(
@@ -84,7 +84,7 @@ def backtest_by_year(
         settings = ForestSettings(num_trees, seed=seed)
         pipeline = fit_balanced_forest(usable.where(F.col("year") < year), earlier, settings)
         tested = usable.where(F.col("year") == year).withColumn("history_rows", F.lit(earlier.total))
-        return save_and_reload(spark, pipeline).with_risk(tested)
+        return PipelineScorer(pipeline).with_risk(tested)
 
     tests = []
     for year, *counts in usable.groupBy("year").agg(*class_count_columns()).orderBy(F.desc("year")).take(years):
@@ -145,13 +145,12 @@ def _cross_validate(
 
     def score_fold(fold: int) -> DataFrame:
         with balanced_training_set(records.where(F.col("fold") != fold), training_counts[fold], seed) as training:
-            fits = [partial(_fit_all_sizes, training, tree_counts, depth, seed) for depth in depths]
-            forests = dict(zip(depths, run_concurrently(spark, fits)))
-        scored = records.where(F.col("fold") == fold)
-        for trees, depth in grid:
-            scored = forests[depth][trees].with_risk(scored, f"risk_{trees}_{depth}")
-        risks = F.array(*(f"risk_{trees}_{depth}" for trees, depth in grid))
-        return scored.select("fold", "binary_label", F.posexplode(risks).alias("setting", "probability"))
+            fits = [partial(fit_binary_forest, training, ForestSettings(*setting, seed)) for setting in grid]
+            pipelines = run_concurrently(spark, fits)
+        scored, risks = records.where(F.col("fold") == fold), [f"risk_{number}" for number in range(len(grid))]
+        for pipeline, risk in zip(pipelines, risks):
+            scored = PipelineScorer(pipeline).with_risk(scored, risk)
+        return scored.select("fold", "binary_label", F.posexplode(F.array(*risks)).alias("setting", "probability"))
 
     areas: dict[tuple[int, int], dict[int, float]] = {setting: {} for setting in grid}
     if folds := run_concurrently(spark, [partial(score_fold, fold) for fold in training_counts]):
@@ -159,15 +158,3 @@ def _cross_validate(
         for setting, fold, area in measured.select("setting", "fold", "roc_area").dropna().collect():
             areas[grid[setting]][fold] = area
     return areas
-
-
-def _fit_all_sizes(training: DataFrame, tree_counts: list[int], depth: int, seed: int) -> dict[int, Model]:
-    """A model per tree count. The smaller ones are cut from the largest, unless only MLlib can hold that."""
-
-    def fit(trees: int) -> Model:
-        return save_and_reload(training.sparkSession, fit_binary_forest(training, ForestSettings(trees, depth, seed)))
-
-    *smaller, most = tree_counts
-    largest = fit(most)
-    shrink = largest.first_trees if isinstance(largest, Forest) else fit
-    return {trees: shrink(trees) for trees in smaller} | {most: largest}

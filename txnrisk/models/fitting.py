@@ -1,9 +1,8 @@
 """Fitting forests with MLlib."""
 
-import logging
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,19 +12,17 @@ from pyspark.sql import DataFrame
 
 from txnrisk.errors import EmptyClassError, InvalidRecordsError
 from txnrisk.functions.draws import DEFAULT_SEED
-from txnrisk.operators.classes import ClassCounts, count_classes
+from txnrisk.operators.classes import ClassCounts
 from txnrisk.operators.sampling import in_balanced_sample
 from txnrisk.schema import FEATURES
 from txnrisk.session import cached
 
-log = logging.getLogger(__name__)
-
 # Default forest sizes. Everything else is MLlib's default: Gini impurity, 32 bins, bootstrap samples.
 BINARY_TREES = 100
 FAMILY_TREES = 20
 MAX_DEPTH = 5
 
-# Every node of a forest holds a weight per class, so a label column full of noise would not fit in memory.
+# Every node holds a weight per class, so by default a label column full of noise is refused.
 MAX_CLASSES = 10_000
 
 # Between these two sizes, a task's share of the training rows grows with the square root of their number.
@@ -59,18 +56,17 @@ def arranged(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
 
 
 def training_set(rows: DataFrame, columns: Sequence[str], size: int) -> AbstractContextManager[DataFrame]:
-    """The `arranged` rows, cached for the several passes that a pipeline's stages make."""
+    """A sample of a table, `arranged` and cached for the several passes that a pipeline's stages make.
+
+    Unsampled records are fitted straight from their scan instead, since MLlib caches its own compact copy.
+    """
     return cached(arranged(rows, columns, size))
 
 
-@contextmanager
-def balanced_training_set(usable: DataFrame, counts: ClassCounts, seed: int) -> Iterator[DataFrame]:
+def balanced_training_set(usable: DataFrame, counts: ClassCounts, seed: int) -> AbstractContextManager[DataFrame]:
     """All ransomware records and about as many safe ones, as a `training_set`."""
-    balanced = usable.where(in_balanced_sample(counts, seed))
     size = counts.flagged + min(counts.safe, counts.flagged)
-    with training_set(balanced, [*FEATURES, "label", "binary_label"], size) as training:
-        log.info("Balanced training set: %s", count_classes(training))
-        yield training
+    return training_set(usable.where(in_balanced_sample(counts, seed)), [*FEATURES, "label", "binary_label"], size)
 
 
 def fit_binary_forest(training: DataFrame, settings: ForestSettings, weight: str | None = None) -> PipelineModel:
@@ -94,17 +90,14 @@ def fit_balanced_forest(usable: DataFrame, counts: ClassCounts, settings: Forest
         return fit_binary_forest(training, settings)
 
 
-def fit_family_forest(labelled: DataFrame, size: int, settings: ForestSettings) -> PipelineModel:
+def fit_family_forest(labelled: DataFrame, settings: ForestSettings, max_classes: int = MAX_CLASSES) -> PipelineModel:
     """Index the labels and fit a forest with one class for each, on unscaled features, as one pipeline."""
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc"),
-        settings.classifier("label_index"),
-    ]
-    with training_set(labelled, [*FEATURES, "label"], size) as training:
-        classes = training.select("label").distinct().count()
-        if not classes:
-            raise EmptyClassError("there are no labelled records to train on")
-        if classes > MAX_CLASSES:
-            raise InvalidRecordsError(f"{classes} different labels are more than the {MAX_CLASSES} a forest can take")
-        return Pipeline(stages=stages).fit(training)
+    training = labelled.select(*FEATURES, "label")
+    indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc").fit(training)
+    classes = len(indexer.labels)
+    if not classes:
+        raise EmptyClassError("there are no labelled records to train on")
+    if classes > max_classes:
+        raise InvalidRecordsError(f"there are {classes} different labels, and max_classes is {max_classes}")
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    return Pipeline(stages=[assembler, indexer, settings.classifier("label_index")]).fit(training)

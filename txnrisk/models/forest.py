@@ -25,9 +25,6 @@ GROUP_SIZE = 32
 # So many rows' masks fit in a core's cache.
 CHUNK_ROWS = 1024
 
-# The masks travel with every task, so their size is checked.
-MAX_MASK_BYTES = 256 << 20
-
 
 @dataclass(frozen=True)
 class LeafIndex:
@@ -42,8 +39,6 @@ class LeafIndex:
         bounds = list(zip(above.T, up_to.T))
         thresholds = [np.setdiff1d(np.concatenate(pair), [-np.inf, np.inf]) for pair in bounds]
         groups = int(group.max()) + 1
-        if sum(map(len, thresholds)) * groups * GROUP_SIZE // 8 > MAX_MASK_BYTES:
-            raise ModelError("the forest has too many different thresholds to travel with each task")
         bit = np.uint32(1) << slot.astype(np.uint32)
         masks = []
         for cuts, (low, high) in zip(thresholds, bounds):
@@ -75,27 +70,20 @@ class LeafIndex:
 class Forest:
     """A fitted random forest that scores usable records, in a batch or a stream.
 
-    `nodes` has one row per node: `node_id`, `tree_id`, `is_root`, `feature_index` (-1 at a leaf),
-    `threshold`, `left_id`, `right_id` and `class_weights`. A feature is multiplied and divided before
-    it meets a tree; both are offered because the two round differently next to a threshold.
+    `nodes` has one row per node: `node_id`, `tree_id`, `depth`, `feature_index` (-1 at a leaf),
+    `threshold`, `left_id`, `right_id` and `class_weights`. A feature is divided before it meets a tree.
     """
 
-    def __init__(
-        self,
-        nodes: pa.Table,
-        class_labels: Sequence[str],
-        multipliers: Sequence[float] = (1.0,) * len(FEATURES),
-        divisors: Sequence[float] = (1.0,) * len(FEATURES),
-    ):
+    def __init__(self, nodes: pa.Table, class_labels: Sequence[str], divisors: Sequence[float]):
         self.class_labels = list(class_labels)
-        self._scales = list(zip(multipliers, divisors, strict=True))
+        self._divisors = list(divisors)
 
-        self._nodes = nodes = nodes.sort_by("node_id")
+        nodes = nodes.sort_by("node_id")
         shares = _class_shares(nodes, len(self.class_labels))
         risk = shares[:, 1] if len(self.class_labels) > 1 else np.zeros(len(nodes))
 
         # A tree whose bootstrap sample came out empty has no vote.
-        roots = np.flatnonzero(nodes["is_root"].to_numpy() & shares.any(axis=1))
+        roots = np.flatnonzero((nodes["depth"].to_numpy() == 0) & shares.any(axis=1))
         if not len(roots):
             raise ModelError("the forest has no trees")
         self.tree_count = len(roots)
@@ -112,12 +100,6 @@ class Forest:
         self._index = LeafIndex.of(above[leaves], up_to[leaves], group, slot)
         self._shares, self._risk, self._credits = by_slot(shares), by_slot(risk), by_slot(credits)
 
-    def first_trees(self, count: int) -> Self:
-        """A smaller forest. Trees are grown independently, so it is as good as one fitted at that size."""
-        tree = self._nodes["tree_id"].to_numpy()
-        kept = self._nodes.filter(np.isin(tree, np.unique(tree)[:count]))
-        return type(self)(kept, self.class_labels, *zip(*self._scales))
-
     def transform(self, records: DataFrame) -> DataFrame:
         """Add `raw_prediction` (class shares summed over the trees), `probability` and `prediction`."""
         return (
@@ -142,12 +124,12 @@ class Forest:
         return F.array(*(F.col(sums)[place] / self.tree_count for place in range(length)))
 
     def _summed(self, values: np.ndarray) -> Column:
-        index, scales = self._index, self._scales
+        index, divisors = self._index, self._divisors
 
         @F.arrow_udf("double" if values.ndim == 2 else "array<double>")
         def sum_over_trees(*columns: pa.Array) -> pa.Array:
             raw = (column.to_numpy(zero_copy_only=False) for column in columns)
-            total = index.total([x * times / over for x, (times, over) in zip(raw, scales)], values)
+            total = index.total([feature / divisor for feature, divisor in zip(raw, divisors, strict=True)], values)
             if total.ndim == 1:
                 return pa.array(total)
             offsets = np.arange(0, total.size + 1, total.shape[1], dtype=np.int32)

@@ -13,7 +13,7 @@ BINARY_CLASS_LABELS = (SAFE_LABEL, "ransomware")
 
 
 class PipelineScorer:
-    """Scores like a `Forest`, but through MLlib: slower, and open to any classifier of any size."""
+    """Gives a pipeline the methods of a `Forest`, and keeps its working columns apart from the records' own."""
 
     def __init__(self, pipeline: PipelineModel):
         indexers = [stage for stage in pipeline.stages if isinstance(stage, StringIndexerModel)]

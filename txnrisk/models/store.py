@@ -1,49 +1,33 @@
 """Saving and loading models.
 
 A model is kept either as an MLlib pipeline folder, which is what training writes, or as a named entry
-in a pair of tables, `saved_models` and `forest_nodes`. Every job that scores accepts both.
+in a pair of tables, `saved_models` and `forest_nodes`. Every job that scores accepts both. MLlib loads and
+applies the first kind. It cannot read the second, which `Forest` applies.
 """
 
-import json
-from typing import NamedTuple
-
-import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from txnrisk.errors import ModelError
 from txnrisk.functions.labels import SAFE_LABEL
 from txnrisk.models.forest import Forest
-from txnrisk.models.pipelines import BINARY_CLASS_LABELS, PipelineScorer
-from txnrisk.schema import FEATURES
+from txnrisk.models.pipelines import PipelineScorer
 from txnrisk.sources import files
-from txnrisk.sources.scratch import scratch_path
 from txnrisk.sources.tables import read_table
 
 Model = Forest | PipelineScorer
 
-# A forest is fetched only up to this size: about 100 full trees of depth 10, beyond which MLlib's
-# own scoring is the faster anyway.
-MAX_NODES = 200_000
+# A forest from the model tables travels with every task, and n nodes take up to n * n / 32 bytes there.
+# A larger one is refused until this setting allows it.
+MAX_NODES_SETTING = "spark.txnrisk.maxForestNodes"
+DEFAULT_MAX_NODES = 100_000
 
 MODEL_SCHEMA = "model_name string, feature_scale array<double>, class_labels array<string>"
 NODE_SCHEMA = (
     "node_id bigint, model_name string, tree_id bigint, depth int, feature_index int, threshold double, "
     "left_id bigint, right_id bigint, class_weights array<double>"
 )
-MLLIB_NODE_SCHEMA = (
-    "treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int, "
-    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
-)
-
-
-class _Stage(NamedTuple):
-    kind: str
-    params: dict
-    data: str
 
 
 def save_model(pipeline: PipelineModel, path: str) -> None:
@@ -56,7 +40,9 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> Model
     files.require_input(spark, path)
     if name is not None:
         return _forest_from_tables(spark, path, name)
-    return _forest_from_pipeline(spark, path) or PipelineScorer(PipelineModel.load(path))
+    if not files.exists(spark, f"{path}/stages"):
+        raise ModelError(f"{path} holds no saved pipeline; for a folder of model tables, name the model")
+    return PipelineScorer(PipelineModel.load(path))
 
 
 def load_binary_model(spark: SparkSession, path: str, name: str | None = None) -> Model:
@@ -67,9 +53,8 @@ def load_binary_model(spark: SparkSession, path: str, name: str | None = None) -
     return model
 
 
-def save_and_reload(spark: SparkSession, pipeline: PipelineModel, path: str | None = None) -> Model:
-    """The model as a later job would get it. Without a `path`, it is saved to scratch space."""
-    path = path or scratch_path(spark, "model")
+def save_and_reload(spark: SparkSession, pipeline: PipelineModel, path: str) -> Model:
+    """Save a pipeline, and return it as a later job would get it."""
     save_model(pipeline, path)
     return load_model(spark, path)
 
@@ -80,66 +65,8 @@ def _forest_from_tables(spark: SparkSession, folder: str, name: str) -> Forest:
     if entry is None:
         raise ModelError(f"no model named {name!r} in {folder}")
     all_nodes = read_table(spark, f"{folder}/forest_nodes.parquet", NODE_SCHEMA)
-    nodes = _fetch(all_nodes.where(named).withColumn("is_root", F.col("depth") == 0).drop("model_name"))
-    if nodes is None:
-        raise ModelError(f"model {name!r} has more than {MAX_NODES} nodes")
-    return Forest(nodes, entry["class_labels"], divisors=entry["feature_scale"])
-
-
-def _forest_from_pipeline(spark: SparkSession, path: str) -> Forest | None:
-    """The pipeline as a `Forest`; None unless it has one of the two shapes that training writes."""
-    stages = [_read_stage(spark, file) for file in files.matching(spark, f"{path}/stages/*/metadata/part-*")]
-    if not stages:
-        raise ModelError(f"{path} holds no saved pipeline; for a folder of model tables, name the model")
-    if not _is_plain_forest(stages):
-        return None
-    _, middle, trees = stages
-    nodes = _fetch(
-        read_table(spark, trees.data, MLLIB_NODE_SCHEMA).selectExpr(
-            "shiftleft(bigint(treeID), 32) + nodeData.id AS node_id",
-            "shiftleft(bigint(treeID), 32) + nodeData.leftChild AS left_id",
-            "shiftleft(bigint(treeID), 32) + nodeData.rightChild AS right_id",
-            "treeID AS tree_id",
-            "nodeData.id = 0 AS is_root",
-            "nodeData.split.featureIndex AS feature_index",
-            "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-            "nodeData.impurityStats AS class_weights",
-        )
-    )
-    if middle.kind == "StringIndexerModel":
-        labels = read_table(spark, middle.data, "labelsArray array<array<string>>").first()[0][0]
-        multipliers = [1.0] * len(FEATURES)
-    else:
-        labels = BINARY_CLASS_LABELS
-        deviations = spark.read.schema(StructType().add("std", VectorUDT())).parquet(middle.data).first()[0]
-        multipliers = [1 / std if std else 0.0 for std in deviations.toArray()]
-    if nodes is None or len(nodes["class_weights"][0]) != len(labels):
-        return None
-    return Forest(nodes, labels, multipliers)
-
-
-def _read_stage(spark: SparkSession, metadata_file: str) -> _Stage:
-    metadata = json.loads(files.read_text(spark, metadata_file))
-    folder = metadata_file.rsplit("/", 2)[0]
-    params = metadata.get("defaultParamMap", {}) | metadata["paramMap"]
-    return _Stage(metadata["class"].rpartition(".")[2], params, f"{folder}/data")
-
-
-def _is_plain_forest(stages: list[_Stage]) -> bool:
-    match stages:
-        case [
-            _Stage("VectorAssembler", {"inputCols": inputs}),
-            _Stage("StandardScalerModel", {"withMean": False, "withStd": True, "outputCol": vector}),
-            _Stage("RandomForestClassificationModel", {"featuresCol": used}),
-        ] | [
-            _Stage("VectorAssembler", {"inputCols": inputs, "outputCol": vector}),
-            _Stage("StringIndexerModel"),
-            _Stage("RandomForestClassificationModel", {"featuresCol": used}),
-        ]:
-            return tuple(inputs) == FEATURES and vector == used
-    return False
-
-
-def _fetch(nodes: DataFrame) -> pa.Table | None:
-    table = nodes.limit(MAX_NODES + 1).toArrow()
-    return table if len(table) <= MAX_NODES else None
+    limit = int(spark.conf.get(MAX_NODES_SETTING, str(DEFAULT_MAX_NODES)))
+    nodes = all_nodes.where(named).drop("model_name").limit(limit + 1).toArrow()
+    if len(nodes) > limit:
+        raise ModelError(f"model {name!r} has more than {limit} nodes; raise {MAX_NODES_SETTING} to load it")
+    return Forest(nodes, entry["class_labels"], entry["feature_scale"])
