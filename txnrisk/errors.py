@@ -28,5 +28,9 @@ class ForeignTableError(JobError):
         super().__init__(f"{table} was written by a stream with another progress folder")
 
 
+class LayoutError(JobError):
+    """A table's files are not arranged as the job arranges them, so writing to it would hide or lose rows."""
+
+
 class ModelError(JobError, ValueError):
     """A saved model is absent, damaged or of the wrong kind."""

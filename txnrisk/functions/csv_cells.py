@@ -4,12 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
-DOUBLE_PATTERN = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)\z"
+DOUBLE_PATTERN = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity)\z"
 
 # A quoted cell, in which a quote is doubled, or a bare one; each with the comma that ends it.
 CELL_PATTERN = r'((?:"[^"]*+")++|[^,]*+),'
 
 
+def is_blank(line: Column) -> Column:
+    """True for a line of nothing but spaces and control characters. Every reader skips those."""
+    return ~line.rlike(r"[^\x00-\x20]")
+
+
 def split_cells(line: Column) -> Column:
     """All cells of a line of any width, still in their quotes."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CELL_PATTERN))
@@ -27,3 +32,19 @@ def parse_number(text: Column, kind: str) -> Column:
     """The text as an `int`, `bigint` or `double`; null unless it is plainly written as one and fits."""
     pattern = DOUBLE_PATTERN if kind == "double" else INTEGER_PATTERN
     return F.when(text.rlike(pattern), text.try_cast(kind))
+
+
+def json_text(text: Column) -> Column:
+    """A text as a JSON string, or as JSON's null."""
+    listed = F.to_json(F.array(text))
+    return F.regexp_replace(listed, r"\A.|.\z", "")
+
+
+def json_number(text: Column) -> Column:
+    """A cell as a JSON number with all its digits; null unless it is written as a finite one.
+
+    JSON allows no plus sign, no leading zeros, and no point without a digit on either side.
+    """
+    unpadded = F.regexp_replace(text, r"\A(?:\+|(-))?(?:0+(?=[0-9]))?", "$1")
+    spelled_out = F.regexp_replace(unpadded, r"(?<![0-9])(?=\.)|(?<=\.)(?![0-9])", "0")
+    return F.when(text.rlike(DOUBLE_PATTERN) & text.rlike("[0-9]"), spelled_out)

@@ -3,13 +3,22 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnrisk.errors import InvalidRecordsError
 from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.operators.classes import binarize_label, count_classes, filter_flagged
 from txnrisk.operators.sampling import draw_per_class, in_balanced_sample, shuffle_rows
 from txnrisk.reports.addresses import profile_addresses
 from txnrisk.schema import FIELDS, RECORD_SCHEMA
-from txnrisk.sources.csv_files import keyed_records, read_csv_typed, write_csv
+from txnrisk.sources.csv_files import (
+    keyed_records,
+    read_csv_by_header,
+    read_csv_in_order,
+    read_csv_typed,
+    write_csv,
+    write_csv_cells,
+)
 from txnrisk.sources.files import require_apart
 from txnrisk.sources.scratch import checkpoint
 from txnrisk.sources.tables import read_table, read_transactions, write_table
@@ -28,18 +37,43 @@ def mix_dataset(
     Returns the written records with their `position`, counted through the output files in name order.
     """
     require_apart(spark, csv, output)
-    with keyed_records(spark, csv) as records:
-        drawn = draw_per_class(records, cap, seed, key="line_key")
-        mix = checkpoint(shuffle_rows(drawn, seed, key="line_key").select("position", *FIELDS))
+    mix = _shuffled_draw(keyed_records(spark, csv), cap, seed).select("position", *FIELDS)
     write_csv(mix.orderBy("position").drop("position"), output)
     return mix
 
 
+def mix_by_header(
+    spark: SparkSession, csv: str, output: str, *, cap: int = MIX_CAP, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """`mix_dataset` for files of any layouts: the label is found by its header name, and every column is kept.
+
+    The mix has a column for each name in any header, and cells keep their text. Returns `position`,
+    `label` and the map `cells` of each record, read back from the output.
+    """
+    require_apart(spark, csv, output)
+    records, headers = read_csv_by_header(spark, csv)
+    places = headers.select(F.posexplode("names")).groupBy("col").agg(F.min("pos").alias("pos"))
+    names = [name for _, name in sorted(places.select("pos", "col").collect())]
+    # Without any file there is nothing to mix, which is no fault.
+    if names and "label" not in names:
+        raise InvalidRecordsError(f"no file in {csv} has a column named 'label'")
+
+    label = F.try_element_at("cells", F.lit("label")).alias("label")
+    mix = _shuffled_draw(records.select("*", label), cap, seed).orderBy("position")
+    columns = {name: F.try_element_at("cells", F.lit(name)) for name in names or ["label"]}
+    write_csv_cells(mix, columns, output)
+    return read_csv_in_order(spark, output).select("position", label, "cells")
+
+
+def _shuffled_draw(records: DataFrame, cap: int, seed: int) -> DataFrame:
+    return checkpoint(shuffle_rows(draw_per_class(records, cap, seed, key="line_key"), seed, key="line_key"))
+
+
 def export_csv(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Export the ten fields of a table as headed CSV files, and return those files read back."""
     require_apart(spark, table, output)
     write_csv(read_table(spark, table, RECORD_SCHEMA), output)
-    return read_csv_typed(spark, output, line_breaks=True)
+    return read_csv_typed(spark, output, line_breaks=True).select(*FIELDS)
 
 
 def backfill_alerts(spark: SparkSession, table: str, alerts: str) -> DataFrame:

@@ -1,29 +1,24 @@
 """Getting CSV deliveries into the transaction table and onto the topic."""
 
+import json
+from hashlib import sha256
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.errors import JobError
+from txnrisk.errors import ForeignTableError
 from txnrisk.operators.lines import check_lines, infer_file_columns
-from txnrisk.operators.lookup import Lookup
-from txnrisk.operators.messages import encode_records
+from txnrisk.operators.messages import encode_cells, encode_records
 from txnrisk.schema import FIELDS, RECORD_SCHEMA
-from txnrisk.session import run_concurrently
+from txnrisk.session import cached
 from txnrisk.sources import files
-from txnrisk.sources.csv_files import numbered_lines, read_csv_typed, stream_csv_typed
-from txnrisk.sources.scratch import checkpoint
+from txnrisk.sources.csv_files import numbered_lines, read_csv_by_header, read_csv_typed, stream_csv_typed
 from txnrisk.sources.tables import read_table, write_table
 from txnrisk.sources.topics import Topic, open_topic
-from txnrisk.sources.updates import JournaledTable, write_batch
+from txnrisk.sources.transaction_table import TransactionTable
 from txnrisk.streaming.runner import StreamJob
 
-# A delivery restates whole address-days.
-RESTATED_BY = ("address", "year", "day")
-MERGED_SCHEMA = f"{RECORD_SCHEMA}, origin string"
-
-# With more distinct years than this, a merge treats all partitions as touched rather than list them.
-MAX_LISTED_YEARS = 1000
-
 
 def bulk_load(
     spark: SparkSession, csv: str, table: str, *, partition_by_year: bool = False, mode: str = "PERMISSIVE"
@@ -33,47 +28,53 @@ def bulk_load(
     Bad cells become null, or stop the load with `mode="FAILFAST"`. Partitioning by year lets later
     merges rewrite only the years that they restate.
     """
-    records = read_csv_typed(spark, csv, mode)
+    records, target = read_csv_typed(spark, csv, mode), TransactionTable(spark, table)
     files.require_apart(spark, csv, table)
-    JournaledTable(table, MERGED_SCHEMA).abandon_pending(spark)
-    return write_table(records, table, ["year"] if partition_by_year else [])
+    target.replace(records, partition_by_year)
+    return target.read().select(*FIELDS)
+
+
+def import_table(spark: SparkSession, source: str, table: str, *, partition_by_year: bool = False) -> None:
+    """Replace the transaction table by the ten fields of any Parquet table, so that deliveries can extend it."""
+    records = read_table(spark, source, RECORD_SCHEMA).select(F.lit(None).cast("string").alias("file_name"), "*")
+    files.require_apart(spark, source, table)
+    TransactionTable(spark, table).replace(records, partition_by_year)
 
 
 def load_new_files(spark: SparkSession, csv: str, table: str, progress: str) -> DataFrame:
-    """Append the CSV files that have arrived since the last run to a table, and return the table.
+    """Append the CSV files that have arrived since the last run to the transaction table, and return it.
 
-    Each run that finds files writes one partition, `load_run`. Spark's file stream notes a run's files
-    before they are loaded, so a run that stopped midway is repeated with the same files and number.
+    Each run that finds files gets the next `load_run`. Spark's file stream notes a run's files before
+    they are loaded, so a run that stopped midway is repeated with the same files and number.
     """
+    arrivals, target = stream_csv_typed(spark, csv), TransactionTable(spark, table)
+    target.require_own_layout()
+    source = sha256(files.qualified(spark, csv).encode()).hexdigest()[:16]
 
     def append(records: DataFrame, batch_id: int) -> None:
-        write_batch(records, table, batch_id + 1, "load_run")
+        loader = f"{source}-{json.loads(files.read_text(spark, f'{progress}/load/metadata'))['id']}"
+        if any(owner.startswith(source) and not owner.startswith(loader) for owner in target.claims()):
+            raise ForeignTableError(table)
+        target.append(records, target.claim_run(f"{loader}-{batch_id}"))
 
-    arrivals = stream_csv_typed(spark, csv)
     files.make_folder(spark, table)
     StreamJob({"load": arrivals.writeStream.foreachBatch(append)}, progress, drain=True).wait()
-    return read_table(spark, table, f"file_name string, load_run int, {RECORD_SCHEMA}")
+    return target.read()
 
 
 def merge_delivery(spark: SparkSession, csv: str, table: str) -> DataFrame:
-    """Merge CSV files into a table of the ten fields, replacing the address-days that they restate.
+    """Merge CSV files into the transaction table, replacing the address-days that they restate.
 
-    Rows gain an `origin`, 'table' or 'delivery'. Of a table partitioned by year, only the years in the
-    delivery are read and rewritten. A merge that stopped midway is completed by running it again.
+    Returns the table with each row's `origin`, 'table' or 'delivery'. A merge that stopped midway is
+    completed by running it again. The replaced files stay in the table's hidden folder `_retired`.
     """
-    delivery = read_csv_typed(spark, csv)
-    target = JournaledTable(table, MERGED_SCHEMA)
-    target.finish_pending(spark)
-    stored = _read_with_origin(spark, table)
-    if not stored.isEmpty() and (extra := set(read_table(spark, table).columns) - set(stored.columns)):
-        raise JobError(f"a delivery has no values for these columns of {table}: {sorted(extra)}")
-
-    by_year = files.exists(spark, f"{table}/year=*")
-    restated = Lookup.of(delivery.select(*RESTATED_BY).distinct(), RESTATED_BY)
-    touched = _in_years_of(stored, restated.entries) if by_year else stored
-    merged = restated.join(touched, "left_anti").unionByName(delivery.withColumn("origin", F.lit("delivery")))
-    target.replace(merged, ["year"] if by_year else [])
-    return _read_with_origin(spark, table)
+    delivery, target = read_csv_typed(spark, csv), TransactionTable(spark, table)
+    files.require_input(spark, table)
+    target.require_own_layout()
+    run = target.claim_run(f"merge-{uuid4().hex}")
+    target.merge(delivery, run)
+    origin = F.when(F.col("load_run") == run, "delivery").otherwise("table")
+    return target.read().select(*FIELDS, origin.alias("origin"))
 
 
 def quarantine_delivery(spark: SparkSession, csv: str, table: str, quarantine: str) -> DataFrame:
@@ -83,42 +84,37 @@ def quarantine_delivery(spark: SparkSession, csv: str, table: str, quarantine: s
     """
     for output in (table, quarantine):
         files.require_apart(spark, csv, output)
-    with numbered_lines(spark, csv) as lines:
-        return quarantine_lines(lines, table, quarantine)
+    return quarantine_lines(numbered_lines(spark, csv), table, quarantine)
 
 
 def quarantine_lines(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
     """`quarantine_delivery` for a delivery that is already a table of numbered lines."""
-    checked = check_lines(lines)
-    sound = checked.where(F.isnull("reason")).select(*FIELDS)
-    failed = checked.where(F.isnotnull("reason")).select("file_name", "line_no", "line", "reason", "field")
-    writes = [lambda: write_table(sound, table), lambda: write_table(failed, quarantine)]
-    return run_concurrently(lines.sparkSession, writes)[-1]
+    is_sound = F.isnull("reason")
+    # Parsed once for both tables. Only the few failed lines are kept as text meanwhile.
+    with cached(check_lines(lines).withColumn("line", F.when(~is_sound, F.col("line")))) as checked:
+        sound = checked.where(is_sound).select("file_name", *FIELDS)
+        TransactionTable(lines.sparkSession, table).replace(sound, partition_by_year=False)
+        return write_table(checked.where(~is_sound).select("file_name", "line_no", "line", "reason", "field"), quarantine)
 
 
 def describe_delivery(spark: SparkSession, csv: str) -> DataFrame:
     """Infer the column names and types of each CSV file, to see which files deviate."""
-    with numbered_lines(spark, csv) as lines:
-        return checkpoint(infer_file_columns(lines))
+    return infer_file_columns(numbered_lines(spark, csv))
 
 
-def publish_csv(spark: SparkSession, csv: str, topic: Topic | str) -> None:
-    """Publish every record of the CSV files to the topic as one unkeyed JSON message."""
-    open_topic(topic).publish(encode_records(read_csv_typed(spark, csv)))
+def publish_csv(spark: SparkSession, csv: str, topic: Topic | str, *, by_header: bool = False) -> None:
+    """Publish every record of the CSV files to the topic as one unkeyed JSON message.
+
+    Cells bind to the ten fields by position. With `by_header`, a message has its own file's header names
+    as keys instead, so reordered and extra columns survive.
+    """
+    if by_header:
+        values = encode_cells(read_csv_by_header(spark, csv)[0])
+    else:
+        values = encode_records(read_csv_typed(spark, csv))
+    open_topic(topic).publish(values)
 
 
 def publish_table(spark: SparkSession, table: str, topic: Topic | str) -> None:
     """Replay a transaction table onto the topic, to try the live jobs on known records."""
     open_topic(topic).publish(encode_records(read_table(spark, table, RECORD_SCHEMA)))
-
-
-def _read_with_origin(spark: SparkSession, table: str) -> DataFrame:
-    return read_table(spark, table, MERGED_SCHEMA).fillna({"origin": "table"})
-
-
-def _in_years_of(records: DataFrame, others: DataFrame) -> DataFrame:
-    years = [row["year"] for row in others.select("year").distinct().take(MAX_LISTED_YEARS + 1)]
-    if len(years) > MAX_LISTED_YEARS:
-        return records
-    known = [year for year in years if year is not None]
-    return records.where(F.col("year").isin(known) | (F.isnull("year") & (None in years)))

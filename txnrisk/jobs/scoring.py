@@ -1,31 +1,86 @@
 """Applying saved models to a transaction table."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.features import is_finite, is_usable
 from txnrisk.functions.verdicts import raises_alert
+from txnrisk.jobs.ingest import bulk_load
 from txnrisk.models.store import load_binary_model, load_model
-from txnrisk.operators.classes import OnInvalid, validate_features
+from txnrisk.operators.classes import (
+    OnInvalid,
+    binarize_label,
+    is_strict,
+    report_unusable,
+    usable_records,
+    validate_features,
+)
 from txnrisk.operators.isotonic import apply_calibration, fit_calibration
 from txnrisk.operators.metrics import binary_quality
 from txnrisk.reports.scores import valid_scores
-from txnrisk.schema import SCORE_SCHEMA
+from txnrisk.schema import FEATURES, FIELDS, RECORD_SCHEMA, SCORE_SCHEMA
 from txnrisk.sources.files import require_apart
-from txnrisk.sources.scratch import checkpoint
-from txnrisk.sources.tables import read_table, read_transactions, write_table
+from txnrisk.sources.scratch import checkpoint, scratch_path
+from txnrisk.sources.tables import read_table, read_transactions, small_table, write_table
 
 log = logging.getLogger(__name__)
 
+EVALUATION_SCHEMA = (
+    "scored_rows bigint, skipped_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
+    "accuracy double, weighted_f1 double"
+)
+
 
 def score_table(
-    spark: SparkSession, table: str, model: str, *, model_name: str | None = None, on_invalid: OnInvalid = "skip"
+    spark: SparkSession,
+    table: str,
+    model: str,
+    *,
+    model_name: str | None = None,
+    output: str | None = None,
+    keep_fields: bool = False,
+    on_invalid: OnInvalid = "skip",
 ) -> DataFrame:
-    """Score every usable record of a table: `txn_id`, `raw_prediction`, `probability` and `prediction`."""
+    """Score every usable record of a table in one pass: `txn_id`, `raw_prediction`, `probability`, `prediction`.
+
+    With `keep_fields`, each score stands beside its record's ten fields. The scores replace the table
+    `output`, or go to scratch space.
+    """
     scorer = load_model(spark, model, model_name)
-    valid = validate_features(read_transactions(spark, table), on_invalid)
-    return scorer.transform(valid.records).select("txn_id", "raw_prediction", "probability", "prediction")
+    columns = ["txn_id", *(FIELDS if keep_fields else ()), "raw_prediction", "probability", "prediction"]
+    output = output or scratch_path(spark, "scores")
+    for kept in (table, model):
+        require_apart(spark, kept, output)
+    records = read_transactions(spark, table)
+    return _write_scores(records, lambda usable: scorer.transform(usable).select(columns), output, on_invalid)
+
+
+def score_delivery(
+    spark: SparkSession,
+    csv: str,
+    model: str,
+    output: str,
+    *,
+    model_name: str | None = None,
+    table: str | None = None,
+    on_invalid: OnInvalid = "skip",
+) -> DataFrame:
+    """Load CSV files and store each usable record with its `binary_label`, `probability` and `prediction`.
+
+    The loaded records replace `table`, or go to scratch space. The scored ones replace `output`.
+    """
+    scorer = load_binary_model(spark, model, model_name)
+    table = table or scratch_path(spark, "table")
+    for kept in (csv, model, table):
+        require_apart(spark, kept, output)
+
+    def score(usable: DataFrame) -> DataFrame:
+        return scorer.transform(usable).drop("raw_prediction").withColumn("probability", F.col("probability")[1])
+
+    return _write_scores(bulk_load(spark, csv, table), score, output, on_invalid)
 
 
 def evaluate_model(
@@ -43,16 +98,16 @@ def evaluate_model(
     model was trained on this table the figures flatter it; `holdout_by_address` gives fair ones.
     """
     scorer = load_binary_model(spark, model, model_name)
-    valid = validate_features(read_transactions(spark, table), on_invalid)
-    scored = scorer.transform(valid.records).withColumn("risk", F.col("probability")[1])
+    # Unusable records pass the model as zeros and get no prediction, so the same aggregate counts them.
+    stand_ins = {name: F.when(is_finite(name), F.col(name)).otherwise(0) for name in FEATURES}
+    records = binarize_label(read_table(spark, table, RECORD_SCHEMA)).withColumns({"usable": is_usable(), **stand_ins})
+    scored = scorer.transform(records).withColumn("risk", F.col("probability")[1])
     predicted = F.col("prediction") == 1 if threshold is None else raises_alert("risk", threshold)
-    quality = checkpoint(binary_quality(scored, predicted))
-    if valid.counts.total:
-        figures = quality.first()
-        log.info("Accuracy %.2f%%, weighted F1 %.4f", 100 * figures["accuracy"], figures["weighted_f1"])
-    return quality.select(
-        F.expr("tp + fp + fn + tn AS scored_rows"), F.lit(valid.skipped).cast("bigint").alias("skipped_rows"), "*"
-    )
+    (quality,) = binary_quality(scored, F.when(F.col("usable"), predicted)).collect()
+    report_unusable(quality["skipped_rows"], on_invalid)
+    if scored_rows := sum(quality[outcome] for outcome in ("tp", "fp", "fn", "tn")):
+        log.info("Accuracy %.2f%%, weighted F1 %.4f", 100 * quality["accuracy"], quality["weighted_f1"])
+    return small_table(spark, [(scored_rows, *quality)], EVALUATION_SCHEMA)
 
 
 def calibrate(spark: SparkSession, score_log: str, mappings: str) -> DataFrame:
@@ -64,3 +119,15 @@ def calibrate(spark: SparkSession, score_log: str, mappings: str) -> DataFrame:
     scores = checkpoint(valid_scores(read_table(spark, score_log, SCORE_SCHEMA)))
     steps = write_table(fit_calibration(scores), mappings)
     return apply_calibration(scores, steps).withColumnRenamed("probability", "raw_probability")
+
+
+def _write_scores(
+    records: DataFrame, score: Callable[[DataFrame], DataFrame], output: str, on_invalid: OnInvalid
+) -> DataFrame:
+    if is_strict(on_invalid):
+        # A failure must come before the earlier output is replaced, and that takes a pass of its own.
+        return write_table(score(validate_features(records, on_invalid).records), output)
+    scores = write_table(score(usable_records(records)), output)
+    # Both counts come from the Parquet footers.
+    report_unusable(records.count() - scores.count(), on_invalid)
+    return scores

@@ -1,4 +1,4 @@
-"""Training models on a transaction table and saving them. Scores always come from the reloaded model."""
+"""Training models on a transaction table and saving them."""
 
 import logging
 
@@ -7,28 +7,32 @@ from pyspark.sql import functions as F
 
 from txnrisk.errors import InvalidRecordsError
 from txnrisk.functions.draws import DEFAULT_SEED
+from txnrisk.functions.features import is_usable
 from txnrisk.functions.labels import SAFE_LABEL
-from txnrisk.jobs.ingest import bulk_load
+from txnrisk.jobs.ingest import bulk_load, load_new_files, merge_delivery
 from txnrisk.jobs.scoring import evaluate_model
 from txnrisk.models.fitting import (
     BINARY_TREES,
     FAMILY_TREES,
+    MAX_CLASSES,
     MAX_DEPTH,
     ForestSettings,
-    fit_balanced_forest,
+    balanced_training_set,
     fit_binary_forest,
     fit_family_forest,
     training_set,
 )
-from txnrisk.models.store import save_and_reload
-from txnrisk.operators.classes import OnInvalid, count_classes, validate_features
+from txnrisk.models.pipelines import PipelineScorer
+from txnrisk.models.store import load_model, save_and_reload, save_model
+from txnrisk.operators.classes import ClassCounts, OnInvalid, count_classes, validate_features
 from txnrisk.operators.metrics import class_tallies, multiclass_quality
 from txnrisk.operators.ordering import among_highest
 from txnrisk.operators.sampling import TRAIN_SHARE, assign_split, in_balanced_sample
-from txnrisk.schema import FEATURES
-from txnrisk.sources.files import require_apart
+from txnrisk.schema import FEATURES, FIELDS
+from txnrisk.sources.files import require_apart, require_input
 from txnrisk.sources.scratch import scratch_table
 from txnrisk.sources.tables import read_transactions
+from txnrisk.sources.transaction_table import TransactionTable
 
 log = logging.getLogger(__name__)
 
@@ -49,12 +53,21 @@ def train_binary(
     """
     require_apart(spark, table, model)
     usable, counts, _ = validate_features(read_transactions(spark, table), on_invalid)
-    pipeline = fit_balanced_forest(usable, counts, ForestSettings(num_trees, max_depth, seed))
-    scored = save_and_reload(spark, pipeline, model).with_risk(usable)
+    fit_and_save_binary(usable, counts, ForestSettings(num_trees, max_depth, seed), model)
+    scored = load_model(spark, model).with_risk(usable)
     in_training = in_balanced_sample(counts, seed).alias("in_training")
     return scored.select("txn_id", "binary_label", in_training, "probability")
 
 
+def fit_and_save_binary(usable: DataFrame, counts: ClassCounts, settings: ForestSettings, model: str) -> ClassCounts:
+    """Balance records that have the given class counts, scale, fit and save. Returns the balanced counts."""
+    with balanced_training_set(usable, counts, settings.seed) as training:
+        balanced = count_classes(training)
+        log.info("Balanced training set: %s", balanced)
+        save_model(fit_binary_forest(training, settings), model)
+    return balanced
+
+
 def train_families(
     spark: SparkSession,
     table: str,
@@ -66,14 +79,16 @@ def train_families(
     seed: int = DEFAULT_SEED,
     on_invalid: OnInvalid = "skip",
     fail_on_unseen: bool = False,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Fit a forest with one class per label, unbalanced, measure it on held-out records and save it.
 
     A label that only test records have counts as a wrong prediction, or with `fail_on_unseen`
-    stops the job before it trains. Returns each labelled record's split and prediction.
+    stops the job before it trains. So do more than `max_classes` labels, for each of which every node holds
+    a weight. Returns each labelled record's split and prediction.
     """
     require_apart(spark, table, model)
-    usable, counts, _ = validate_features(read_transactions(spark, table), on_invalid)
+    usable = validate_features(read_transactions(spark, table), on_invalid).records
     records = assign_split(usable.where(F.isnotnull("label")), train_share, seed)
     train, test = (records.where(F.col("split") == side) for side in ("train", "test"))
     if fail_on_unseen:
@@ -81,8 +96,9 @@ def train_families(
         if unseen is not None:
             raise InvalidRecordsError(f"the label {unseen['label']!r} occurs in test records only")
 
-    settings = ForestSettings(num_trees, max_depth, seed)
-    forest = save_and_reload(spark, fit_family_forest(train, int(counts.total * train_share), settings), model)
+    pipeline = fit_family_forest(train, ForestSettings(num_trees, max_depth, seed), max_classes)
+    save_model(pipeline, model)
+    forest = PipelineScorer(pipeline)
     labels = F.lit(forest.class_labels)
 
     def predict(rows: DataFrame) -> DataFrame:
@@ -123,8 +139,8 @@ def train_weighted(
     counts = count_classes(records.where(trains))
     weighted = records.withColumn("row_weight", F.when(trains, counts.balancing_weight()))
 
-    with training_set(weighted.where(trains), [*FEATURES, "binary_label", "row_weight"], counts.total) as training:
-        pipeline = fit_binary_forest(training, ForestSettings(num_trees, max_depth, seed), weight="row_weight")
+    training = weighted.where(trains).select(*FEATURES, "binary_label", "row_weight")
+    pipeline = fit_binary_forest(training, ForestSettings(num_trees, max_depth, seed), weight="row_weight")
     scored = save_and_reload(spark, pipeline, model).with_risk(weighted)
     return scored.select("txn_id", "binary_label", "split", "row_weight", "probability")
 
@@ -159,7 +175,7 @@ def retrain_on_false_alerts(
         size = 2 * counts.flagged + refit * added
         with training_set(rows.where(~unused), [*FEATURES, "binary_label"], size) as training:
             pipeline = fit_binary_forest(training, settings)
-        forest = save_and_reload(spark, pipeline, model if refit == refits else None)
+        forest = save_and_reload(spark, pipeline, model) if refit == refits else PipelineScorer(pipeline)
         return forest.with_risk(rows.drop("final_probability"), "final_probability")
 
     records = fit_and_score(records, 0).withColumn("first_probability", F.col("final_probability"))
@@ -185,14 +201,58 @@ def load_train_evaluate(
 
     Each stage reads only what the one before wrote, so any of them can be run again on its own.
     """
-    require_apart(spark, csv, model)
+    for kept in (csv, table):
+        require_apart(spark, kept, model)
     bulk_load(spark, csv, table)
-    trained = train_binary(spark, table, model, num_trees=num_trees, seed=seed, on_invalid=on_invalid)
-    train_safe_rows = trained.where(F.col("in_training") & (F.col("binary_label") == 0)).count()
+    usable, counts, _ = validate_features(read_transactions(spark, table), on_invalid)
+    balanced = fit_and_save_binary(usable, counts, ForestSettings(num_trees, seed=seed), model)
     return evaluate_model(spark, table, model, on_invalid=on_invalid).selectExpr(
         "scored_rows + skipped_rows AS loaded_rows",
         "tn + fp AS safe_rows",
         "tp + fn AS flagged_rows",
-        f"{train_safe_rows}L AS train_safe_rows",
+        f"{balanced.safe}L AS train_safe_rows",
         "* EXCEPT (scored_rows, skipped_rows)",
     )
+
+
+def refresh_table_and_model(
+    spark: SparkSession,
+    full: str,
+    arrivals: str,
+    restated: str,
+    table: str,
+    model: str,
+    *,
+    partition_by_year: bool = False,
+    num_trees: int = BINARY_TREES,
+    seed: int = DEFAULT_SEED,
+    on_invalid: OnInvalid = "skip",
+) -> DataFrame:
+    """Rebuild the transaction table from three CSV deliveries, and retrain the binary model on 80% of it.
+
+    The `full` delivery replaces the table, the `arrivals` are appended, and the `restated` one is merged.
+    Returns every stored record with its `delivery` from 1 to 3, its `split`, and its `probability` if it is
+    usable. Later calls of `load_new_files` can go on from the progress folder `_arrivals` in the table.
+    """
+    stored = TransactionTable(spark, table)
+    stored.require_own_layout()
+    require_apart(spark, table, model)
+    for csv in (full, arrivals, restated):
+        require_input(spark, csv)
+        require_apart(spark, csv, table)
+        require_apart(spark, csv, model)
+    bulk_load(spark, full, table, partition_by_year=partition_by_year)
+    load_new_files(spark, arrivals, table, f"{table}/_arrivals")
+    merge_delivery(spark, restated, table)
+
+    run = F.col("load_run")
+    delivery = F.when(run == 0, 1).when(run == max(stored.claims().values()), 3).otherwise(2)
+    # Split by content, so that copies of a record never stand on both sides.
+    records = read_transactions(spark, table, delivery.alias("delivery")).withColumn("content", F.xxhash64(*FIELDS))
+    records = assign_split(records, seed=seed, key="content")
+    train = validate_features(records, on_invalid).records.where(F.col("split") == "train")
+    fit_and_save_binary(train, count_classes(train), ForestSettings(num_trees, seed=seed), model)
+
+    scored = load_model(spark, model).with_risk(records.where(is_usable()))
+    everything = scored.unionByName(records.where(~is_usable()), allowMissingColumns=True)
+    return everything.select(*FIELDS, "delivery", "split", "probability")

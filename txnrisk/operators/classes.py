@@ -23,6 +23,9 @@ class ClassCounts:
     safe: int
     flagged: int
 
+    def __add__(self, other: Self) -> Self:
+        return type(self)(self.safe + other.safe, self.flagged + other.flagged)
+
     def __sub__(self, other: Self) -> Self:
         return type(self)(self.safe - other.safe, self.flagged - other.flagged)
 

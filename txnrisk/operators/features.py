@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.errors import InvalidRecordsError
-from txnrisk.functions.features import is_usable
+from txnrisk.functions.features import finite_value, is_finite, is_usable
 from txnrisk.operators.classes import OnInvalid, is_strict, report_unusable
 from txnrisk.operators.lookup import Lookup
-from txnrisk.operators.ordering import with_position
+from txnrisk.operators.ordering import running_totals, with_position
 from txnrisk.schema import FEATURES
 
 
@@ -57,3 +57,23 @@ def _spread(name: str) -> Column:
 
 def _divided(value: Column, deviation: float | None) -> Column:
     return value / deviation if deviation else F.lit(0.0)
+
+
+def feature_medians(records: DataFrame) -> dict[str, float]:
+    """The exact median of each feature that has finite values; of an even number, the lower middle one.
+
+    A sketch brackets the median. Moving all other values to the bracket's ends leaves the median where it
+    is, and leaves few distinct values to shuffle and rank.
+    """
+    brackets = records.agg(*(F.percentile_approx(finite_value(name), [0.497, 0.503], 1000) for name in FEATURES)).first()
+    clamped = {
+        name: F.when(is_finite(name), F.greatest(F.lit(bracket[0]), F.least(F.lit(bracket[1]), finite_value(name))))
+        for name, bracket in zip(FEATURES, brackets)
+        if bracket
+    }
+    if not clamped:
+        return {}
+    values = records.withColumns(clamped).unpivot([], list(clamped), "feature", "value").dropna()
+    ranked = running_totals(values.groupBy("feature", "value").count(), ["feature"], ["value"], ["count"])
+    upper_half = ranked.where("2 * (count_before + count) >= count_total")
+    return dict(upper_half.groupBy("feature").agg(F.min("value")).collect())

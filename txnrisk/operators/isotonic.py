@@ -63,6 +63,10 @@ def apply_calibration(scores: DataFrame, steps: DataFrame) -> DataFrame:
 def pool_violators(steps: pd.DataFrame) -> pd.DataFrame:
     """Merge neighbouring steps until their ransomware rates rise. A pool keeps its lowest `probability`."""
     steps = steps.sort_values("probability")
+    # Most scores are had by one class alone, and a run of those is one pool before any comparison.
+    side = (steps["safe"] == 0).astype(int) - (steps["flagged"] == 0).astype(int)
+    run = ((side != side.shift()) | (side == 0)).cumsum().to_numpy()
+    steps = steps.groupby(run).agg(dict.fromkeys(steps, "first") | {"flagged": "sum", "safe": "sum"})
     pools: list[tuple[int, int, int]] = []
     for start, (flagged, safe) in enumerate(zip(steps["flagged"].tolist(), steps["safe"].tolist())):
         while pools and pools[-1][1] * safe >= flagged * pools[-1][2]:

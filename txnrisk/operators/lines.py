@@ -1,14 +1,14 @@
 """Checking raw CSV lines, given as `file_name`, `line_no` and `line`, before they are loaded."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import evaluated_once
-from txnrisk.functions.csv_cells import cell_text, parse_number, split_cells
+from txnrisk.functions.csv_cells import cell_text, is_blank, parse_number, split_cells
 from txnrisk.functions.features import is_finite
 from txnrisk.operators.lookup import Lookup
 from txnrisk.schema import FEATURES, FIELD_TYPES, FIELDS
-from txnrisk.sources.csv_files import DIALECT
+from txnrisk.sources.csv_files import CELL_SCHEMA, DIALECT
 
 # From narrowest to widest: each type can hold the values of those before it.
 COLUMN_TYPES = ("int", "bigint", "double", "string")
@@ -20,12 +20,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
     The reason is the first of `repeated_header`, `cell_count`, `bad_number`, `missing_feature` and
     `missing_label` that applies.
     """
-    headers = lines.where(_is_header()).select("file_name", F.col("line").alias("header"))
+    marked = _with_headers_marked(lines)
     # Files of one name in several folders each bring a header.
-    per_file = headers.groupBy("file_name").agg(F.min("header").alias("header"))
-    data = Lookup.of(per_file, ["file_name"]).join(lines.where(_is_data()), "left")
+    headers = marked.where("is_header").groupBy("file_name").agg(F.min("line").alias("header"))
+    data = Lookup.of(headers, ["file_name"]).join(marked.where("NOT is_header"), "left")
 
-    as_text = ", ".join(f"{name} string" for name in (*FIELDS, "misshapen"))
+    as_text = f"{CELL_SCHEMA}, misshapen string"
     cells = F.from_csv("line", as_text, DIALECT | {"columnNameOfCorruptRecord": "misshapen"})
     typed = data.withColumn("cells", evaluated_once(cells)).withColumns(
         {
@@ -58,8 +58,8 @@ def infer_file_columns(lines: DataFrame) -> DataFrame:
     one pass, so that the files that deviate stand out.
     """
     cells = (
-        lines.where(_is_header() | _is_data())
-        .select("file_name", _is_header().alias("is_header"), F.posexplode(split_cells(F.col("line"))))
+        _with_headers_marked(lines)
+        .select("file_name", "is_header", F.posexplode(split_cells(F.col("line"))))
         .select("file_name", "is_header", (F.col("pos") + 1).alias("position"), cell_text(F.col("col")).alias("text"))
     )
     is_header, text = F.col("is_header"), F.col("text")
@@ -89,9 +89,11 @@ def infer_file_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def _is_header() -> Column:
-    return F.col("line_no") == 1
-
-
-def _is_data() -> Column:
-    return (F.col("line_no") > 1) & (F.trim("line") != "")
+def _with_headers_marked(lines: DataFrame) -> DataFrame:
+    """The lines that are not blank, with `is_header` on each file's first. Nearly always that is line 1."""
+    blank, number = is_blank(F.col("line")), F.col("line_no")
+    filled = lines.where(~blank)
+    if not lines.where((number == 1) & blank).count():
+        return filled.withColumn("is_header", number == 1)
+    firsts = Lookup.of(filled.groupBy("file_name").agg(F.min(number).alias("first_no")), ["file_name"])
+    return firsts.join(filled).withColumn("is_header", number == F.col("first_no"))

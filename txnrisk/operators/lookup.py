@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from txnrisk.operators.sketches import frequent_hashes, is_among
 from txnrisk.session import shuffle_width
-from txnrisk.sources.scratch import checkpoint
+from txnrisk.sources.scratch import bucketed_table, checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.txnrisk.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -52,12 +52,20 @@ class Lookup:
         entries = self.entries.toDF(*(names.get(name, name) for name in self.entries.columns))
         return replace(self, entries=entries, keys=[names.get(key, key) for key in self.keys])
 
-    def narrowed_to(self, batch: DataFrame) -> Self:
-        """A large table cut down to the keys of one batch, so that it need not be shuffled for every batch."""
+    def for_many_batches(self) -> Self:
+        """A large table stored again in buckets by key, so that `narrowed_to` never has to shuffle it."""
         if self.is_small:
             return self
-        wanted = self.of(batch.select(*self.keys).distinct(), self.keys)
-        return self.of(wanted.join(self.entries, "left_semi"), self.keys) if wanted.is_small else self
+        return replace(self, entries=bucketed_table(self.entries, self.keys, shuffle_width(self.entries.sparkSession)))
+
+    def narrowed_to(self, batch: DataFrame) -> Self:
+        """A large table without null keys, cut down to the keys of one batch."""
+        return self if self.is_small else self.of(self.entries_for(batch), self.keys)
+
+    def entries_for(self, batch: DataFrame) -> DataFrame:
+        """The entries with one of a batch's keys. A busy key is shuffled once per task, like any other."""
+        wanted = batch.select(*self.keys).distinct().hint("shuffle_hash")
+        return self.entries.join(wanted, list(self.keys), "left_semi")
 
     def join(self, rows: DataFrame, how: str = "inner", key_source: DataFrame | None = None) -> DataFrame:
         """Join `rows` to the entries on equal keys, null matching null.
@@ -95,5 +103,6 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
     if isinstance(kind, ArrayType):
-        return F.coalesce(F.aggregate(value, slot, lambda size, item: size + _value_bytes(item, kind.elementType)), slot)
+        filled = F.aggregate(value, slot, lambda size, item: size + _value_bytes(item, kind.elementType))
+        return F.coalesce(filled, slot)
     return slot

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import evaluated_once
+from txnrisk.functions.csv_cells import json_number, json_text
 from txnrisk.functions.features import is_usable, unusable_features
 from txnrisk.functions.labels import SAFE_LABEL, names_family
-from txnrisk.schema import FIELDS, MESSAGE_KEY, RECORD_SCHEMA
+from txnrisk.schema import FEATURES, FIELD_TYPES, FIELDS, MESSAGE_KEY, RECORD_SCHEMA
 
 # Strict JSON, except that senders write NaN and the infinities bare.
 JSON_OPTIONS = {
@@ -17,6 +18,7 @@ JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "_fault",
 }
 JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 
 # Spellings of infinity that Spark's parser takes but the message format does not.
 FOREIGN_INFINITY = r"(?:[+-]?INF|\+Infinity)"
@@ -29,6 +31,18 @@ def encode_records(records: DataFrame) -> DataFrame:
     return records.select(text.cast("binary").alias("value"))
 
 
+def encode_cells(records: DataFrame) -> DataFrame:
+    """One `value` per map of CSV `cells`, keyed by their names. Numbers become numbers, but for the text fields."""
+    text_fields = [name for name in FIELDS if name not in FEATURES]
+
+    def member(entry: Column) -> Column:
+        number = F.when(~entry["key"].isin(text_fields), json_number(entry["value"]))
+        return F.concat_ws(":", json_text(entry["key"]), F.coalesce(number, json_text(entry["value"])))
+
+    members = F.array_join(F.transform(F.map_entries("cells"), member), ",")
+    return records.select(F.concat(F.lit("{"), members, F.lit("}")).cast("binary").alias("value"))
+
+
 def decode_records(messages: DataFrame) -> DataFrame:
     """Add the ten fields that each message's `value` holds. No message makes this fail.
 
@@ -62,6 +76,20 @@ def decode_flagged(messages: DataFrame) -> DataFrame:
     return decode_records(messages.where(~plainly_safe)).where(names_family())
 
 
+def decode_with_repairs(messages: DataFrame) -> DataFrame:
+    """`decode_records`, but a feature may be a number in quotes, and an integer may be written as 2017.0."""
+    text = F.col("value").cast("string")
+    as_written = F.from_json(text, ", ".join(f"{name} string" for name in FEATURES), JSON_OPTIONS)
+    decoded = decode_records(messages).withColumn("_written", evaluated_once(F.when(_is_json_object(text), as_written)))
+
+    def repaired(name: str) -> Column:
+        number = F.when(F.col("_written")[name].rlike(JSON_NUMBER), F.col("_written")[name].cast("double"))
+        typed = number.try_cast(FIELD_TYPES[name])
+        return F.coalesce(name, F.when(typed == number, typed))
+
+    return decoded.withColumns({name: repaired(name) for name in FEATURES}).drop("_written")
+
+
 def dead_letters(decoded: DataFrame) -> DataFrame:
     """The decoded messages that no model can score, unchanged, with the `reason` and the `fields` at fault."""
     value = F.col("value")

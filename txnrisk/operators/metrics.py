@@ -10,8 +10,9 @@ from txnrisk.operators.ordering import running_totals
 
 
 def binary_quality(scored: DataFrame, predicted: Column) -> DataFrame:
-    """One row: `tp`, `fp`, `fn`, `tn`, `accuracy` and `weighted_f1` of a yes-or-no prediction."""
-    return scored.agg(*outcome_counts(predicted)).select("*", *accuracy_and_weighted_f1())
+    """One row: `skipped_rows` with a null prediction; `tp`, `fp`, `fn`, `tn`, `accuracy` and `weighted_f1`."""
+    skipped = F.count_if(predicted.isNull()).alias("skipped_rows")
+    return scored.agg(skipped, *outcome_counts(predicted)).select("*", *accuracy_and_weighted_f1())
 
 
 def class_tallies(scored: DataFrame, label: str, prediction: str) -> DataFrame:

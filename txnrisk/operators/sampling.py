@@ -6,14 +6,14 @@ ordered or divided, and a task that is run again after a failure draws what it d
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.errors import SettingError
 from txnrisk.functions.draws import DEFAULT_SEED, random_bucket, uniform_draw
 from txnrisk.functions.labels import binary_label
 from txnrisk.operators.classes import ClassCounts, binarize_label
-from txnrisk.operators.ordering import with_position
+from txnrisk.operators.ordering import with_position, with_successor
 from txnrisk.session import shuffle_width
 from txnrisk.sources.scratch import checkpoint
 
@@ -22,6 +22,8 @@ TRAIN_SHARE = 0.8
 # Blocks are hashed to tasks, which evens out only when there are several blocks for each.
 BLOCKS_PER_TASK = 16
 
+BANDS_PER_DOUBLING = 128
+
 
 def in_balanced_sample(counts: ClassCounts, seed: int = DEFAULT_SEED, key: str = "txn_id") -> Column:
     """True for every ransomware record, and for a safe one with the chance that evens out `counts`."""
@@ -42,27 +44,28 @@ def assign_split(
 def draw_per_class(records: DataFrame, cap: int, seed: int = DEFAULT_SEED, key: str = "txn_id") -> DataFrame:
     """Exactly `cap` random records of each binary class, or all of a smaller one, with `binary_label`.
 
-    The sample is the records with the lowest draws. A first pass counts the draws by their power of
-    two, which yields a bound for each class that about `cap` to `2 * cap` records pass. Only those are
-    shuffled and ranked.
+    The sample is the records with the lowest draws. A first pass counts the draws in narrow bands, which
+    tells the band in which each class reaches the cap. Only that band, a 200th of the cap, is sorted.
     """
     if cap < 0:
         raise SettingError(f"cap must not be negative, but is {cap}")
-    drawn = binarize_label(records).withColumn("_draw", uniform_draw(key, "sample", seed))
-    ceiling = F.pow(2.0, F.ceil(F.log2(F.greatest("_draw", F.lit(2.0**-53)))))
-    histogram = drawn.groupBy("binary_label", ceiling).count().collect()
-
-    bounds, passing = [0.0, 0.0], [0, 0]
-    for label, bound, count in sorted(histogram):
-        if passing[label] < cap:
-            bounds[label] = bound
+    draw = uniform_draw(key, "sample", seed)
+    band = F.floor(BANDS_PER_DOUBLING * F.log2(F.greatest(draw, F.lit(2.0**-53))))
+    labelled = binarize_label(records)
+
+    last_band, before_last, passing = [0, 0], [0, 0], [0, 0]
+    for label, number, count in sorted(labelled.groupBy("binary_label", band).count().collect()):
+        if passing[label] <= cap:
+            last_band[label], before_last[label] = number, passing[label]
             passing[label] += count
 
-    bound = F.lit(bounds)[F.col("binary_label")]
-    candidates = checkpoint(drawn.where(ceiling <= bound).repartition("_draw"))
-    block = F.floor(F.col("_draw") / bound * _block_count(records))
-    ranked = with_position(candidates, ["_draw", key], ["binary_label"], block)
-    return ranked.where(F.col("position") < cap).drop("_draw", "position")
+    bound = F.lit(last_band)[F.col("binary_label")]
+    candidates = checkpoint(labelled.where(band <= bound).repartition(key))
+    sample = candidates.where(band < bound)
+    for label, taken in enumerate(before_last):
+        undecided = candidates.where((band == bound) & (F.col("binary_label") == label))
+        sample = sample.union(undecided.orderBy(draw, key).limit(min(cap, passing[label]) - taken))
+    return sample
 
 
 def shuffle_rows(rows: DataFrame, seed: int = DEFAULT_SEED, key: str = "txn_id") -> DataFrame:
@@ -71,22 +74,15 @@ def shuffle_rows(rows: DataFrame, seed: int = DEFAULT_SEED, key: str = "txn_id")
     return with_position(rows, [uniform_draw(key, "shuffle", seed), key], block=block)
 
 
-def deal_values(
-    rows: DataFrame, columns: Sequence[str], row_count: int, seed: int = DEFAULT_SEED, key: str = "txn_id"
-) -> DataFrame:
+def deal_values(rows: DataFrame, columns: Sequence[str], seed: int = DEFAULT_SEED, key: str = "txn_id") -> DataFrame:
     """Add `dealt`, a struct with the `columns` of another, random row. Every row is dealt out once.
 
-    Rows are seated at random in rings, and each takes its neighbour's values. That needs one shuffle,
+    Rows are seated at random in one ring, and each takes its neighbour's values. That needs one shuffle,
     where numbering the rows in two orders and joining them needs four.
     """
-    rings = max(1, min(_block_count(rows), row_count // 1000))
-    seated = rows.withColumns(
-        {"_ring": random_bucket(key, "deal", seed, rings), "_seat": uniform_draw(key, "deal", seed)}
-    )
-    ring = Window.partitionBy("_ring").orderBy("_seat", key)
-    values = F.struct(*columns)
-    first_in_ring = F.first(values).over(ring.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return seated.select(*rows.columns, F.coalesce(F.lead(values).over(ring), first_in_ring).alias("dealt"))
+    block = random_bucket(key, "deal", seed, _block_count(rows))
+    seated = with_successor(rows, [uniform_draw(key, "deal", seed), key], columns, block)
+    return seated.withColumnRenamed("successor", "dealt")
 
 
 def _block_count(rows: DataFrame) -> int:

@@ -1,14 +1,15 @@
 """Headed UTF-8 CSV files of transaction records."""
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import place_in_task
+from txnrisk.functions.columns import evaluated_once, place_in_task
+from txnrisk.functions.csv_cells import cell_text, is_blank, parse_number, split_cells
 from txnrisk.operators.lookup import Lookup
-from txnrisk.schema import FIELDS, RECORD_SCHEMA
+from txnrisk.operators.ordering import with_position
+from txnrisk.schema import FEATURES, FIELD_TYPES, FIELDS
 from txnrisk.session import session_settings
 from txnrisk.sources.files import HOWEVER_OLD, require_input
 
@@ -25,22 +26,24 @@ DIALECT = {
 # Files whose cells may hold line breaks cannot be split between tasks, so none is written larger than this.
 MAX_ROWS_PER_FILE = 2_000_000
 
-# With the cost of opening a file set to the size of a task, every task reads exactly one piece of one
-# file, and the pieces are the same on any cluster.
-PIECE_BYTES = 128 << 20
+CELL_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
 
 
-def read_csv_typed(
-    spark: SparkSession, path: str, mode: str = "PERMISSIVE", line_breaks: bool = False
-) -> DataFrame:
-    """Read records, skipping each file's header and binding cells to the ten fields by position.
+def read_csv_typed(spark: SparkSession, path: str, mode: str = "PERMISSIVE", line_breaks: bool = False) -> DataFrame:
+    """Read `file_name` and the ten fields, to which cells bind by position.
 
-    A cell that fails its type becomes null; `mode="FAILFAST"` stops on it instead. Set `line_breaks`
-    for files whose quoted cells may span lines, at the price of one task per file.
+    Blank lines are skipped, and so is the first other line of each file, its header. A cell that fails
+    its type becomes null; `mode="FAILFAST"` stops on it instead. Set `line_breaks` for files whose quoted
+    cells may span lines, at the price of one task per file.
     """
     require_input(spark, path)
-    records = spark.read.csv(path, RECORD_SCHEMA, header=True, mode=mode, multiLine=line_breaks, **DIALECT)
-    return records.select(*FIELDS)
+    cells = spark.read.csv(path, CELL_SCHEMA, header=True, mode=mode, multiLine=line_breaks, **DIALECT)
+    all_fit = F.least(*(F.isnull(name) | _typed(name).isNotNull() for name in FEATURES))
+    if mode.upper() == "FAILFAST":
+        cells = cells.where(F.assert_true(all_fit, F.concat_ws(" ", F.lit("MALFORMED_RECORD:"), *FIELDS)).isNull())
+    elif mode.upper() == "DROPMALFORMED":
+        cells = cells.where(all_fit)
+    return cells.select(_file_name(), *map(_typed, FIELDS))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
@@ -53,53 +56,82 @@ def stream_csv_typed(spark: SparkSession, path: str) -> DataFrame:
     """The records of the files that arrive in a folder, as a stream, each with its `file_name`."""
     require_input(spark, path)
     reader = spark.readStream.options(**HOWEVER_OLD)
-    return reader.csv(path, RECORD_SCHEMA, header=True, **DIALECT).select(_file_name(), *FIELDS)
+    return reader.csv(path, CELL_SCHEMA, header=True, **DIALECT).select(_file_name(), *map(_typed, FIELDS))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, quote_all: bool = False) -> None:
     """Replace a folder of headed CSV files. Every value reads back unchanged, but empty text as null."""
-    writer = rows.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    writer = rows.write.mode("overwrite").options(**DIALECT, quoteAll=quote_all, maxRecordsPerFile=MAX_ROWS_PER_FILE)
     writer.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-@contextmanager
-def keyed_records(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> Iterator[DataFrame]:
-    """The records of `read_csv_typed`, each with a `line_key` that tells repeated lines apart.
+def write_csv_cells(rows: DataFrame, columns: Mapping[str, Column], path: str) -> None:
+    """`write_csv` for text columns of any names, even ones that differ only in case."""
+    with session_settings(rows.sparkSession, {"spark.sql.caseSensitive": "true"}):
+        # A lone cell is always quoted, or an empty one would make a blank line.
+        write_csv(rows.select(*columns.values()).toDF(*columns), path, quote_all=len(columns) == 1)
+
+
+def keyed_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ten fields, with a `line_key` that tells repeated lines apart and is the same on any cluster."""
+    return _numbered(read_csv_typed(spark, path)).select(*FIELDS, _line_key("address"))
 
-    The key is the same on any cluster, provided that the records are used inside the `with` block.
-    """
-    with _one_piece_per_task(spark, piece_bytes):
-        place = ("_metadata.file_name", "_metadata.file_size", "_metadata.file_block_start", place_in_task())
-        yield read_csv_typed(spark, path).select(*FIELDS, F.xxhash64(*place, "address").alias("line_key"))
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text as `file_name`, `line_no` (from 1) and `line`."""
+    return _numbered(_lines(spark, path)).select("file_name", "line_no", "line")
 
-@contextmanager
-def numbered_lines(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> Iterator[DataFrame]:
-    """Raw text as `file_name`, `line_no` (from 1) and `line`, to be used inside the `with` block.
 
-    A first pass counts the lines in each piece of each file, so a large file is numbered by many
-    tasks and no line is shuffled.
+def read_csv_by_header(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read files of any layouts, each under its own header. Returns the records, and the `names` of each file.
+
+    A record has a `line_key` and `cells`, a map from each name in its file's header to the cell's text.
+    Empty and missing cells are null. Cells without a name, or under a name's second use, are ignored.
     """
+    lines = _numbered(_lines(spark, path).where(~is_blank(F.col("line"))))
+    texts = F.transform(split_cells(F.col("line")), cell_text)
+    headers = lines.where("line_no = 1").select("file_path", texts.alias("header"))
+    headers = headers.withColumn("names", F.array_distinct(F.array_compact("header")))
+    places = F.transform("names", lambda name: F.array_position("header", name).cast("int") - 1)
+    layouts = Lookup.of(headers.select("file_path", "names", places.alias("places")), ["file_path"])
+
+    records = layouts.join(lines.where("line_no > 1")).withColumn("texts", evaluated_once(texts))
+    cells = F.map_from_arrays("names", F.transform("places", lambda place: F.get("texts", place)))
+    records = records.select("file_name", "line_no", _line_key("line"), cells.alias("cells"))
+    return records, layouts.entries.select("names")
+
+
+def read_csv_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """The records of `read_csv_by_header` with their `position`, from 0 through the files in name order."""
+    return with_position(read_csv_by_header(spark, path)[0], ["file_name", "line_no"])
+
+
+def _typed(field: str) -> Column:
+    return parse_number(F.col(field), FIELD_TYPES[field]).alias(field) if field in FEATURES else F.col(field)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
     require_input(spark, path)
-    with _one_piece_per_task(spark, piece_bytes):
-        lines = spark.read.text(path).select(
-            _file_name(),
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            place_in_task().alias("place"),
-            F.col("value").alias("line"),
-        )
-        piece = ["file_path", "file_block_start"]
-        so_far = F.sum("count").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-        starts = lines.groupBy(piece).count().select(*piece, (so_far - F.col("count") + 1).alias("start"))
-        numbered = Lookup.of(starts, piece).join(lines)
-        yield numbered.select("file_name", (F.col("start") + F.col("place")).alias("line_no"), "line")
-
-
-def _one_piece_per_task(spark: SparkSession, piece_bytes: int) -> AbstractContextManager[None]:
-    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
-    never_repacked = {"spark.sql.files.maxPartitionNum": str(2**31 - 1)}
-    return session_settings(spark, dict.fromkeys(sizes, str(piece_bytes)) | never_repacked)
+    return spark.read.text(path).select(_file_name(), F.col("value").alias("line"))
+
+
+def _numbered(scan: DataFrame) -> DataFrame:
+    """Add `file_path`, `file_size` and `line_no`, each row's place in its file, to a scan of text files.
+
+    A first pass counts the rows in each piece of each file, so a large file is numbered by many tasks
+    and no row is shuffled.
+    """
+    piece = ["file_path", "file_block_start"]
+    rows = scan.select("*", *(f"_metadata.{name}" for name in (*piece, "file_size")), place_in_task().alias("place"))
+    pieces = rows.groupBy(piece).agg(F.count("*").alias("rows"), F.max("place").alias("last_place"))
+    so_far = F.sum("rows").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shifts = Lookup.of(pieces.select(*piece, (so_far - F.col("last_place")).alias("shift")), piece)
+    return shifts.join(rows).withColumn("line_no", F.col("place") + F.col("shift"))
+
+
+def _line_key(content: str) -> Column:
+    """Files of one name and size may lie in several folders, so some of the content goes into the key."""
+    return F.xxhash64("file_name", "file_size", "line_no", content).alias("line_key")
 
 
 def _file_name() -> Column:

@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.schema import LINE_SCHEMA, MESSAGE_SCHEMA, SCORE_SCHEMA, TRANSACTION_SCHEMA
-from txnrisk.sources.tables import read_table
+from txnrisk.schema import LINE_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA, SCORE_SCHEMA
+from txnrisk.sources.tables import read_table, read_transactions
 
 # The entries that the folder's model tables are expected to have.
 CURRENT_MODEL = "binary_current"
@@ -29,7 +29,12 @@ class StandardTable:
         return read_table(spark, self.path(data_dir), self.schema)
 
 
-RECORDS = StandardTable("txn_records", TRANSACTION_SCHEMA)
+RECORDS = StandardTable("txn_records", RECORD_SCHEMA)
 LINES = StandardTable("csv_lines", LINE_SCHEMA)
 MESSAGES = StandardTable("topic_messages", MESSAGE_SCHEMA)
 SCORES = StandardTable("past_scores", SCORE_SCHEMA)
+
+
+def identified_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's records with a `txn_id`, whether or not the table stores one."""
+    return read_transactions(spark, RECORDS.path(data_dir))

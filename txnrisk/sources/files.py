@@ -45,6 +45,20 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a location that is still free."""
+    file_system, path = locate(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(locate(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """What matches a pattern below a folder, as paths within it, sorted."""
+    depth = pattern.count("/") + 1
+    return ["/".join(found.split("/")[-depth:]) for found in matching(spark, f"{folder}/{pattern}")]
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file; empty if there is no such file."""
     file_system, path = locate(spark, location)

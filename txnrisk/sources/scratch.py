@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.errors import JobError
+from txnrisk.sources.files import qualified
 from txnrisk.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -41,3 +42,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `checkpoint`, but as Parquet: for large results whose readers prune columns or partitions."""
     return write_table(rows, scratch_path(rows.sparkSession, "table"), partition_by)
+
+
+def bucketed_table(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """A `scratch_table` that joins on `keys` without being shuffled. Nothing stays in the catalog."""
+    spark, name = rows.sparkSession, f"txnrisk_{uuid4().hex}"
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, "parquet", path=qualified(spark, scratch_path(spark, "buckets")))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored

@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txnrisk.errors import JobError
 from txnrisk.schema import FEATURES, FIELDS
-from txnrisk.sources.files import require_input
+from txnrisk.sources.files import is_file, read_text, require_input
+
+# A file in a table that is empty or absent unless some of the table's folders are being replaced.
+PENDING_SWAP = "_pending_swap"
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -20,18 +24,21 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return spark.read.schema(declared).parquet(path).select(*declared.names)
 
 
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a transaction table as `txn_id` and the ten fields.
+def read_transactions(spark: SparkSession, path: str, *more: Column) -> DataFrame:
+    """Scan a transaction table as `txn_id`, the ten fields and any `more` columns.
 
     Records have no key of their own. In a table without `txn_id`, each gets a 64-bit hash of its place in
     its file, which tells repeated records apart and is the same in every pass, however files are split.
     """
+    if not is_file(spark, path) and read_text(spark, f"{path}/{PENDING_SWAP}"):
+        raise JobError(f"a merge into {path} has not finished; run it again first")
     table = read_table(spark, path)
     if "txn_id" not in table.columns:
         # Only the start of the name, 'part-00007', stays the same when a table is loaded again.
         file = (F.substring_index("_metadata.file_name", "-", 2), "_metadata.file_size")
-        table = table.withColumn("txn_id", F.xxhash64(*file, "_metadata.row_index", *FEATURES))
-    return table.select("txn_id", *FIELDS)
+        run = {"load_run"} & set(table.columns)
+        table = table.withColumn("txn_id", F.xxhash64(*run, *file, "_metadata.row_index", *FEATURES))
+    return table.select("txn_id", *FIELDS, *more)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

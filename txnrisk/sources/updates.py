@@ -1,16 +1,16 @@
 """Changing stored Parquet in ways that can be repeated after a crash."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.errors import ForeignTableError
 from txnrisk.sources import files
-from txnrisk.sources.tables import read_table, write_table
-
-PENDING = "pending:"
+from txnrisk.sources.tables import PENDING_SWAP, write_table
 
 
 def write_batch(rows: DataFrame, table: str, number: int, column: str = "batch") -> DataFrame:
@@ -20,50 +20,48 @@ def write_batch(rows: DataFrame, table: str, number: int, column: str = "batch")
     return write_table(rows, f"{table}/{column}={number}")
 
 
-@dataclass(frozen=True)
-class JournaledTable:
-    """A plain Parquet table whose partitions are replaced by rows that were computed from them.
+class FolderSwap:
+    """Replaces some partition folders of a table by new ones, which are written just once, to `staging`.
 
-    A crash during such a replacement would lose the only copy of the old rows. So the new rows go to a
-    journal beside the table first, and a journal that is still marked pending is applied again.
+    The renames are noted in the table before they start, and the next swap first completes one that
+    stopped midway. Nothing is deleted: replaced folders go to `_retired`, where readers do not look.
     """
 
-    path: str
-    schema: str
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace the partitions that occur in `rows`; all of the table if it has no partitions."""
-        write_table(rows, f"{self._journal}/rows")
-        files.write_text(rows.sparkSession, f"{self._journal}/state", PENDING + " ".join(partition_by))
-        self.finish_pending(rows.sparkSession)
-
-    def finish_pending(self, spark: SparkSession) -> None:
-        """Complete a replacement that was begun, by this run or by one that stopped."""
-        state = files.read_text(spark, f"{self._journal}/state")
-        if not state.startswith(PENDING):
-            return
-        writer = read_table(spark, f"{self._journal}/rows", self.schema).write.mode("overwrite")
-        partition_by = state.removeprefix(PENDING).split()
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(self.path)
-        files.write_text(spark, f"{self._journal}/state", "applied")
-
-    def abandon_pending(self, spark: SparkSession) -> None:
-        """Give up an unfinished replacement, whose rows are out of date once the table is loaded anew."""
-        if files.exists(spark, f"{self._journal}/state"):
-            files.write_text(spark, f"{self._journal}/state", "abandoned")
-
-    @property
-    def _journal(self) -> str:
-        return f"{self.path.rstrip('/')}.journal"
+    def __init__(self, spark: SparkSession, table: str):
+        self._spark, self._table, self._id = spark, table, uuid4().hex
+        self.staging = f"{table}/_staging/{self._id}"
+        finish_swap(spark, table)
+
+    def commit(self, old: Sequence[str], new: Sequence[str]) -> None:
+        """Retire the `old` folders and move the `new` ones in. Both are named by their path within the table."""
+        note = json.dumps({"id": self._id, "old": old, "new": new})
+        files.write_text(self._spark, f"{self._table}/{PENDING_SWAP}", note)
+        finish_swap(self._spark, self._table)
+
+
+def finish_swap(spark: SparkSession, table: str) -> None:
+    """Make whichever renames of a noted `FolderSwap` are still missing."""
+    note = files.read_text(spark, f"{table}/{PENDING_SWAP}")
+    # A note that was cut off was never acted on.
+    if note.endswith("}"):
+        swap = json.loads(note)
+        for name in swap["old"]:
+            if not files.exists(spark, retired := f"{table}/_retired/{swap['id']}/{name}"):
+                files.move(spark, f"{table}/{name}", retired)
+        for name in swap["new"]:
+            if files.exists(spark, staged := f"{table}/_staging/{swap['id']}/{name}"):
+                files.move(spark, staged, f"{table}/{name}")
+    if note:
+        files.write_text(spark, f"{table}/{PENDING_SWAP}", "")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that a stream keeps current: each batch replaces the rows of the keys that it touched.
 
-    A batch writes only those rows, as a numbered version, so its cost does not grow with the table and
-    applying it twice changes nothing. Every `snapshot_every` batches the version holds the whole
-    table, which bounds what a reader has to merge.
+    A batch writes only those rows, as a numbered version, so applying it twice changes nothing. Every
+    `snapshot_every` batches a new folder, an era, starts with the whole table, sorted by key. Only the
+    latest era is ever listed and read, however old the table is.
     """
 
     path: str
@@ -74,43 +72,51 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the only rows of their keys."""
         spark = rows.sparkSession
-        versions = self._versions(spark)
-        if versions and _batch_of(versions[-1]) > batch_id:
+        if self._batches(spark) not in (batch_id, batch_id + 1):
             raise ForeignTableError(self.path)
-        changes, kind = rows.withColumn("version", F.lit(batch_id).cast("bigint")), "changes"
+        changes = rows.withColumn("version", F.lit(batch_id).cast("bigint"))
         if batch_id % self.snapshot_every == 0:
-            kind = "snapshot"
-            if earlier := _since_snapshot(versions, before=batch_id):
-                changes = self._newest_per_key(self._scan(spark, earlier).unionByName(changes))
-        write_table(changes, f"{self.path}/{batch_id:010d}-{kind}")
-
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The current rows, or those that batch number `before` found."""
-        versions = _since_snapshot(self._versions(spark), before)
-        rows = self._scan(spark, versions)
-        return (self._newest_per_key(rows) if len(versions) > 1 else rows).drop("version")
+            if batch_id:
+                changes = self._newest_per_key(self._scan(spark, batch_id).unionByName(changes))
+            changes = changes.sortWithinPartitions(*self.keys)
+            files.make_folder(spark, self._era(batch_id))
+            files.write_text(spark, f"{self.path}/_latest_era", str(batch_id))
+        write_table(changes, self._version(batch_id))
+
+    def read(
+        self, spark: SparkSession, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows, or those that batch number `before` found.
+
+        `narrow` picks rows before the versions are merged, so that no others are shuffled. It must keep
+        either all versions of a key or none.
+        """
+        batches = self._batches(spark) if before is None else before
+        rows = self._scan(spark, batches)
+        rows = narrow(rows) if narrow else rows
+        return (self._newest_per_key(rows) if (batches - 1) % self.snapshot_every else rows).drop("version")
 
     def superseded(self, spark: SparkSession) -> list[str]:
-        """The version folders that neither a reader nor a repeated batch needs any more."""
-        versions = self._versions(spark)[:-1]
-        return versions[: len(versions) - len(_since_snapshot(versions))]
+        """The era folders that neither a reader nor a repeated batch needs any more."""
+        needed = self._era(max(self._batches(spark) - 2, 0))
+        return [era for name in files.names_in(spark, self.path, "era-*") if (era := f"{self.path}/{name}") < needed]
+
+    def _era(self, batch_id: int) -> str:
+        return f"{self.path}/era-{batch_id - batch_id % self.snapshot_every:010d}"
 
-    def _versions(self, spark: SparkSession) -> list[str]:
-        return [marker.removesuffix("/_SUCCESS") for marker in files.matching(spark, f"{self.path}/*/_SUCCESS")]
+    def _version(self, batch_id: int) -> str:
+        return f"{self._era(batch_id)}/{batch_id:010d}"
 
-    def _scan(self, spark: SparkSession, versions: Sequence[str]) -> DataFrame:
-        return spark.read.schema(f"{self.schema}, version bigint").parquet(*versions)
+    def _batches(self, spark: SparkSession) -> int:
+        """How many batches have been written in full."""
+        if not (start := files.read_text(spark, f"{self.path}/_latest_era")):
+            start = max(files.names_in(spark, self.path, "era-*"), default="0").removeprefix("era-")
+        return int(start) + len(files.matching(spark, f"{self._era(int(start))}/*/_SUCCESS"))
+
+    def _scan(self, spark: SparkSession, batches: int) -> DataFrame:
+        first = max(batches - 1, 0) // self.snapshot_every * self.snapshot_every
+        return spark.read.schema(f"{self.schema}, version bigint").parquet(*map(self._version, range(first, batches)))
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-
-
-def _batch_of(version: str) -> int:
-    return int(version.rpartition("/")[2].partition("-")[0])
-
-
-def _since_snapshot(versions: Sequence[str], before: int | None = None) -> list[str]:
-    known = [version for version in versions if before is None or _batch_of(version) < before]
-    snapshots = [place for place, version in enumerate(known) if version.endswith("-snapshot")]
-    return known[max(snapshots, default=0) :]
