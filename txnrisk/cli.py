@@ -10,10 +10,10 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame
 
 from txnrisk.errors import JobError
-from txnrisk.jobs import audits, datasets, ingest, scoring, training, validation
+from txnrisk.jobs import audits, datasets, ingest, redrive, scoring, training, validation
 from txnrisk.plans import exploration, intake, learning, live, past_scores, preparation, saved_models
 from txnrisk.session import build_session
-from txnrisk.streaming import alerts, cases, monitoring, retraining
+from txnrisk.streaming import alerts, cases, confirmations, monitoring, retraining
 from txnrisk.streaming import scoring as live_scoring
 from txnrisk.streaming.runner import StreamJob
 
@@ -21,11 +21,13 @@ JOBS = (
     ingest.describe_delivery,
     ingest.quarantine_delivery,
     ingest.bulk_load,
+    ingest.import_table,
     ingest.load_new_files,
     ingest.merge_delivery,
     ingest.publish_csv,
     ingest.publish_table,
     datasets.mix_dataset,
+    datasets.mix_by_header,
     datasets.export_csv,
     datasets.backfill_alerts,
     datasets.split_by_class,
@@ -36,15 +38,20 @@ JOBS = (
     training.train_weighted,
     training.retrain_on_false_alerts,
     training.load_train_evaluate,
+    training.refresh_table_and_model,
     validation.holdout_by_address,
     validation.backtest_by_year,
     validation.tune_forest,
     scoring.score_table,
+    scoring.score_delivery,
     scoring.evaluate_model,
     scoring.calibrate,
+    redrive.redrive_dead_letters,
     audits.audit_topic,
     audits.measure_drift,
     alerts.archive_alerts,
+    alerts.archive_daily_alerts,
+    alerts.compact_alerts,
     alerts.replay_alerts,
     alerts.archive_unique_alerts,
     alerts.archive_dead_letters,
@@ -55,6 +62,7 @@ JOBS = (
     monitoring.watch_live_quality,
     cases.maintain_watchlist,
     cases.track_incidents,
+    confirmations.confirm_alerts,
     retraining.score_and_retrain,
 )
 QUERY_MODULES = (intake, preparation, exploration, saved_models, past_scores, learning, live)

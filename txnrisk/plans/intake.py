@@ -23,11 +23,11 @@ INFER_CSV_SCHEMA_SQL = f"""
 WITH cells AS {sql.CSV_CELLS},
 header AS (
     SELECT file_name, generate_subscripts(cells, 1)::INT AS position, unnest(cells) AS column_name
-    FROM cells WHERE line_no = 1
+    FROM cells WHERE is_header
 ),
 data AS (
     SELECT header.*, line_no, cells[position] AS cell
-    FROM header LEFT JOIN (FROM cells WHERE line_no > 1) USING (file_name)
+    FROM header LEFT JOIN (FROM cells WHERE NOT is_header) USING (file_name)
 )
 SELECT file_name, position, column_name,
        CASE count(cell)
@@ -54,7 +54,7 @@ WITH faults AS (
            list_filter({sql.FEATURE_NAMES}, lambda name, i: cells[i + 1] NOTNULL AND x[i] ISNULL)[1] AS bad,
            list_filter({sql.FEATURE_NAMES}, lambda name, i: isfinite(x[i]) IS NOT TRUE)[1] AS missing
     FROM {sql.CSV_RECORDS}
-    JOIN (SELECT file_name, line AS header FROM csv_lines WHERE line_no = 1) USING (file_name)
+    JOIN (SELECT file_name, line AS header FROM {sql.CSV_CELLS} WHERE is_header) USING (file_name)
 )
 SELECT file_name, line_no, line,
        CASE WHEN line = header THEN 'repeated_header' WHEN len(cells) <> 10 THEN 'cell_count'

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.jobs import training, validation
 from txnrisk.models.baselines import cluster_by_behaviour, logistic_coefficients
-from txnrisk.sources.data_folder import RECORDS
+from txnrisk.sources.data_folder import RECORDS, identified_records
 from txnrisk.sources.scratch import scratch_path
 
 
@@ -45,9 +45,9 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a class-balanced linear model, to judge what the forest adds."""
-    return logistic_coefficients(RECORDS.read(spark, data_dir))
+    return logistic_coefficients(identified_records(spark, data_dir))
 
 
 def cluster_flagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight clusters of ransomware records that behave alike."""
-    return cluster_by_behaviour(RECORDS.read(spark, data_dir))
+    return cluster_by_behaviour(identified_records(spark, data_dir))

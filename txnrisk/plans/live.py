@@ -5,14 +5,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.jobs.training import train_binary
+from txnrisk.jobs import redrive
+from txnrisk.jobs.training import fit_and_save_binary
+from txnrisk.models.fitting import ForestSettings
+from txnrisk.operators.classes import validate_features
 from txnrisk.plans import sql_parts as sql
-from txnrisk.schema import RECORD_SCHEMA
-from txnrisk.sources.data_folder import CURRENT_MODEL, MESSAGES, RECORDS
+from txnrisk.schema import FEATURES, FIELD_TYPES, RECORD_SCHEMA
+from txnrisk.sources.data_folder import CURRENT_MODEL, MESSAGES, RECORDS, identified_records
 from txnrisk.sources.scratch import scratch_path
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.topics import EARLIEST
-from txnrisk.streaming import alerts, cases, monitoring, scoring
+from txnrisk.streaming import alerts, cases, confirmations, monitoring, scoring
 
 REPLAY_FROM = "2024-02-08T00:00:00+00:00"
 
@@ -83,6 +86,40 @@ FROM {sql.DECODED_MESSAGES} WHERE NOT {sql.USABLE}
 """
 
 
+def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each dead letter when its numbers are read leniently and its gaps are filled."""
+    table, progress = _table_and_progress(spark)
+    alerts.archive_dead_letters(spark, MESSAGES.path(data_dir), table, progress, drain=True).wait()
+    records, output = RECORDS.path(data_dir), scratch_path(spark, "redriven")
+    return redrive.redrive_dead_letters(spark, table, records, data_dir, output, model_name=CURRENT_MODEL)
+
+
+def _for_each_feature(template: str) -> str:
+    return ", ".join(template.format(x=name, kind=FIELD_TYPES[name]) for name in FEATURES)
+
+
+_WRITTEN_NUMBER = r"try_cast(regexp_extract(body ->> '$.{x}', '^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$') AS DOUBLE)"
+_REPAIRED = f"coalesce({{x}}, [try_cast(n AS {{kind}}) FOR n IN [{_WRITTEN_NUMBER}] IF try_cast(n AS {{kind}}) = n][1])"
+_MEDIAN = "(SELECT list({x} ORDER BY {x})[(count(*) + 1) // 2] FROM txn_records WHERE isfinite({x}::DOUBLE))"
+
+REDRIVE_DEAD_LETTERS_SQL = f"""
+WITH repaired AS (
+    SELECT * REPLACE ({_for_each_feature(_REPAIRED + " AS {x}")}) FROM {sql.DECODED_MESSAGES} WHERE NOT {sql.USABLE}
+),
+filled AS MATERIALIZED (
+    SELECT * REPLACE ({_for_each_feature("if(isfinite({x}::DOUBLE) OR NOT has_some, {x}, " + _MEDIAN + ") AS {x}")})
+    FROM (
+        SELECT *, {sql.USABLE} AS was_usable, len([n FOR n IN {sql.FEATURE_LIST} IF isfinite(n)]) > 0 AS has_some
+        FROM repaired
+    )
+)
+SELECT partition_id, msg_offset, {sql.TEN_FIELDS}, if(was_usable, 'repaired', 'filled') AS outcome, {sql.VERDICT}
+FROM {sql.scored("filled")}
+UNION ALL
+SELECT partition_id, msg_offset, {sql.TEN_FIELDS}, 'dead', NULL, NULL FROM filled WHERE NOT {sql.USABLE}
+"""
+
+
 def stream_known_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages whose address has a ransomware history, even if they arrive labelled safe."""
     matches, progress = _table_and_progress(spark)
@@ -120,7 +157,8 @@ SCORE_LIVE_STREAM_SQL = f"SELECT address, label, {sql.VERDICT} FROM {_SCORED_MES
 def train_then_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model on the table, save it, and put it into service on the topic."""
     model = scratch_path(spark, "model")
-    train_binary(spark, RECORDS.path(data_dir), model)
+    usable, counts, _ = validate_features(identified_records(spark, data_dir))
+    fit_and_save_binary(usable, counts, ForestSettings(), model)
     return _verdicts_of(spark, data_dir, model)
 
 
@@ -146,6 +184,27 @@ SELECT 'model_alerts', partition_id, msg_offset, {sql.TEN_FIELDS} FROM {_SCORED_
 """
 
 
+def stream_confirmed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each alert of the current model, with the first labelled message that bears it out within a day."""
+    table, progress = _table_and_progress(spark)
+    confirmations.confirm_alerts(
+        spark, MESSAGES.path(data_dir), data_dir, table, progress, model_name=CURRENT_MODEL, drain=True
+    ).wait()
+    return confirmations.confirmation_table(table).read(spark)
+
+
+STREAM_CONFIRMED_ALERTS_SQL = f"""
+SELECT DISTINCT ON (partition_id, msg_offset) alert.*, confirmed_at, confirmed_label
+FROM (
+    SELECT partition_id, msg_offset, {_SENT_AT} AS sent_at, address, p::FLOAT AS certainty
+    FROM {_SCORED_MESSAGES} WHERE {sql.ALERTS}
+) alert
+LEFT JOIN (SELECT address, {_SENT_AT} AS confirmed_at, label AS confirmed_label FROM {_ALERT_MESSAGES}) report
+ON alert.address = report.address AND confirmed_at > sent_at AND confirmed_at <= sent_at + INTERVAL 24 HOURS
+ORDER BY confirmed_at, confirmed_label
+"""
+
+
 def stream_hourly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and income of labelled alerts per hour and family."""
     table, progress = _table_and_progress(spark)

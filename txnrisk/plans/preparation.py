@@ -8,7 +8,7 @@ from txnrisk.operators.sampling import assign_split, draw_per_class, shuffle_row
 from txnrisk.plans import sql_parts as sql
 from txnrisk.reports.labels import class_balance, label_spellings
 from txnrisk.schema import FEATURES
-from txnrisk.sources.data_folder import RECORDS
+from txnrisk.sources.data_folder import RECORDS, identified_records
 from txnrisk.sources.scratch import scratch_path
 
 
@@ -66,22 +66,22 @@ def undersample_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_per_class(spark: SparkSession, data_dir: str, *, cap: int = 1000) -> DataFrame:
     """Exactly `cap` random records of each class, or all of a smaller class."""
-    return draw_per_class(RECORDS.read(spark, data_dir), cap)
+    return draw_per_class(identified_records(spark, data_dir), cap)
 
 
 def shuffle_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole table in a repeatable random order, numbered from 0."""
-    return shuffle_rows(RECORDS.read(spark, data_dir))
+    return shuffle_rows(identified_records(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its side of a repeatable 80/20 split."""
-    return assign_split(RECORDS.read(spark, data_dir))
+    return assign_split(identified_records(spark, data_dir))
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable record's feature vector, raw and scaled to unit standard deviation."""
-    return scale_to_unit_deviation(RECORDS.read(spark, data_dir)).select("txn_id", "raw_features", "features")
+    return scale_to_unit_deviation(identified_records(spark, data_dir)).select("txn_id", "raw_features", "features")
 
 
 SCALE_FEATURES_SQL = f"""
@@ -93,7 +93,7 @@ FROM txn_records WHERE {sql.USABLE}
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled record's class index, by descending frequency of the label."""
-    return attach_label_index(RECORDS.read(spark, data_dir)).select("txn_id", "label", "label_index")
+    return attach_label_index(identified_records(spark, data_dir)).select("txn_id", "label", "label_index")
 
 
 INDEX_LABELS_SQL = """

@@ -1,5 +1,7 @@
 """Queries that apply the saved forests to the transaction table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.jobs.scoring import evaluate_model, score_table
@@ -7,7 +9,16 @@ from txnrisk.models.store import Model, load_binary_model, load_model
 from txnrisk.operators.messages import decode_flagged
 from txnrisk.plans import sql_parts as sql
 from txnrisk.reports import models as reports
-from txnrisk.sources.data_folder import CURRENT_MODEL, FAMILY_MODEL, MESSAGES, PREVIOUS_MODEL, RECORDS
+from txnrisk.sources.data_folder import (
+    CURRENT_MODEL,
+    FAMILY_MODEL,
+    MESSAGES,
+    PREVIOUS_MODEL,
+    RECORDS,
+    identified_records,
+)
+
+COSTS_PER_ALERT = (1_000_000, 2_000_000, 5_000_000, 10_000_000, 20_000_000)
 
 _SCORED = sql.scored("txn_records")
 
@@ -124,6 +135,27 @@ GROUP BY ALL
 """
 
 
+def threshold_by_cost(spark: SparkSession, data_dir: str, *, costs: Sequence[int] = COSTS_PER_ALERT) -> DataFrame:
+    """For each cost of reviewing an alert, the threshold with the least review cost plus missed income."""
+    return reports.cheapest_thresholds(RECORDS.read(spark, data_dir), _current_model(spark, data_dir), costs)
+
+
+THRESHOLD_BY_COST_SQL = f"""
+WITH scored AS MATERIALIZED (SELECT p::FLOAT::DOUBLE AS certainty, binary_label, income FROM {_SCORED}),
+cuts AS (SELECT certainty AS cut, false AS live FROM scored UNION VALUES (0::DOUBLE, false), (0.3::DOUBLE, true)),
+priced AS (
+    SELECT cut, live, unnest({list(COSTS_PER_ALERT)})::BIGINT AS cost_per_alert,
+           count(*) FILTER (certainty > cut) AS alerts, count(*) FILTER (certainty > cut AND binary_label = 1) AS caught,
+           coalesce(fsum(income) FILTER (certainty <= cut AND binary_label = 1), 0) AS missed_income
+    FROM cuts LEFT JOIN scored ON true GROUP BY cut, live
+)
+SELECT cost_per_alert, cut::FLOAT AS threshold, alerts, caught, missed_income,
+       missed_income + cost_per_alert * alerts AS total_cost,
+       max(total_cost) FILTER (live) OVER (PARTITION BY cost_per_alert) AS live_cost
+FROM priced QUALIFY row_number() OVER (PARTITION BY cost_per_alert ORDER BY live, total_cost, cut DESC) = 1
+"""
+
+
 def family_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which families the saved multiclass forest mistakes for which."""
     return reports.confusion_by_label(RECORDS.read(spark, data_dir), load_model(spark, data_dir, FAMILY_MODEL))
@@ -141,7 +173,7 @@ WHERE label NOTNULL GROUP BY label, predicted_label, known_label
 def attribute_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert of the current model, with the family that the multiclass forest finds likeliest."""
     detector, family_model = _current_model(spark, data_dir), load_model(spark, data_dir, FAMILY_MODEL)
-    return reports.likeliest_families(RECORDS.read(spark, data_dir), detector, family_model)
+    return reports.likeliest_families(identified_records(spark, data_dir), detector, family_model)
 
 
 ATTRIBUTE_ALERTS_SQL = f"""
@@ -155,7 +187,7 @@ JOIN (SELECT txn_id, p::FLOAT AS certainty FROM {_SCORED} WHERE {sql.ALERTS}) US
 
 def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature pushed each alert's probability up or down."""
-    return reports.alert_explanations(RECORDS.read(spark, data_dir), _current_model(spark, data_dir))
+    return reports.alert_explanations(identified_records(spark, data_dir), _current_model(spark, data_dir))
 
 
 EXPLAIN_ALERTS_SQL = f"""
@@ -194,4 +226,4 @@ WHERE address NOTNULL GROUP BY address HAVING count(*) >= 2 QUALIFY rank <= 100
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features the current model depends on, by the ROC area lost when each is scrambled."""
-    return reports.feature_importance(RECORDS.read(spark, data_dir), _current_model(spark, data_dir))
+    return reports.feature_importance(identified_records(spark, data_dir), _current_model(spark, data_dir))

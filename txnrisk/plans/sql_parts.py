@@ -40,9 +40,9 @@ CSV_CELLS = """(
     SELECT *, [
         nullif(CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"') ELSE cell END, '')
         FOR cell IN regexp_extract_all(line || ',', '((?:"[^"]*")+|[^,]*),', 1)
-    ] AS cells
+    ] AS cells, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header
     FROM csv_lines
-    WHERE line_no = 1 OR trim(line, ' ') <> ''
+    WHERE regexp_matches(line, '[^\\x00-\\x20]')
 )"""
 
 
@@ -50,12 +50,12 @@ def csv_value(cell: str, kind: str) -> str:
     """A cell as a value of the given type, null if it is not written as one."""
     if kind == "string":
         return cell
-    pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN" if kind == "double" else r"[+-]?\d+"
+    pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity" if kind == "double" else r"[+-]?\d+"
     return f"CASE WHEN regexp_full_match({cell}, '{pattern}') THEN try_cast({cell} AS {kind}) END"
 
 
 _CSV_FIELDS = (f"{csv_value(f'cells[{at}]', FIELD_TYPES[name])} AS {name}" for at, name in enumerate(FIELDS, 1))
-CSV_RECORDS = f"(SELECT *, {', '.join(_CSV_FIELDS)} FROM {CSV_CELLS} WHERE line_no > 1)"
+CSV_RECORDS = f"(SELECT *, {', '.join(_CSV_FIELDS)} FROM {CSV_CELLS} WHERE NOT is_header)"
 
 
 def tree_paths(source: str, model: str) -> str:

@@ -1,15 +1,19 @@
 """What a transaction table says about its addresses. A single service address may hold a third of it."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.features import total_income
 from txnrisk.functions.labels import SAFE_LABEL, names_family
 from txnrisk.operators.classes import filter_flagged
-from txnrisk.operators.sketches import frequent_hashes, is_among, merge_group
+from txnrisk.operators.sketches import frequent_hashes, is_among
 
-# HyperLogLog with 2^14 registers has a standard error of 0.8%.
-SKETCH_BITS = 14
+# HyperLogLog with 2^16 registers has a standard error of 0.4%.
+REGISTER_BITS = 16
+REGISTERS = 1 << REGISTER_BITS
+HIGHEST_RANK = 40
 
 
 def profile_addresses(records: DataFrame) -> DataFrame:
@@ -51,28 +55,46 @@ def ransomware_history(records: DataFrame) -> DataFrame:
 def distinct_addresses_by_year(records: DataFrame) -> DataFrame:
     """Per label and year: about how many addresses it used, in that year and up to it.
 
-    Only sketches are shuffled, and the running figure is the union of the yearly ones.
+    Each estimate rests on HyperLogLog's register maxima alone, summed as whole numbers. Unlike Spark's own
+    sketches, it therefore cannot change with repeated records or with the way the table is split.
     """
-    # The sketch would ignore the empty address, so it is fed hashes.
-    sketch = F.hll_sketch_agg(F.xxhash64("address"), SKETCH_BITS)
-    yearly = (
+    bits = F.xxhash64("address")
+    rest = F.shiftrightunsigned(bits, REGISTER_BITS).bitwiseOR(1 << HIGHEST_RANK - 1)
+    registers = (
         records.dropna(subset=["address", "year", "label"])
-        .withColumn("merge_group", merge_group())
-        .groupBy("label", "year", "merge_group")
-        .agg(F.count("*").alias("records"), sketch.alias("sketch"))
-        .groupBy("label", "year")
-        .agg(F.sum("records").alias("records"), F.hll_union_agg("sketch").alias("sketch"))
+        .groupBy("label", "year", bits.bitwiseAND(REGISTERS - 1).alias("register"))
+        .agg(F.count("*").alias("records"), F.max(F.bit_count(rest.bitwiseXOR(rest - 1))).alias("rank"))
+    )
+    earlier_years = Window.partitionBy("label", "register").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    registers = registers.withColumn("earlier", F.zeroifnull(F.max("rank").over(earlier_years)))
+
+    def raised_from(start: Column) -> Column:
+        """Aggregate: the empty registers that a year fills, and how far it lowers the sum of 2^-rank."""
+        before, after = (F.pow(2, HIGHEST_RANK - rank).cast("bigint") for rank in (start, F.greatest(start, "rank")))
+        return F.struct(F.count_if(start == 0).alias("filled"), F.sum(before - after).alias("lowered"))
+
+    yearly = registers.groupBy("label", "year").agg(
+        F.sum("records").alias("records"),
+        raised_from(F.lit(0)).alias("own"),
+        raised_from(F.col("earlier")).alias("new"),
     )
-    so_far = F.hll_union_agg("sketch").over(Window.partitionBy("label").orderBy("year"))
+    so_far = Window.partitionBy("label").orderBy("year")
     return yearly.select(
         "label",
         "year",
         "records",
-        F.hll_sketch_estimate("sketch").alias("addresses"),
-        F.hll_sketch_estimate(so_far).alias("addresses_so_far"),
+        _estimate(F.col("own.filled"), F.col("own.lowered")).alias("addresses"),
+        _estimate(F.sum("new.filled").over(so_far), F.sum("new.lowered").over(so_far)).alias("addresses_so_far"),
     )
 
 
+def _estimate(filled: Column, lowered: Column) -> Column:
+    """Linear counting while a 50th of the registers is still empty, and the harmonic mean after that."""
+    linear = -REGISTERS * F.log1p(-filled / REGISTERS)
+    harmonic = REGISTERS**2 / (2 * math.log(2)) / (((REGISTERS << HIGHEST_RANK) - lowered) / (1 << HIGHEST_RANK))
+    return F.round(F.when(filled < 0.98 * REGISTERS, linear).otherwise(harmonic)).cast("bigint")
+
+
 def busy_addresses(records: DataFrame, share: float = 0.002) -> DataFrame:
     """The addresses that hold at least `share` of the records that have one.
 

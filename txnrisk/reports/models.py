@@ -1,8 +1,11 @@
 """How saved models behave on a transaction table. Records without eight finite features are left out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.errors import ModelError
 from txnrisk.functions.columns import first_greatest
 from txnrisk.functions.confusion import outcome_counts, precision_and_recall
 from txnrisk.functions.dates import record_date
@@ -14,6 +17,7 @@ from txnrisk.models.forest import Forest
 from txnrisk.models.store import Model
 from txnrisk.operators.classes import filter_flagged, usable_records
 from txnrisk.operators.metrics import ranking_areas
+from txnrisk.operators.ordering import running_totals
 from txnrisk.operators.sampling import deal_values
 from txnrisk.schema import FEATURES
 
@@ -102,6 +106,36 @@ def compare_models(
     )
 
 
+def cheapest_thresholds(
+    records: DataFrame, model: Model, costs_per_alert: Sequence[int], live_threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
+    """Per cost of reviewing an alert: the threshold at which that cost plus the missed income is least.
+
+    Every distinct certainty and 0 are tried, and of equally cheap ones the highest wins. `live_cost` is
+    what `live_threshold` costs.
+    """
+    flagged = F.col("binary_label") == 1
+    scored = model.with_risk(usable_records(records)).select(certainty().alias("threshold"), "binary_label", "income")
+    zero = records.sparkSession.sql("SELECT float(0) AS threshold")
+    levels = scored.unionByName(zero, allowMissingColumns=True).groupBy("threshold").agg(
+        F.count("binary_label").alias("records"),
+        F.count_if(flagged).alias("flagged"),
+        F.sum(F.when(flagged, F.col("income")).otherwise(0.0)).alias("income"),
+    )
+    outcomes = running_totals(levels, [], ["threshold"], ["records", "flagged", "income"]).selectExpr(
+        "threshold",
+        "records_total - records_before - records AS alerts",
+        "flagged_total - flagged_before - flagged AS caught",
+        "income_before + income AS missed_income",
+    )
+    priced = outcomes.withColumn("cost_per_alert", F.explode(F.lit(list(costs_per_alert)).cast("array<bigint>")))
+    priced = priced.withColumn("total_cost", F.expr("missed_income + double(cost_per_alert) * alerts"))
+    cheapest = F.min_by(F.struct(*outcomes.columns, "total_cost"), F.struct("total_cost", -F.col("threshold")))
+    as_live = F.when(~raises_alert("threshold", live_threshold), F.col("threshold"))
+    per_cost = priced.groupBy("cost_per_alert").agg(cheapest.alias("best"), F.max_by("total_cost", as_live).alias("live_cost"))
+    return per_cost.select("cost_per_alert", "best.*", "live_cost")
+
+
 def confusion_by_label(records: DataFrame, model: Model) -> DataFrame:
     """Per label: which classes a multiclass model takes its records for, and how often."""
     labels = F.lit(model.class_labels)
@@ -140,8 +174,10 @@ def likeliest_families(
     )
 
 
-def alert_explanations(records: DataFrame, forest: Forest, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def alert_explanations(records: DataFrame, forest: Model, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Each alert's probability, taken apart into a baseline and one contribution per feature."""
+    if not isinstance(forest, Forest):
+        raise ModelError("only a forest from the model tables can be explained, not an MLlib pipeline")
     return forest.with_contributions(model_alerts(records, forest, threshold)).select(
         "txn_id",
         "probability",
@@ -183,7 +219,7 @@ def feature_importance(records: DataFrame, model: Model, seed: int = DEFAULT_SEE
         values = (F.col(f"dealt.{name}" if name == scrambled else name).alias(name) for name in FEATURES)
         return F.struct(F.lit(scrambled).alias("scrambled"), *values)
 
-    variants = deal_values(usable, FEATURES, usable.count(), seed).select(
+    variants = deal_values(usable, FEATURES, seed).select(
         "binary_label", F.inline(F.array(*map(variant, ("nothing", *FEATURES))))
     )
     areas = ranking_areas(model.with_risk(variants), ["scrambled"])

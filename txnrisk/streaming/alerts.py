@@ -10,10 +10,11 @@ from txnrisk.reports.addresses import ransomware_history
 from txnrisk.schema import FIELDS, MESSAGE_KEY, MESSAGE_KEY_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA
 from txnrisk.session import cached
 from txnrisk.sources import files
+from txnrisk.sources.daily_table import DailyTable
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.topics import EARLIEST, Topic
 from txnrisk.streaming.records import stream_flagged, stream_records
-from txnrisk.streaming.runner import StreamJob, to_batch_partitions, to_console, to_table
+from txnrisk.streaming.runner import CONSOLE_ROWS, StreamJob, to_batch_partitions, to_console, to_table
 
 REPLAYED_SCHEMA = f"{MESSAGE_KEY_SCHEMA}, sent_at timestamp, {RECORD_SCHEMA}"
 DEAD_LETTER_SCHEMA = f"{MESSAGE_SCHEMA}, reason string, fields string"
@@ -23,11 +24,39 @@ SENDING_KEY = ["sent_at", "digest"]
 
 
 def archive_alerts(
-    spark: SparkSession, topic: Topic | str, alerts: str, progress: str, *, drain: bool = False
+    spark: SparkSession,
+    topic: Topic | str,
+    alerts: str,
+    progress: str,
+    *,
+    console_rows: int = CONSOLE_ROWS,
+    drain: bool = False,
 ) -> StreamJob:
-    """Append every record of the topic that is labelled as ransomware to a table, and show it on the console."""
+    """Append every record of the topic that is labelled as ransomware to a table.
+
+    The console shows up to `console_rows` of each batch.
+    """
     flagged = stream_flagged(spark, topic, progress).select(*FIELDS)
-    return StreamJob({"table": to_table(flagged, alerts), "console": to_console(flagged)}, progress, drain)
+    outputs = {"table": to_table(flagged, alerts), "console": to_console(flagged, console_rows)}
+    return StreamJob(outputs, progress, drain)
+
+
+def archive_daily_alerts(
+    spark: SparkSession, topic: Topic | str, alerts: str, progress: str, *, drain: bool = False
+) -> StreamJob:
+    """Archive labelled alerts with their place in the topic, in a folder per day that `compact_alerts` can tidy."""
+    flagged = stream_flagged(spark, topic, progress).select(*MESSAGE_KEY, "sent_at", *FIELDS)
+    files.make_folder(spark, alerts)
+    return StreamJob({"table": flagged.writeStream.foreachBatch(DailyTable(alerts).append)}, progress, drain)
+
+
+def compact_alerts(spark: SparkSession, alerts: str, *, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Merge the small files that a stream has left in a daily alert table into a few per day.
+
+    The stream may run meanwhile, and a compaction that stopped midway is completed by the next. The
+    replaced files stay in the table's hidden folder `_retired`. Returns the files and rows before and after.
+    """
+    return DailyTable(alerts).compact(spark, rows_per_file)
 
 
 def replay_alerts(
@@ -59,17 +88,14 @@ def archive_unique_alerts(
     state would grow for ever. The table is the memory instead: it is partitioned by the day of sending,
     and a batch is checked only against the days that it touches.
     """
+    table = DailyTable(alerts)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.dropDuplicates(SENDING_KEY)) as sendings:
-            unseen = _not_yet_archived(sendings, alerts, batch_id) if batch_id else sendings
-            in_full_files = unseen.hint("rebalance", "sent_on").withColumn("batch", F.lit(batch_id))
-            writer = in_full_files.write.partitionBy("sent_on", "batch").mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(alerts)
-
-    flagged = stream_flagged(spark, topic, progress).select(
-        "sent_at", *FIELDS, F.unhex(F.sha2("value", 256)).alias("digest"), utc_date("sent_at").alias("sent_on")
-    )
+            table.append(_not_yet_archived(sendings, table, batch_id) if batch_id else sendings, batch_id)
+
+    digest = F.unhex(F.sha2("value", 256)).alias("digest")
+    flagged = stream_flagged(spark, topic, progress).select("sent_at", *FIELDS, digest)
     files.make_folder(spark, alerts)
     return StreamJob({"table": flagged.writeStream.foreachBatch(append_unseen)}, progress, drain)
 
@@ -79,22 +105,17 @@ def flag_known_addresses(
 ) -> StreamJob:
     """Append the messages whose address has a ransomware history in `table`, whatever their own label.
 
-    The history is worked out once, at the start, rather than for every batch.
+    The history is worked out once, at the start, rather than for every batch. It is broadcast if it is
+    small, and else stored in buckets by address, so that a batch shuffles only its own addresses.
     """
-    history = Lookup.of(ransomware_history(read_table(spark, table, RECORD_SCHEMA)), ["address"])
+    history = Lookup.of(ransomware_history(read_table(spark, table, RECORD_SCHEMA)), ["address"]).for_many_batches()
     messages = stream_records(spark, topic, progress).select(*MESSAGE_KEY, "address", "label")
     output = to_batch_partitions(messages, matches, lambda batch: history.narrowed_to(batch).join(batch))
     return StreamJob({"table": output}, progress, drain)
 
 
-def _not_yet_archived(sendings: DataFrame, alerts: str, batch_id: int) -> DataFrame:
-    """The sendings that no earlier batch wrote. Only the folders of their days are listed and read."""
-    spark = sendings.sparkSession
-    days = sendings.select(F.col("sent_on").cast("string")).distinct().collect()
-    folders = [folder for (day,) in days if files.exists(spark, folder := f"{alerts}/sent_on={day}")]
-    if not folders:
-        return sendings
-    reader = spark.read.schema("sent_at timestamp, digest binary, sent_on date, batch bigint")
-    archived = reader.option("basePath", alerts).parquet(*folders).where(F.col("batch") < batch_id)
+def _not_yet_archived(sendings: DataFrame, table: DailyTable, batch_id: int) -> DataFrame:
+    """The sendings that no earlier batch wrote."""
+    archived = table.read_days(sendings.select(utc_date("sent_at")), "sent_at timestamp, digest binary", batch_id)
     repeats = Lookup.of(sendings.select(SENDING_KEY), SENDING_KEY).join(archived, "left_semi")
     return sendings.join(repeats, SENDING_KEY, "left_anti").select(sendings.columns)

@@ -1,5 +1,7 @@
 """What analysts track per address: a watchlist, and incidents made of bursts of alerts."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +65,7 @@ def track_incidents(
             spans = bursts
             if batch_id:
                 touched = Lookup.of(bursts.select("address").distinct(), ["address"])
-                spans = bursts.unionByName(touched.join(incidents.read(spark, before=batch_id), "left_semi"))
+                spans = bursts.unionByName(incidents.read(spark, batch_id, partial(touched.join, how="left_semi")))
             incidents.upsert(_merge_spans(spans, gap), batch_id)
 
     alerts = _addressed_alerts(spark, topic, progress).select("address", "sent_at", "income")

@@ -7,27 +7,30 @@ Two independent queries read the topic, so a long fit never holds up a verdict.
     labelled/  the usable labelled messages so far
     models/    the challengers; the newest one that is marked as promoted is the champion
     trials/    one JSON record per challenger: both ROC areas and the decision
+
+Training may run ahead of scoring. A promoted model therefore notes the last offset that it saw in each
+partition and applies only beyond it, so no model scores a message that it was fitted or chosen on.
 """
 
 import json
 import logging
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.draws import DEFAULT_SEED, uniform_draw
 from txnrisk.functions.verdicts import ALERT_THRESHOLD
-from txnrisk.models.fitting import BINARY_TREES, ForestSettings, fit_binary_forest, training_set
-from txnrisk.models.store import Model, load_binary_model, save_and_reload
-from txnrisk.operators.classes import count_classes, usable_records
+from txnrisk.models.fitting import BINARY_TREES, ForestSettings, fit_balanced_forest
+from txnrisk.models.pipelines import PipelineScorer
+from txnrisk.models.store import Model, load_binary_model, save_model
+from txnrisk.operators.classes import ClassCounts, count_classes, usable_records
+from txnrisk.operators.lookup import Lookup
 from txnrisk.operators.metrics import ranking_areas
-from txnrisk.operators.sampling import in_balanced_sample
-from txnrisk.schema import FEATURES, FIELDS, MESSAGE_KEY, TRANSACTION_SCHEMA
+from txnrisk.schema import FIELDS, MESSAGE_KEY, MESSAGE_KEY_SCHEMA, RECORD_SCHEMA
 from txnrisk.sources import files
-from txnrisk.sources.scratch import scratch_table
-from txnrisk.sources.tables import read_table, read_transactions
+from txnrisk.sources.tables import read_table, read_transactions, write_table
 from txnrisk.sources.topics import EARLIEST, Topic
 from txnrisk.sources.updates import write_batch
 from txnrisk.streaming.records import stream_records, usable_messages
@@ -39,6 +42,7 @@ log = logging.getLogger(__name__)
 # The share of addresses that no challenger is trained on, and on whose messages all models are compared.
 HELD_OUT_SHARE = 0.25
 PROMOTED = "_PROMOTED"
+SEEN_SCHEMA = "partition_id bigint, last_seen bigint"
 
 
 def score_and_retrain(
@@ -54,6 +58,7 @@ def score_and_retrain(
     min_new_flagged: int = 50,
     min_growth: float = 0.25,
     min_gain: float = 0.005,
+    min_held_out: int = 30,
     num_trees: int = BINARY_TREES,
     seed: int = DEFAULT_SEED,
     start: str = EARLIEST,
@@ -64,23 +69,20 @@ def score_and_retrain(
     A challenger is trained on `table` and the labelled messages once those hold `min_new_flagged` more
     ransomware records than at the last trial, and `min_growth` more in proportion; the latter keeps the
     total cost of retraining in line with the data. It is promoted if its ROC area on held-out
-    addresses beats the champion's by `min_gain`.
+    addresses beats the champion's by `min_gain`. No trial is held before `min_held_out` messages of each
+    class are held out.
     """
     first_model = load_binary_model(spark, model, model_name)
     champion = Champion(spark, f"{output}/models", model_name or "initial", first_model)
     past_records, settings = read_transactions(spark, table), ForestSettings(num_trees, seed=seed)
-    trainer = Trainer(past_records, output, champion, settings, min_new_flagged, min_growth, min_gain)
-
-    def score(batch: DataFrame) -> DataFrame:
-        name, scorer = champion.current()
-        return message_verdicts(batch, scorer, name, threshold)
+    trainer = Trainer(past_records, output, champion, settings, min_new_flagged, min_growth, min_gain, min_held_out)
 
     records = stream_records(spark, topic, progress, start).select(*MESSAGE_KEY, *FIELDS)
     labelled = usable_records(records.where(F.isnotnull("label")))
-    keyed = labelled.select(F.xxhash64(*MESSAGE_KEY).alias("txn_id"), *FIELDS)
+    score = partial(champion.verdicts, threshold=threshold)
     outputs = {
         "scoring": to_batch_partitions(usable_messages(records), f"{output}/verdicts", score),
-        "training": keyed.writeStream.foreachBatch(trainer.learn),
+        "training": labelled.writeStream.foreachBatch(trainer.learn),
     }
     return StreamJob(outputs, progress, drain)
 
@@ -91,24 +93,46 @@ class Champion:
     def __init__(self, spark: SparkSession, models: str, first_name: str, first_model: Model):
         self._spark = spark
         self._models = models
-        self._loaded = (first_name, first_model)
+        self._first = (first_name, first_model)
+        self._load = lru_cache(maxsize=2)(lambda name: load_binary_model(spark, self.path_of(name)))
+        self._seen_by = lru_cache(maxsize=2)(self._read_seen)
 
     def current(self) -> tuple[str, Model]:
-        """The champion's name and model, which is loaded only when it has changed."""
-        if promoted := files.matching(self._spark, self._marker("*")):
-            name = promoted[-1].split("/")[-2]
-            if name != self._loaded[0]:
-                self._loaded = (name, load_binary_model(self._spark, self.path_of(name)))
-        return self._loaded
+        """The champion's name and model."""
+        promoted = self._promoted()
+        return (promoted[-1], self._load(promoted[-1])) if promoted else self._first
+
+    def verdicts(self, batch: DataFrame, threshold: float) -> DataFrame:
+        """Each message's verdict from the newest model that had not seen it."""
+        parts = []
+        for name in reversed(self._promoted()):
+            placed = self._seen_by(name).join(batch, "left")
+            seen = F.coalesce(F.col("msg_offset") <= F.col("last_seen"), F.lit(False))
+            parts.append(message_verdicts(placed.where(~seen), self._load(name), name, threshold))
+            batch = placed.where(seen).drop("last_seen")
+            if batch.isEmpty():
+                break
+        else:
+            first_name, first_model = self._first
+            parts.append(message_verdicts(batch, first_model, first_name, threshold))
+        return reduce(DataFrame.union, parts)
 
     def path_of(self, name: str) -> str:
         """Where a challenger is saved."""
         return f"{self._models}/{name}"
 
-    def promote(self, name: str) -> None:
-        """Put a saved challenger into service, from the next batch on."""
+    def promote(self, name: str, seen: DataFrame) -> None:
+        """Put a saved challenger into service for the messages that follow those it has `seen`."""
+        ends = seen.groupBy("partition_id").agg(F.max("msg_offset").alias("last_seen"))
+        write_table(ends, f"{self.path_of(name)}/seen")
         files.write_text(self._spark, self._marker(name), "")
 
+    def _promoted(self) -> list[str]:
+        return [marker.split("/")[-2] for marker in files.matching(self._spark, self._marker("*"))]
+
+    def _read_seen(self, name: str) -> Lookup:
+        return Lookup.of(read_table(self._spark, f"{self.path_of(name)}/seen", SEEN_SCHEMA), ["partition_id"])
+
     def _marker(self, name: str) -> str:
         return f"{self.path_of(name)}/{PROMOTED}"
 
@@ -124,6 +148,7 @@ class Trainer:
     min_new_flagged: int
     min_growth: float
     min_gain: float
+    min_held_out: int
 
     def learn(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. Repeating it after a failure leads to the same decision."""
@@ -140,23 +165,29 @@ class Trainer:
         return f"{self.output}/labelled/batch={batch_id}/_tally.json"
 
     def _hold_trial(self, batch_id: int) -> bool:
-        """Fit and judge a challenger. False if the training or the held-out records still lack a class."""
+        """Fit and judge a challenger. False if training still lacks a class, or too few messages are held out."""
         spark = self.past_records.sparkSession
         name = f"retrained-{batch_id:010d}"
         if self.champion.current()[0] == name:
             return True
-        messages = usable_records(read_table(spark, f"{self.output}/labelled", TRANSACTION_SCHEMA))
+        messages = usable_records(read_table(spark, f"{self.output}/labelled", f"{MESSAGE_KEY_SCHEMA}, {RECORD_SCHEMA}"))
         held_out = messages.where(self._is_held_out())
-        sample = self._past_sample.unionByName(self._balanced(messages))
-        counts = count_classes(sample)
-        if not (counts.has_both and count_classes(held_out).has_both):
+        evidence = count_classes(held_out)
+        if min(evidence.safe, evidence.flagged) < max(self.min_held_out, 1):
+            return False
+        counts = self._past_counts + count_classes(messages) - evidence
+        if not counts.has_both:
             return False
-        with training_set(sample, [*FEATURES, "binary_label"], counts.total) as training:
-            pipeline = fit_binary_forest(training, self.settings)
-        self._judge(name, save_and_reload(spark, pipeline, self.champion.path_of(name)), held_out)
+
+        keyed = messages.withColumn("txn_id", F.xxhash64(*MESSAGE_KEY)).drop(*MESSAGE_KEY)
+        trainable = usable_records(self.past_records).unionByName(keyed).where(~self._is_held_out())
+        pipeline = fit_balanced_forest(trainable, counts, self.settings)
+        save_model(pipeline, self.champion.path_of(name))
+        if self._wins(name, PipelineScorer(pipeline), held_out):
+            self.champion.promote(name, messages)
         return True
 
-    def _judge(self, name: str, challenger: Model, held_out: DataFrame) -> None:
+    def _wins(self, name: str, challenger: Model, held_out: DataFrame) -> bool:
         champion_name, champion = self.champion.current()
         scored = challenger.with_risk(champion.with_risk(held_out, "champion_area"), "challenger_area")
         scores = scored.unpivot("binary_label", ["champion_area", "challenger_area"], "model", "probability")
@@ -165,18 +196,11 @@ class Trainer:
         trial = json.dumps({"challenger": name, "champion": champion_name, **areas, "promoted": promoted})
         log.info("Trial: %s", trial)
         files.write_text(held_out.sparkSession, f"{self.output}/trials/{name}.json", trial)
-        if promoted:
-            self.champion.promote(name)
+        return promoted
 
     @cached_property
-    def _past_sample(self) -> DataFrame:
-        """The table's share of every training set, drawn once so that trials do not scan the table again."""
-        return scratch_table(self._balanced(usable_records(self.past_records)))
-
-    def _balanced(self, usable: DataFrame) -> DataFrame:
-        trainable = usable.where(~self._is_held_out())
-        counts = count_classes(trainable)
-        return trainable.where(in_balanced_sample(counts, self.settings.seed) if counts.has_both else F.lit(False))
+    def _past_counts(self) -> ClassCounts:
+        return count_classes(usable_records(self.past_records).where(~self._is_held_out()))
 
     def _is_held_out(self) -> Column:
         return uniform_draw("address", "trial", self.settings.seed) < HELD_OUT_SHARE

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from txnrisk.session import cached
 from txnrisk.sources.files import make_folder
 from txnrisk.sources.updates import KeyedTable, write_batch
 
@@ -97,10 +98,11 @@ def to_table(rows: DataFrame, table: str) -> DataStreamWriter:
 
 
 def to_batch_partitions(rows: DataFrame, table: str, step: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
-    """Put each batch through a batch-only `step` into its own partition, which a repeat overwrites."""
+    """Put each batch, decoded once, through a `step` into its own partition, which a repeat overwrites."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(step(batch), table, batch_id)
+        with cached(batch):
+            write_batch(step(batch), table, batch_id)
 
     make_folder(rows.sparkSession, table)
     return rows.writeStream.foreachBatch(write)
@@ -111,14 +113,14 @@ def to_keyed_table(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter
     return aggregates.writeStream.outputMode("update").foreachBatch(table.upsert)
 
 
-def to_console(rows: DataFrame, order: Column | None = None) -> DataStreamWriter:
-    """Print the first rows of each batch. Spark's console sink would fetch the whole batch to do that.
+def to_console(rows: DataFrame, shown: int, order: Column | None = None) -> DataStreamWriter:
+    """Print up to `shown` rows of each batch. Spark's console sink would fetch the whole batch to do that.
 
     Without an `order`, only as much of the batch is computed as it takes to find those rows.
     """
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"Batch {batch_id}")
-        (batch if order is None else batch.orderBy(order)).show(CONSOLE_ROWS, truncate=CONSOLE_WIDTH)
+        (batch if order is None else batch.orderBy(order)).show(shown, truncate=CONSOLE_WIDTH)
 
     return rows.writeStream.foreachBatch(show)

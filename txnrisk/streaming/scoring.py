@@ -13,7 +13,7 @@ from txnrisk.schema import FIELDS, MESSAGE_KEY, MESSAGE_KEY_SCHEMA, RECORD_SCHEM
 from txnrisk.sources.scratch import scratch_path
 from txnrisk.sources.topics import LATEST, Topic
 from txnrisk.streaming.records import stream_flagged, stream_records, usable_messages
-from txnrisk.streaming.runner import StreamJob, to_console, to_table
+from txnrisk.streaming.runner import CONSOLE_ROWS, StreamJob, to_console, to_table
 
 VERDICT_SCHEMA = (
     f"{MESSAGE_KEY_SCHEMA}, model_name string, address string, label string, status string, certainty float"
@@ -38,6 +38,7 @@ def score_stream(
     threshold: float = ALERT_THRESHOLD,
     verdicts: str | None = None,
     progress: str | None = None,
+    console_rows: int = CONSOLE_ROWS,
     start: str = LATEST,
     on_invalid: OnInvalid = "skip",
     drain: bool = False,
@@ -46,14 +47,15 @@ def score_stream(
 
     The model is loaded once. To replace it, stop the job and start it with the other model and the same
     `progress`: the messages in between are scored by the new model, and none is scored twice. Without
-    `progress`, a table keeps the job's progress inside itself, and the console starts afresh.
+    `progress`, a table keeps the job's progress inside itself, and the console starts afresh. The console
+    shows the `console_rows` most certain verdicts of each batch and keeps none.
     """
     scorer = load_binary_model(spark, model, model_name)
     progress = progress or (f"{verdicts}/_progress" if verdicts else scratch_path(spark, "progress"))
     usable = usable_messages(stream_records(spark, topic, progress, start), on_invalid)
     judged = message_verdicts(usable, scorer, model_name or model.rstrip("/").rpartition("/")[2], threshold)
     if verdicts is None:
-        most_certain_first = to_console(judged.drop(*MESSAGE_KEY, "model_name"), F.desc("certainty"))
+        most_certain_first = to_console(judged.drop(*MESSAGE_KEY, "model_name"), console_rows, F.desc("certainty"))
         return StreamJob({"console": most_certain_first}, progress, drain)
     return StreamJob({"table": to_table(judged, verdicts)}, progress, drain)
 
