@@ -1,10 +1,12 @@
 import logging
+from contextlib import contextmanager
 
 import pytest
 
 from tests import builders
 from txnrisk.operators.lookup import BROADCAST_LIMIT_SETTING
 from txnrisk.session import build_session, session_settings
+from txnrisk.sources import files
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +42,26 @@ def no_broadcasts(spark, many_tasks):
         yield
 
 
+@pytest.fixture
+def dying_swap(monkeypatch):
+    """Gives a `with` block in which the job dies after its first rename."""
+
+    @contextmanager
+    def block():
+        moves = [files.move]
+
+        def move_once(*arguments):
+            if not moves:
+                raise OSError("lost the cluster")
+            moves.pop()(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
+            patch.setattr(files, "move", move_once)
+            yield
+
+    return block
+
+
 @pytest.fixture
 def reports(caplog):
     """What the jobs log."""

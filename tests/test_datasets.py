@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from tests import strategies
 from tests.builders import ODD_ADDRESSES, csv_line, fields, record, write_csv_file, write_records
 from tests.compare import assert_same_rows
-from txnrisk.errors import EmptyClassError, MissingInputError
+from txnrisk.errors import EmptyClassError, InvalidRecordsError, MissingInputError
 from txnrisk.jobs import datasets
 from txnrisk.schema import FIELDS
 from txnrisk.session import session_settings
@@ -57,6 +57,27 @@ def test_a_mix_depends_on_its_seed_and_not_on_the_cluster(spark, delivery, tmp_p
     assert spark.read.csv(str(tmp_path), header=True).count() == 40
 
 
+def test_a_mix_by_header_finds_the_label_anywhere_and_keeps_every_column(spark, many_tasks, tmp_path):
+    write_csv_file(tmp_path / "in" / "a.csv", [f"a{n},white" for n in range(40)], header="address,label")
+    write_csv_file(tmp_path / "in" / "b.csv", ['Ash," 1,0 ",b', ",,"], header="label,my.note,address")
+    folder = write_csv_file(tmp_path / "in" / "c.csv", ["white"], header="Label")
+    mix = sorted(datasets.mix_by_header(spark, folder, f"{tmp_path}/mix", cap=30).collect())
+    assert [row["position"] for row in mix] == list(range(33))
+    filled = [{name: cell for name, cell in row["cells"].items() if cell} for row in mix if row["label"] != "white"]
+    assert sorted(filled, key=len) == [{}, {"Label": "white"}, {"label": "Ash", "my.note": " 1,0 ", "address": "b"}]
+    parts = (csv.DictReader(part.read_text().splitlines()) for part in sorted((tmp_path / "mix").glob("*.csv")))
+    written = [{name: cell or None for name, cell in line.items()} for part in parts for line in part]
+    assert written == [row["cells"] for row in mix]
+
+
+def test_a_mix_by_header_needs_a_label_column_and_nothing_else(spark, tmp_path):
+    with pytest.raises(InvalidRecordsError, match="label"):
+        datasets.mix_by_header(spark, write_csv_file(tmp_path / "a" / "a.csv", ["x"], "Label"), f"{tmp_path}/mix")
+    assert not (tmp_path / "mix").exists()
+    mix = datasets.mix_by_header(spark, write_csv_file(tmp_path / "b" / "b.csv", ['""', '" "'], "label"), f"{tmp_path}/mix")
+    assert_same_rows(mix.select("label").collect(), [(None,), (" ",)])
+
+
 def test_a_mix_without_input_leaves_earlier_output_alone(spark, tmp_path):
     earlier = write_csv_file(tmp_path / "mix" / "old.csv", [])
     with pytest.raises(MissingInputError):

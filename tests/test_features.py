@@ -1,5 +1,8 @@
 """Scaling, label indexes, and the reports on features and addresses that only estimate."""
 
+import random
+import statistics
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
@@ -9,7 +12,7 @@ from tests.builders import NAN, record, record_frame
 from tests.compare import assert_same_rows
 from txnrisk.errors import InvalidRecordsError
 from txnrisk.operators.classes import usable_records
-from txnrisk.operators.features import attach_label_index, scale_to_unit_deviation
+from txnrisk.operators.features import attach_label_index, feature_medians, scale_to_unit_deviation
 from txnrisk.reports.addresses import busy_addresses, distinct_addresses_by_year
 from txnrisk.reports.features import drift, feature_percentiles
 from txnrisk.schema import FEATURES
@@ -111,6 +114,25 @@ def test_distinct_addresses_are_close_to_the_exact_counts(spark, many_records):
         assert addresses_so_far == pytest.approx(so_far["address"].nunique(), rel=0.04)
 
 
+def test_repeated_records_change_no_estimate_of_distinct_addresses(spark):
+    years = "CASE WHEN id < 10000 THEN 2020 WHEN id < 250000 THEN 2021 ELSE 2022 END AS year"
+    records = spark.range(600_000).selectExpr("string(id) AS address", "'white' AS label", years)
+    once = distinct_addresses_by_year(records).drop("label", "records").orderBy("year").collect()
+    repeated = records.where("address LIKE '%7'").repartition(3).union(records)
+    assert distinct_addresses_by_year(repeated).drop("label", "records").orderBy("year").collect() == once
+    exact = [(2020, 10_000, 10_000), (2021, 240_000, 250_000), (2022, 350_000, 600_000)]
+    assert list(map(tuple, once)) == [pytest.approx(row, rel=0.025) for row in exact]
+
+
+def test_medians_are_exact(spark):
+    rng = random.Random(1)
+    records = [record(income=rng.lognormvariate(0, 3), day=rng.randrange(3), year=None) for _ in range(5000)]
+    medians = feature_medians(record_frame(spark, [*records, record(income=NAN, day=None, year=None)]))
+    assert "year" not in medians
+    for name in ("income", "day", "weight"):
+        assert medians[name] == statistics.median_low(row[name] for row in records)
+
+
 def test_busy_addresses_stand_out_from_a_long_tail(many_records):
     counts = many_records.toPandas()["address"].value_counts()
     busy = counts[counts >= 0.0015 * counts.sum()].to_dict()

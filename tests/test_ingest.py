@@ -7,14 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.brute_force import roc_area
 from tests.builders import HEADER, NAN, ODD_LINES, csv_line, fields, record, write_csv_file, write_records
 from tests.compare import assert_same_rows
-from txnrisk.errors import JobError, MissingInputError
-from txnrisk.jobs import ingest
+from txnrisk.errors import JobError, LayoutError, MissingInputError
+from txnrisk.jobs import ingest, training
+from txnrisk.plans import preparation
 from txnrisk.schema import FIELDS
+from txnrisk.session import session_settings
 from txnrisk.sources.csv_files import numbered_lines, read_csv_inferred
+from txnrisk.sources.data_folder import RECORDS
+from txnrisk.sources.tables import read_transactions
 from txnrisk.sources.topics import FolderTopic
-from txnrisk.sources.updates import JournaledTable
 
 
 def deliver(folder, records, name="delivery.csv"):
@@ -86,12 +90,12 @@ def test_each_file_is_described_alone(spark, tmp_path):
 def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path, request, plans):
     request.getfixturevalue(plans)
     files = {"large ü+%.csv": [f"line {n}" * (n % 9) for n in range(200)], "small.csv": ["x" * 2500, "y"]}
+    files |= {f"tiny{number}.csv": ["z"] * number for number in range(4)}
     for name, lines in files.items():
         write_csv_file(tmp_path / name, lines)
     expected = [(name, *line) for name, lines in files.items() for line in enumerate([HEADER, *lines], 1)]
-    with numbered_lines(spark, str(tmp_path), piece_bytes=1000) as lines:
-        assert_same_rows(lines.collect(), expected)
-    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+        assert_same_rows(numbered_lines(spark, str(tmp_path)).collect(), expected)
 
 
 def test_every_data_line_is_either_loaded_or_quarantined(spark, tmp_path):
@@ -151,22 +155,13 @@ def test_a_merge_replaces_restated_days_and_can_be_repeated(spark, tmp_path, sto
 
 
 @pytest.fixture
-def interrupted_delivery(spark, tmp_path, stored_table, monkeypatch):
-    """A delivery whose merge died after the table's old files had gone, and before the new ones came."""
-    finish_pending = JournaledTable.finish_pending
-
-    def crash_once_journaled(table, session):
-        if not Path(f"{stored_table}.journal").exists():
-            return finish_pending(table, session)
-        for file in Path(stored_table).rglob("*.parquet"):
-            if "year=2016" not in str(file):
-                file.unlink()
-        raise OSError("lost the cluster")
-
+def interrupted_delivery(spark, tmp_path, stored_table, dying_swap):
+    """A delivery whose merge died after some of the table's old files had gone, and before the new ones came."""
     csv = deliver(tmp_path / "new", DELIVERED)
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(JournaledTable, "finish_pending", crash_once_journaled)
+    with dying_swap():
         ingest.merge_delivery(spark, csv, stored_table)
+    with pytest.raises(JobError, match="has not finished"):
+        read_transactions(spark, stored_table)
     return csv
 
 
@@ -185,10 +180,67 @@ def test_an_empty_delivery_changes_nothing(spark, tmp_path, stored_table):
     assert_same_rows(merged.drop("origin").collect(), map(fields, STAYING + RESTATED))
 
 
-def test_a_merge_does_not_drop_columns_that_it_cannot_fill(spark, tmp_path):
-    write_records(tmp_path / "table" / "part.parquet", [record()])
-    with pytest.raises(JobError, match="txn_id"):
-        ingest.merge_delivery(spark, deliver(tmp_path / "new", DELIVERED), f"{tmp_path}/table")
+def test_a_foreign_table_is_left_alone_until_it_is_imported(spark, tmp_path):
+    write_records(tmp_path / "foreign" / "part.parquet", STAYING + RESTATED)
+    csv, foreign = deliver(tmp_path / "new", DELIVERED), f"{tmp_path}/foreign"
+    with pytest.raises(LayoutError):
+        ingest.merge_delivery(spark, csv, foreign)
+    with pytest.raises(LayoutError):
+        ingest.load_new_files(spark, csv, foreign, f"{tmp_path}/progress")
+    with pytest.raises(LayoutError):
+        training.refresh_table_and_model(spark, csv, csv, csv, foreign, f"{tmp_path}/model")
+    assert [file.name for file in Path(foreign).iterdir()] == ["part.parquet"]
+    ingest.import_table(spark, foreign, f"{tmp_path}/table")
+    assert_same_rows(ingest.merge_delivery(spark, csv, f"{tmp_path}/table").collect(), MERGED)
+
+
+@pytest.mark.parametrize("by_year", [False, True])
+def test_all_loaders_share_one_table_that_splits_and_trains(spark, tmp_path, learnable_records, by_year):
+    def day_of(row):
+        return row["address"], row["year"], row["day"]
+
+    thirds = [learnable_records[:1500], [*learnable_records[1500:2500], record(day=None)], learnable_records[2400:3000]]
+    restated = set(map(day_of, thirds[2]))
+    expected = [(*fields(row), n) for n, rows in enumerate(thirds, 1) for row in rows if n == 3 or day_of(row) not in restated]
+    deliveries, table = [deliver(tmp_path / f"in{n}", rows) for n, rows in enumerate(thirds)], RECORDS.path(tmp_path)
+    stored = training.refresh_table_and_model(
+        spark, *deliveries, table, f"{tmp_path}/model", partition_by_year=by_year, num_trees=10
+    ).collect()
+    assert_same_rows((row[:11] for row in stored), expected)
+    assert [row["day"] for row in stored if row["probability"] is None] == [None]
+    tested = [(row["label"] != "white", row["probability"]) for row in stored if row["split"] == "test" and row["day"]]
+    assert len(tested) == pytest.approx(0.2 * len(expected), rel=0.2) and roc_area(*zip(*tested)) > 0.85
+
+    deliver(tmp_path / "in1", [record(address="latest")], "later.csv")
+    extended = ingest.load_new_files(spark, deliveries[1], table, f"{table}/_arrivals")
+    assert extended.count() == len(expected) + 1 and extended.where("load_run = 3").count() == 1
+    sides = dict(preparation.train_test_split(spark, str(tmp_path)).groupBy("split").count().collect())
+    assert sides == pytest.approx({"train": 0.8 * len(expected), "test": 0.2 * len(expected)}, rel=0.2)
+
+
+def test_all_readers_agree_on_blank_lines_headers_and_digits(spark, tmp_path):
+    lines = [" \t", HEADER, "\t", csv_line(record()), "\x01 ", csv_line(record(year="٢٠٢٠")), HEADER]
+    csv = write_csv_file(tmp_path / "in" / "a.csv", lines, header="")
+    expected = [fields(record()), fields(record(year=None)), ("address", *[None] * 8, "label")]
+    assert_same_rows(ingest.bulk_load(spark, csv, f"{tmp_path}/bulk").collect(), expected)
+    assert_same_rows(map(fields, ingest.load_new_files(spark, csv, f"{tmp_path}/new", f"{tmp_path}/p").collect()), expected)
+    failed = ingest.quarantine_delivery(spark, csv, f"{tmp_path}/sound", f"{tmp_path}/failed")
+    assert sorted(failed.select("line_no", "reason").collect()) == [(7, "bad_number"), (8, "repeated_header")]
+    assert_same_rows(map(fields, spark.read.parquet(f"{tmp_path}/sound").collect()), expected[:1])
+
+
+def test_publishing_by_header_keeps_reordered_and_extra_columns(spark, tmp_path):
+    lines = ["17,+007,-.5,5.,1E3,NaN,surplus", '"a,""b""",99999999999999999999,,x\\y', "\t"]
+    write_csv_file(tmp_path / "in" / "a.csv", lines, header='label,year,"we,ight",Address,income,count')
+    csv = write_csv_file(tmp_path / "in" / "b.csv", ["2017.0,12,ignored,ignored"], header="year,address,,year")
+    topic = FolderTopic(f"{tmp_path}/topic")
+    ingest.publish_csv(spark, csv, topic, by_header=True)
+    expected = [
+        {"label": "17", "year": 7, "we,ight": -0.5, "Address": 5.0, "income": 1000.0, "count": "NaN"},
+        {"label": 'a,"b"', "year": 10**20 - 1, "we,ight": None, "Address": "x\\y", "income": None, "count": None},
+        {"year": 2017.0, "address": "12"},
+    ]
+    assert sorted(repr(json.loads(row["value"])) for row in topic.read(spark).collect()) == sorted(map(repr, expected))
 
 
 def test_published_messages_are_json_and_continue_the_offsets(spark, tmp_path):

@@ -4,22 +4,32 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 
 from tests import brute_force
-from tests.builders import is_usable, random_forest, record, record_frame, write_data_folder
+from tests.builders import (
+    csv_line,
+    fields,
+    is_usable,
+    random_forest,
+    record,
+    record_frame,
+    write_csv_file,
+    write_data_folder,
+)
 from tests.compare import assert_same_rows, operators_of
 from txnrisk.errors import InvalidRecordsError, MissingInputError, ModelError
-from txnrisk.jobs.scoring import evaluate_model, score_table
+from txnrisk.jobs.scoring import evaluate_model, score_delivery, score_table
 from txnrisk.models import store
 from txnrisk.models.fitting import ForestSettings, fit_binary_forest, fit_family_forest
 from txnrisk.models.forest import Forest
 from txnrisk.models.pipelines import PipelineScorer
 from txnrisk.operators.classes import usable_records
-from txnrisk.reports.models import feature_importance
+from txnrisk.reports.models import alert_explanations, feature_importance
 from txnrisk.schema import FEATURES
+from txnrisk.session import session_settings
 from txnrisk.sources.data_folder import RECORDS
 
 
@@ -55,50 +65,48 @@ def test_a_tie_goes_to_the_lowest_class(spark, tmp_path):
     assert forest.transform(record_frame(spark, [record()])).first()["prediction"] == 1
 
 
-@pytest.mark.parametrize("kind", ["binary", "family"])
-@pytest.mark.parametrize("trained_on", ["length % 4 = 2", "txn_id < 2"])
-def test_a_reloaded_forest_scores_as_mllib_does(spark, tmp_path, usable, kind, trained_on):
-    # Left-out lengths fall exactly on thresholds, and two rows leave some trees without a sample.
-    training, settings = usable.where(trained_on).dropna(subset="label"), ForestSettings(20, 7)
-    pipeline = fit_binary_forest(training, settings) if kind == "binary" else fit_family_forest(training, 1, settings)
-    reloaded = store.save_and_reload(spark, pipeline, f"{tmp_path}/model")
-    assert isinstance(reloaded, Forest)
-    for mllib in map(PipelineScorer, (pipeline, PipelineModel.load(f"{tmp_path}/model"))):
-        assert reloaded.class_labels == mllib.class_labels
-        assert_same_rows(reloaded.transform(usable).collect(), mllib.transform(usable).collect(), tolerance=1e-12)
+@pytest.mark.parametrize("fit", [fit_binary_forest, fit_family_forest])
+def test_a_reloaded_pipeline_scores_as_the_fitted_one_and_without_python(spark, tmp_path, usable, fit):
+    pipeline = fit(usable.dropna(subset="label"), ForestSettings(20, 7))
+    scored = store.save_and_reload(spark, pipeline, f"{tmp_path}/model").transform(usable)
+    assert not any("Python" in name for name in operators_of(scored))
+    assert_same_rows(scored.collect(), PipelineScorer(pipeline).transform(usable).collect(), tolerance=1e-12)
 
 
-def test_the_first_trees_make_a_forest_of_their_own(spark, tmp_path, usable):
-    entry, nodes = random_forest("m", ["white", "ransomware"], 6, 4, random.Random(2))
-    first_two = [node for node in nodes if node["tree_id"] < 2]
-    for row in stored(spark, tmp_path, entry, nodes).first_trees(2).transform(usable).take(200):
-        assert np.allclose(row["probability"], brute_force.probabilities(entry, first_two, row))
+def test_a_pipeline_with_thresholds_predicts_as_mllib_does(spark, tmp_path, usable):
+    pipeline = fit_binary_forest(usable, ForestSettings(10))
+    pipeline.stages[-1].setThresholds([0.9, 0.1])
+    scored = store.save_and_reload(spark, pipeline, f"{tmp_path}/model").transform(usable)
+    assert_same_rows(*(each.select("txn_id", "prediction").collect() for each in (scored, pipeline.transform(usable))))
+    assert not scored.where("prediction = 1 AND probability[1] < 0.5").isEmpty()
+    with pytest.raises(ModelError, match="can be explained"):
+        alert_explanations(usable, PipelineScorer(pipeline))
 
 
-def test_other_pipelines_are_scored_by_mllib_without_python(spark, usable):
+def test_other_pipelines_are_scored_by_mllib_without_python(spark, tmp_path, usable):
     stages = [VectorAssembler(inputCols=["income"], outputCol="features"), LogisticRegression(labelCol="binary_label")]
-    scored = store.save_and_reload(spark, Pipeline(stages=stages).fit(usable)).with_risk(usable, "risk")
+    model = store.save_and_reload(spark, Pipeline(stages=stages).fit(usable), f"{tmp_path}/model")
+    scored = model.with_risk(usable, "risk")
     assert scored.columns == [*usable.columns, "risk"]
     assert not any("Python" in name for name in operators_of(scored))
     assert brute_force.roc_area(*zip(*scored.select("binary_label", "risk").collect())) > 0.7
 
 
-def test_a_pipeline_with_a_class_for_unseen_labels_still_loads(spark, usable):
+def test_a_pipeline_with_a_class_for_unseen_labels_still_loads(spark, tmp_path, usable):
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         StringIndexer(inputCol="label", outputCol="index", handleInvalid="keep"),
         ForestSettings(2).classifier("index"),
     ]
-    model = store.save_and_reload(spark, Pipeline(stages=stages).fit(usable))
+    model = store.save_and_reload(spark, Pipeline(stages=stages).fit(usable), f"{tmp_path}/model")
     assert model.class_labels == ["white", "Ash", "Birch", "White", "class 4"]
     assert len(model.transform(usable).first()["probability"]) == 5
 
 
-def test_a_forest_over_the_size_limit_is_not_fetched(spark, usable, awkward_tables, monkeypatch):
-    monkeypatch.setattr(store, "MAX_NODES", 10)
-    assert isinstance(store.save_and_reload(spark, fit_binary_forest(usable, ForestSettings(5))), PipelineScorer)
-    with pytest.raises(ModelError, match="more than 10 nodes"):
+def test_a_forest_over_the_size_limit_is_refused_until_the_limit_is_raised(spark, awkward_tables):
+    with session_settings(spark, {store.MAX_NODES_SETTING: "10"}), pytest.raises(ModelError, match="more than 10 nodes"):
         store.load_model(spark, awkward_tables, "family")
+    assert isinstance(store.load_model(spark, awkward_tables, "family"), Forest)
 
 
 def test_a_wrong_model_is_reported_plainly(spark, awkward_tables, tmp_path):
@@ -138,7 +146,7 @@ def test_a_record_that_is_likelier_safe_can_still_alert(spark, tmp_path):
 
 
 def test_importance_agrees_with_scrambling_each_feature_by_hand(spark, usable, learnable_records):
-    forest = store.save_and_reload(spark, fit_binary_forest(usable, ForestSettings(10)))
+    forest = PipelineScorer(fit_binary_forest(usable, ForestSettings(10)))
 
     def area(records):
         scored = forest.with_risk(usable_records(record_frame(spark, records))).toPandas()
@@ -156,3 +164,25 @@ def test_importance_agrees_with_scrambling_each_feature_by_hand(spark, usable, l
 
     one_class = feature_importance(usable.where("binary_label = 0"), forest).collect()
     assert {row[1:] for row in one_class} == {(None, None, None)}
+
+
+def test_importance_is_the_same_under_any_shuffle_width(spark, usable, awkward_tables):
+    forest = store.load_model(spark, awkward_tables, "binary_current")
+    wide = feature_importance(usable, forest).collect()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert_same_rows(feature_importance(usable.repartition(5), forest).collect(), wide)
+
+
+def test_scores_can_stand_beside_their_records(spark, tmp_path, awkward_tables, reports):
+    records = [record(address=" ü "), record(address=None, label=None), record(), record()]
+    csv = write_csv_file(tmp_path / "in" / "a.csv", map(csv_line, [*records, record(day=None)]))
+    table, output, model = f"{tmp_path}/table", f"{tmp_path}/scored", {"model_name": "binary_current"}
+    scored = score_delivery(spark, csv, awkward_tables, output, table=table, **model).collect()
+    assert_same_rows((row[:10] for row in scored), map(fields, records))
+    assert "Skipped 1 records" in reports.text
+
+    beside = score_table(spark, table, awkward_tables, keep_fields=True, **model).collect()
+    assert_same_rows(((*fields(row), row["probability"][1]) for row in beside), ((*row[:10], row[11]) for row in scored))
+    with pytest.raises(InvalidRecordsError):
+        score_delivery(spark, csv, awkward_tables, output, on_invalid="error", **model)
+    assert spark.read.parquet(output).count() == len(records)

@@ -27,8 +27,9 @@ def rows(spark):
         lambda rows, seed: assign_split(rows, seed=seed),
         lambda rows, seed: draw_per_class(rows, 150, seed),
         shuffle_rows,
+        lambda rows, seed: deal_values(rows, ["txn_id"], seed),
     ],
-    ids=["balance", "split", "sample", "shuffle"],
+    ids=["balance", "split", "sample", "shuffle", "deal"],
 )
 def test_a_seed_fixes_the_result_however_the_input_is_laid_out(spark, rows, draw):
     first = set(draw(rows, 1).collect())
@@ -65,7 +66,7 @@ def test_a_split_keeps_its_shares_even_after_undersampling_with_the_same_seed(ro
 
 
 def test_dealing_hands_out_every_value_once_and_at_random(rows, many_tasks):
-    dealt = deal_values(rows, ["txn_id"], SIZE).selectExpr("txn_id", "dealt.txn_id AS other").toPandas()
+    dealt = deal_values(rows, ["txn_id"]).selectExpr("txn_id", "dealt.txn_id AS other").toPandas()
     assert sorted(dealt["other"]) == list(range(SIZE))
     assert abs(dealt["txn_id"].corr(dealt["other"])) < 5 / math.sqrt(SIZE)
 

@@ -7,10 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, operators_of, plan_of
-from txnrisk.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
-from txnrisk.operators.ordering import among_highest, running_totals
+from txnrisk.operators.lookup import BROADCAST_LIMIT_SETTING, COLUMN_BYTES, ROW_BYTES, Lookup
+from txnrisk.operators.ordering import among_highest, running_totals, with_successor
 from txnrisk.plans import exploration, intake, past_scores, preparation, saved_models
 from txnrisk.session import session_settings
+from txnrisk.sources.data_folder import identified_records
 
 
 @pytest.fixture(scope="module")
@@ -66,16 +67,28 @@ def test_a_salted_join_spreads_the_hot_key_over_the_tasks(skewed, entries, no_br
 
 def test_long_text_counts_towards_a_lookups_size(spark):
     wide = spark.range(10).selectExpr("id", "repeat('x', 8000) AS address")
-    assert 80_000 < Lookup.of(wide, ["id"]).size_bytes < 81_000
+    assert Lookup.of(wide, ["id"]).size_bytes == 10 * (8000 + ROW_BYTES + 2 * COLUMN_BYTES)
+    nested = wide.selectExpr("id", "array_repeat(struct(address), 3) AS addresses")
+    assert 240_000 < Lookup.of(nested, ["id"]).size_bytes < 242_000
 
 
-def test_a_large_lookup_narrowed_to_a_batch_can_be_broadcast(spark, skewed, entries):
-    batch = skewed.where("id < 30")
+def test_a_large_lookup_is_narrowed_to_each_batch_without_being_shuffled(spark, skewed, entries, no_broadcasts):
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "2000"}):
-        lookup = Lookup.of(entries, ["key"])
-        narrowed = lookup.narrowed_to(batch)
-        assert narrowed.is_small and not lookup.is_small
-        assert_same_rows(narrowed.join(batch).collect(), lookup.join(batch).collect())
+        lookup = Lookup.of(entries.dropna(), ["key"]).for_many_batches()
+        for number in range(3):
+            batch = skewed.where(f"id DIV 30 = {number}")
+            narrowed = lookup.narrowed_to(batch)
+            assert narrowed.is_small and not lookup.is_small
+            assert_same_rows(narrowed.join(batch).collect(), lookup.join(batch).collect())
+            assert operators_of(lookup.entries_for(batch)).count("Exchange") == 1
+            assert "Bucketed: true" in plan_of(lookup.entries_for(batch))
+    assert not spark.catalog.listTables(pattern="txnrisk_*")
+
+
+def test_every_row_gets_the_next_one_and_the_last_gets_the_first(skewed, no_broadcasts):
+    in_order = [row["id"] for row in skewed.orderBy("score", "id").collect()]
+    following = with_successor(skewed, ["score", "id"], ["id"]).select("id", "successor.id")
+    assert_same_rows(following.collect(), zip(in_order, in_order[1:] + in_order[:1]))
 
 
 @pytest.mark.parametrize(
@@ -86,7 +99,6 @@ def test_a_large_lookup_narrowed_to_a_batch_can_be_broadcast(spark, skewed, entr
         (preparation.train_test_split, 0),
         (preparation.scale_features, 0),
         (preparation.index_labels, 0),
-        (saved_models.score_records, 1),
         (saved_models.attribute_alerts, 2),
         (saved_models.explain_alerts, 2),
     ],
@@ -97,6 +109,21 @@ def test_results_per_record_need_no_shuffle(spark, awkward_tables, query, scorin
     assert operators.count("ArrowEvalPython") == scoring_passes
 
 
+@pytest.mark.parametrize("query", [saved_models.score_records, saved_models.evaluate_saved_model])
+def test_scoring_reads_each_record_once(spark, awkward_tables, monkeypatch, query):
+    reads, records = spark.sparkContext.accumulator(0), identified_records(spark, awkward_tables)
+
+    @F.udf("int")
+    def counted(day):
+        reads.add(1)
+        return day
+
+    watched = records.withColumn("day", counted.asNondeterministic()("day"))
+    for reader in ("read_table", "read_transactions"):
+        monkeypatch.setattr(f"txnrisk.jobs.scoring.{reader}", lambda *_: watched)
+    assert query(spark, awkward_tables).collect() and reads.value == records.count()
+
+
 def test_filters_and_projections_reach_the_scan(spark, awkward_tables):
     plan = plan_of(exploration.family_summary(spark, awkward_tables))
     assert "Not(EqualTo(label,white))" in re.search(r"PushedFilters: .*", plan)[0]

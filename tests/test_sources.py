@@ -9,6 +9,7 @@ import pytest
 from tests.builders import record, record_frame
 from txnrisk.errors import JobError
 from txnrisk.session import session_settings
+from txnrisk.sources import files
 from txnrisk.sources.scratch import scratch_path, scratch_table, shared_folder
 from txnrisk.sources.tables import read_transactions, small_table
 from txnrisk.sources.updates import KeyedTable
@@ -41,13 +42,23 @@ def test_a_keyed_table_holds_each_keys_newest_rows_across_snapshots_and_repeats(
         current |= changes
         assert sorted(table.read(spark).collect()) == rows(current)
 
-    needed = {Path(file).parent.name for file in table.read(spark).inputFiles()}
-    assert needed == {"0000000003-snapshot", "0000000004-changes"}
-    assert {Path(folder).name for folder in table.superseded(spark)} == {f.name for f in tmp_path.iterdir()} - needed
+    assert {Path(file).parent.name for file in table.read(spark).inputFiles()} == {"0000000003", "0000000004"}
+    assert [Path(folder).name for folder in table.superseded(spark)] == ["era-0000000000"]
     with pytest.raises(JobError, match="another progress folder"):
         table.upsert(small_table(spark, [("a", 0)], table.schema), 0)
 
 
+def test_an_old_keyed_table_lists_only_its_latest_era(spark, tmp_path, monkeypatch):
+    table, listed, matching = KeyedTable(str(tmp_path), "key int", ["key"], snapshot_every=2), [], files.matching
+    monkeypatch.setattr(files, "matching", lambda *arguments: listed.append(matching(*arguments)) or listed[-1])
+    for batch_id in range(7):
+        table.upsert(small_table(spark, [(batch_id,)], table.schema), batch_id)
+    assert table.read(spark).count() == 7 and max(map(len, listed)) == 2
+    # As if a writer had died while it was replacing the pointer.
+    files.write_text(spark, f"{tmp_path}/_latest_era", "")
+    assert table.read(spark).count() == 7
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_is_never_reused(spark):
     assert scratch_path(spark, "x") != scratch_path(spark, "x")
     stored = scratch_table(spark.range(3))

@@ -10,14 +10,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.builders import NAN, learnable_records, message, record, write_data_folder, write_rows
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.builders import NAN, learnable_records, message, record, write_data_folder, write_records, write_rows
+from tests.compare import assert_matches_sql, assert_same_rows, operators_of
+from txnrisk.jobs.redrive import redrive_dead_letters
 from txnrisk.plans import learning, live
 from txnrisk.schema import MESSAGE_SCHEMA, RECORD_SCHEMA
 from txnrisk.sources.data_folder import MESSAGES, RECORDS
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.topics import FolderTopic
-from txnrisk.streaming import alerts, cases, monitoring, scoring
+from txnrisk.sources.updates import KeyedTable
+from txnrisk.streaming import alerts, cases, confirmations, monitoring, retraining, scoring
 from txnrisk.streaming.records import stream_records
 from txnrisk.streaming.retraining import score_and_retrain
 from txnrisk.streaming.runner import StreamJob, to_table
@@ -71,6 +73,10 @@ def start_quality(spark, topic, tables, site):
     return monitoring.watch_live_quality(spark, topic, tables, site.table, site.progress, **CURRENT, drain=True)
 
 
+def start_confirming(spark, topic, tables, site, **options):
+    return confirmations.confirm_alerts(spark, topic, tables, site.table, site.progress, **CURRENT, **options, drain=True)
+
+
 def start_scoring(spark, topic, tables, site, **options):
     options = CURRENT | {"start": "earliest", "drain": True} | options
     return scoring.score_stream(spark, topic, tables, verdicts=site.table, progress=site.progress, **options)
@@ -88,6 +94,7 @@ RESUMABLE = {
     ),
     "hourly": (plain(monitoring.count_hourly_alerts), keyed(monitoring.hourly_table), live.STREAM_HOURLY_ALERTS_SQL),
     "quality": (start_quality, keyed(monitoring.quality_table), live.STREAM_SLIDING_QUALITY_SQL),
+    "confirmed": (start_confirming, keyed(confirmations.confirmation_table), live.STREAM_CONFIRMED_ALERTS_SQL),
     "incidents": (plain(cases.track_incidents), keyed(cases.incident_table), live.STREAM_ALERT_INCIDENTS_SQL),
     "watchlist": (plain(cases.maintain_watchlist), keyed(cases.watchlist_table), live.STREAM_WATCHLIST_UPSERT_SQL),
 }
@@ -171,6 +178,12 @@ def test_alerts_and_verdicts_are_shown_on_the_console(spark, site, awkward_table
     assert "harmless" in shown and "certainty" in shown
 
 
+def test_the_console_shows_as_many_verdicts_as_asked(spark, site, awkward_tables, capsys):
+    site.send([message(offset, record(address="shown")) for offset in range(40)])
+    scoring.score_stream(spark, site.topic, awkward_tables, **CURRENT, console_rows=33, start="earliest", drain=True).wait()
+    assert capsys.readouterr().out.count("shown") == 33
+
+
 def test_console_scoring_checks_the_messages_that_it_does_not_show(spark, site, awkward_tables):
     site.send([message(offset, record()) for offset in range(30_000)])
     site.send([message(30_000, b"")])
@@ -209,6 +222,78 @@ def test_a_late_alert_joins_two_incidents(spark, site):
     assert incidents_after(60) == [4, 1]
 
 
+def test_stored_incidents_are_narrowed_to_the_batch_before_they_are_shuffled(spark, site, monkeypatch):
+    plans, read = [], KeyedTable.read
+    monkeypatch.setattr(KeyedTable, "read", lambda *given: plans.append(operators_of(read(*given))) or read(*given))
+    for offset in range(4):
+        site.send([message(offset, record(label="Ash", address=f"addr{offset % 2}"), offset)])
+    cases.track_incidents(spark, FolderTopic(site.topic, 1), site.table, site.progress, drain=True).wait()
+    assert len(plans) == 3 and all(plan.index("BroadcastHashJoin") < plan.index("Exchange") for plan in plans[1:])
+
+
+def test_a_history_too_large_to_broadcast_flags_the_same_messages(spark, site, no_broadcasts, awkward_tables, awkward_messages):
+    for start in range(0, len(awkward_messages), 200):
+        site.send(awkward_messages[start : start + 200])
+    start_known_addresses(spark, FolderTopic(site.topic, 1), awkward_tables, site).wait()
+    assert_matches_sql(read_table(spark, site.table, alerts.MATCH_SCHEMA), awkward_tables, live.STREAM_KNOWN_ADDRESSES_SQL)
+
+
+def test_a_report_confirms_only_earlier_alerts_of_the_last_day_whichever_arrives_first(spark, site, awkward_tables):
+    def report(offset, label, minutes):
+        return message(offset, {"address": "addr", "label": label}, minutes)
+
+    def confirmed_after(*messages):
+        site.send(messages)
+        start_confirming(spark, site.topic, awkward_tables, site, threshold=-1.0).wait()
+        return dict(confirmations.confirmation_table(site.table).read(spark).select("msg_offset", "confirmed_label").collect())
+
+    first = [message(0, record()), message(1, record(), -0.001), report(2, "Same moment", -0.001), report(3, "Cedar", 1440)]
+    assert confirmed_after(*first) == {0: "Cedar", 1: None}
+    late = [report(4, "Birch", 0.5), report(5, "Ash", 0.5), message(6, record(), 0.5), message(7, record(address=None))]
+    assert confirmed_after(*late) == {0: "Ash", 1: "Ash", 6: "Cedar", 7: None}
+
+
+def test_compaction_survives_a_crash_and_the_stream_carries_on(spark, site, dying_swap, reports):
+    def archive(*offsets):
+        for offset in offsets:
+            site.send([message(offset, record(label="Ash"), -1), message(offset, record(label="Ash"), 0, partition=1)])
+        alerts.archive_daily_alerts(spark, FolderTopic(site.topic, 1), site.table, site.progress, drain=True).wait()
+
+    def folders():
+        return sorted(str(file.parent.relative_to(site.table)) for file in Path(site.table).glob("sent_on=*/*/*.parquet"))
+
+    archive(0, 1, 2)
+    with dying_swap():
+        alerts.compact_alerts(spark, site.table)
+    assert tuple(alerts.compact_alerts(spark, site.table).first()) == (0, 0, 0, 0)
+    assert folders() == ["sent_on=2024-02-07/batch=-1", "sent_on=2024-02-08/batch=-1"]
+    assert len(list(Path(site.table, "_retired").rglob("*.parquet"))) == 6
+
+    site.forget_last_commits()
+    archive(3)
+    assert len(folders()) == 4
+    alerts.compact_alerts(spark, site.table)
+    assert "Compacted 4 files of 8 rows into 2 files of 8 rows" in reports.text
+    assert places(spark, site) == [(partition, offset) for partition in (0, 1) for offset in range(4)]
+
+
+def test_dead_letters_get_one_verdict_or_stay_dead_unchanged(spark, site, tmp_path, awkward_tables):
+    history = write_records(tmp_path / "history.parquet", [record(day=day) for day in (1, 2, 30, 40, None)])
+    values = [record(year=2017.0, income="1e3"), record(day=" 5"), record(day=5.5, count="3000000000"), {"label": "Ash"}, b"{"]
+    site.send([message(offset, value) for offset, value in enumerate([*values, record()])])
+    alerts.archive_dead_letters(spark, site.topic, site.table, site.progress, drain=True).wait()
+    for threshold in (-1.0, 1.0):
+        outcomes = redrive_dead_letters(spark, site.table, history, awkward_tables, f"{tmp_path}/out", **CURRENT, threshold=threshold)
+        assert sorted(outcomes.select("msg_offset", "year", "day", "count", "income", "outcome", "status").collect()) == [
+            (0, 2017, 100, 1, 1000.0, "repaired", "⚠️ RANSOMWARE"),
+            (1, 2020, 2, 1, 1e8, "filled", "⚠️ RANSOMWARE"),
+            (2, 2020, 2, 1, 1e8, "filled", "⚠️ RANSOMWARE"),
+            (3, None, None, None, None, "dead", None),
+            (4, None, None, None, None, "dead", None),
+        ]
+    assert sorted(spark.read.parquet(f"{tmp_path}/out/dead").select("value").collect()) == [(b"{",), (b'{"label": "Ash"}',)]
+
+
 def test_a_job_ends_when_either_output_stops(spark, site):
     job = alerts.archive_alerts(spark, site.topic, site.table, site.progress)
     job.catch_up()
@@ -246,7 +331,7 @@ def test_a_better_model_takes_over_without_a_stop(spark, site, awkward_tables, l
 
     def start(**options):
         locations = (site.topic, learnable_table, awkward_tables, site.table, site.progress)
-        return score_and_retrain(spark, *locations, **CURRENT, num_trees=10, min_gain=0.1, **options)
+        return score_and_retrain(spark, *locations, **CURRENT, num_trees=10, min_gain=0.1, min_held_out=10, **options)
 
     with start() as job:
         for wave in waves[:2]:
@@ -264,3 +349,30 @@ def test_a_better_model_takes_over_without_a_stop(spark, site, awkward_tables, l
     assert verdicts["model_name"].value_counts().to_dict() == {"binary_current": 800, promoted: 830}
     later = verdicts[verdicts["model_name"] == promoted]
     assert brute_force.roc_area(later["label"] != "white", later["certainty"]) > 0.85
+
+
+def test_a_thin_hold_out_promotes_no_model(spark, site, awkward_tables, learnable_table):
+    site.send([message(place, row) for place, row in enumerate(learnable_records(300, seed=10))])
+    locations = (site.topic, learnable_table, awkward_tables, site.table, site.progress)
+    score_and_retrain(spark, *locations, **CURRENT, num_trees=5, min_new_flagged=1, drain=True).wait()
+    assert not Path(site.table, "models").exists()
+
+
+def test_one_class_sources_reach_training_and_no_model_scores_what_it_saw(spark, site, tmp_path, awkward_tables, monkeypatch):
+    labels, fit = set(), retraining.fit_balanced_forest
+
+    def noting_labels(rows, *settings):
+        labels.update(row["label"] for row in rows.collect())
+        return fit(rows, *settings)
+
+    monkeypatch.setattr(retraining, "fit_balanced_forest", noting_labels)
+    table = write_records(tmp_path / "flagged.parquet", [record(address=f"old{n}", label="Old") for n in range(20)])
+    locations, records = (site.topic, table, awkward_tables, site.table, site.progress), learnable_records(800, seed=10)
+    for wave in (enumerate(records), enumerate(records[:5], 1000)):
+        site.send([message(offset, row) for offset, row in wave])
+        score_and_retrain(spark, *locations, **CURRENT, num_trees=5, min_held_out=10, drain=True).wait()
+        # The first batch is now scored again, as it would be if scoring lagged behind training.
+        site.forget_last_commits()
+    assert {"Old", "Ash", "white"} <= labels
+    scored_by = read_table(spark, f"{site.table}/verdicts").groupBy("model_name").count()
+    assert dict(scored_by.collect()) == {"binary_current": 800, "retrained-0000000000": 5}

@@ -1,20 +1,22 @@
 """The jobs that fit models: what they train on, what they save, and how well it does on held-out records."""
 
 import math
+from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 
 from tests.brute_force import roc_area
 from tests.builders import csv_line, is_usable, numbered, record, record_frame, write_csv_file, write_records
-from tests.compare import assert_same_rows, supplied_tables
+from tests.compare import assert_same_rows, operators_of, supplied_tables
 from txnrisk.errors import EmptyClassError, InvalidRecordsError, JobError
 from txnrisk.jobs import training, validation
 from txnrisk.jobs.scoring import evaluate_model, score_table
 from txnrisk.models.baselines import BEHAVIOUR, cluster_by_behaviour, logistic_coefficients
-from txnrisk.plans import learning
+from txnrisk.plans import learning, live
 from txnrisk.schema import FEATURES
 
 SAVING_JOBS = [training.train_binary, training.train_weighted, training.retrain_on_false_alerts, validation.tune_forest]
@@ -96,6 +98,21 @@ def test_the_family_model_learns_from_train_records_only(spark, learnable_record
     assert forest.getNumTrees == 20
 
 
+def test_more_labels_than_allowed_stop_the_family_model(spark, learnable_table, tmp_path):
+    with pytest.raises(InvalidRecordsError, match="max_classes is 3"):
+        training.train_families(spark, learnable_table, f"{tmp_path}/model", max_classes=3)
+    with pytest.raises(EmptyClassError):
+        training.train_families(spark, write_records(tmp_path / "empty.parquet", []), f"{tmp_path}/model")
+
+
+@pytest.mark.parametrize("job", [training.train_families, training.train_weighted])
+def test_unsampled_records_are_fitted_without_a_shuffle(spark, learnable_table, tmp_path, monkeypatch, job):
+    plans, fit = [], Pipeline.fit
+    monkeypatch.setattr(Pipeline, "fit", lambda pipeline, rows: plans.append(operators_of(rows)) or fit(pipeline, rows))
+    job(spark, learnable_table, f"{tmp_path}/model", num_trees=1)
+    assert len(plans) == 1 and not {"Exchange", "Sort", "InMemoryTableScan"} & set(plans[0])
+
+
 def test_class_weights_even_out_the_training_split(spark, learnable_table, learnable_records, tmp_path):
     rows = by_id(training.train_weighted(spark, learnable_table, f"{tmp_path}/model", num_trees=20))
     train, test = rows[rows["split"] == "train"], rows[rows["split"] == "test"]
@@ -163,8 +180,12 @@ def test_a_backtest_skips_years_whose_history_lacks_a_class(spark, tmp_path):
     assert [row[:4] for row in rows] == [(2, 2021, 0, 2)]
 
 
-def test_tuning_saves_the_setting_with_the_best_mean_area(spark, learnable_table, usable, tmp_path):
+def test_tuning_fits_every_setting_on_every_fold_and_saves_the_best(spark, learnable_table, usable, tmp_path, monkeypatch):
+    fit = Mock(wraps=validation.fit_binary_forest)
+    monkeypatch.setattr(validation, "fit_binary_forest", fit)
     tuned = validation.tune_forest(spark, learnable_table, f"{tmp_path}/model", tree_counts=(12, 1), depths=(4, 1))
+    fitted = Counter((call.args[1].num_trees, call.args[1].max_depth) for call in fit.call_args_list)
+    assert fitted == dict.fromkeys([(1, 1), (1, 4), (12, 1), (12, 4)], 3)
     report = tuned.toPandas()
     settings = report.groupby(["num_trees", "max_depth"])
     assert len(report) == 12 and np.allclose(settings["roc_area"].transform("mean"), report["mean_area"])
@@ -220,3 +241,29 @@ def test_the_default_models_rank_the_supplied_records_well(spark):
     assert area_of(by_id(learning.holdout_by_address(spark, tables)).query("split == 'test'")) > 0.75
     test = by_id(learning.train_family_model(spark, tables)).query("split == 'test'")
     assert roc_area(test["label"] == "white", test["safe_probability"]) > 0.7
+
+
+def test_class_weights_catch_supplied_test_records(spark):
+    test = by_id(learning.train_weighted_forest(spark, supplied_tables("sf0.01"))).query("split == 'test'")
+    assert area_of(test) >= 0.7 and (test.query("binary_label == 1")["probability"] > 0.5).mean() >= 1 / 3
+
+
+def test_refitting_cuts_the_false_alerts_on_supplied_test_records(spark):
+    test = by_id(learning.retrain_on_false_alerts(spark, supplied_tables("sf0.01"))).query("split == 'test'")
+    first, final = (test.query("binary_label == 0")[["first_probability", "final_probability"]] > 0.5).sum()
+    assert area_of(test, "final_probability") >= 0.68 and final < first
+
+
+def test_the_backtest_and_every_tuned_setting_rank_the_supplied_records_well(spark):
+    assert area_of(by_id(learning.backtest_by_year(spark, supplied_tables("sf0.01")))) >= 0.7
+    assert learning.tune_forest(spark, supplied_tables("sf0.01")).toPandas()["mean_area"].between(0.75, 0.95).all()
+
+
+def test_clusters_of_the_supplied_records_are_tight(spark):
+    distances = by_id(learning.cluster_flagged_records(spark, supplied_tables("sf0.01")))["distance"]
+    assert (distances**2).sum() <= 0.55 * len(BEHAVIOUR) * (len(distances) - 1)
+
+
+def test_a_newly_trained_model_ranks_the_supplied_messages_well(spark):
+    verdicts = live.train_then_score_stream(spark, supplied_tables("sf0.01")).toPandas()
+    assert roc_area(verdicts["label"] != "white", verdicts["certainty"]) >= 0.75
