@@ -74,7 +74,9 @@ def test_a_mix_by_header_needs_a_label_column_and_nothing_else(spark, tmp_path):
     with pytest.raises(InvalidRecordsError, match="label"):
         datasets.mix_by_header(spark, write_csv_file(tmp_path / "a" / "a.csv", ["x"], "Label"), f"{tmp_path}/mix")
     assert not (tmp_path / "mix").exists()
-    mix = datasets.mix_by_header(spark, write_csv_file(tmp_path / "b" / "b.csv", ['""', '" "'], "label"), f"{tmp_path}/mix")
+    mix = datasets.mix_by_header(
+        spark, write_csv_file(tmp_path / "b" / "b.csv", ['""', '" "'], "label"), f"{tmp_path}/mix"
+    )
     assert_same_rows(mix.select("label").collect(), [(None,), (" ",)])
 
 

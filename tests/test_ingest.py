@@ -201,7 +201,9 @@ def test_all_loaders_share_one_table_that_splits_and_trains(spark, tmp_path, lea
 
     thirds = [learnable_records[:1500], [*learnable_records[1500:2500], record(day=None)], learnable_records[2400:3000]]
     restated = set(map(day_of, thirds[2]))
-    expected = [(*fields(row), n) for n, rows in enumerate(thirds, 1) for row in rows if n == 3 or day_of(row) not in restated]
+    expected = [
+        (*fields(row), n) for n, rows in enumerate(thirds, 1) for row in rows if n == 3 or day_of(row) not in restated
+    ]
     deliveries, table = [deliver(tmp_path / f"in{n}", rows) for n, rows in enumerate(thirds)], RECORDS.path(tmp_path)
     stored = training.refresh_table_and_model(
         spark, *deliveries, table, f"{tmp_path}/model", partition_by_year=by_year, num_trees=10
@@ -223,7 +225,9 @@ def test_all_readers_agree_on_blank_lines_headers_and_digits(spark, tmp_path):
     csv = write_csv_file(tmp_path / "in" / "a.csv", lines, header="")
     expected = [fields(record()), fields(record(year=None)), ("address", *[None] * 8, "label")]
     assert_same_rows(ingest.bulk_load(spark, csv, f"{tmp_path}/bulk").collect(), expected)
-    assert_same_rows(map(fields, ingest.load_new_files(spark, csv, f"{tmp_path}/new", f"{tmp_path}/p").collect()), expected)
+    assert_same_rows(
+        map(fields, ingest.load_new_files(spark, csv, f"{tmp_path}/new", f"{tmp_path}/p").collect()), expected
+    )
     failed = ingest.quarantine_delivery(spark, csv, f"{tmp_path}/sound", f"{tmp_path}/failed")
     assert sorted(failed.select("line_no", "reason").collect()) == [(7, "bad_number"), (8, "repeated_header")]
     assert_same_rows(map(fields, spark.read.parquet(f"{tmp_path}/sound").collect()), expected[:1])

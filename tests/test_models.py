@@ -104,7 +104,9 @@ def test_a_pipeline_with_a_class_for_unseen_labels_still_loads(spark, tmp_path,
 
 
 def test_a_forest_over_the_size_limit_is_refused_until_the_limit_is_raised(spark, awkward_tables):
-    with session_settings(spark, {store.MAX_NODES_SETTING: "10"}), pytest.raises(ModelError, match="more than 10 nodes"):
+    with session_settings(
+        spark, {store.MAX_NODES_SETTING: "10"}
+    ), pytest.raises(ModelError, match="more than 10 nodes"):
         store.load_model(spark, awkward_tables, "family")
     assert isinstance(store.load_model(spark, awkward_tables, "family"), Forest)
 
@@ -182,7 +184,9 @@ def test_scores_can_stand_beside_their_records(spark, tmp_path, awkward_tables,
     assert "Skipped 1 records" in reports.text
 
     beside = score_table(spark, table, awkward_tables, keep_fields=True, **model).collect()
-    assert_same_rows(((*fields(row), row["probability"][1]) for row in beside), ((*row[:10], row[11]) for row in scored))
+    assert_same_rows(
+        ((*fields(row), row["probability"][1]) for row in beside), ((*row[:10], row[11]) for row in scored)
+    )
     with pytest.raises(InvalidRecordsError):
         score_delivery(spark, csv, awkward_tables, output, on_invalid="error", **model)
     assert spark.read.parquet(output).count() == len(records)

@@ -74,7 +74,9 @@ def start_quality(spark, topic, tables, site):
 
 
 def start_confirming(spark, topic, tables, site, **options):
-    return confirmations.confirm_alerts(spark, topic, tables, site.table, site.progress, **CURRENT, **options, drain=True)
+    return confirmations.confirm_alerts(
+        spark, topic, tables, site.table, site.progress, **CURRENT, **options, drain=True
+    )
 
 
 def start_scoring(spark, topic, tables, site, **options):
@@ -180,7 +182,9 @@ def test_alerts_and_verdicts_are_shown_on_the_console(spark, site, awkward_table
 
 def test_the_console_shows_as_many_verdicts_as_asked(spark, site, awkward_tables, capsys):
     site.send([message(offset, record(address="shown")) for offset in range(40)])
-    scoring.score_stream(spark, site.topic, awkward_tables, **CURRENT, console_rows=33, start="earliest", drain=True).wait()
+    scoring.score_stream(
+        spark, site.topic, awkward_tables, **CURRENT, console_rows=33, start="earliest", drain=True
+    ).wait()
     assert capsys.readouterr().out.count("shown") == 33
 
 
@@ -231,11 +235,15 @@ def test_stored_incidents_are_narrowed_to_the_batch_before_they_are_shuffled(spa
     assert len(plans) == 3 and all(plan.index("BroadcastHashJoin") < plan.index("Exchange") for plan in plans[1:])
 
 
-def test_a_history_too_large_to_broadcast_flags_the_same_messages(spark, site, no_broadcasts, awkward_tables, awkward_messages):
+def test_a_history_too_large_to_broadcast_flags_the_same_messages(
+    spark, site, no_broadcasts, awkward_tables, awkward_messages
+):
     for start in range(0, len(awkward_messages), 200):
         site.send(awkward_messages[start : start + 200])
     start_known_addresses(spark, FolderTopic(site.topic, 1), awkward_tables, site).wait()
-    assert_matches_sql(read_table(spark, site.table, alerts.MATCH_SCHEMA), awkward_tables, live.STREAM_KNOWN_ADDRESSES_SQL)
+    assert_matches_sql(
+        read_table(spark, site.table, alerts.MATCH_SCHEMA), awkward_tables, live.STREAM_KNOWN_ADDRESSES_SQL
+    )
 
 
 def test_a_report_confirms_only_earlier_alerts_of_the_last_day_whichever_arrives_first(spark, site, awkward_tables):
@@ -245,9 +253,13 @@ def test_a_report_confirms_only_earlier_alerts_of_the_last_day_whichever_arrives
     def confirmed_after(*messages):
         site.send(messages)
         start_confirming(spark, site.topic, awkward_tables, site, threshold=-1.0).wait()
-        return dict(confirmations.confirmation_table(site.table).read(spark).select("msg_offset", "confirmed_label").collect())
+        return dict(
+            confirmations.confirmation_table(site.table).read(spark).select("msg_offset", "confirmed_label").collect()
+        )
 
-    first = [message(0, record()), message(1, record(), -0.001), report(2, "Same moment", -0.001), report(3, "Cedar", 1440)]
+    first = [
+        message(0, record()), message(1, record(), -0.001), report(2, "Same moment", -0.001), report(3, "Cedar", 1440)
+    ]
     assert confirmed_after(*first) == {0: "Cedar", 1: None}
     late = [report(4, "Birch", 0.5), report(5, "Ash", 0.5), message(6, record(), 0.5), message(7, record(address=None))]
     assert confirmed_after(*late) == {0: "Ash", 1: "Ash", 6: "Cedar", 7: None}
@@ -260,7 +272,9 @@ def test_compaction_survives_a_crash_and_the_stream_carries_on(spark, site, dyin
         alerts.archive_daily_alerts(spark, FolderTopic(site.topic, 1), site.table, site.progress, drain=True).wait()
 
     def folders():
-        return sorted(str(file.parent.relative_to(site.table)) for file in Path(site.table).glob("sent_on=*/*/*.parquet"))
+        return sorted(
+            str(file.parent.relative_to(site.table)) for file in Path(site.table).glob("sent_on=*/*/*.parquet")
+        )
 
     archive(0, 1, 2)
     with dying_swap():
@@ -279,19 +293,27 @@ def test_compaction_survives_a_crash_and_the_stream_carries_on(spark, site, dyin
 
 def test_dead_letters_get_one_verdict_or_stay_dead_unchanged(spark, site, tmp_path, awkward_tables):
     history = write_records(tmp_path / "history.parquet", [record(day=day) for day in (1, 2, 30, 40, None)])
-    values = [record(year=2017.0, income="1e3"), record(day=" 5"), record(day=5.5, count="3000000000"), {"label": "Ash"}, b"{"]
+    values = [
+        record(year=2017.0, income="1e3"), record(day=" 5"), record(day=5.5, count="3000000000"), {"label": "Ash"}, b"{"
+    ]
     site.send([message(offset, value) for offset, value in enumerate([*values, record()])])
     alerts.archive_dead_letters(spark, site.topic, site.table, site.progress, drain=True).wait()
     for threshold in (-1.0, 1.0):
-        outcomes = redrive_dead_letters(spark, site.table, history, awkward_tables, f"{tmp_path}/out", **CURRENT, threshold=threshold)
-        assert sorted(outcomes.select("msg_offset", "year", "day", "count", "income", "outcome", "status").collect()) == [
+        outcomes = redrive_dead_letters(
+            spark, site.table, history, awkward_tables, f"{tmp_path}/out", **CURRENT, threshold=threshold
+        )
+        assert sorted(
+            outcomes.select("msg_offset", "year", "day", "count", "income", "outcome", "status").collect()
+        ) == [
             (0, 2017, 100, 1, 1000.0, "repaired", "⚠️ RANSOMWARE"),
             (1, 2020, 2, 1, 1e8, "filled", "⚠️ RANSOMWARE"),
             (2, 2020, 2, 1, 1e8, "filled", "⚠️ RANSOMWARE"),
             (3, None, None, None, None, "dead", None),
             (4, None, None, None, None, "dead", None),
         ]
-    assert sorted(spark.read.parquet(f"{tmp_path}/out/dead").select("value").collect()) == [(b"{",), (b'{"label": "Ash"}',)]
+    assert sorted(
+        spark.read.parquet(f"{tmp_path}/out/dead").select("value").collect()
+    ) == [(b"{",), (b'{"label": "Ash"}',)]
 
 
 def test_a_job_ends_when_either_output_stops(spark, site):
@@ -358,7 +380,9 @@ def test_a_thin_hold_out_promotes_no_model(spark, site, awkward_tables, learnabl
     assert not Path(site.table, "models").exists()
 
 
-def test_one_class_sources_reach_training_and_no_model_scores_what_it_saw(spark, site, tmp_path, awkward_tables, monkeypatch):
+def test_one_class_sources_reach_training_and_no_model_scores_what_it_saw(
+    spark, site, tmp_path, awkward_tables, monkeypatch
+):
     labels, fit = set(), retraining.fit_balanced_forest
 
     def noting_labels(rows, *settings):

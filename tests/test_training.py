@@ -180,7 +180,9 @@ def test_a_backtest_skips_years_whose_history_lacks_a_class(spark, tmp_path):
     assert [row[:4] for row in rows] == [(2, 2021, 0, 2)]
 
 
-def test_tuning_fits_every_setting_on_every_fold_and_saves_the_best(spark, learnable_table, usable, tmp_path, monkeypatch):
+def test_tuning_fits_every_setting_on_every_fold_and_saves_the_best(
+    spark, learnable_table, usable, tmp_path, monkeypatch
+):
     fit = Mock(wraps=validation.fit_binary_forest)
     monkeypatch.setattr(validation, "fit_binary_forest", fit)
     tuned = validation.tune_forest(spark, learnable_table, f"{tmp_path}/model", tree_counts=(12, 1), depths=(4, 1))

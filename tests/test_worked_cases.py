@@ -51,7 +51,9 @@ def test_equal_earners_rank_by_address(history):
 
 def test_a_campaign_outlasts_14_quiet_days_but_not_15(history):
     first, second = (date(2020, 12, 31), date(2021, 1, 14)), (date(2021, 1, 29),) * 2
-    assert_same_rows(families.campaigns(history).collect(), [("Ash", *first, 2, 3, 2, 12.0), ("Ash", *second, 1, 1, 0, 0.0)])
+    assert_same_rows(
+        families.campaigns(history).collect(), [("Ash", *first, 2, 3, 2, 12.0), ("Ash", *second, 1, 1, 0, 0.0)]
+    )
 
 
 def test_a_missing_label_makes_no_conflict_in_a_profile(history):
@@ -60,7 +62,9 @@ def test_a_missing_label_makes_no_conflict_in_a_profile(history):
 
 
 def test_a_score_on_a_threshold_alerts_only_if_rounding_lifts_it(spark):
-    log = frame(spark, [score(0, 0.3, "Ash"), score(1, 0.5, None), score(2, 0.5), score(2, 0.5), score(3, 0.0)], SCORE_SCHEMA)
+    log = frame(
+        spark, [score(0, 0.3, "Ash"), score(1, 0.5, None), score(2, 0.5), score(2, 0.5), score(3, 0.0)], SCORE_SCHEMA
+    )
     swept = {row["threshold_pct"]: row[2:] for row in scores.sweep_thresholds(log).collect()}
     assert swept[0] == swept[30] == (2, 1, 0, 1, 2 / 3, 1.0)
     assert swept[31] == swept[49] == (1, 1, 1, 1, 0.5, 0.5)
@@ -77,17 +81,23 @@ def test_a_cutoff_meets_its_recall_exactly_and_takes_in_all_ties(spark):
 def test_income_counts_as_unnoticed_up_to_the_day_before_the_first_alert(spark, model):
     slow = [ash("a", 2020, 360, 1.0, **LOW), ash("a", 2021, 4, 10.0, **LOW), ash("a", 2021, 4, 20.0, **HIGH)]
     others = [ash("b", 2021, 1, 40.0, **HIGH), ash("never", 2021, 1, 100.0, **LOW), ash(None, 2021, 1, 7.0, **LOW)]
-    assert models.time_to_detection(record_frame(spark, slow + others), model).collect() == [("Ash", 3, 2, 5.0, 10, 101.0)]
+    assert models.time_to_detection(
+        record_frame(spark, slow + others), model
+    ).collect() == [("Ash", 3, 2, 5.0, 10, 101.0)]
 
 
 def test_a_family_that_the_table_lacks_is_covered_by_no_records(spark, model):
     table = record_frame(spark, [record(label="Ash"), record(label="Ash", day=None), record(label="Birch")])
-    live = record_frame(spark, [ash("a", 2024, 1, 5.0, **HIGH), ash("a", 2024, 1, 3.0, **LOW), record(label="New", **LOW)])
+    live = record_frame(
+        spark, [ash("a", 2024, 1, 5.0, **HIGH), ash("a", 2024, 1, 3.0, **LOW), record(label="New", **LOW)]
+    )
     expected = [("Ash", 2, 1, 0.5, 3.0, 1), ("New", 1, 0, 0.0, 1e8, 0)]
     assert_same_rows(models.live_family_coverage(table, live, model).collect(), expected)
 
 
 def test_of_equally_cheap_thresholds_the_highest_wins(spark, model):
     records = record_frame(spark, [ash("a", 2020, 1, 100.0, **HIGH), ash("a", 2020, 1, 20.0, **LOW), record(**LOW)])
-    expected = [(9, 0.0, 3, 2, 0.0, 27.0, 29.0), (10, 0.25, 1, 1, 20.0, 30.0, 30.0), (100, 0.75, 0, 0, 120.0, 120.0, 120.0)]
+    expected = [
+        (9, 0.0, 3, 2, 0.0, 27.0, 29.0), (10, 0.25, 1, 1, 20.0, 30.0, 30.0), (100, 0.75, 0, 0, 120.0, 120.0, 120.0)
+    ]
     assert_same_rows(models.cheapest_thresholds(records, model, [9, 10, 100]).collect(), expected)

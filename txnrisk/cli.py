@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -68,9 +69,9 @@ JOBS = (
 QUERY_MODULES = (intake, preparation, exploration, saved_models, past_scores, learning, live)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one job or named query, and return the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars((parser or build_parser()).parse_args(argv))
     run, save, show = arguments.pop("run"), arguments.pop("save", None), arguments.pop("show", 0)
     settings = dict(arguments.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -89,17 +90,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    program: str = "txnrisk", jobs: Sequence[Callable] = JOBS, query_modules: Sequence[ModuleType] = QUERY_MODULES
+) -> argparse.ArgumentParser:
     """The parser for all jobs and, under `query`, all named queries."""
-    parser = argparse.ArgumentParser(prog="txnrisk", description="Find ransomware payments with Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=sys.modules[program].__doc__.splitlines()[0])
     parser.add_argument("--conf", metavar="KEY=VALUE", type=_setting, action="append", default=[], help="for Spark")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for job in JOBS:
+    for job in jobs:
         _add_command(commands, job.__name__.replace("_", "-"), job)
 
     named = commands.add_parser("query", help="Run a named query on a folder of the standard tables.")
     queries = named.add_subparsers(metavar="NAME", required=True)
-    for module in QUERY_MODULES:
+    for module in query_modules:
         for name, query in inspect.getmembers(module, inspect.isfunction):
             if query.__module__ == module.__name__ and not name.startswith("_"):
                 _add_command(queries, name, query)

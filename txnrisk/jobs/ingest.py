@@ -94,7 +94,8 @@ def quarantine_lines(lines: DataFrame, table: str, quarantine: str) -> DataFrame
     with cached(check_lines(lines).withColumn("line", F.when(~is_sound, F.col("line")))) as checked:
         sound = checked.where(is_sound).select("file_name", *FIELDS)
         TransactionTable(lines.sparkSession, table).replace(sound, partition_by_year=False)
-        return write_table(checked.where(~is_sound).select("file_name", "line_no", "line", "reason", "field"), quarantine)
+        failed = checked.where(~is_sound).select("file_name", "line_no", "line", "reason", "field")
+        return write_table(failed, quarantine)
 
 
 def describe_delivery(spark: SparkSession, csv: str) -> DataFrame:

@@ -65,7 +65,8 @@ def feature_medians(records: DataFrame) -> dict[str, float]:
     A sketch brackets the median. Moving all other values to the bracket's ends leaves the median where it
     is, and leaves few distinct values to shuffle and rank.
     """
-    brackets = records.agg(*(F.percentile_approx(finite_value(name), [0.497, 0.503], 1000) for name in FEATURES)).first()
+    around_middle = (F.percentile_approx(finite_value(name), [0.497, 0.503], accuracy=1000) for name in FEATURES)
+    brackets = records.agg(*around_middle).first()
     clamped = {
         name: F.when(is_finite(name), F.greatest(F.lit(bracket[0]), F.least(F.lit(bracket[1]), finite_value(name))))
         for name, bracket in zip(FEATURES, brackets)

@@ -145,7 +145,8 @@ WITH scored AS MATERIALIZED (SELECT p::FLOAT::DOUBLE AS certainty, binary_label,
 cuts AS (SELECT certainty AS cut, false AS live FROM scored UNION VALUES (0::DOUBLE, false), (0.3::DOUBLE, true)),
 priced AS (
     SELECT cut, live, unnest({list(COSTS_PER_ALERT)})::BIGINT AS cost_per_alert,
-           count(*) FILTER (certainty > cut) AS alerts, count(*) FILTER (certainty > cut AND binary_label = 1) AS caught,
+           count(*) FILTER (certainty > cut) AS alerts,
+           count(*) FILTER (certainty > cut AND binary_label = 1) AS caught,
            coalesce(fsum(income) FILTER (certainty <= cut AND binary_label = 1), 0) AS missed_income
     FROM cuts LEFT JOIN scored ON true GROUP BY cut, live
 )

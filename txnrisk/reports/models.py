@@ -132,7 +132,8 @@ def cheapest_thresholds(
     priced = priced.withColumn("total_cost", F.expr("missed_income + double(cost_per_alert) * alerts"))
     cheapest = F.min_by(F.struct(*outcomes.columns, "total_cost"), F.struct("total_cost", -F.col("threshold")))
     as_live = F.when(~raises_alert("threshold", live_threshold), F.col("threshold"))
-    per_cost = priced.groupBy("cost_per_alert").agg(cheapest.alias("best"), F.max_by("total_cost", as_live).alias("live_cost"))
+    live_cost = F.max_by("total_cost", as_live).alias("live_cost")
+    per_cost = priced.groupBy("cost_per_alert").agg(cheapest.alias("best"), live_cost)
     return per_cost.select("cost_per_alert", "best.*", "live_cost")
 
 

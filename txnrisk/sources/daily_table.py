@@ -60,7 +60,8 @@ class DailyTable:
         if old:
             rows = spark.read.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in old))
             _write_full_files(rows, rows_per_file, swap.staging)
-            before, after = ((len(each.inputFiles()), each.count()) for each in (rows, spark.read.parquet(swap.staging)))
+            written = spark.read.parquet(swap.staging)
+            before, after = ((len(each.inputFiles()), each.count()) for each in (rows, written))
             if before[1] != after[1]:
                 raise JobError(f"compaction made {after[1]} rows of {before[1]}; {self.path} is unchanged")
             swap.commit(old, files.names_in(spark, swap.staging, "sent_on=*/batch=*"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk.errors import JobError
+from txnrisk.functions.columns import named
 from txnrisk.schema import FEATURES, FIELDS
 from txnrisk.sources.files import is_file, read_text, require_input
 
@@ -52,4 +53,4 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Replace a whole table and return it, read back."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(named, rows.columns))

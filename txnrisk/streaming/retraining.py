@@ -42,6 +42,7 @@ log = logging.getLogger(__name__)
 # The share of addresses that no challenger is trained on, and on whose messages all models are compared.
 HELD_OUT_SHARE = 0.25
 PROMOTED = "_PROMOTED"
+LABELLED_SCHEMA = f"{MESSAGE_KEY_SCHEMA}, {RECORD_SCHEMA}"
 SEEN_SCHEMA = "partition_id bigint, last_seen bigint"
 
 
@@ -170,7 +171,7 @@ class Trainer:
         name = f"retrained-{batch_id:010d}"
         if self.champion.current()[0] == name:
             return True
-        messages = usable_records(read_table(spark, f"{self.output}/labelled", f"{MESSAGE_KEY_SCHEMA}, {RECORD_SCHEMA}"))
+        messages = usable_records(read_table(spark, f"{self.output}/labelled", LABELLED_SCHEMA))
         held_out = messages.where(self._is_held_out())
         evidence = count_classes(held_out)
         if min(evidence.safe, evidence.flagged) < max(self.min_held_out, 1):
