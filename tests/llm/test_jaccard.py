@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -10,21 +11,30 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, roughened, words_of
 from txnrisk.errors import SettingError
 from txnrisk.llm import jaccard
-from txnrisk.llm.jaccard import drop_near_duplicates, near_duplicate_classes
+from txnrisk.llm.jaccard import count_links, drop_near_duplicates, near_duplicate_classes
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def brute_force(texts, width, threshold):
-    split = [words_of((text or "").translate(ASCII_LOWER)) for text in texts]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in split]
-    classes, least = list(range(len(texts))), Fraction(str(threshold))
+def shingles_of(text, width):
+    words = words_of((text or "").translate(ASCII_LOWER))
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
+def all_links(texts, width, threshold):
+    sets, least = [shingles_of(text, width) for text in texts], Fraction(str(threshold))
     for one, other in combinations(range(len(texts)), 2):
         common = len(sets[one] & sets[other])
         if common and common >= least * (len(sets[one]) + len(sets[other]) - common):
-            low, high = sorted((classes[one], classes[other]))
-            classes = [low if known == high else known for known in classes]
-    return [(doc_id, len(shingles), classes[doc_id]) for doc_id, shingles in enumerate(sets)]
+            yield one, other
+
+
+def brute_force(texts, width, threshold):
+    classes = list(range(len(texts)))
+    for one, other in all_links(texts, width, threshold):
+        low, high = sorted((classes[one], classes[other]))
+        classes = [low if known == high else known for known in classes]
+    return [(doc_id, len(shingles_of(text, width)), classes[doc_id]) for doc_id, text in enumerate(texts)]
 
 
 @pytest.fixture(scope="module")
@@ -60,25 +70,32 @@ def test_rough_rows_small_blocks_and_shuffled_joins_change_nothing(spark, texts,
     assert sorted(near_duplicate_classes(docs, 4, 0.85, block_shingles=500).collect()) == brute_force(texts, 4, 0.85)
 
 
+def test_link_counts_are_those_of_comparing_every_pair(spark, texts):
+    ends = Counter(end for link in all_links(texts, 4, 0.8) for end in link)
+    counted = count_links(roughened(documents(spark, texts), "n_links"), 4, 0.8, block_shingles=2000)
+    assert sorted(counted.collect()) == [(doc_id, ends[doc_id]) for doc_id in range(len(texts))]
+
+
 def test_a_large_family_takes_a_tile_per_block_and_not_per_pair_of_blocks(spark, monkeypatch):
-    rng, tile_counts, links = random.Random(1), [], jaccard._links
+    rng, tile_counts, links = random.Random(1), [], jaccard._compare_tiles
 
     def counting(tiles, *rest):
-        tile_counts.append(tiles.select("block", "other_block").distinct().count())
+        tile_counts.append(tiles.distinct().count())
         return links(tiles, *rest)
 
-    monkeypatch.setattr(jaccard, "_links", counting)
+    monkeypatch.setattr(jaccard, "_compare_tiles", counting)
     original = prose(rng, 204)
     family = documents(spark, [edited(rng, original, 1) for _ in range(1000)])
     assert {row["component_id"] for row in near_duplicate_classes(family, block_shingles=2000).collect()} == {0}
-    assert sum(tile_counts) < 400
+    assert sum(tile_counts) == 100
 
 
 def test_the_first_of_each_class_stays_with_all_its_columns(spark):
     docs = roughened(documents(spark, ["A b", None, "other", "a  B", None]), "component_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row[:3] for row in kept.collect()) == [(n, t, "extra") for n, t in ((0, "A b"), (1, None), (2, "other"), (4, None))]
+    assert sorted(row[:2] for row in kept.collect()) == [(0, "A b"), (1, None), (2, "other"), (4, None)]
+    assert kept.select("others", "component_id").distinct().collect() == [("extra", "extra")]
 
 
 def test_an_empty_table_has_no_classes(spark):

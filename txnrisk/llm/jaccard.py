@@ -9,7 +9,7 @@ task compares two blocks, a tile, at a time. Pairs that are already connected ar
 and between tiles, so a family of n near copies costs about n comparisons and no class is ever split.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -19,14 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.errors import SettingError
-from txnrisk.llm.arrays import list_sums, offsets_of, ranges
 from txnrisk.llm.components import connected_components
 from txnrisk.llm.corpus import other_columns, restored, texts_of
-from txnrisk.llm.shingle_index import ORDER_COARSENESS, index_shingles
+from txnrisk.llm.shingle_index import index_shingles
+from txnrisk.llm.shingle_tiles import Tile, link_counts, spanning_links
 from txnrisk.operators.lookup import Lookup
 from txnrisk.sources.scratch import checkpoint, scratch_table
 
-BLOCK_SHINGLES = 1 << 16
+BLOCK_SHINGLES = 1 << 15
+
+# How many blocks of a family share one parent.
+FAN_IN = 16
 
 
 def near_duplicate_classes(
@@ -54,134 +57,129 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return restored(duplicates.join(texts, "left_anti"), docs)
 
 
+def count_links(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """Per document: `doc_id` and `n_links`, how many others it links with in `near_duplicate_classes`.
+
+    Copies are counted without being compared. But no pair of different texts can be skipped here, so a
+    family of n near copies costs n squared comparisons, spread over its tiles.
+    """
+    ratio = _as_ratio(shingle_words, threshold)
+    sizes, entries = index_shingles(texts_of(docs), shingle_words, ratio)
+    entries, copies = _set_copies_aside(entries)
+    unsettled = _choose_families(entries).withColumn("known_class", F.lit(None).cast("bigint"))
+    members = _deal_into_blocks(unsettled, block_shingles)
+    tiles = _disputed_tiles(members, entries, ratio).union(members.select("block", "block"))
+    found = _compare_tiles(tiles, members, entries, partial(link_counts, ratio), "n_links")
+
+    own_copies = entries.select("doc_id", F.col("copies") - 1)
+    totals = checkpoint(found.union(own_copies).groupBy("doc_id").agg(F.sum("n_links").alias("n_links")))
+    of_copies = Lookup.of(totals.toDF("original", "n_links"), ["original"]).join(copies).drop("original")
+    return sizes.select("doc_id").join(totals.union(of_copies), "doc_id", "left").fillna({"n_links": 0})
+
+
 def _classes(texts: DataFrame, shingle_words: int, threshold: float, block_shingles: int) -> DataFrame:
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    if shingle_words < 1 or not 0 < ratio <= 1:
-        raise SettingError("shingles need a word or more, and the threshold must be above 0 and at most 1")
+    ratio = _as_ratio(shingle_words, threshold)
     sizes, entries = index_shingles(texts, shingle_words, ratio)
     entries, copies = _set_copies_aside(entries)
-    postings = entries.select("doc_id", "size", "own", F.explode("prefix").alias("token"))
-    members = checkpoint(_deal_into_blocks(postings, block_shingles))
 
-    families = connected_components(_links(_tiles_within_families(members), members, entries, ratio))
-    further = _links(_remaining_tiles(postings, members, families, ratio), members, entries, ratio)
-    classes = sizes.join(connected_components(families.union(further).union(copies)), "doc_id", "left")
+    def links_in(tiles: DataFrame, members: DataFrame) -> DataFrame:
+        return _compare_tiles(tiles, members, entries, partial(spanning_links, ratio), "linked_id")
+
+    # A tree of tiles through each family is enough to connect its near copies.
+    families = _choose_families(entries)
+    members = _deal_into_blocks(families, block_shingles)
+    known = connected_components(links_in(members.select("block", "parent_block"), members))
+
+    # Whatever may still link across the classes found so far is then compared in full.
+    members = _deal_into_blocks(_grouped_by_class(families, known), block_shingles)
+    further = links_in(_disputed_tiles(members, entries, ratio), members)
+    classes = sizes.join(connected_components(known.union(further).union(copies)), "doc_id", "left")
     return classes.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _as_ratio(shingle_words: int, threshold: float) -> Fraction:
+    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    if shingle_words < 1 or not 0 < ratio <= 1:
+        raise SettingError("shingles need a word or more, and the threshold must be above 0 and at most 1")
+    return ratio
+
+
 def _set_copies_aside(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The entries with distinct sets, and a link from each other document to the first with its set."""
-    groups = entries.where("own = 0").groupBy("set_id", "own").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    joined = Lookup.of(groups.where("n > 1").drop("n"), ["set_id", "own"]).join(entries, "left")
+    """The first entry of each set, with its number of `copies`, and a link to it from each other document."""
+    groups = entries.where("own = 0").groupBy("set_id", "own")
+    repeated = groups.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
+    joined = Lookup.of(repeated, ["set_id", "own"]).join(entries, "left").fillna({"copies": 1})
     is_copy = F.coalesce(F.col("doc_id") != F.col("original"), F.lit(False))
     return joined.where(~is_copy), joined.where(is_copy).select("doc_id", "original")
 
 
-def _deal_into_blocks(postings: DataFrame, block_shingles: int) -> DataFrame:
-    """`doc_id`, `family` and `block` of the documents whose prefix meets another.
+def _choose_families(entries: DataFrame) -> DataFrame:
+    """`doc_id`, `size` and `family` of the documents whose prefix meets another.
 
     A token is led by its holder with the fewest own shingles, the likeliest original. A document joins
-    the family of whoever leads most of its prefix, and large families are cut into blocks at random.
+    the family of whoever leads most of its prefix.
     """
+    postings = entries.select("doc_id", "size", "own", F.explode("prefix").alias("token"))
     leader = F.min(F.struct("own", "doc_id"))["doc_id"]
     leaders = postings.groupBy("token").agg(leader.alias("family"), F.count("*").alias("n")).where("n > 1").drop("n")
     votes = Lookup.of(leaders, ["token"]).join(postings).groupBy("doc_id", "size", "family").count()
-    chosen = checkpoint(votes.groupBy("doc_id", "size").agg(F.max(F.struct("count", "family"))["family"].alias("family")))
-    cuts = chosen.groupBy("family").agg(F.ceil(F.sum("size") / block_shingles).alias("blocks")).where("blocks > 1")
-    block = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), F.coalesce("blocks", F.lit(1))))
-    return Lookup.of(cuts, ["family"]).join(chosen, "left").select("doc_id", "family", block.alias("block"))
-
-
-def _tiles_within_families(members: DataFrame) -> DataFrame:
-    """Each block with the first block of its family. That is enough to connect a family of near copies."""
-    firsts = members.groupBy("family").agg(F.min("block").alias("first"), F.max("block").alias("last"))
-    cut = Lookup.of(firsts.where("first != last").drop("last"), ["family"])
-    return cut.join(members, "left").select("block", F.coalesce("first", "block").alias("other_block"))
-
-
-def _remaining_tiles(postings: DataFrame, members: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs of blocks in which documents of different classes and fitting sizes share a prefix token."""
-    held = postings.join(members, "doc_id").join(classes, "doc_id", "left")
-    known_class = F.coalesce("component_id", "doc_id")
-    holders = scratch_table(
-        held.groupBy("token", "block").agg(
-            F.when(F.min(known_class) == F.max(known_class), F.min(known_class)).alias("only_class"),
-            F.min("size").alias("least"),
-            F.max("size").alias("most"),
-        )
-    )
+    winner = F.max(F.struct("count", "family"))["family"]
+    return checkpoint(votes.groupBy("doc_id", "size").agg(winner.alias("family")))
+
+
+def _grouped_by_class(families: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add `known_class`, null for an unlinked document, and make each class a family of its own."""
+    linked = classes.union(classes.select("component_id", "component_id").distinct()).toDF("doc_id", "known_class")
+    family = F.xxhash64(F.isnull("known_class"), F.coalesce("known_class", "family"))
+    return checkpoint(families.join(linked, "doc_id", "left").withColumn("family", family))
+
+
+def _deal_into_blocks(families: DataFrame, block_shingles: int) -> DataFrame:
+    """Add `block`, cutting large families at random, and `parent_block`, which ties a family's blocks into a tree."""
+    cuts = families.groupBy("family").agg(F.ceil(F.sum("size") / block_shingles).alias("blocks")).where("blocks > 1")
+    number = F.pmod(F.xxhash64("doc_id"), F.coalesce("blocks", F.lit(1)))
+    blocks = {"block": F.xxhash64("family", number), "parent_block": F.xxhash64("family", F.floor(number / FAN_IN))}
+    return checkpoint(Lookup.of(cuts, ["family"]).join(families, "left").withColumns(blocks))
+
+
+def _disputed_tiles(members: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """All pairs of blocks, other than of one known class, that share a prefix token and have fitting sizes."""
+    postings = entries.select("doc_id", "prefix").join(members, "doc_id").withColumn("token", F.explode("prefix"))
+    holders = postings.groupBy("token", "block", "known_class")
+    holders = scratch_table(holders.agg(F.min("size").alias("least"), F.max("size").alias("most")))
+
     # A token's largest class is on one side of the join only, so that it is never joined with itself.
-    shares = holders.groupBy("token", "only_class").count()
-    largest = F.max(F.struct(F.col("only_class").isNotNull(), "count", "only_class"))["only_class"]
-    disputed = (F.sum("count") > 1) & ((F.count("*") > 1) | (F.count("only_class") == 0))
+    shares = holders.groupBy("token", "known_class").count()
+    largest = F.max(F.struct(F.col("known_class").isNotNull(), "count", "known_class"))["known_class"]
+    disputed = (F.sum("count") > 1) & ((F.count("*") > 1) | (F.count("known_class") == 0))
     tokens = shares.groupBy("token").agg(largest.alias("main_class"), disputed.alias("disputed")).where("disputed")
     rivals = checkpoint(Lookup.of(tokens, ["token"]).join(holders))
-    outsiders = rivals.where(F.coalesce(F.col("only_class") != F.col("main_class"), F.lit(True)))
-    return outsiders.join(
-        rivals.toDF(*(f"other_{name}" for name in rivals.columns)),
-        [
-            F.col("token") == F.col("other_token"),
-            F.col("block") != F.col("other_block"),
-            F.coalesce(F.col("only_class") != F.col("other_only_class"), F.lit(True)),
-            F.col("most") * threshold.denominator >= F.col("other_least") * threshold.numerator,
-            F.col("other_most") * threshold.denominator >= F.col("least") * threshold.numerator,
-        ],
-    )
-
-
-def _links(tiles: DataFrame, members: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of connected documents that span the classes found within each tile."""
-    tile = F.array_distinct(F.sort_array(F.array("block", "other_block")))
-    sides = tiles.select(tile.alias("tile")).distinct().withColumn("block", F.explode("tile"))
-    seated = sides.join(members, "block").join(entries, "doc_id")
-    gathered = seated.groupBy("tile").agg(F.collect_list(F.struct("doc_id", "size", "tokens", "marks")).alias("sets"))
-    return gathered.select("sets").mapInArrow(partial(_join_tiles, threshold), "doc_id bigint, linked_id bigint")
-
-
-def _join_tiles(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        links = [link for sets in batch["sets"] if len(sets) > 1 for link in _join_sets(sets.as_py(), threshold)]
-        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "linked_id"])
-
-
-def _join_sets(sets: list[dict], threshold: Fraction) -> list[tuple[int, int]]:
-    """Filter by size and by the prefixes of every order, then verify. Gives (document, first of its class)."""
-    sets.sort(key=lambda entry: entry["doc_id"])
-    sizes, lengths = np.array([(entry["size"], len(entry["marks"])) for entry in sets]).T
-    marks = np.frombuffer(b"".join(entry["marks"] for entry in sets), np.uint8)
-    _, tokens = np.unique(np.frombuffer(b"".join(entry["tokens"] for entry in sets), np.int64), return_inverse=True)
-    in_prefixes = [marks >> order & 1 == 1 for order in range(len(ORDER_COARSENESS))]
-    prefixes = [_TokenLists(tokens[chosen], list_sums(chosen, lengths), len(tokens)) for chosen in in_prefixes]
-    whole = _TokenLists(tokens, lengths, len(tokens))
-
-    def reaches(part: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return part * threshold.denominator >= total * threshold.numerator
-
-    classes = np.arange(len(sets))
-    for one, size in enumerate(sizes[:-1]):
-        fitting = reaches(np.minimum(sizes, size), np.maximum(sizes, size)) & (classes != classes[one])
-        others = one + np.flatnonzero(fitting[one:])
-        if not len(others):
-            continue
-        for prefix in prefixes:
-            others = others[prefix.overlaps(one, others) > 0]
-        common = whole.overlaps(one, others)
-        merged = np.append(classes[others[reaches(common, size + sizes[others] - common)]], classes[one])
-        classes[np.isin(classes, merged)] = merged.min()
-    return [(sets[one]["doc_id"], sets[first]["doc_id"]) for one, first in enumerate(classes) if one != first]
-
-
-class _TokenLists:
-    """A list of tokens, numbered below `limit`, for each document of a tile."""
-
-    def __init__(self, tokens: np.ndarray, lengths: np.ndarray, limit: int):
-        self.tokens, self.lengths, self.offsets = tokens, lengths, offsets_of(lengths)
-        self.held = np.zeros(limit, bool)
-
-    def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
-        """How many tokens the list of one document shares with that of each other."""
-        own = self.tokens[self.offsets[one] : self.offsets[one + 1]]
-        self.held[own] = True
-        hits = self.held[self.tokens[ranges(self.offsets[others], self.lengths[others])]]
-        self.held[own] = False
-        return list_sums(hits, self.lengths[others])
+    outsiders = rivals.where(F.coalesce(F.col("known_class") != F.col("main_class"), F.lit(True)))
+    may_link = [
+        F.col("token") == F.col("other_token"),
+        F.col("block") != F.col("other_block"),
+        F.coalesce(F.col("known_class") != F.col("other_known_class"), F.lit(True)),
+        F.col("most") * threshold.denominator >= F.col("other_least") * threshold.numerator,
+        F.col("other_most") * threshold.denominator >= F.col("least") * threshold.numerator,
+    ]
+    others = rivals.toDF(*(f"other_{name}" for name in rivals.columns))
+    return outsiders.join(others, may_link).select("block", "other_block")
+
+
+def _compare_tiles(
+    tiles: DataFrame, members: DataFrame, entries: DataFrame, compare: Callable[[Tile], list[tuple]], result: str
+) -> DataFrame:
+    """Bring the sets of each two blocks together. `compare` makes rows of `doc_id` and `result` from them."""
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row for sets in batch["sets"] if len(sets) > 1 for row in compare(Tile(sets.as_py()))]
+            yield pa.record_batch(list(np.array(rows, np.int64).reshape(-1, 2).T), ["doc_id", result])
+
+    tile = F.array_distinct(F.sort_array(F.array("one", "other"))).alias("tile")
+    sides = tiles.toDF("one", "other").select(tile).distinct().withColumn("block", F.explode("tile"))
+    seated = sides.join(members.select("block", "doc_id"), "block").join(entries, "doc_id")
+    sets = F.collect_list(F.struct("doc_id", "block", "copies", "size", "tokens", "marks")).alias("sets")
+    return seated.groupBy("tile").agg(sets).select("sets").mapInArrow(compare_all, f"doc_id bigint, {result} bigint")

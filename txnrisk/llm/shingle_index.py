@@ -86,8 +86,8 @@ def _tally(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         tokens, sizes = _shingle_sets(batch["text"], width)
         yield pa.record_batch({"doc_id": batch["doc_id"], "token": pa.nulls(len(sizes), pa.int64()), "n": sizes})
         tokens, holders = np.unique(tokens, return_counts=True)
-        crowd = holders >= CROWD_IN_SLICE
-        yield pa.record_batch({"doc_id": pa.nulls(crowd.sum(), pa.int64()), "token": tokens[crowd], "n": holders[crowd]})
+        tokens, holders = tokens[holders >= CROWD_IN_SLICE], holders[holders >= CROWD_IN_SLICE]
+        yield pa.record_batch({"doc_id": pa.nulls(len(tokens), pa.int64()), "token": tokens, "n": holders})
 
 
 def _commonness(holders: np.ndarray) -> np.ndarray:
