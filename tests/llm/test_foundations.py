@@ -51,7 +51,9 @@ def test_records_with_one_key_meet_unchanged_however_many_shuffles_it_takes(spar
 
 def test_components_follow_long_chains_stars_and_cycles(spark):
     chain = random.Random(1).sample(range(100, 160), 60)
-    links = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 540)), (-1, 2), (2, 3), (3, -1), (3, 2), (7, 7)]
+    links = [
+        *zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 540)), (-1, 2), (2, 3), (3, -1), (3, 2), (7, 7)
+    ]
     one, other = zip(*links)
     expected = {node: 100 for node in range(101, 160)} | dict.fromkeys([*range(501, 540), 900], 500) | {2: -1, 3: -1}
     assert sorted(connected_components(table(spark, one=one, other=other)).collect()) == sorted(expected.items())

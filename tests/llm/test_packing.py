@@ -28,11 +28,15 @@ def assert_packed(rows, capacity):
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_librarys_ids_and_only_long_documents_are_cut(spark, name):
     rng, path = random.Random(1), tokenizer_path(name)
-    texts = [*ODD_TEXTS, *(" a" * size for size in (62, 63, 64)), prose(rng, 20_000), *(prose(rng, n) for n in range(40))]
+    texts = [
+        *ODD_TEXTS, *(" a" * size for size in (62, 63, 64)), prose(rng, 20_000), *(prose(rng, n) for n in range(40))
+    ]
     tokenizer, expected = Tokenizer.from_file(path), []
     for doc_id, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
-        expected += [(doc_id, at // 64, at, len(ids[at : at + 64]), ids[at : at + 64].tobytes()) for at in range(0, len(ids), 64)]
+        expected += [
+            (doc_id, at // 64, at, len(ids[at : at + 64]), ids[at : at + 64].tobytes()) for at in range(0, len(ids), 64)
+        ]
     pieces = token_pieces(roughened(documents(spark, texts), "ids", "length"), path, end_id=1, capacity=64)
     assert sorted(pieces.collect()) == expected
 
@@ -58,7 +62,9 @@ def test_each_piece_goes_where_the_sum_of_squares_becomes_least():
 def test_sequences_have_no_gaps_and_are_nearly_as_few_as_can_be(spark, shard_size):
     rng = random.Random(3)
     lengths = [min(512, math.ceil(rng.lognormvariate(4.3, 1))) for _ in range(6000)] + [100] * 3000
-    pieces = table(spark, doc_id=[n % 8000 or None for n in range(9000)], piece=[0] * 9000, length=lengths, offset=lengths)
+    pieces = table(
+        spark, doc_id=[n % 8000 or None for n in range(9000)], piece=[0] * 9000, length=lengths, offset=lengths
+    )
     rows = pack_pieces(pieces, 512, shard_size).collect()
     assert sorted(row["length"] for row in rows) == sorted(lengths)
     assert assert_packed(rows, 512) <= 1.005 * sum(lengths) / 512
@@ -71,7 +77,9 @@ def test_assembled_sequences_hold_each_piece_at_its_offset(spark):
     sequences = {row["sequence_id"]: row for row in assemble_sequences(packed).collect()}
     for piece in packed.collect():
         sequence = sequences[piece["sequence_id"]]
-        assert sequence["ids"][4 * piece["offset"] :].startswith(piece["ids"]) and piece["doc_id"] in sequence["doc_ids"]
+        assert sequence["ids"][
+            4 * piece["offset"] :
+        ].startswith(piece["ids"]) and piece["doc_id"] in sequence["doc_ids"]
         assert len(sequence["ids"]) == 4 * sum(sequence["lengths"])
 
 

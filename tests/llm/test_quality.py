@@ -33,7 +33,9 @@ def crawl(spark):
             junk = rng.choice([text.replace(" ", " | "), text.upper().replace(" ", "!! "), text[:20] * 30])
             pages.append((site, DOUBTFUL if rng.random() < 0.2 else text if good else junk, int(good)))
     sites, texts, truth = zip(*pages, *((None, text, None) for text in [*ODD_TEXTS, prose(rng, 50_000)]))
-    docs = table(spark, doc_id=range(len(texts)), text=texts, url=[site and f"https://www.{site}/page" for site in sites])
+    docs = table(
+        spark, doc_id=range(len(texts)), text=texts, url=[site and f"https://www.{site}/page" for site in sites]
+    )
     return docs, labels_table(spark, list(enumerate(truth))[::2]), truth
 
 
@@ -57,7 +59,9 @@ def test_sparse_sites_are_shrunk_toward_the_level_above(scores):
         assert prior[site] == pytest.approx(RATES[site], abs=0.1)
     assert prior["spam.test/new"] < 0.2 < prior["tiny.test/a"] < prior["new.test/a"] < 0.6 < prior["good.test/new"]
     assert prior["new.test/a"] == pytest.approx(sum(RATES.values()) / len(RATES), abs=0.05)
-    assert (scores[0]["host"], scores[0]["path"], scores[0]["keep"], scores[3]["keep"]) == ("good.test", "a", True, False)
+    assert (
+        scores[0]["host"], scores[0]["path"], scores[0]["keep"], scores[3]["keep"]
+    ) == ("good.test", "a", True, False)
 
 
 def test_rough_rows_and_shuffled_joins_change_nothing(crawl, scores, no_broadcasts):
@@ -83,4 +87,6 @@ def test_without_both_classes_the_prior_decides(spark, labels, keep):
 
 
 def test_an_empty_table_has_no_scores(spark):
-    assert score_quality(documents(spark, []), labels_table(spark, [(0, 1)]), F.lit("host"), F.lit(None)).collect() == []
+    assert score_quality(
+        documents(spark, []), labels_table(spark, [(0, 1)]), F.lit("host"), F.lit(None)
+    ).collect() == []

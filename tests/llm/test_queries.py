@@ -5,19 +5,21 @@ import random
 import zlib
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tests.builders import write_rows
 from tests.compare import assert_matches_sql, supplied_tables
 from tests.llm.corpora import by_id, edited, prose, roughened
 from tests.llm.test_packing import assert_packed
 from tests.llm.test_secret_scan import HEX, base_spans
+from txnrisk.cli import main
 from txnrisk.llm import queries
-from txnrisk.llm.corpus import DOCUMENTS
+from txnrisk.llm.__main__ import PARSER
+from txnrisk.llm.corpus import DOCUMENTS, LABELS
 from txnrisk.llm.tokenizer_files import tokenizer_path
 from txnrisk.sources.scratch import scratch_table
 
@@ -50,12 +52,16 @@ def test_secret_spans(spark, tables, texts):
 
 def test_token_counts(spark, tables, texts):
     counts = map(len, SentencePieceProcessor(tokenizer_path(queries.PIECE_MODEL)).encode(list(texts.values())))
-    expected = [(doc_id, len(text.encode()), count, count > 4096) for (doc_id, text), count in zip(texts.items(), counts)]
+    expected = [
+        (doc_id, len(text.encode()), count, count > 4096) for (doc_id, text), count in zip(texts.items(), counts)
+    ]
     assert sorted(queries.token_counts(spark, tables).collect()) == sorted(expected)
 
 
 def test_packed_pieces(spark, tables, texts):
-    tokenizer, rows = Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER)), queries.packed_pieces(spark, tables).collect()
+    tokenizer, rows = Tokenizer.from_file(
+        tokenizer_path(queries.WORD_TOKENIZER)
+    ), queries.packed_pieces(spark, tables).collect()
     ids = {doc_id: np.array([*tokenizer.encode(text).ids, 1], "<u4") for doc_id, text in texts.items()}
     expected = [(n, at, zlib.crc32(own[at : at + 4096])) for n, own in ids.items() for at in range(0, len(own), 4096)]
     assert sorted((row["doc_id"], row["start"], row["ids_crc32"]) for row in rows) == sorted(expected)
@@ -68,12 +74,24 @@ def test_best_segmentations(spark, tables, texts):
     assert all(row["round_trip"] and row["rank"] <= 3 for row in rows)
 
 
+def test_a_query_runs_from_the_command_line(spark, tables, tmp_path):
+    assert main(["query", "document_quality", tables, "--save", f"{tmp_path}/out"], PARSER) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").count() == DOCUMENTS.read(spark, tables).count()
+
+
+@pytest.mark.parametrize("name", ["nearest_vectors", "repeated_passages", "packed_pieces", "archived_pages"])
+def test_a_result_survives_the_loss_of_all_shuffle_output(spark, no_broadcasts, name):
+    result = getattr(queries, name)(spark, supplied_tables("sf0.001"))
+    before = result.collect()
+    executors = spark._jvm.org.apache.spark.SparkEnv.get()
+    executors.mapOutputTracker().removeOutputsOnExecutor(executors.executorId())
+    assert sorted(result.collect()) == sorted(before)
+
+
 def write_corpus(folder, texts, labels):
-    columns = {"doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())}
-    columns |= {name: pa.nulls(len(texts), kind) for name, kind in (("lang", "string"), ("source", "string"), ("n_chars", "int64"))}
-    pq.write_table(pa.table(columns), folder / "documents.parquet")
-    qualities = {"doc_id": pa.array(labels.keys(), pa.int64()), "quality": pa.array(labels.values(), pa.int32())}
-    pq.write_table(pa.table(qualities), folder / "labels.parquet")
+    rows = [{"doc_id": doc_id, "text": text, "quality": labels.get(doc_id)} for doc_id, text in enumerate(texts)]
+    for stored in (DOCUMENTS, LABELS):
+        write_rows(stored.path(folder), rows, stored.schema)
     return str(folder)
 
 
@@ -86,7 +104,7 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_clean_documents_alone(sp
     labels = {doc_id: int(doc_id < 86) for doc_id in range(6, 126, 2)}
     folder = write_corpus(tmp_path, planted + clean + junk, labels)
 
-    docs = roughened(DOCUMENTS.read(spark, folder), "keep", "component_id", "n_removed").drop("dotted.name")
+    docs = roughened(DOCUMENTS.read(spark, folder), "keep", "component_id", "n_removed")
     expected, columns = dict(enumerate(planted + clean)), docs.columns
     changes = [{}, {1: None, 2: None}, {3: f"{own[0]} ", 4: own[1]}, {5: f'{own[2]} token = "[REDACTED]"'}]
     for (_, stage), changed in zip(corpus_pipeline.STAGES, changes):

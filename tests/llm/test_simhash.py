@@ -64,13 +64,16 @@ def prints():
 @pytest.mark.parametrize(("radius", "blocks", "list_size"), [(3, 6, 512), (3, 4, 16), (6, 7, 40), (0, 1, 512)])
 def test_every_close_pair_is_found_exactly_once(spark, prints, radius, blocks, list_size):
     rows = table(spark, doc_id=range(len(prints)), fingerprint=prints)
-    found = near_fingerprints(rows, radius, blocks, list_size).selectExpr("fingerprint", "explode(neighbours.fingerprint)")
+    found = near_fingerprints(rows, radius, blocks, list_size).selectExpr(
+        "fingerprint", "explode(neighbours.fingerprint)"
+    )
     expected = [(one, other) for one in set(prints) for other in set(prints) if 0 < distance(one, other) <= radius]
     assert sorted(found.collect()) == sorted(expected)
 
 
 def test_neighbour_counts_include_copies_and_skip_nulls(spark, prints, no_broadcasts):
-    rows = table(spark, doc_id=[*range(len(prints)), -1, None], fingerprint=[*prints, None, 0], n_near=["extra"] * (len(prints) + 2))
+    rows = table(spark, doc_id=[*range(len(prints)), -1, None], fingerprint=[*prints, None, 0])
+    rows = rows.selectExpr("*", "'extra' as n_near")
     near = [[doc_id for doc_id, other in enumerate(prints) if distance(one, other) <= 3] for one in prints]
     expected = [(doc_id, prints[doc_id], len(ids) - 1, ids[0]) for doc_id, ids in enumerate(near)]
     assert sorted(with_neighbour_counts(rows).collect()) == expected

@@ -10,9 +10,13 @@ from txnrisk.llm.substrings import DIFFERENCE_COVERS, drop_repeated_passages, re
 
 
 def removed_places(texts, window):
-    windows = [[tuple(words[at : at + window]) for at in range(len(words) - window + 1)] for words in map(words_of, texts)]
+    windows = [
+        [tuple(words[at : at + window]) for at in range(len(words) - window + 1)] for words in map(words_of, texts)
+    ]
     counts = Counter(each for of_text in windows for each in of_text)
-    return [{at + k for at, each in enumerate(of_text) if counts[each] > 1 for k in range(window)} for of_text in windows]
+    return [
+        {at + k for at, each in enumerate(of_text) if counts[each] > 1 for k in range(window)} for of_text in windows
+    ]
 
 
 def corpus(window):
@@ -24,7 +28,9 @@ def corpus(window):
             texts += [f"{prose(rng, shift)} {passage}", f"{prose(rng, rng.randrange(9))}\n{passage}\t{prose(rng, 3)}"]
     texts += [f"{prose(rng, rng.randrange(40))} {common} {prose(rng, rng.randrange(40))}" for _ in range(60)]
     twice = prose(rng, window)
-    return [*texts, f"{twice} between {twice}", "echo " * (window + 1), common.upper(), f"{prose(rng, 40_000)} {common} "]
+    return [
+        *texts, f"{twice} between {twice}", "echo " * (window + 1), common.upper(), f"{prose(rng, 40_000)} {common} "
+    ]
 
 
 def assert_as_brute_force(result, texts, window):

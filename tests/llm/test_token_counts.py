@@ -43,7 +43,9 @@ def test_forgetting_the_compiled_states_changes_no_count(transducer, monkeypatch
 def test_odd_long_and_rough_rows_are_counted_as_the_library_does(spark, transducer):
     texts = [*ODD_TEXTS, prose(random.Random(3), 200) * 500]
     docs = roughened(documents(spark, texts), "n_tokens", "n_bytes").coalesce(1)
-    expected = [(n, len((t or "").encode()), len(transducer.model.processor.encode(t or ""))) for n, t in enumerate(texts)]
+    expected = [
+        (n, len((t or "").encode()), len(transducer.model.processor.encode(t or ""))) for n, t in enumerate(texts)
+    ]
     assert sorted(token_counts.count_tokens(docs, tokenizer_path(PIECE_MODEL)).collect()) == expected
 
 

@@ -14,7 +14,9 @@ UNUSABLE = [None, [1.0, None, 0.0, 0.0], [math.nan] * 4, [-math.inf, 0.0, 0.0, 0
 
 
 def vectors_table(spark, vectors):
-    return table(spark, vec_id=pa.array(range(len(vectors)), pa.int64()), vector=pa.array(vectors, pa.list_(pa.float64())))
+    return table(
+        spark, vec_id=pa.array(range(len(vectors)), pa.int64()), vector=pa.array(vectors, pa.list_(pa.float64()))
+    )
 
 
 def brute_force(vectors, query_ids, k, skip_own_id):
@@ -29,7 +31,9 @@ def brute_force(vectors, query_ids, k, skip_own_id):
 
 def clustered(count, seed=0):
     rng = np.random.default_rng(seed)
-    return (rng.integers(-50, 50, (12, 4))[rng.integers(12, size=count)] + rng.integers(-3, 4, (count, 4))).astype(float)
+    return (
+        rng.integers(-50, 50, (12, 4))[rng.integers(12, size=count)] + rng.integers(-3, 4, (count, 4))
+    ).astype(float)
 
 
 @pytest.mark.parametrize(("k", "shard_size", "skip_own_id"), [(5, 4096, True), (1, 40, False), (70, 40, True)])
@@ -54,5 +58,7 @@ def test_the_bounds_rule_most_pivots_out(spark):
 def test_a_query_gets_all_candidates_if_there_are_few_and_none_of_an_empty_index(spark):
     three, none = vectors_table(spark, [[1.0], [-2.0], [1.0]]), vectors_table(spark, [])
     index = PivotIndex.build(three)
-    assert sorted(index.search(three.where("vec_id = 0"), 5, skip_own_id=True).collect()) == [(0, 1, 2, 1), (0, 2, 1, -2)]
+    assert sorted(
+        index.search(three.where("vec_id = 0"), 5, skip_own_id=True).collect()
+    ) == [(0, 1, 2, 1), (0, 2, 1, -2)]
     assert index.search(none, 5).collect() == PivotIndex.build(none).search(three, 5).collect() == []

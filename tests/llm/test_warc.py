@@ -35,13 +35,19 @@ def pages_table(spark, htmls, urls=None):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.booleans(), st.floats(0, 1), st.integers(0, 700), st.binary(max_size=20) | st.just(b"WARC/1.1\r\n\x1f\x8b\x08"))
+@given(
+    st.booleans(), st.floats(0, 1), st.integers(0, 700), st.binary(max_size=20) | st.just(b"WARC/1.1\r\n\x1f\x8b\x08")
+)
 def test_damage_costs_only_the_records_that_it_touches(compress, where, lost, inserted):
     records = [format_record(FIELDS, block, compress) for block in BLOCKS]
     data, ends = b"".join(records), list(accumulate(map(len, records)))
     start = int(where * len(data))
-    untouched = [block for block, end, each in zip(BLOCKS, ends, records) if end <= start or end - len(each) >= start + lost]
-    blocks = [each.block for each in salvaged(data[:start] + inserted + data[start + lost :]) if isinstance(each, Record)]
+    untouched = [
+        block for block, end, each in zip(BLOCKS, ends, records) if end <= start or end - len(each) >= start + lost
+    ]
+    blocks = [
+        each.block for each in salvaged(data[:start] + inserted + data[start + lost :]) if isinstance(each, Record)
+    ]
     assert set(untouched) <= set(blocks) and blocks == [block for block in BLOCKS if block in blocks]
 
 
@@ -69,7 +75,9 @@ def test_records_of_other_writers_are_read():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     head = b"WARC/1.0\r\nwarc-type:resource\r\nWARC-Record-ID: <urn:a>\r\nWARC-Date: 2024\r\nNote: two\r\n lines\r\n"
     record = head + b"WARC-Block-Digest: sha1:" + digest + b"\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n"
-    assert [(each.payload, each.fields["note"]) for each in salvaged(gzip.compress(record * 2))] == [(b"body", "two lines")] * 2
+    assert [
+        (each.payload, each.fields["note"]) for each in salvaged(gzip.compress(record * 2))
+    ] == [(b"body", "two lines")] * 2
     assert salvaged(b"") == []
 
 
@@ -77,9 +85,13 @@ def test_records_of_other_writers_are_read():
 def test_pages_come_back_unchanged_and_equal_payloads_are_stored_once(spark, tmp_path, request, compress, plans):
     request.getfixturevalue(plans)
     nested = format_record(FIELDS, b"a record inside a page", compress=False).decode()
-    htmls = ["é" * 50, "é" * 50, "y" * 99, "y" * 99, *ODD_TEXTS, nested, "\r\n\r\n", "long " * 500_000, *["é" * 50] * 20]
+    htmls = [
+        "é" * 50, "é" * 50, "y" * 99, "y" * 99, *ODD_TEXTS, nested, "\r\n\r\n", "long " * 500_000, *["é" * 50] * 20
+    ]
     urls = [None, "", "https://example.com/a b\r\nWARC-Type: x", "https://example.com/" + "ü" * 5000]
-    pages = roughened(pages_table(spark, htmls, urls + urls[:1] * (len(htmls) - 4)), "digest", "original", key="page_id")
+    pages = roughened(
+        pages_table(spark, htmls, urls + urls[:1] * (len(htmls) - 4)), "digest", "original", key="page_id"
+    )
     folder = f"{tmp_path}/odd name %20"
     written = write_warc(pages, folder, compress=compress, captured_at=datetime(2024, 5, 6, tzinfo=UTC)).collect()
     assert sum(row["records"] for row in written) == len(htmls)
@@ -87,10 +99,14 @@ def test_pages_come_back_unchanged_and_equal_payloads_are_stored_once(spark, tmp
 
     rows = sorted(resolve_revisits(read_warc(spark, folder)).collect(), key=lambda row: int(row["fields"]["page-id"]))
     assert [row["payload"].decode() for row in rows] == [html or "" for html in htmls]
-    assert [row["url"] for row in rows[:4]] == ["about:blank"] * 2 + ["https://example.com/a%20b%0D%0AWARC-Type:%20x", urls[3]]
+    assert [row["url"] for row in rows[:4]] == ["about:blank"] * 2 + [
+        "https://example.com/a%20b%0D%0AWARC-Type:%20x", urls[3]
+    ]
     for number, (row, html) in enumerate(zip(rows, htmls)):
         expected = ("revisit", rows[0]["record_id"]) if number and html == htmls[0] else ("response", None)
-        assert (row["record_type"], row["refers_to"]) == expected and row["fields"]["warc-date"] == "2024-05-06T00:00:00Z"
+        assert (
+            row["record_type"], row["refers_to"]
+        ) == expected and row["fields"]["warc-date"] == "2024-05-06T00:00:00Z"
     with pytest.raises(JobError, match="not empty"):
         write_warc(pages, folder)
 
@@ -111,4 +127,6 @@ def test_a_load_lists_the_gaps_and_keeps_the_later_records(spark, tmp_path, repo
 
 
 def test_an_empty_table_leaves_an_empty_folder(spark, tmp_path):
-    assert write_warc(pages_table(spark, []), f"{tmp_path}/out").collect() == read_warc(spark, f"{tmp_path}/out").collect() == []
+    assert write_warc(
+        pages_table(spark, []), f"{tmp_path}/out"
+    ).collect() == read_warc(spark, f"{tmp_path}/out").collect() == []

@@ -11,6 +11,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.columns import named
 from txnrisk.operators.lookup import Lookup
 from txnrisk.sources.data_folder import StandardTable
 
@@ -23,11 +24,6 @@ PAGES = StandardTable("pages", "page_id bigint, url string, html string")
 BLANKS = r"\x20\x09-\x0D"
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """The fullest row of each id. Only the ids, and the rows whose id is repeated, are shuffled."""
     rows = rows.where(F.col(key).isNotNull())
@@ -46,6 +42,11 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more))
 
 
+def well_formed_text() -> Column:
+    """`text` as a tokenizer takes it: never null, and with U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+
+
 def other_columns(docs: DataFrame, *results: str) -> Column:
     """The struct `others`, which takes a document's columns through an operator that rewrites `text`."""
     return F.struct(*map(named, docs.drop("text", *results).columns)).alias("others")

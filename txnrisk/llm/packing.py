@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txnrisk.errors import SettingError
+from txnrisk.functions.columns import named
 from txnrisk.llm.arrays import as_binary, as_lists, list_sums, owners_of, ranges, text_slices
-from txnrisk.llm.corpus import named, texts_of
+from txnrisk.llm.corpus import texts_of, well_formed_text
 from txnrisk.llm.tokenizer_files import once_per_worker, read_tokenizer
 from txnrisk.llm.word_cache import WordCache
 from txnrisk.sources.scratch import scratch_table
@@ -57,7 +58,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
                 }
             )
 
-    texts = texts_of(docs).withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
+    texts = texts_of(docs).select("doc_id", well_formed_text())
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 

@@ -46,7 +46,10 @@ BASE_RULES = (
 
 # The published shapes of some other credentials.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{16,})*+(?:\s+\S*\s*-----END [A-Z ]+-----)?"),
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s++[A-Za-z0-9+/=]{16,})*+(?:\s++\S*\s*-----END [A-Z ]+-----)?",
+    ),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
@@ -56,7 +59,9 @@ FORMAT_RULES = (
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
 
-def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, postings: DataFrame | None = None) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, postings: DataFrame | None = None
+) -> DataFrame:
     """Per document: `doc_id` and `spans`, the `kind`, `start` and `end` of each secret in the whole text.
 
     A span covers the secret without its lead, in code points from 0, end excluded. Spans are ordered by
@@ -146,5 +151,6 @@ def _merged_cuts(found: DataFrame) -> DataFrame:
     covered = F.max("to_byte").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = found.withColumn("opens", F.coalesce(F.col("from_byte") > covered, F.lit(True)))
     numbered = opening.withColumn("cut", F.count_if("opens").over(in_order))
-    cuts = numbered.groupBy("doc_id", "cut").agg(F.min("from_byte").alias("from_byte"), F.max("to_byte").alias("to_byte"))
-    return cuts.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("from_byte", "to_byte"))).alias("cuts"))
+    extent = F.struct(F.min("from_byte").alias("from_byte"), F.max("to_byte").alias("to_byte")).alias("extent")
+    cuts = numbered.groupBy("doc_id", "cut").agg(extent)
+    return cuts.groupBy("doc_id").agg(F.sort_array(F.collect_list("extent")).alias("cuts"))

@@ -99,7 +99,9 @@ def with_neighbour_counts(fingerprints: DataFrame, radius: int = 3, blocks: int
     around = _merge_equal(fingerprints).union(lists).groupBy("fingerprint")
     around = around.agg((F.sum("documents") - 1).alias("n_near"), F.min("first_id").alias("first_near_id"))
     counted = Lookup.of(around.where("n_near > 0"), ["fingerprint"]).join(_complete(fingerprints), "left")
-    return counted.withColumns({"n_near": F.zeroifnull("n_near"), "first_near_id": F.coalesce("first_near_id", "doc_id")})
+    return counted.withColumns(
+        {"n_near": F.zeroifnull("n_near"), "first_near_id": F.coalesce("first_near_id", "doc_id")}
+    )
 
 
 def _complete(fingerprints: DataFrame) -> DataFrame:

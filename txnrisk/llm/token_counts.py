@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.errors import ModelError, SettingError
 from txnrisk.llm.arrays import offsets_of, text_slices
-from txnrisk.llm.corpus import texts_of
+from txnrisk.llm.corpus import texts_of, well_formed_text
 from txnrisk.llm.tokenizer_files import PieceModel, once_per_worker, read_tokenizer
 from txnrisk.llm.transducer import END_OF_TEXT, START, CountingTransducer
 
@@ -43,8 +43,8 @@ def count_tokens(docs: DataFrame, model_path: str, chunk_chars: int = 256) -> Da
             counts = _count(transducer(), batch["text"].to_pylist(), chunk_chars)
             yield batch.drop_columns("text").append_column("n_tokens", counts)
 
-    text = F.coalesce("text", F.lit(""))
-    sized = texts_of(docs).withColumns({"text": F.make_valid_utf8(text), "n_bytes": F.octet_length(text).cast("bigint")})
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes")
+    sized = texts_of(docs).select("doc_id", n_bytes, well_formed_text())
     return sized.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 

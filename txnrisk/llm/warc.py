@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txnrisk.errors import JobError
-from txnrisk.llm.arrays import SLICE_BYTES
+from txnrisk.llm.arrays import SLICE_BYTES, slices_by
 from txnrisk.llm.corpus import one_per_id
 from txnrisk.llm.warc_records import Gap, Record, format_record, salvage
 from txnrisk.operators.lookup import Lookup
@@ -118,8 +118,11 @@ def _open_store(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", store) + quote(path))
 
 
-def _write_archive(folder: str, date: str, compress: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages = (page for batch in batches for start in range(0, len(batch), 256) for page in batch.slice(start, 256).to_pylist())
+def _write_archive(
+    folder: str, date: str, compress: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    parts = (part for batch in batches for part in slices_by(batch, batch["size"].to_numpy(), SLICE_BYTES))
+    pages = (page for part in parts for page in part.to_pylist())
     if (first := next(pages, None)) is None:
         return
     task = TaskContext.get()
@@ -154,7 +157,9 @@ def _page_record(page: dict, folder: str, date: str, compress: bool) -> bytes:
     return format_record(fields, head, compress)
 
 
-def _read_archives(schema: pa.Schema, largest_record: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_archives(
+    schema: pa.Schema, largest_record: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for location in (location for batch in batches for location in batch["path"].to_pylist()):
         store, path = _open_store(location)
         rows, held = [], 0

@@ -166,7 +166,8 @@ def _fields(head: bytes) -> dict[str, str]:
     names = [match[1].lower() for match in matches]
     fields = {name: match[2].rstrip(" \t") for name, match in zip(names, matches)}
     # A required field that comes twice shows a header that broke off and ran into the next record's.
-    if any(names.count(name) != 1 for name in REQUIRED_FIELDS) or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
+    complete = all(names.count(name) == 1 for name in REQUIRED_FIELDS)
+    if not complete or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise Damage("bad header")
     return fields
 
