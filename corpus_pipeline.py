@@ -30,8 +30,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every run of 35 words that occurs twice, and drop the documents that this leaves without a word."""
-    return _recounted(drop_repeated_passages(docs, window=35))
+    """Cut every run of 50 words that occurs twice, and drop the documents that this leaves without a word."""
+    return _recounted(drop_repeated_passages(docs, window=50))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
