@@ -68,6 +68,12 @@ def draw_per_class(records: DataFrame, cap: int, seed: int = DEFAULT_SEED, key:
     return sample
 
 
+def small_sample(rows: DataFrame, size: int, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Up to `size` random rows, in random order. Only about twice as many reach the task that picks them."""
+    draw = uniform_draw(key, "small sample", seed)
+    return rows.where(draw * rows.count() < 2 * size + 100).orderBy(draw).limit(size)
+
+
 def shuffle_rows(rows: DataFrame, seed: int = DEFAULT_SEED, key: str = "txn_id") -> DataFrame:
     """Add `position`, each row's place from 0 in a random order. The rows are shuffled once."""
     block = random_bucket(key, "shuffle", seed, _block_count(rows))

@@ -19,6 +19,8 @@ PENDING_SWAP = "_pending_swap"
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Scan a table. A declared schema gives just those columns, in that order, even if there are no files."""
     require_input(spark, path)
+    if not is_file(spark, path) and read_text(spark, f"{path}/{PENDING_SWAP}"):
+        raise JobError(f"a merge or compaction of {path} has not finished; run it again first")
     if schema is None:
         return spark.read.parquet(path)
     declared = StructType.fromDDL(schema)
@@ -31,8 +33,6 @@ def read_transactions(spark: SparkSession, path: str, *more: Column) -> DataFram
     Records have no key of their own. In a table without `txn_id`, each gets a 64-bit hash of its place in
     its file, which tells repeated records apart and is the same in every pass, however files are split.
     """
-    if not is_file(spark, path) and read_text(spark, f"{path}/{PENDING_SWAP}"):
-        raise JobError(f"a merge into {path} has not finished; run it again first")
     table = read_table(spark, path)
     if "txn_id" not in table.columns:
         # Only the start of the name, 'part-00007', stays the same when a table is loaded again.
