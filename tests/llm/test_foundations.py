@@ -34,7 +34,7 @@ def test_words_and_windows_hash_alike_exactly_when_they_are_equal(texts):
         assert len(set(items)) == len(set(values)) == len(set(zip(items, values)))
 
 
-@pytest.mark.parametrize("buckets", [Buckets(1), Buckets(5), Buckets(20, fan_out=3)])
+@pytest.mark.parametrize("buckets", [Buckets(1), Buckets(5), Buckets(20, fan_out=3), Buckets(10**7)])
 def test_records_with_one_key_meet_unchanged_however_many_shuffles_it_takes(spark, buckets):
     def records_of(batch):
         ids = batch["doc_id"].to_numpy()

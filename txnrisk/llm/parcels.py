@@ -69,13 +69,14 @@ def _regroup(parcels: DataFrame, stride: int) -> DataFrame:
 
 def _parcels(records: np.ndarray, stride: int) -> pa.Table:
     """`records` has a row per column, the first being the final bucket."""
-    way = (records[0] // stride).astype(np.uint16)
-    order = np.argsort(way, kind="stable")
+    way = records[0] // stride
+    # The ways are neighbours, so their low bits tell them apart, and those sort in linear time.
+    order = np.argsort(way.astype(np.uint16), kind="stable")
     starts, counts = equal_runs(way[order])
     contents = [_compress(records.take(order[start : start + count], 1)) for start, count in zip(starts, counts)]
     return pa.table(
         {
-            "bucket": way[order[starts]].astype(np.int64) * stride + records[0].sum() % stride,
+            "bucket": way[order[starts]] * stride + records[0].sum() % stride,
             "records": pa.array(counts, pa.int32()),
             "size": pa.array(counts * len(records) * 8, pa.int32()),
             "content": pa.array(contents, pa.binary()),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.corpus import other_columns, restored, texts_of
 from txnrisk.llm.text_shape import with_shape
 from txnrisk.operators.lookup import Lookup
+from txnrisk.operators.sampling import small_sample
 from txnrisk.sources.scratch import checkpoint, scratch_table
 
 # The range, in documents, of a prior's strength.
@@ -111,8 +112,7 @@ def _score(texts: DataFrame, labels: DataFrame, threshold: float, training_size:
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id")
     known = known.agg(F.avg((F.col("quality").cast("double") > 0).cast("int")).alias("label"))
     shapes = scratch_table(texts.mapInArrow(with_shape, f"{SITE}, shape array<float>").join(known, "doc_id", "left"))
-    sample = shapes.where(F.col("label").isNotNull()).orderBy(F.xxhash64("doc_id")).limit(training_size)
-    sample = sample.select("shape", "label").toArrow()
+    sample = small_sample(shapes.dropna(subset="label"), training_size, "doc_id").select("shape", "label").toArrow()
     classifier = TextClassifier.fit(_matrix(sample["shape"].combine_chunks()), sample["label"].to_numpy())
 
     judged = shapes.mapInArrow(classifier.with_evidence, f"{SITE}, label double, evidence double")

@@ -56,11 +56,14 @@ def index_shingles(texts: DataFrame, width: int, threshold: Fraction) -> tuple[D
     spark = texts.sparkSession
     tallies = scratch_table(texts.mapInArrow(partial(_tally, width), "doc_id bigint, token bigint, n bigint"))
     sizes = tallies.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("n").alias("n_shingles"))
+    totals = (F.zeroifnull(F.sum(F.when(F.isnotnull(kind), F.col("n")))) for kind in ("doc_id", "token"))
+    all_shingles, all_crowded = tallies.agg(*totals).first()
+    # Fewer than MOST_CROWDED_SHINGLES can each have more than this share, which bounds the broadcast.
     crowds = tallies.where(F.col("token").isNotNull()).groupBy("token").agg(F.sum("n").alias("n"))
-    crowds = crowds.orderBy(F.desc("n"), "token").limit(MOST_CROWDED_SHINGLES).toArrow().sort_by("token")
+    crowds = crowds.where(F.col("n") > all_crowded / MOST_CROWDED_SHINGLES).toArrow().sort_by("token")
     crowded = spark.sparkContext.broadcast((crowds["token"].to_numpy(), CROWDED + _commonness(crowds["n"].to_numpy())))
 
-    buckets = Buckets.holding(spark, sizes.agg(F.sum("n_shingles")).first()[0] or 0)
+    buckets = Buckets.holding(spark, all_shingles)
     by_shingle = buckets.send(texts, partial(_shingle_records, width, crowded))
     by_document = buckets.receive(by_shingle, partial(_keep_shared, buckets), PARCELS)
     return sizes, scratch_table(buckets.receive(by_document, partial(_entries, threshold), ENTRIES))

@@ -22,6 +22,7 @@ from txnrisk.errors import SettingError
 from txnrisk.llm.arrays import owners_of, ranges
 from txnrisk.llm.corpus import one_per_id
 from txnrisk.operators.ordering import top_per_group
+from txnrisk.operators.sampling import small_sample
 from txnrisk.session import shuffle_width
 from txnrisk.sources.scratch import checkpoint, scratch_table
 
@@ -97,7 +98,7 @@ class PivotIndex:
         squared_length = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
         count, dimensions, longest = usable.agg(F.count("*"), F.max(F.size("vector")), F.max(squared_length)).first()
         sphere = Sphere(dimensions or 1, math.sqrt(longest or 1), np.empty(0))
-        sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"]
+        sample = small_sample(usable, sample_size, "vec_id").toArrow()["vector"]
         pivot_count = min(math.ceil(math.sqrt(count) / 4), MOST_PIVOTS)
         sphere = sphere._replace(pivots=_cluster_centres(sphere.lifted(sphere.matrix(sample)), pivot_count))
 
