@@ -48,7 +48,9 @@ def best_scores(model, trie, text, n):
 @pytest.mark.parametrize("n", [1, 12])
 def test_the_n_best_are_distinct_have_the_top_scores_and_decode_to_the_text(spark, path, model, n):
     rng, trie = random.Random(n), PieceTrie(model)
-    texts = [*ODD_TEXTS, "a", "then " * 40, " " * 40 + "indented", prose(rng, 3000), *(prose(rng, k) for k in range(25))]
+    texts = [
+        *ODD_TEXTS, "a", "then " * 40, " " * 40 + "indented", prose(rng, 3000), *(prose(rng, k) for k in range(25))
+    ]
     docs = roughened(documents(spark, texts), "rank", "ids")
     ranked = by_document(decode_pieces(encode_n_best(docs.coalesce(1), path, n), path))
     assert len(ranked) == len(texts)
@@ -61,6 +63,11 @@ def test_the_n_best_are_distinct_have_the_top_scores_and_decode_to_the_text(spar
             assert set(row["ids"]) & set(model.byte_ids) or trie.scores[row["ids"]].sum() * SCORE_UNIT == row["score"]
 
 
+def test_verifying_shows_the_one_character_that_does_not_come_back(spark, path):
+    encoded = encode_n_best(documents(spark, ["a▁b", *ODD_TEXTS]), path, 2, verify=True)
+    assert {row["doc_id"] for row in encoded.collect() if not row["round_trip"]} == {0}
+
+
 def test_a_unigram_model_gives_the_librarys_own_n_best(spark, path, tmp_path):
     unigram = tmp_path / "unigram.model"
     unigram.write_bytes(read_tokenizer(path) + AS_UNIGRAM)

@@ -4,7 +4,7 @@ A forward Viterbi pass finds the best score up to each position. The next best p
 backward A* search, for which those scores are an exact estimate of what remains (Soong and Huang, 1991).
 """
 
-import heapq
+from bisect import insort
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import count
@@ -122,22 +122,28 @@ class Lattice:
         counts = list_sums(sizes, list_sums(on_path, self.nodes))
         return ids, counts, self.forward[self.last], np.minimum.reduceat(least_loss, self.first)
 
-    def ranked_paths(self, word: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Every path through one word, best first, as its loss against the best and its ids."""
+    def n_best(self, word: int, n: int) -> list[tuple[int, np.ndarray]]:
+        """Up to n paths through one word, best first, each as its loss against the best and its ids."""
         offsets, edges = self._edges_by_end
-        pushes = count()
+        paths, pushes = [], count()
         # A hypothesis runs from a node to the word's end, and its loss is that of its best completion.
         agenda = [(0, int(self.last[word]), next(pushes), None)]
-        while agenda:
-            loss, node, _, tail = heapq.heappop(agenda)
+        while agenda and len(paths) < n:
+            loss, node, _, tail = agenda.pop(0)
             if node == self.first[word]:
-                ids = []
-                while tail:
-                    piece, tail = tail
-                    ids.append(piece)
-                yield loss, np.array(ids, np.int32) if min(ids) >= 0 else self.trie.spell_out(np.array(ids))[0]
+                paths.append((loss, self._unrolled(tail)))
             for extra, start, piece in edges[offsets[node] : offsets[node + 1]].tolist():
-                heapq.heappush(agenda, (loss + extra, start, next(pushes), (piece, tail)))
+                insort(agenda, (loss + extra, start, next(pushes), (piece, tail)))
+            # The estimates are exact, so no hypothesis behind the n-th can ever get ahead.
+            del agenda[n:]
+        return paths
+
+    def _unrolled(self, tail: tuple | None) -> np.ndarray:
+        ids = []
+        while tail:
+            piece, tail = tail
+            ids.append(piece)
+        return np.array(ids, np.int32) if min(ids) >= 0 else self.trie.spell_out(np.array(ids))[0]
 
     @cached_property
     def _edges_by_end(self) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from txnrisk.llm.jaccard import near_duplicate_classes
 from txnrisk.llm.packing import pack_pieces, token_pieces
 from txnrisk.llm.quality import score_quality
 from txnrisk.llm.secret_scan import BASE_RULES, scan_secrets
-from txnrisk.llm.segmentation import decode_pieces, encode_n_best
+from txnrisk.llm.segmentation import encode_n_best
 from txnrisk.llm.substrings import remove_repeated_passages
 from txnrisk.llm.token_counts import count_tokens
 from txnrisk.llm.tokenizer_files import tokenizer_path
@@ -40,8 +40,8 @@ WITH whole AS (
     SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 )
-SELECT query.vec_id AS query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, other.vec_id)::INT AS rank,
-       other.vec_id, score
+SELECT query.vec_id AS query_id,
+       row_number() OVER (PARTITION BY query_id ORDER BY score DESC, other.vec_id)::INT AS rank, other.vec_id, score
 FROM whole query JOIN whole other ON query.vec_id <> other.vec_id,
      LATERAL (SELECT list_dot_product(query.vector, other.vector)::BIGINT AS score)
 WHERE query.vec_id % 50 = 0
@@ -80,12 +80,13 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JACCARD_CLASSES_SQL = f"""
 WITH RECURSIVE texts AS (
-    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^{BLANKS}]+') AS words
-    FROM documents
+    SELECT doc_id, regexp_extract_all(lowered, '[^{BLANKS}]+') AS words
+    FROM (SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS lowered FROM documents)
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))])
-    AS shingle FROM texts WHERE len(words) > 0
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM texts WHERE len(words) > 0
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
 links AS MATERIALIZED (
@@ -137,16 +138,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three likeliest SentencePiece encodings of each document, and whether each decodes to its text."""
-    model, digest = tokenizer_path(PIECE_MODEL), F.sha2(F.coalesce("text", F.lit("")), 256)
-    docs = DOCUMENTS.read(spark, data_dir).select("doc_id", "text", digest.alias("text_sha256"))
-    return decode_pieces(encode_n_best(docs, model, n_best=3), model).select(
-        "doc_id",
-        "rank",
-        "score",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        (digest == F.col("text_sha256")).alias("round_trip"),
-    )
+    docs = DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
+    encoded = encode_n_best(docs, tokenizer_path(PIECE_MODEL), n_best=3, verify=True)
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "rank", "score", n_tokens, "ids", "round_trip")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

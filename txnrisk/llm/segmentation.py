@@ -7,7 +7,7 @@ n - 1 words whose runner-up loses least, and only those words are searched furth
 
 import heapq
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk.errors import SettingError
-from txnrisk.llm.arrays import SLICE_BYTES, as_binary, as_lists, list_sums, offsets_of, slices_by, text_slices
-from txnrisk.llm.corpus import named, other_columns, texts_of
+from txnrisk.functions.columns import named
+from txnrisk.llm.arrays import as_binary, as_lists, list_sums, offsets_of, slices_by, text_slices
+from txnrisk.llm.corpus import other_columns, texts_of, well_formed_text
 from txnrisk.llm.lattice import NO_PATH, SCORE_UNIT, Lattice, PieceTrie
 from txnrisk.llm.tokenizer_files import SPACE_MARK, PieceModel, once_per_worker, read_tokenizer
 from txnrisk.llm.word_cache import WordCache
@@ -26,15 +27,17 @@ from txnrisk.llm.words import utf8
 
 # A lattice takes some 200 bytes for each of its characters.
 LATTICE_BYTES = 1 << 17
+IDS_AT_ONCE = 1 << 18
 
 
-def encode_n_best(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFrame:
+def encode_n_best(docs: DataFrame, model_path: str, n_best: int = 4, verify: bool = False) -> DataFrame:
     """A row for each of a text's `n_best` likeliest segmentations, or for all if it has fewer.
 
     Returns the input's columns but `text`, then `rank` from 1, the log probability `score`, and `ids`.
     Segmentations with equal scores come in a fixed order. Unknown characters are spelled as bytes, so
     every row decodes to the normalised text. For a unigram model these are SentencePiece's own n best.
     For a byte-pair model they are the likeliest by piece rank, and the first need not be what merging gives.
+    With `verify`, each row is decoded again in the same task, and `round_trip` tells whether that gave the text.
 
     A null or empty text has one segmentation, without ids, and one of any length is encoded whole. Rows
     without an id are left out, rows with one id count once, input columns named like a result are
@@ -42,23 +45,24 @@ def encode_n_best(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFram
     """
     if n_best < 1:
         raise SettingError(f"n_best must be at least 1, not {n_best}")
-    segmenter = once_per_worker(docs.sparkSession, _Segmenter, read_tokenizer(model_path))
+    content = read_tokenizer(model_path)
+    segmenter, speller = (once_per_worker(docs.sparkSession, build, content) for build in (_Segmenter, _Speller))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            owners, ranks, scores, ids = zip(*segmenter().n_best(batch["text"].to_pylist(), n_best))
-            yield pa.record_batch(
-                {
-                    "others": batch["others"].take(list(owners)),
-                    "rank": pa.array(ranks, pa.int32()),
-                    "score": np.array(scores) * SCORE_UNIT,
-                    "ids": as_lists(np.concatenate(ids), np.array(list(map(len, ids)))),
-                }
-            )
-
-    results = StructType.fromDDL("rank int, score double, ids array<int>")
-    rows = texts_of(docs, other_columns(docs, *results.names))
-    rows = rows.select("others", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+            owners, ranks, scores, ids = map(list, zip(*segmenter().n_best(batch["text"].to_pylist(), n_best)))
+            columns = {
+                "others": batch["others"].take(owners),
+                "rank": pa.array(ranks, pa.int32()),
+                "score": np.array(scores) * SCORE_UNIT,
+                "ids": as_lists(np.concatenate(ids), np.array(list(map(len, ids)))),
+            }
+            if verify:
+                columns["round_trip"] = pc.equal(speller().spell(columns["ids"]), batch["text"].take(owners))
+            yield pa.record_batch(columns)
+
+    results = StructType.fromDDL("rank int, score double, ids array<int>" + ", round_trip boolean" * verify)
+    rows = texts_of(docs, other_columns(docs, *results.names)).select("others", well_formed_text())
     return rows.mapInArrow(encode, StructType([rows.schema["others"], *results])).select("others.*", *results.names)
 
 
@@ -73,8 +77,7 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def spell(ids: pa.Array) -> pa.Array:
-        parts = slices_by(pa.record_batch({"ids": ids}), ids.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES // 8)
-        return pa.concat_arrays([speller().spell(part["ids"]) for part in parts])
+        return speller().spell(ids)
 
     text = F.make_valid_utf8(spell(F.col("ids")).cast("string"))
     return rows.select(*map(named, rows.drop("text").columns), text.alias("text"))
@@ -98,7 +101,7 @@ class _Segmenter:
         doubtful = [start + _least(losses[start:end], n - 1) for start, end in pairwise(bounds)]
         searched = words.take(np.concatenate(doubtful)).dictionary_encode()
         lattice = Lattice(self.trie, searched.dictionary.to_pylist())
-        paths = [list(islice(lattice.ranked_paths(word), n)) for word in range(len(searched.dictionary))]
+        paths = [lattice.n_best(word, n) for word in range(len(searched.dictionary))]
         paths_in_turn = (paths[word] for word in searched.indices.to_pylist())
 
         for text, places in enumerate(doubtful):
@@ -107,12 +110,14 @@ class _Segmenter:
                 between, done = ids[done : id_offsets[place]], id_offsets[place + 1]
                 longer = [(loss + more, [*parts, between, path]) for loss, parts in variants for more, path in options]
                 variants = heapq.nsmallest(n, longer, key=lambda variant: variant[0])
+            rest = ids[done : id_offsets[bounds[text + 1]]]
             for rank, (loss, parts) in enumerate(variants, 1):
-                yield text, rank, scores[text] - loss, np.concatenate([*parts, ids[done : id_offsets[bounds[text + 1]]]])
+                yield text, rank, scores[text] - loss, np.concatenate([*parts, rest])
 
     def _words(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """The words of the normalised texts, each with the spaces before it, and where each text's words start."""
-        data, offsets = utf8(pa.array([self.model.processor.normalize(text).replace(SPACE_MARK, " ") for text in texts]))
+        normalised = [self.model.processor.normalize(text).replace(SPACE_MARK, " ") for text in texts]
+        data, offsets = utf8(pa.array(normalised))
         is_space = data == ord(" ")
         opens = np.append(is_space, False) & ~np.append(True, is_space)
         opens[offsets] = True
@@ -151,6 +156,10 @@ class _Speller:
 
     def spell(self, lists: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells."""
+        parts = slices_by(pa.record_batch({"ids": lists}), lists.value_lengths().fill_null(0).to_numpy(), IDS_AT_ONCE)
+        return pa.concat_arrays([self._spell(part["ids"]) for part in parts])
+
+    def _spell(self, lists: pa.ListArray) -> pa.Array:
         counts = lists.value_lengths().fill_null(0).to_numpy()
         ids, bounds = lists.flatten().fill_null(-1).to_numpy(), offsets_of(counts)
         ids = np.where((ids >= 0) & (ids < self.size), ids, self.unknown).astype(np.int32)
