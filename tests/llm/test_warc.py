@@ -126,6 +126,18 @@ def test_a_load_lists_the_gaps_and_keeps_the_later_records(spark, tmp_path, repo
     assert f"2 gaps of {first['length'] + last['length']} bytes" in reports.text
 
 
+def test_a_large_archive_read_by_many_tasks_gives_what_one_reader_finds(spark, tmp_path):
+    rng, quoted = random.Random(1), format_record(FIELDS, b"quoted", compress=False)
+    parts = [format_record(FIELDS, block, compress) for block in (quoted * 3, BLOCKS[0]) for compress in (False, True)]
+    data = b"".join(rng.choices([*parts, parts[1][:50], bytes(20_000)], weights=[9, 9, 9, 9, 3, 1], k=300))
+    (tmp_path / "large.warc").write_bytes(data)
+    found = read_warc(
+        spark, str(tmp_path), largest_record=1000
+    ).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted((row["offset"], row["length"]) for row in found) == [each[:2] for each in salvaged(data, 1000)]
+    assert len({row["task"] for row in found}) > 5
+
+
 def test_an_empty_table_leaves_an_empty_folder(spark, tmp_path):
     assert write_warc(
         pages_table(spark, []), f"{tmp_path}/out"

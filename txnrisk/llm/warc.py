@@ -1,6 +1,6 @@
 """Writing web pages to WARC archives, and reading archives back even where they are damaged.
 
-Each task streams whole archives through `pyarrow.fs`, so they may lie in a shared folder, HDFS, S3 or GCS.
+Tasks stream the archives through `pyarrow.fs`, so they may lie in a shared folder, HDFS, S3 or GCS.
 """
 
 import logging
@@ -35,6 +35,9 @@ PAGE_ID_FIELD = "page-id"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 
+# One task reads as many bytes of an archive as so many of the largest records would take.
+RECORDS_PER_RANGE = 8
+
 CONTENTS = """archive string, offset bigint, length bigint, damage string, record_type string, record_id string,
     url string, refers_to string, fields map<string, string>, payload binary"""
 
@@ -82,13 +85,17 @@ def read_warc(spark: SparkSession, source: str, largest_record: int = 256 << 20)
 
     Archives may be plain or compressed record by record. A record is checked for its gzip checksum, header,
     length and block digest, and one that fails costs no later record. One of more than `largest_record`
-    bytes is a gap too. An empty file or folder gives no rows, and repeated records all come back.
+    bytes is a gap too. An archive of many times that size is read by several tasks.
+
+    An empty file or folder gives no rows, and repeated records all come back.
     """
     require_input(spark, source)
-    archives = spark.read.format("binaryFile").load(source).select("path")
+    archives = spark.read.format("binaryFile").load(source)
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(RECORDS_PER_RANGE * largest_record))
+    ranges = archives.where("length > 0").select("path", F.explode(starts).alias("start"))
     schema = StructType.fromDDL(CONTENTS)
     read = partial(_read_archives, to_arrow_schema(schema), largest_record)
-    return archives.mapInArrow(read, schema)
+    return ranges.repartitionByRange(max(ranges.count(), 1), "path", "start").mapInArrow(read, schema)
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
@@ -160,19 +167,28 @@ def _page_record(page: dict, folder: str, date: str, compress: bool) -> bytes:
 def _read_archives(
     schema: pa.Schema, largest_record: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for location in (location for batch in batches for location in batch["path"].to_pylist()):
-        store, path = _open_store(location)
+    for part in (part for batch in batches for part in batch.to_pylist()):
         rows, held = [], 0
-        with store.open_input_file(path) as archive:
-            for found in salvage(archive, largest_record):
-                rows.append({"archive": location, **_describe(found)})
-                held += found.length + len(rows[-1].get("payload", b""))
-                if held >= SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, held = [], 0
+        for found in _starting_in_range(part["path"], part["start"], largest_record):
+            rows.append({"archive": part["path"], **_describe(found)})
+            held += found.length + len(rows[-1].get("payload", b""))
+            if held >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _starting_in_range(location: str, start: int, largest_record: int) -> Iterator[Record | Gap]:
+    """Reading begins well before the range, so a record that is only quoted in a payload is not taken for one."""
+    store, path = _open_store(location)
+    with store.open_input_file(path) as archive:
+        for found in salvage(archive, largest_record, max(start - 2 * largest_record, 0)):
+            if found.offset >= start + RECORDS_PER_RANGE * largest_record:
+                return
+            if found.offset >= start:
+                yield found
+
+
 def _describe(found: Record | Gap) -> dict:
     if isinstance(found, Gap):
         return found._asdict()

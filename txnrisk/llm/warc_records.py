@@ -59,14 +59,14 @@ def format_record(fields: Mapping[str, str], block: bytes, compress: bool) -> by
     return zlib.compress(record, 3, GZIP_FRAMING) if compress else record
 
 
-def salvage(archive: pa.NativeFile, largest_record: int) -> Iterator[Record | Gap]:
-    """The records and gaps of a file, which together cover every byte of it.
+def salvage(archive: pa.NativeFile, largest_record: int, start: int = 0) -> Iterator[Record | Gap]:
+    """The records and gaps of a file, which together cover every byte of it from `start` on.
 
     After a failed check, the search for the next gzip member or version line starts one byte into the
     damaged record, since its stated length may be what is wrong.
     """
     read, size = _buffered(archive), archive.size()
-    position, gap = 0, None
+    position, gap = start, None
     while position < size:
         try:
             records = _records_at(read, position, largest_record)
