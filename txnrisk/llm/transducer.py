@@ -12,6 +12,7 @@ All states together would be too many, so each is compiled when a text first rea
 import math
 from collections import defaultdict
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -29,47 +30,54 @@ TABLE_BITS = 21
 MOST_TRANSITIONS = 1_000_000
 
 
+class Moment(NamedTuple):
+    """A piece between two of its merges: its outer parts, and the rank of the merge that comes next.
+
+    A merge waits for those before it, so neighbouring pieces take turns by the highest rank so far, the
+    left one first on a tie. On that clock, the moment lasts from `since` to `until`.
+    """
+
+    first: str
+    last: str
+    upcoming: float
+    since: float
+    until: float
+
+
 class PiecePairs:
-    """Which piece may follow which. Sets of pieces are bit masks over their sorted order."""
+    """Which piece may follow which: any, unless a merge across their border would come before their own."""
 
     def __init__(self, ranks: dict[str, float]):
-        histories = {piece: history for piece in {*ranks, *"".join(ranks)} if (history := _merges(piece, ranks))}
-        self.pieces = sorted(histories)
-        number = {piece: place for place, piece in enumerate(self.pieces)}
-        # Before each of a piece's merges: the rank of that merge, and the first and last part so far.
-        self.rank = np.full((len(number), max(map(len, number))), np.inf, np.float32)
-        self.first, self.last = np.zeros((2, *self.rank.shape), np.int32)
-        self.joins = defaultdict(dict)
-        for piece, place in number.items():
-            merge_ranks, firsts, lasts = zip(*histories[piece])
-            self.rank[place, : len(piece)] = merge_ranks
-            self.first[place, : len(piece)] = [number[part] for part in firsts]
-            self.last[place, : len(piece)] = [number[part] for part in lasts]
+        self.moments = {piece: moments for piece in {*ranks, *"".join(ranks)} if (moments := _moments(piece, ranks))}
+        self.pieces = sorted(self.moments)
+        self.joins, self.crossings, opened_by = defaultdict(list), {}, defaultdict(list)
+        for place, piece in enumerate(self.pieces):
+            for moment in self.moments[piece]:
+                opened_by[moment.first].append((moment.upcoming, moment.since, moment.until, place))
             for cut in range(1, len(piece)):
-                if piece[:cut] in number and piece[cut:] in number:
-                    self.joins[number[piece[:cut]]][number[piece[cut:]]] = ranks[piece]
+                if piece[cut:] in self.moments:
+                    self.joins[piece[:cut]].append((ranks[piece], piece[cut:]))
+        self.opened_by = {part: np.array(moments, np.float32) for part, moments in opened_by.items()}
 
     def followers(self, left: int) -> int:
-        """Replay the merges of `left` beside those of every piece, and strike out where one crosses over."""
-        across = np.full((len(self.pieces[left]), len(self.pieces)), np.inf, np.float32)
-        opens_a_join, allowed = np.zeros(len(self.pieces), bool), np.ones(len(self.pieces), bool)
-        for moment, ranks in enumerate(across):
-            joins = self.joins[self.last[left, moment]]
-            ranks[list(joins)] = list(joins.values())
-            opens_a_join[self.first[list(joins), 0]] = True
-
-        right = np.flatnonzero(opens_a_join[self.first[:, 0]])
-        left_done, right_done = np.zeros((2, len(right)), np.int64)
-        while len(right):
-            on_left, on_right = self.rank[left, left_done], self.rank[right, right_done]
-            crossing = across[left_done, self.first[right, right_done]]
-            # Of merges with equal rank, the leftmost goes first.
-            crosses, left_first = (crossing < on_left) & (crossing <= on_right), on_left <= on_right
-            allowed[right[crosses]] = False
-            going = ~crosses & (np.minimum(on_left, on_right) < np.inf)
-            right, left_done, right_done = right[going], (left_done + left_first)[going], (right_done + ~left_first)[going]
+        """The pieces that may follow one, as a bit mask over their sorted order."""
+        allowed = np.ones(len(self.pieces), bool)
+        for moment in self.moments[self.pieces[left]]:
+            crossings = self._crossings(moment.last)
+            _, since, until, right = crossings[:, : crossings[0].searchsorted(np.float32(moment.upcoming))]
+            allowed[right[(since < moment.until) & (moment.since <= until)].astype(np.intp)] = False
         return int.from_bytes(np.packbits(allowed, bitorder="little"), "little")
 
+    def _crossings(self, part: str) -> np.ndarray:
+        """The moments at which a piece would rather merge with `part` on its left, by that merge's rank."""
+        if part not in self.crossings:
+            found = [np.empty((0, 4), np.float32)]
+            for rank, right in sorted(self.joins[part]):
+                found.append(self.opened_by[right][rank <= self.opened_by[right][:, 0]])
+                found[-1][:, 0] = rank
+            self.crossings[part] = np.concatenate(found).T.copy()
+        return self.crossings[part]
+
 
 class CountingTransducer:
     """Steps many runs at once through the states that have been compiled, and compiles the missing."""
@@ -138,7 +146,8 @@ class CountingTransducer:
                 possible = possible >> places[0] - self.pieces_from[start][0] & (1 << len(places)) - 1
                 if possible & 1 and self.pairs.pieces[places[0]] == longer:
                     possible -= 1
-                    moves.append((self._guess_after(places[0]), 1 if longer in self.model.ids else len(longer.encode())))
+                    tokens = 1 if longer in self.model.ids else len(longer.encode())
+                    moves.append((self._guess_after(places[0]), tokens))
                 if possible:
                     moves.append((self.guesses.number((longer, possible)), 0))
         return self.moves[guess, symbol]
@@ -162,13 +171,13 @@ class _Numbering:
         return number
 
 
-def _merges(piece: str, ranks: dict[str, float]) -> list[tuple[float, str, str]] | None:
-    """Rank, first part and last part before each merge and at the end. None if merging never makes the piece."""
-    parts, history = list(piece), []
+def _moments(piece: str, ranks: dict[str, float]) -> list[Moment] | None:
+    """How merging makes a piece of its characters. None if it never does."""
+    parts, moments, clock = list(piece), [], -math.inf
     while len(parts) > 1:
-        rank, place = min((ranks.get(left + right, math.inf), place) for place, (left, right) in enumerate(pairwise(parts)))
+        rank, place = min((ranks.get("".join(pair), math.inf), place) for place, pair in enumerate(pairwise(parts)))
         if rank == math.inf:
             return None
-        history.append((rank, parts[0], parts[-1]))
+        moments.append(Moment(parts[0], parts[-1], rank, clock, clock := max(clock, rank)))
         parts[place : place + 2] = [parts[place] + parts[place + 1]]
-    return [*history, (math.inf, piece, piece)]
+    return [*moments, Moment(piece, piece, math.inf, clock, math.inf)]
