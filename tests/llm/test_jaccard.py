@@ -6,12 +6,15 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, roughened, words_of
 from txnrisk.errors import SettingError
 from txnrisk.llm import jaccard
 from txnrisk.llm.jaccard import count_links, drop_near_duplicates, near_duplicate_classes
+from txnrisk.llm.shingle_index import index_shingles
+from txnrisk.llm.shingle_tiles import Tile
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -90,6 +93,17 @@ def test_a_large_family_takes_a_tile_per_block_and_not_per_pair_of_blocks(spark,
     assert sum(tile_counts) == 100
 
 
+def test_each_further_order_removes_candidates(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.sample(string.ascii_lowercase, 10)) for _ in range(80)]
+    _, entries = index_shingles(documents(spark, texts), 1, Fraction(4, 5))
+    tile = Tile([row.asDict() | {"block": 0, "copies": 1} for row in entries.collect()])
+    everyone = np.arange(len(texts))
+    meeting = np.array([[prefix.overlaps(one, everyone) > 0 for one in everyone] for prefix in tile.prefixes])
+    after_one, after_two, after_three = np.logical_and.accumulate(meeting).sum(axis=(1, 2))
+    assert after_one > after_two > after_three
+
+
 def test_the_first_of_each_class_stays_with_all_its_columns(spark):
     docs = roughened(documents(spark, ["A b", None, "other", "a  B", None]), "component_id")
     kept = drop_near_duplicates(docs)

@@ -69,8 +69,9 @@ def test_packed_pieces(spark, tables, texts):
 
 
 def test_best_segmentations(spark, tables, texts):
-    rows = queries.best_segmentations(spark, tables).drop("ids").collect()
-    assert {row["doc_id"] for row in rows if row["rank"] == 1} == set(texts)
+    rows = queries.best_segmentations(spark, tables).collect()
+    expected = SentencePieceProcessor(tokenizer_path(queries.PIECE_MODEL)).encode(list(texts.values()))
+    assert {row["doc_id"]: row["ids"] for row in rows if row["rank"] == 1} == dict(zip(texts, expected))
     assert all(row["round_trip"] and row["rank"] <= 3 for row in rows)
 
 

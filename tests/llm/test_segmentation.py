@@ -2,6 +2,8 @@
 
 import random
 from collections import defaultdict
+from functools import cache
+from itertools import chain, pairwise
 
 import pyarrow as pa
 import pytest
@@ -35,18 +37,30 @@ def by_document(result):
     return ranked
 
 
+def merged(model, text):
+    parts = list(text)
+    while joins := [at for at, pair in enumerate(pairwise(parts)) if "".join(pair) in model.ids]:
+        at = max(joins, key=lambda at: model.processor.get_score(model.ids[parts[at] + parts[at + 1]]))
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
 def best_scores(model, trie, text, n):
-    text, best = model.processor.normalize(text or ""), [[0]]
+    """(deviations, score) of the n best paths, keeping n for every position and last piece."""
+    text, best = model.processor.normalize(text or ""), [{"": [(0, 0)]}]
+    deviates = cache(lambda left, right: merged(model, left + right) != [part for part in (left, right) if part])
     for end in range(1, len(text) + 1):
-        pieces = [(start, model.ids.get(text[start:end])) for start in range(max(end - 16, 0), end)]
-        steps = [(start, trie.scores[piece]) for start, piece in pieces if piece is not None]
-        steps += [(end - 1, trie.unknown_score)] * (text[end - 1] not in model.ids)
-        best.append(sorted((score + step for start, step in steps for score in best[start]), reverse=True)[:n])
-    return [score * SCORE_UNIT for score in best[-1]]
+        best.append({})
+        for piece in (text[start:end] for start in range(max(end - 16, 0), end)):
+            if piece in model.ids or len(piece) == 1:
+                score = trie.scores[model.ids[piece]] if piece in model.ids else trie.unknown_score
+                earlier = ((left, *path) for left, paths in best[end - len(piece)].items() for path in paths)
+                best[end][piece] = sorted((k + deviates(left, piece), cost - score) for left, k, cost in earlier)[:n]
+    return [(count, -cost * SCORE_UNIT) for count, cost in sorted(chain(*best[-1].values()))[:n]]
 
 
 @pytest.mark.parametrize("n", [1, 12])
-def test_the_n_best_are_distinct_have_the_top_scores_and_decode_to_the_text(spark, path, model, n):
+def test_the_n_best_start_with_the_librarys_encoding_and_all_decode_to_the_text(spark, path, model, n):
     rng, trie = random.Random(n), PieceTrie(model)
     texts = [
         *ODD_TEXTS, "a", "then " * 40, " " * 40 + "indented", prose(rng, 3000), *(prose(rng, k) for k in range(25))
@@ -56,7 +70,8 @@ def test_the_n_best_are_distinct_have_the_top_scores_and_decode_to_the_text(spar
     assert len(ranked) == len(texts)
     for doc_id, text in enumerate(texts):
         rows = ranked[doc_id]
-        assert [(row["rank"], row["score"]) for row in rows] == list(enumerate(best_scores(model, trie, text, n), 1))
+        assert rows[0]["ids"] == model.processor.encode(text or "") and rows[-1]["rank"] == len(rows)
+        assert [(row["deviations"], row["score"]) for row in rows] == best_scores(model, trie, text, n)
         assert len({tuple(row["ids"]) for row in rows}) == len(rows)
         for row in rows:
             assert row["text"] == model.processor.decode(row["ids"]) == (text or "") and row["dotted.name"] == "extra"

@@ -10,7 +10,7 @@ from txnrisk.sources.scratch import checkpoint
 def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked ids: `doc_id` and `component_id`, the least id that it is connected to.
 
-    The least id of a component gets no row. In each round a document takes its least neighbour as its
+    The least id of a component gets no row. In each pass a document takes its least neighbour as its
     parent and moves up to its grandparent, while its other links pass to the parents of their two ends.
     Chains therefore halve in length, and no step gathers the neighbours of one document.
     """

@@ -2,6 +2,10 @@
 
 A forward Viterbi pass finds the best score up to each position. The next best paths then come from a
 backward A* search, for which those scores are an exact estimate of what remains (Soong and Huang, 1991).
+
+A unigram model scores a path by its pieces' log probabilities. A byte-pair model has no probabilities, and
+one right path: that on which merging would leave each two neighbours as they are. There, every other pair
+of neighbours is a deviation that outweighs all else, and Zipf's law on the merge ranks decides the rest.
 """
 
 from bisect import insort
@@ -15,10 +19,12 @@ import pandas as pd
 from txnrisk.errors import ModelError
 from txnrisk.llm.arrays import equal_runs, list_sums, offsets_of, ranges
 from txnrisk.llm.tokenizer_files import SPACE_MARK, PieceModel
+from txnrisk.llm.transducer import PiecePairs
 
 # Scores are whole multiples of this, so that sums and ties are exact.
 SCORE_UNIT = 2.0**-20
-NO_PATH = 1 << 60
+DEVIATION = 1 << 52
+NO_PATH = 1 << 62
 
 # How far below the rarest piece SentencePiece scores a character that it has no piece for.
 UNKNOWN_PENALTY = 10
@@ -27,18 +33,38 @@ CHARACTER_BITS = 21
 WORD_END = (1 << CHARACTER_BITS) - 1
 
 
-class PieceTrie:
-    """The pieces of a model by their characters, with a log probability for each.
+class PairTable:
+    """A bit for each two pieces of a byte-pair model. A piece's row is filled in when it is first needed."""
+
+    def __init__(self, model: PieceModel):
+        self.pairs = PiecePairs(model.merge_ranks())
+        places = {piece: place for place, piece in enumerate(self.pairs.pieces)}
+        # Pieces that merging never makes share the last place, whose bits all stay clear.
+        self.place_of = np.full(model.processor.get_piece_size(), len(places))
+        self.place_of[list(model.ids.values())] = [places.get(piece, len(places)) for piece in model.ids]
+        self.bits = np.zeros((len(places) + 1, len(places) // 8 + 1), np.uint8)
+        self.row_of, self.rows = np.append(np.full(len(places), -1), 0), 1
+
+    def deviates(self, left_ids: np.ndarray, right_ids: np.ndarray) -> np.ndarray:
+        """Whether merging would not leave each pair. A negative id stands for something that never merges."""
+        left, right = (self.place_of.take(ids, mode="clip") for ids in (left_ids, right_ids))
+        for place in np.unique(left[self.row_of[left] < 0]):
+            followers = self.pairs.followers(place).to_bytes(self.bits.shape[1], "little")
+            self.bits[self.rows], self.row_of[place] = np.frombuffer(followers, np.uint8), self.rows
+            self.rows += 1
+        follows = self.bits[self.row_of[left], right >> 3] >> (right & 7) & 1 == 1
+        return (right_ids >= 0) & np.where(left_ids >= 0, ~follows, right == len(self.pairs.pieces))
 
-    A unigram model stores log probabilities. A byte-pair model only ranks its pieces, so they get the
-    probability that Zipf's law gives their rank.
-    """
+
+class PieceTrie:
+    """The pieces of a model by their characters, with their scores."""
 
     def __init__(self, model: PieceModel):
         if any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in model.ids):
             raise ModelError("the SentencePiece model has pieces that span several words")
         scores = np.array([model.processor.get_score(number) for number in model.ids.values()])
-        if not model.is_unigram:
+        self.pairs = None if model.is_unigram else PairTable(model)
+        if self.pairs:
             weights = 1 / pd.Series(scores).rank(ascending=False).to_numpy()
             scores = np.log(weights / weights.sum())
         self.scores = np.zeros(model.processor.get_piece_size(), np.int64)
@@ -84,19 +110,38 @@ class PieceTrie:
 
 
 class Lattice:
-    """The lattices of many words end to end. A node is a position, and an edge is a piece."""
+    """The lattices of many words end to end.
+
+    A node is a position together with the piece that ends there, so an edge, the next piece, knows its
+    neighbour. Each word has a single first and a single last node.
+    """
 
     def __init__(self, trie: PieceTrie, words: list[str]):
         self.trie = trie
-        self.nodes = np.array([len(word) + 1 for word in words], np.int64)
-        self.first, self.last = offsets_of(self.nodes)[:-1], np.cumsum(self.nodes) - 1
+        positions = np.array([len(word) + 1 for word in words], np.int64)
+        word_starts = offsets_of(positions)
         characters = np.frombuffer(" ".join([*words, ""]).encode("utf-32-le"), np.uint32).astype(np.int64)
-        characters[self.last] = WORD_END
-        self.starts, self.ends, self.ids = map(np.concatenate, zip(*trie.matches(characters)))
-        scores = np.where(self.ids >= 0, trie.scores.take(self.ids, mode="clip"), trie.unknown_score)
-
-        # All words advance together, one character at a time.
-        self.depths = ranges(0, self.nodes).astype(np.min_scalar_type(self.nodes.max(initial=0)))
+        characters[word_starts[1:] - 1] = WORD_END
+        openings = (word_starts[:-1], word_starts[:-1], np.full(len(words), -1))
+        starts, ends, ids = map(np.concatenate, zip(openings, *trie.matches(characters)))
+        by_end = np.argsort(ends, kind="stable")
+        starts, ends, ids = starts[by_end], ends[by_end], ids[by_end]
+
+        nodes_from = offsets_of(np.bincount(ends))
+        self.first, self.last = nodes_from[word_starts[:-1]], nodes_from[word_starts[1:]] - 1
+        self.nodes = self.last + 1 - self.first
+        arrivals = np.where(starts < ends, nodes_from[starts + 1] - nodes_from[starts], 0)
+        targets = np.where(characters[ends] == WORD_END, nodes_from[ends + 1] - 1, np.arange(len(ends)))
+        scores = np.where(ids >= 0, trie.scores.take(ids, mode="clip"), trie.unknown_score)
+        self.starts = ranges(nodes_from[starts], arrivals)
+        self.ends, self.ids, scores = (np.repeat(of_piece, arrivals) for of_piece in (targets, ids, scores))
+        if trie.pairs:
+            scores -= DEVIATION * trie.pairs.deviates(ids[self.starts], self.ids)
+        self.depths = ranges(0, positions)[ends].astype(np.min_scalar_type(positions.max(initial=0)))
+        self._run_forward(scores)
+
+    def _run_forward(self, scores: np.ndarray) -> None:
+        """Viterbi: all words advance together, one character at a time."""
         self.forward = np.where(self.depths == 0, 0, -NO_PATH)
         end_depths = self.depths[self.ends]
         by_depth = np.argsort(end_depths, kind="stable")

@@ -137,11 +137,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three likeliest SentencePiece encodings of each document, and whether each decodes to its text."""
+    """Each document's SentencePiece encoding and the two next best, and whether each decodes to its text."""
     docs = DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
     encoded = encode_n_best(docs, tokenizer_path(PIECE_MODEL), n_best=3, verify=True)
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return encoded.select("doc_id", "rank", "score", n_tokens, "ids", "round_trip")
+    return encoded.select("doc_id", "rank", "deviations", "score", n_tokens, "ids", "round_trip")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,23 +20,25 @@ from txnrisk.errors import SettingError
 from txnrisk.functions.columns import named
 from txnrisk.llm.arrays import as_binary, as_lists, list_sums, offsets_of, slices_by, text_slices
 from txnrisk.llm.corpus import other_columns, texts_of, well_formed_text
-from txnrisk.llm.lattice import NO_PATH, SCORE_UNIT, Lattice, PieceTrie
+from txnrisk.llm.lattice import DEVIATION, NO_PATH, SCORE_UNIT, Lattice, PieceTrie
 from txnrisk.llm.tokenizer_files import SPACE_MARK, PieceModel, once_per_worker, read_tokenizer
 from txnrisk.llm.word_cache import WordCache
 from txnrisk.llm.words import utf8
 
-# A lattice takes some 200 bytes for each of its characters.
-LATTICE_BYTES = 1 << 17
+# A lattice takes some 600 bytes for each of its characters.
+LATTICE_BYTES = 1 << 14
 IDS_AT_ONCE = 1 << 18
 
+SEGMENTATIONS = "rank int, deviations int, score double, ids array<int>"
+
 
 def encode_n_best(docs: DataFrame, model_path: str, n_best: int = 4, verify: bool = False) -> DataFrame:
-    """A row for each of a text's `n_best` likeliest segmentations, or for all if it has fewer.
+    """A row for each of a text's `n_best` best segmentations, or for all if it has fewer.
 
-    Returns the input's columns but `text`, then `rank` from 1, the log probability `score`, and `ids`.
-    Segmentations with equal scores come in a fixed order. Unknown characters are spelled as bytes, so
-    every row decodes to the normalised text. For a unigram model these are SentencePiece's own n best.
-    For a byte-pair model they are the likeliest by piece rank, and the first need not be what merging gives.
+    Returns the input's columns but `text`, then `rank` from 1, `deviations`, `score` and `ids`. Rank 1 is
+    SentencePiece's own encoding. The others follow by fewest deviations, the pairs of neighbouring pieces
+    that a byte-pair model's merges would not leave, and then by score, a log probability. Ties come in a
+    fixed order. Unknown characters are spelled as bytes, so every row decodes to the normalised text.
     With `verify`, each row is decoded again in the same task, and `round_trip` tells whether that gave the text.
 
     A null or empty text has one segmentation, without ids, and one of any length is encoded whole. Rows
@@ -51,17 +53,19 @@ def encode_n_best(docs: DataFrame, model_path: str, n_best: int = 4, verify: boo
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             owners, ranks, scores, ids = map(list, zip(*segmenter().n_best(batch["text"].to_pylist(), n_best)))
+            deviations, costs = np.divmod(-np.array(scores), DEVIATION)
             columns = {
                 "others": batch["others"].take(owners),
                 "rank": pa.array(ranks, pa.int32()),
-                "score": np.array(scores) * SCORE_UNIT,
+                "deviations": deviations.astype(np.int32),
+                "score": -costs * SCORE_UNIT,
                 "ids": as_lists(np.concatenate(ids), np.array(list(map(len, ids)))),
             }
             if verify:
                 columns["round_trip"] = pc.equal(speller().spell(columns["ids"]), batch["text"].take(owners))
             yield pa.record_batch(columns)
 
-    results = StructType.fromDDL("rank int, score double, ids array<int>" + ", round_trip boolean" * verify)
+    results = StructType.fromDDL(f"{SEGMENTATIONS}, round_trip boolean" if verify else SEGMENTATIONS)
     rows = texts_of(docs, other_columns(docs, *results.names)).select("others", well_formed_text())
     return rows.mapInArrow(encode, StructType([rows.schema["others"], *results])).select("others.*", *results.names)
 

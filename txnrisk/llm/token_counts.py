@@ -5,7 +5,6 @@ into chunks that are all run side by side. Each chunk yields a map from the stat
 to the state in which it is left and the tokens it emits, and a parallel scan composes these maps.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.errors import ModelError, SettingError
+from txnrisk.errors import SettingError
 from txnrisk.llm.arrays import offsets_of, text_slices
 from txnrisk.llm.corpus import texts_of, well_formed_text
 from txnrisk.llm.tokenizer_files import PieceModel, once_per_worker, read_tokenizer
@@ -35,7 +34,8 @@ def count_tokens(docs: DataFrame, model_path: str, chunk_chars: int = 256) -> Da
     if chunk_chars < 1:
         raise SettingError(f"chunk_chars must be at least 1, not {chunk_chars}")
     content = read_tokenizer(model_path)
-    _require_plain_merges(PieceModel.parse(content))
+    # An unsuitable model is refused here rather than in every task.
+    PieceModel.parse(content).merge_ranks()
     transducer = once_per_worker(docs.sparkSession, CountingTransducer, content)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,13 +48,6 @@ def count_tokens(docs: DataFrame, model_path: str, chunk_chars: int = 256) -> Da
     return sized.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 
-def _require_plain_merges(model: PieceModel) -> None:
-    # Merges are scored from -0.0 down, user-defined pieces with +0.0.
-    user_defined = any(math.copysign(1, model.processor.get_score(number)) > 0 for number in model.ids.values())
-    if model.is_unigram or user_defined:
-        raise ModelError("counting needs a byte-pair model without user-defined pieces")
-
-
 def _count(transducer: CountingTransducer, texts: list[str], chunk_chars: int) -> np.ndarray:
     transducer.limit_memory()
     symbols = [transducer.symbols(text) for text in texts]
@@ -99,7 +92,7 @@ def _state_maps(
 
 
 def _compose(tokens: np.ndarray, successors: np.ndarray) -> np.ndarray:
-    """The tokens from each entry to the end of its text. Each round doubles the chunks that a map spans."""
+    """The tokens from each entry to the end of its text. Each step doubles the chunks that a map spans."""
     while len(going := np.flatnonzero(successors >= 0)):
         tokens[going] += tokens[successors[going]]
         successors[going] = successors[successors[going]]

@@ -1,5 +1,6 @@
 """Getting tokenizer files to the executors, and keeping what is built from them there."""
 
+import math
 import os
 from collections.abc import Callable
 from pathlib import Path
@@ -71,3 +72,11 @@ class PieceModel(NamedTuple):
         except RuntimeError:
             return False
         return True
+
+    def merge_ranks(self) -> dict[str, float]:
+        """For each piece of a byte-pair model, a number by which lower ones are merged first."""
+        ranks = {piece: -self.processor.get_score(number) for piece, number in self.ids.items()}
+        # Merges are scored from -0.0 down, user-defined pieces with +0.0.
+        if self.is_unigram or any(math.copysign(1, rank) < 0 for rank in ranks.values()):
+            raise ModelError("a byte-pair model without user-defined pieces is needed")
+        return ranks

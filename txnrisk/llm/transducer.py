@@ -84,7 +84,7 @@ class CountingTransducer:
 
     def __init__(self, content: bytes):
         self.model = PieceModel.parse(content)
-        self.pairs = PiecePairs({piece: -self.model.processor.get_score(id_) for piece, id_ in self.model.ids.items()})
+        self.pairs = PiecePairs(self.model.merge_ranks())
         self.letters = [piece for piece in self.pairs.pieces if len(piece) == 1]
         self.symbol_of = np.searchsorted([0, 0x80, 0x800, 0x10000], np.arange(0x110000), "right").astype(np.int32)
         self.symbol_of[list(map(ord, self.letters))] = FIRST_LETTER + np.arange(len(self.letters))

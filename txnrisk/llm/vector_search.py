@@ -155,10 +155,10 @@ def _chord(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
-def _cluster_centres(points: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
+def _cluster_centres(points: np.ndarray, count: int, passes: int = 8) -> np.ndarray:
     """Spherical k-means, started from the first of the randomly ordered points."""
     centres = points[:count].copy()
-    for _ in range(rounds if len(centres) else 0):
+    for _ in range(passes if len(centres) else 0):
         sums = centres / 2
         np.add.at(sums, (points @ centres.T).argmax(1), points)
         centres = sums / _lengths(sums)[:, None]
