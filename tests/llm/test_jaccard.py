@@ -73,6 +73,15 @@ def test_rough_rows_small_blocks_and_shuffled_joins_change_nothing(spark, texts,
     assert sorted(near_duplicate_classes(docs, 4, 0.85, block_shingles=500).collect()) == brute_force(texts, 4, 0.85)
 
 
+def test_twins_find_each_other_in_a_large_family_just_below_the_threshold(spark):
+    rng = random.Random(3)
+    original = prose(rng, 400)
+    cousins = [edited(rng, original, 2) for _ in range(200)]
+    texts = [edited(rng, cousin, rng.choice([4, 4, 4, 4, 9])) for cousin in cousins * 2]
+    classes = near_duplicate_classes(documents(spark, texts), 4, 0.85, block_shingles=8000)
+    assert sorted(classes.collect()) == brute_force(texts, 4, 0.85)
+
+
 def test_link_counts_are_those_of_comparing_every_pair(spark, texts):
     ends = Counter(end for link in all_links(texts, 4, 0.8) for end in link)
     counted = count_links(roughened(documents(spark, texts), "n_links"), 4, 0.8, block_shingles=2000)

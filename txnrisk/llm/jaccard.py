@@ -4,7 +4,7 @@ The join filters by several global orders (Rong et al., "Efficient and scalable
 similarity join", 2013). The prefixes of the first order bring candidates together, and a candidate is
 verified only if its prefixes under all the other orders meet as well.
 
-No pairs of documents are shuffled. Documents that look alike are put in blocks of bounded size, and a
+No candidate pairs are shuffled. Documents that look alike are put in blocks of bounded size, and a
 task compares two blocks, a tile, at a time. Pairs that are already connected are skipped, within a tile
 and between tiles, so a family of n near copies costs about n comparisons and no class is ever split.
 """
@@ -31,6 +31,9 @@ BLOCK_SHINGLES = 1 << 15
 # How many blocks of a family share one parent.
 FAN_IN = 16
 
+# Stands for the class of documents that cannot link with each other. No class has this least id.
+LONERS = 2**63 - 1
+
 
 def near_duplicate_classes(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
@@ -70,7 +73,7 @@ def count_links(
     entries, copies = _set_copies_aside(entries)
     unsettled = _choose_families(entries).withColumn("known_class", F.lit(None).cast("bigint"))
     members = _deal_into_blocks(unsettled, block_shingles)
-    tiles = _disputed_tiles(members, entries, ratio).union(members.select("block", "block"))
+    tiles = _disputed_tiles(members, entries, ratio)
     found = _compare_tiles(tiles, members, entries, partial(link_counts, ratio), "n_links")
 
     own_copies = entries.select("doc_id", F.col("copies") - 1)
@@ -93,7 +96,7 @@ def _classes(texts: DataFrame, shingle_words: int, threshold: float, block_shing
     known = connected_components(links_in(members.select("block", "parent_block"), members))
 
     # Whatever may still link across the classes found so far is then compared in full.
-    members = _deal_into_blocks(_grouped_by_class(families, known), block_shingles)
+    members = _deal_into_blocks(_grouped_by_class(families, known, ratio), block_shingles)
     further = links_in(_disputed_tiles(members, entries, ratio), members)
     classes = sizes.join(connected_components(known.union(further).union(copies)), "doc_id", "left")
     return classes.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -116,7 +119,7 @@ def _set_copies_aside(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _choose_families(entries: DataFrame) -> DataFrame:
-    """`doc_id`, `size` and `family` of the documents whose prefix meets another.
+    """`doc_id`, `size`, `own` and `family` of the documents whose prefix meets another.
 
     A token is led by its holder with the fewest own shingles, the likeliest original. A document joins
     the family of whoever leads most of its prefix.
@@ -124,16 +127,24 @@ def _choose_families(entries: DataFrame) -> DataFrame:
     postings = entries.select("doc_id", "size", "own", F.explode("prefix").alias("token"))
     leader = F.min(F.struct("own", "doc_id"))["doc_id"]
     leaders = postings.groupBy("token").agg(leader.alias("family"), F.count("*").alias("n")).where("n > 1").drop("n")
-    votes = Lookup.of(leaders, ["token"]).join(postings).groupBy("doc_id", "size", "family").count()
+    votes = Lookup.of(leaders, ["token"]).join(postings).groupBy("doc_id", "size", "own", "family").count()
     winner = F.max(F.struct("count", "family"))["family"]
-    return checkpoint(votes.groupBy("doc_id", "size").agg(winner.alias("family")))
+    return checkpoint(votes.groupBy("doc_id", "size", "own").agg(winner.alias("family")))
+
 
+def _grouped_by_class(families: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add `known_class`, within which nothing is left to compare, and let no family mix classes.
 
-def _grouped_by_class(families: DataFrame, classes: DataFrame) -> DataFrame:
-    """Add `known_class`, null for an unlinked document, and make each class a family of its own."""
-    linked = classes.union(classes.select("component_id", "component_id").distinct()).toDF("doc_id", "known_class")
-    family = F.xxhash64(F.isnull("known_class"), F.coalesce("known_class", "family"))
-    return checkpoint(families.join(linked, "doc_id", "left").withColumn("family", family))
+    An unlinked document has none, unless it has too many own shingles to link with one that is as large.
+    The smaller of two such loners always falls short, so they count as a class.
+    """
+    linked = classes.union(classes.select("component_id", "component_id").distinct())
+    most_own = (1 - threshold) / (1 + threshold)
+    is_loner = F.col("own") * most_own.denominator > F.col("size") * most_own.numerator
+    known_class = F.coalesce("component_id", F.when(is_loner, LONERS))
+    family = F.when(F.isnotnull("component_id"), F.xxhash64("component_id")).otherwise(F.xxhash64("family", is_loner))
+    placed = families.join(linked, "doc_id", "left")
+    return checkpoint(placed.withColumns({"known_class": known_class, "family": family}))
 
 
 def _deal_into_blocks(families: DataFrame, block_shingles: int) -> DataFrame:
@@ -145,7 +156,10 @@ def _deal_into_blocks(families: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _disputed_tiles(members: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs of blocks, other than of one known class, that share a prefix token and have fitting sizes."""
+    """All pairs of blocks, other than of one known class, that share a prefix token and have fitting sizes.
+
+    A block without a known class is paired with itself as well.
+    """
     postings = entries.select("doc_id", "prefix").join(members, "doc_id").withColumn("token", F.explode("prefix"))
     holders = postings.groupBy("token", "block", "known_class")
     holders = scratch_table(holders.agg(F.min("size").alias("least"), F.max("size").alias("most")))
@@ -165,7 +179,8 @@ def _disputed_tiles(members: DataFrame, entries: DataFrame, threshold: Fraction)
         F.col("other_most") * threshold.denominator >= F.col("least") * threshold.numerator,
     ]
     others = rivals.toDF(*(f"other_{name}" for name in rivals.columns))
-    return outsiders.join(others, may_link).select("block", "other_block")
+    with_itself = members.where(F.isnull("known_class")).select("block", "block")
+    return outsiders.join(others, may_link).select("block", "other_block").union(with_itself)
 
 
 def _compare_tiles(
