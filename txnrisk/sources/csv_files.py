@@ -12,6 +12,7 @@ from txnrisk.operators.ordering import with_position
 from txnrisk.schema import FEATURES, FIELD_TYPES, FIELDS
 from txnrisk.session import session_settings
 from txnrisk.sources.files import HOWEVER_OLD, require_input
+from txnrisk.sources.scratch import scratch_table
 
 DIALECT = {
     # RFC 4180: a quote inside a quoted cell is doubled, and a backslash is an ordinary character.
@@ -118,11 +119,12 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 def _numbered(scan: DataFrame) -> DataFrame:
     """Add `file_path`, `file_size` and `line_no`, each row's place in its file, to a scan of text files.
 
-    A first pass counts the rows in each piece of each file, so a large file is numbered by many tasks
-    and no row is shuffled.
+    Each piece of a file is numbered by the task that reads it, and no row is shuffled. The text is read just
+    once and stored, because a second scan would cut other pieces if executors had come or gone.
     """
     piece = ["file_path", "file_block_start"]
-    rows = scan.select("*", *(f"_metadata.{name}" for name in (*piece, "file_size")), place_in_task().alias("place"))
+    origin = (f"_metadata.{name}" for name in (*piece, "file_size"))
+    rows = scratch_table(scan.select("*", *origin, place_in_task().alias("place")))
     pieces = rows.groupBy(piece).agg(F.count("*").alias("rows"), F.max("place").alias("last_place"))
     so_far = F.sum("rows").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     shifts = Lookup.of(pieces.select(*piece, (so_far - F.col("last_place")).alias("shift")), piece)
