@@ -8,6 +8,9 @@ from txnrisk.operators.lookup import BROADCAST_LIMIT_SETTING
 from txnrisk.session import build_session, session_settings
 from txnrisk.sources import files
 
+# On inputs this small, the optimising compiler costs more than it saves.
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,7 +19,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             # Half an hour off UTC, so that any reliance on the session's zone shows.
