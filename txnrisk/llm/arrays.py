@@ -13,8 +13,16 @@ SLICE_BYTES = 4 << 20
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows so that each holds about `size` bytes of `text`, or one longer text."""
+    release_freed_memory()
     for batch in batches:
         yield from slices_by(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), size)
+    release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Python workers outlive their tasks, and would otherwise stay as large as their largest task made them."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def slices_by(batch: pa.RecordBatch, weights: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:

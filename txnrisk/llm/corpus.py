@@ -8,11 +8,15 @@
 - An empty table gives an empty result with the usual columns.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import named
+from txnrisk.llm.arrays import SLICE_BYTES
 from txnrisk.operators.lookup import Lookup
+from txnrisk.session import session_settings
 from txnrisk.sources.data_folder import StandardTable
 
 DOCUMENTS = StandardTable("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
@@ -55,3 +59,8 @@ def other_columns(docs: DataFrame, *results: str) -> Column:
 def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Rows of `others` and `text` with the columns of `docs` again, in their order."""
     return rows.select("others.*", "text").select(*map(named, docs.columns))
+
+
+def small_batches(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within this block, Spark hands texts to Python a slice at a time, rather than up to 64 MiB at once."""
+    return session_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from txnrisk.errors import SettingError
 from txnrisk.functions.columns import named
 from txnrisk.llm.arrays import as_binary, as_lists, list_sums, owners_of, ranges, text_slices
-from txnrisk.llm.corpus import texts_of, well_formed_text
+from txnrisk.llm.corpus import small_batches, texts_of, well_formed_text
 from txnrisk.llm.tokenizer_files import once_per_worker, read_tokenizer
 from txnrisk.llm.word_cache import WordCache
 from txnrisk.sources.scratch import scratch_table
@@ -74,7 +74,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_size: int = 50_00
     """
     columns = pieces.drop("sequence_id", "offset").columns
     row_number = F.monotonically_increasing_id().alias("row")
-    stored = scratch_table(pieces.select(row_number, F.struct(*map(named, columns)).alias("given")))
+    with small_batches(pieces):
+        stored = scratch_table(pieces.select(row_number, F.struct(*map(named, columns)).alias("given")))
     sizes = stored.select("row", "given.length", F.xxhash64("given.doc_id", "given.piece").alias("draw"))
     count, fitting = sizes.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if fitting < count:

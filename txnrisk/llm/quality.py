@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.corpus import other_columns, restored, texts_of
+from txnrisk.llm.corpus import other_columns, restored, small_batches, texts_of
 from txnrisk.llm.text_shape import with_shape
 from txnrisk.operators.lookup import Lookup
 from txnrisk.operators.sampling import small_sample
@@ -111,7 +111,9 @@ def _site_columns(host: Column, path: Column) -> tuple[Column, Column]:
 def _score(texts: DataFrame, labels: DataFrame, threshold: float, training_size: int) -> DataFrame:
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id")
     known = known.agg(F.avg((F.col("quality").cast("double") > 0).cast("int")).alias("label"))
-    shapes = scratch_table(texts.mapInArrow(with_shape, f"{SITE}, shape array<float>").join(known, "doc_id", "left"))
+    shapes = texts.mapInArrow(with_shape, f"{SITE}, shape array<float>")
+    with small_batches(texts):
+        shapes = scratch_table(shapes.join(known, "doc_id", "left"))
     sample = small_sample(shapes.dropna(subset="label"), training_size, "doc_id").select("shape", "label").toArrow()
     classifier = TextClassifier.fit(_matrix(sample["shape"].combine_chunks()), sample["label"].to_numpy())
 

@@ -28,6 +28,7 @@ from txnrisk.llm.arrays import (
     ranges,
     text_slices,
 )
+from txnrisk.llm.corpus import small_batches
 from txnrisk.llm.parcels import PARCELS, Buckets
 from txnrisk.llm.words import split_words, window_hashes, word_hashes
 from txnrisk.sources.scratch import scratch_table
@@ -54,7 +55,8 @@ def index_shingles(texts: DataFrame, width: int, threshold: Fraction) -> tuple[D
     the first order. `set_id` is a 128-bit hash of the tokens.
     """
     spark = texts.sparkSession
-    tallies = scratch_table(texts.mapInArrow(partial(_tally, width), "doc_id bigint, token bigint, n bigint"))
+    with small_batches(texts):
+        tallies = scratch_table(texts.mapInArrow(partial(_tally, width), "doc_id bigint, token bigint, n bigint"))
     sizes = tallies.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("n").alias("n_shingles"))
     totals = (F.zeroifnull(F.sum(F.when(F.isnotnull(kind), F.col("n")))) for kind in ("doc_id", "token"))
     all_shingles, all_crowded = tallies.agg(*totals).first()
@@ -66,7 +68,8 @@ def index_shingles(texts: DataFrame, width: int, threshold: Fraction) -> tuple[D
     buckets = Buckets.holding(spark, all_shingles)
     by_shingle = buckets.send(texts, partial(_shingle_records, width, crowded))
     by_document = buckets.receive(by_shingle, partial(_keep_shared, buckets), PARCELS)
-    return sizes, scratch_table(buckets.receive(by_document, partial(_entries, threshold), ENTRIES))
+    with small_batches(texts):
+        return sizes, scratch_table(buckets.receive(by_document, partial(_entries, threshold), ENTRIES))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

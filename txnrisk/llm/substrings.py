@@ -29,7 +29,7 @@ from txnrisk.llm.arrays import (
     ranges,
     text_slices,
 )
-from txnrisk.llm.corpus import other_columns, restored, texts_of
+from txnrisk.llm.corpus import other_columns, restored, small_batches, texts_of
 from txnrisk.llm.parcels import PARCELS, Buckets
 from txnrisk.llm.words import split_words, window_hashes, word_hashes
 from txnrisk.operators.lookup import Lookup
@@ -96,7 +96,8 @@ def _around_repeats(texts: DataFrame, records_of: Callable, records: int, before
     """Per document, the merged word ranges around the positions whose hash occurs twice in the corpus."""
     buckets = Buckets.holding(texts.sparkSession, records)
     by_document = buckets.receive(buckets.send(texts, records_of), partial(_keep_repeated, buckets), PARCELS)
-    return Lookup.of(buckets.receive(by_document, partial(_merge_into_spans, before, after), SPANS), ["doc_id"])
+    with small_batches(texts):
+        return Lookup.of(buckets.receive(by_document, partial(_merge_into_spans, before, after), SPANS), ["doc_id"])
 
 
 def _anchors(window: int, period: int, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
