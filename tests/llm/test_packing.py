@@ -9,7 +9,6 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, roughened, table
-from txnrisk.errors import SettingError
 from txnrisk.llm.packing import assemble_sequences, pack_pieces, place_by_sum_of_squares, token_pieces
 from txnrisk.llm.queries import WORD_TOKENIZER
 from txnrisk.llm.tokenizer_files import tokenizer_path
@@ -83,9 +82,9 @@ def test_assembled_sequences_hold_each_piece_at_its_offset(spark):
         assert len(sequence["ids"]) == 4 * sum(sequence["lengths"])
 
 
-def test_pieces_that_cannot_fit_are_refused(spark):
-    with pytest.raises(SettingError, match="3 pieces"):
-        pack_pieces(table(spark, doc_id=range(4), piece=[0] * 4, length=[8, 9, 0, None]), 8)
+def test_pieces_that_cannot_fit_get_no_place(spark):
+    packed = pack_pieces(table(spark, doc_id=range(4), piece=[0] * 4, length=[8, 9, 0, None]), 8)
+    assert [row[-2:] for row in packed.orderBy("doc_id").collect()] == [(0, 0), *[(None, None)] * 3]
 
 
 def test_an_empty_table_needs_no_sequence(spark):

@@ -69,22 +69,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_size: int = 50_00
     a loss of a sequence or two each. Of equally good places the tightest is taken. Only lengths are
     gathered; all other columns are joined on again.
 
-    Every row is placed, repeated ones too. A `length` that is null, below 1 or above the capacity is an
-    error. Input columns named like a result are replaced, and an empty table gives no rows.
+    Every row is placed, repeated ones too, unless its `length` is null, below 1 or above the capacity: then
+    both results are null. Input columns named like a result are replaced, and an empty table gives no rows.
     """
     columns = pieces.drop("sequence_id", "offset").columns
     row_number = F.monotonically_increasing_id().alias("row")
     with small_batches(pieces):
         stored = scratch_table(pieces.select(row_number, F.struct(*map(named, columns)).alias("given")))
     sizes = stored.select("row", "given.length", F.xxhash64("given.doc_id", "given.piece").alias("draw"))
-    count, fitting = sizes.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
-    if fitting < count:
-        raise SettingError(f"{count - fitting} pieces have no length from 1 to {capacity}")
+    sizes = sizes.where(F.col("length").between(1, capacity))
 
-    shards = max(1, math.ceil(count / shard_size))
+    shards = max(1, math.ceil(sizes.count() / shard_size))
     dealt = sizes.withColumn("shard", F.pmod("draw", shards)).groupBy("shard")
     placements = dealt.applyInArrow(lambda shard: _pack_shard(shard, shards, capacity), PLACEMENTS)
-    return stored.join(placements, "row").select("given.*", "sequence_id", "offset")
+    return stored.join(placements, "row", "left").select("given.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
