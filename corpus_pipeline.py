@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last
-return the columns that they were given. Null texts, repeated rows, extra columns and empty tables are
-treated as `txnrisk.llm.corpus` describes.
+return the columns that they were given. In every stage a null text counts as empty, a long one is taken
+whole, ties go to the least id, a row without an id is left out, rows with one id count once, and an empty
+table gives an empty one. Extra columns of any name are passed on, up to the last stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
