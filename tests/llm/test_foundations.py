@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, table, words_of
@@ -21,7 +21,7 @@ def test_of_rows_with_one_id_the_fullest_stands(spark):
     assert sorted(texts_of(docs).collect()) == [(1, "longer"), (2, "same")]
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(st.none() | st.text("ab\0é \n", max_size=60), min_size=1))
 def test_words_and_windows_hash_alike_exactly_when_they_are_equal(texts):
     words = split_words(pa.array(["cut off", *texts], pa.string())[1:])

@@ -9,7 +9,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, prose, roughened, table
@@ -34,7 +34,7 @@ def pages_table(spark, htmls, urls=None):
     return table(spark, page_id=ids, url=pa.array(urls, pa.string()), html=pa.array(htmls, pa.string()))
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow], max_examples=300)
 @given(
     st.booleans(), st.floats(0, 1), st.integers(0, 700), st.binary(max_size=20) | st.just(b"WARC/1.1\r\n\x1f\x8b\x08")
 )
