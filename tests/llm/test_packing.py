@@ -76,9 +76,8 @@ def test_assembled_sequences_hold_each_piece_at_its_offset(spark):
     sequences = {row["sequence_id"]: row for row in assemble_sequences(packed).collect()}
     for piece in packed.collect():
         sequence = sequences[piece["sequence_id"]]
-        assert sequence["ids"][
-            4 * piece["offset"] :
-        ].startswith(piece["ids"]) and piece["doc_id"] in sequence["doc_ids"]
+        assert sequence["ids"].startswith(piece["ids"], 4 * piece["offset"])
+        assert piece["doc_id"] in sequence["doc_ids"]
         assert len(sequence["ids"]) == 4 * sum(sequence["lengths"])
 
 
@@ -87,5 +86,18 @@ def test_pieces_that_cannot_fit_get_no_place(spark):
     assert [row[-2:] for row in packed.orderBy("doc_id").collect()] == [(0, 0), *[(None, None)] * 3]
 
 
+def test_pieces_without_a_place_join_no_sequence(spark):
+    pieces = table(spark, doc_id=range(3), piece=[0] * 3, length=[2, 3, 4], ids=[bytes(8), bytes(12), bytes(16)])
+    assert assemble_sequences(pack_pieces(pieces, 2)).collect() == [(0, bytes(8), [0], [2])]
+
+
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_rows_with_one_id_are_spread_over_the_shards(spark, shared_id):
+    pieces = table(spark, doc_id=[*range(100, 2100), *[shared_id] * 1000], piece=[0] * 3000, length=[4] * 3000)
+    rows = pack_pieces(pieces, 8, shard_size=100).collect()
+    assert len(rows) == 3000 and assert_packed(rows, 8) <= 1515
+    assert max(Counter(row["sequence_id"] % 30 for row in rows).values()) <= 200
+
+
 def test_an_empty_table_needs_no_sequence(spark):
     assert pack_pieces(token_pieces(documents(spark, []), tokenizer_path(WORD_TOKENIZER), 1)).collect() == []

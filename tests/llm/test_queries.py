@@ -59,9 +59,8 @@ def test_token_counts(spark, tables, texts):
 
 
 def test_packed_pieces(spark, tables, texts):
-    tokenizer, rows = Tokenizer.from_file(
-        tokenizer_path(queries.WORD_TOKENIZER)
-    ), queries.packed_pieces(spark, tables).collect()
+    tokenizer = Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER))
+    rows = queries.packed_pieces(spark, tables).collect()
     ids = {doc_id: np.array([*tokenizer.encode(text).ids, 1], "<u4") for doc_id, text in texts.items()}
     expected = [(n, at, zlib.crc32(own[at : at + 4096])) for n, own in ids.items() for at in range(0, len(own), 4096)]
     assert sorted((row["doc_id"], row["start"], row["ids_crc32"]) for row in rows) == sorted(expected)

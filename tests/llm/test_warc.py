@@ -142,3 +142,23 @@ def test_an_empty_table_leaves_an_empty_folder(spark, tmp_path):
     assert write_warc(
         pages_table(spark, []), f"{tmp_path}/out"
     ).collect() == read_warc(spark, f"{tmp_path}/out").collect() == []
+
+
+# These responses are made up for the test.
+@pytest.mark.parametrize(
+    ("after_status", "payload"),
+    [
+        (b"\r\nTransfer-Encoding: chunked\r\n\r\n3\r\n<p>\r\nA;x=1\r\nten\r\nbytes\r\n0\r\n\r\n", b"<p>ten\r\nbytes"),
+        (b"\r\ntransfer-encoding: Chunked\r\nAge: 1\r\n\r\n1\r\na\r\n0\r\nExpires: 0\r\n\r\n", b"a"),
+        (b"\r\nTransfer-Encoding: chunked\r\n\r\n<p>stored decoded", b"<p>stored decoded"),
+        (b"\r\nTransfer-Encoding: chunked\r\n\r\nff\r\ncut off", b"ff\r\ncut off"),
+        (b"\r\nX-Old-Transfer-Encoding: chunked\r\n\r\n0\r\n\r\n", b"0\r\n\r\n"),
+        (b"\nServer: old\n\nfirst\r\n\r\nsecond", b"first\r\n\r\nsecond"),
+        (b"\r\n\r\n\n\nleading lines", b"\n\nleading lines"),
+        (b"\r\nServer: no body", b""),
+    ],
+)
+def test_the_payload_is_the_body_however_the_server_framed_it(after_status, payload):
+    fields = {"WARC-Type": "response", "WARC-Record-ID": "<a>", "WARC-Date": "2024", "Content-Type": "application/http"}
+    archive = format_record(fields, b"HTTP/1.1 200 OK" + after_status, compress=False)
+    assert [record.payload for record in salvage(pa.BufferReader(archive), 1000)] == [payload]

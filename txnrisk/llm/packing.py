@@ -22,6 +22,7 @@ from txnrisk.llm.arrays import as_binary, as_lists, list_sums, owners_of, ranges
 from txnrisk.llm.corpus import small_batches, texts_of, well_formed_text
 from txnrisk.llm.tokenizer_files import once_per_worker, read_tokenizer
 from txnrisk.llm.word_cache import WordCache
+from txnrisk.operators.lookup import Lookup
 from txnrisk.sources.scratch import scratch_table
 
 WORDS_PER_CALL = 1000
@@ -72,6 +73,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_size: int = 50_00
     Every row is placed, repeated ones too, unless its `length` is null, below 1 or above the capacity: then
     both results are null. Input columns named like a result are replaced, and an empty table gives no rows.
     """
+    if capacity < 1 or shard_size < 1:
+        raise SettingError(f"capacity and shard_size must be at least 1, not {capacity} and {shard_size}")
     columns = pieces.drop("sequence_id", "offset").columns
     row_number = F.monotonically_increasing_id().alias("row")
     with small_batches(pieces):
@@ -80,15 +83,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_size: int = 50_00
     sizes = sizes.where(F.col("length").between(1, capacity))
 
     shards = max(1, math.ceil(sizes.count() / shard_size))
-    dealt = sizes.withColumn("shard", F.pmod("draw", shards)).groupBy("shard")
+    dealt = _deal_into_shards(sizes, shards, shard_size).groupBy("shard")
     placements = dealt.applyInArrow(lambda shard: _pack_shard(shard, shards, capacity), PLACEMENTS)
     return stored.join(placements, "row", "left").select("given.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per `sequence_id`: the `ids` of its pieces end to end, and their `doc_ids` and `lengths` for masking."""
+    """Per `sequence_id`: the `ids` of its pieces end to end, and their `doc_ids` and `lengths` for masking.
+
+    Pieces that `pack_pieces` could not place belong to no sequence.
+    """
+    placed = packed.where(F.col("sequence_id").isNotNull())
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    return packed.groupBy("sequence_id").agg(in_order.alias("pieces")).select(
+    return placed.groupBy("sequence_id").agg(in_order.alias("pieces")).select(
         "sequence_id",
         F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
@@ -115,6 +122,14 @@ def place_by_sum_of_squares(lengths: list[int], capacity: int) -> Iterator[tuple
         yield with_gap[left][-1], capacity - gap
 
 
+def _deal_into_shards(sizes: DataFrame, shards: int, shard_size: int) -> DataFrame:
+    """Add `shard`, by `draw`. A shard that many rows with one draw overfill is dealt out again by row number."""
+    dealt = sizes.withColumn("shard", F.pmod("draw", shards))
+    overfull = Lookup.of(dealt.groupBy("shard").count().where(F.col("count") > 2 * shard_size), ["shard"])
+    shard = F.when(F.isnull("count"), F.col("shard")).otherwise(F.pmod(F.xxhash64("row"), shards))
+    return overfull.join(dealt, "left").withColumn("shard", shard).drop("count")
+
+
 def _pack_shard(shard: pa.Table, shards: int, capacity: int) -> pa.Table:
     """Pack in random order, which suits the rule best, and then once more whatever did not come out full.
 

@@ -17,6 +17,11 @@ RECORD_START = re.compile(GZIP_MAGIC + b"|" + VERSION_LINE.pattern)
 FIELD_LINE = re.compile(r"([A-Za-z0-9_.-]+):[ \t]*([^\x00-\x08\x0A-\x1F]*)")
 REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 
+# HTTP/1.1 framing (RFC 9112). Some servers end the lines of their head with a line feed alone.
+HTTP_HEAD_END = re.compile(rb"\n\r?\n")
+CHUNKED_CODING = re.compile(rb"^transfer-encoding:.*\bchunked[ \t\r]*$", re.IGNORECASE | re.MULTILINE)
+CHUNK_SIZE_LINE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+
 READ_BYTES = 1 << 20
 STEP_BYTES = 1 << 14
 
@@ -34,9 +39,13 @@ class Record(NamedTuple):
 
     @property
     def payload(self) -> bytes:
-        """The content without its HTTP head, if it has one. No transfer or content coding is undone."""
-        is_http = self.fields.get("content-type", "").startswith("application/http")
-        return self.block.partition(BLANK_LINE)[2] if is_http else self.block
+        """The content without its HTTP head and chunk framing, if it has them. No compression is undone."""
+        if not self.fields.get("content-type", "").lower().startswith("application/http"):
+            return self.block
+        if not (head_end := HTTP_HEAD_END.search(self.block)):
+            return b""
+        body = self.block[head_end.end() :]
+        return _unchunked(body) if CHUNKED_CODING.search(self.block, 0, head_end.start()) else body
 
 
 class Gap(NamedTuple):
@@ -172,6 +181,20 @@ def _fields(head: bytes) -> dict[str, str]:
     return fields
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The data of all chunks. A body that is not framed to its end stays whole, as some crawlers store it decoded."""
+    chunks, position = [], 0
+    while size_line := CHUNK_SIZE_LINE.match(body, position):
+        start, size = size_line.end(), int(size_line[1], 16)
+        if not size:
+            return b"".join(chunks)
+        position = start + size + 2
+        if body[start + size : position] != b"\r\n":
+            break
+        chunks.append(body[start : start + size])
+    return body
+
+
 def _fits_digest(block: bytes, stated: str) -> bool:
     """Whether a digest in hexadecimal or base 32 is right. One that is absent or of an unknown kind passes."""
     algorithm, _, value = stated.lower().partition(":")
