@@ -17,7 +17,9 @@ from txnrisk.llm.arrays import equal_runs, mix, text_slices
 from txnrisk.session import shuffle_width
 
 PARCELS = "bucket bigint, records int, size int, content binary"
-RECORDS_PER_BUCKET = 1 << 20
+
+# A worker needs about 120 bytes for each record of the bucket that it works on.
+RECORDS_PER_BUCKET = 1 << 19
 
 
 @dataclass(frozen=True)
