@@ -9,7 +9,13 @@ import xxhash
 
 from tests.compare import operators_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, roughened, table, words_of
-from txnrisk.llm.simhash import fingerprint_documents, likeness, near_fingerprints, with_neighbour_counts
+from txnrisk.llm.simhash import (
+    fingerprint_documents,
+    likeness,
+    near_fingerprints,
+    with_near_copy_counts,
+    with_neighbour_counts,
+)
 
 SPARK_HASH_SEED = 42
 
@@ -79,5 +85,21 @@ def test_neighbour_counts_include_copies_and_skip_nulls(spark, prints, no_broadc
     assert sorted(with_neighbour_counts(rows).collect()) == expected
 
 
+def test_near_copies_are_the_close_pairs_that_the_witness_confirms(spark):
+    rng = random.Random(4)
+
+    def flips(most):
+        return signed(sum(1 << bit for bit in rng.sample(range(64), rng.randrange(most))))
+
+    def is_near(one, other):
+        return distance(one[0], other[0]) <= 16 and sum(map(distance, one, other)) <= 32
+
+    both = [(flips(14), flips(30)) for _ in range(800)] + [(0, 0)] * 2
+    prints, witnesses = (table(spark, doc_id=range(len(both)), fingerprint=column) for column in zip(*both))
+    near = [[doc_id for doc_id, other in enumerate(both) if is_near(one, other)] for one in both]
+    expected = [(doc_id, both[doc_id][0], len(ids) - 1, ids[0]) for doc_id, ids in enumerate(near)]
+    assert sorted(with_near_copy_counts(prints, witnesses).collect()) == expected
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     assert with_neighbour_counts(fingerprint_documents(documents(spark, []))).collect() == []

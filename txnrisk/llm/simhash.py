@@ -16,13 +16,22 @@ from txnrisk.sources.scratch import checkpoint
 BITS = 64
 HEAVIEST_TERM = 16
 
+# Texts at a Jaccard similarity of 0.8 differ in 9.7 bits on average, and in at most 16 in 99 cases of 100.
+NEAR_COPY_RADIUS = 16
 
-def fingerprint_documents(docs: DataFrame, term_words: int = 5) -> DataFrame:
+LIST_SIZE = 1 << 14
+
+# So many fingerprints of a list share one copy of the candidates that they are compared with.
+PROBES_PER_STRIP = 256
+
+
+def fingerprint_documents(docs: DataFrame, term_words: int = 5, salt: int | None = None) -> DataFrame:
     """Per document: `doc_id` and `fingerprint`, a 64-bit SimHash of the whole lower-cased text.
 
     The terms are all runs of `term_words` words, or all words as one term if there are fewer. Each
     occurrence votes for its hash's ones and against its zeros, weighted by its mean word length, since
-    longer words say more. A bit is set if its vote is positive; a tie leaves it clear.
+    longer words say more. A bit is set if its vote is positive; a tie leaves it clear. Each `salt` gives
+    fingerprints that are independent of all others.
 
     A null, empty or blank text has the fingerprint 0. Rows without an id are left out, rows with one id
     count once, other columns are ignored, and an empty table gives no rows.
@@ -36,7 +45,8 @@ def fingerprint_documents(docs: DataFrame, term_words: int = 5) -> DataFrame:
     term = [F.get("words", F.col("start") + place) for place in range(term_words)]
     letters = sum(F.zeroifnull(F.octet_length(word)) for word in term)
     weight = F.least(F.ceil(letters / term_words), F.lit(HEAVIEST_TERM))
-    terms = starts.select("doc_id", F.xxhash64(*term).alias("hash"), weight.alias("weight"))
+    hashed = F.xxhash64(*term) if salt is None else F.xxhash64(*term, F.lit(salt))
+    terms = starts.select("doc_id", hashed.alias("hash"), weight.alias("weight"))
 
     # One sum holds the weight in favour of two bits, in its low and its high half.
     half = BITS // 2
@@ -54,7 +64,9 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return 1 - F.bit_count(one.bitwiseXOR(other)) / BITS
 
 
-def near_fingerprints(fingerprints: DataFrame, radius: int = 3, blocks: int = 6, list_size: int = 512) -> DataFrame:
+def near_fingerprints(
+    fingerprints: DataFrame, radius: int = 3, blocks: int = 6, list_size: int = LIST_SIZE
+) -> DataFrame:
     """All pairs of different fingerprints within `radius` bits, as `fingerprint` and a list `neighbours`.
 
     A neighbour has a `fingerprint`, the number of `documents` with it, and the least of their ids,
@@ -64,53 +76,99 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = 3, blocks: int = 6,
     Each choice of that many blocks keys one table. Equal fingerprints are merged first, and a bucket of
     more than `list_size` is compared list against list, by many tasks. Rows with a null are ignored.
     """
-    if not 0 <= radius < blocks <= BITS:
-        raise SettingError(f"blocks must lie between radius + 1 and {BITS}, and the radius must not be negative")
-    masks = _table_masks(radius, blocks)
-    distinct = checkpoint(_merge_equal(fingerprints))
-    tables = distinct.select(F.struct("*").alias("entry"), F.posexplode(F.array(*masks)).alias("table", "mask"))
-    tables = tables.select("entry", "table", F.col("entry.fingerprint").bitwiseAND(F.col("mask")).alias("key"))
+    pairs = _close_pairs(_merge_equal(_complete(fingerprints)), radius, blocks, list_size)
+    return pairs.select("one.fingerprint", F.array("other").alias("neighbours"))
 
-    shared = tables.groupBy("table", "key").count().where(F.col("count") > 1)
-    members = Lookup.of(shared, ["table", "key"]).join(tables).withColumn("lists", F.ceil(F.col("count") / list_size))
-    lists = members.groupBy("table", "key", "lists", F.pmod(F.xxhash64("entry.fingerprint"), "lists").alias("own"))
-    lists = checkpoint(lists.agg(F.collect_list("entry").alias("entries")))
-    sides = lists.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("lists") - 1)))
-    facing = sides.selectExpr("`table`", "key", "own as other", "other as own", "entries as candidates")
-    met = sides.join(facing, ["table", "key", "own", "other"])
 
-    def is_new_neighbour(candidate: Column) -> Column:
-        differing = candidate["fingerprint"].bitwiseXOR(F.col("fingerprint"))
-        first_table = F.coalesce(*(F.when(differing.bitwiseAND(mask) == 0, table) for table, mask in enumerate(masks)))
-        return F.bit_count(differing).between(1, radius) & (first_table == F.col("table"))
+def with_neighbour_counts(fingerprints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
+    """`doc_id`, `fingerprint`, `n_near` other documents within the radius, and the least id, `first_near_id`.
 
-    probes = met.withColumn("fingerprint", F.explode("entries.fingerprint"))
-    found = probes.select("fingerprint", F.filter("candidates", is_new_neighbour).alias("neighbours"))
-    return found.where(F.size("neighbours") > 0)
+    Three bits hold little but exact copies. `with_near_copy_counts` finds edited ones too.
+    """
+    prints = _complete(fingerprints)
+    distinct = _merge_equal(prints)
+    return _with_counts(prints, distinct, _close_pairs(distinct, radius, blocks, LIST_SIZE))
 
 
-def with_neighbour_counts(fingerprints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
-    """`doc_id`, `fingerprint`, `n_near` other documents within the radius, and the least id, `first_near_id`."""
-    lists = near_fingerprints(fingerprints, radius, blocks).select(
-        "fingerprint",
-        F.aggregate("neighbours.documents", F.lit(0).cast("bigint"), lambda total, count: total + count),
-        F.array_min("neighbours.first_id"),
-    )
-    around = _merge_equal(fingerprints).union(lists).groupBy("fingerprint")
+def with_near_copy_counts(fingerprints: DataFrame, witnesses: DataFrame, radius: int = NEAR_COPY_RADIUS) -> DataFrame:
+    """Like `with_neighbour_counts`, at a radius that holds texts with 80% of their terms in common.
+
+    One pair of unrelated texts in 26,000 lies within 16 bits by chance. So `witnesses` has fingerprints of the
+    same documents under another salt, and a pair counts if the mean of its two distances is within the radius too.
+
+    The keys are too short at such a radius to rule pairs out. The time grows with the square of the number
+    of different texts, spread over many tasks.
+    """
+    prints = checkpoint(_complete(fingerprints).join(_complete(witnesses).toDF("doc_id", "witness"), "doc_id"))
+    distinct = _merge_equal(prints)
+    apart = sum(F.bit_count(F.col("one")[name].bitwiseXOR(F.col("other")[name])) for name in ("fingerprint", "witness"))
+    pairs = _close_pairs(distinct, radius, radius + 1, LIST_SIZE).where(apart <= 2 * radius)
+    return _with_counts(prints, distinct, pairs).drop("witness")
+
+
+def _complete(fingerprints: DataFrame) -> DataFrame:
+    return fingerprints.select("doc_id", "fingerprint").dropna()
+
+
+def _merge_equal(prints: DataFrame) -> DataFrame:
+    groups = prints.groupBy(*prints.drop("doc_id").columns)
+    return checkpoint(groups.agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id")))
+
+
+def _with_counts(prints: DataFrame, distinct: DataFrame, pairs: DataFrame) -> DataFrame:
+    keys = prints.drop("doc_id").columns
+    neighbours = pairs.select(*(f"one.{key}" for key in keys), "other.documents", "other.first_id")
+    around = distinct.union(neighbours).groupBy(*keys)
     around = around.agg((F.sum("documents") - 1).alias("n_near"), F.min("first_id").alias("first_near_id"))
-    counted = Lookup.of(around.where("n_near > 0"), ["fingerprint"]).join(_complete(fingerprints), "left")
+    counted = Lookup.of(around.where("n_near > 0"), keys).join(prints, "left")
     return counted.withColumns(
         {"n_near": F.zeroifnull("n_near"), "first_near_id": F.coalesce("first_near_id", "doc_id")}
     )
 
 
-def _complete(fingerprints: DataFrame) -> DataFrame:
-    return fingerprints.select("doc_id", "fingerprint").dropna()
+def _close_pairs(distinct: DataFrame, radius: int, blocks: int, list_size: int) -> DataFrame:
+    """Every two rows whose fingerprints are within the radius, as structs `one` and `other`, once each way round."""
+    if not 0 <= radius < blocks <= BITS:
+        raise SettingError(f"blocks must lie between radius + 1 and {BITS}, and the radius must not be negative")
+    masks = _table_masks(radius, blocks)
+    starts = F.sequence(F.lit(0), F.size("ones") - 1, F.lit(PROBES_PER_STRIP))
+    strips = _tiles(distinct, masks, list_size).withColumn("start", F.explode(starts))
+    strips = strips.withColumn("skipped", F.when(F.col("same_list"), F.col("start")).otherwise(0))
+
+    # Generators compile to nested loops over plain numbers, whereas a filter on the array would be interpreted.
+    strip = F.struct(
+        F.slice("ones.fingerprint", F.col("start") + 1, PROBES_PER_STRIP).alias("probes"),
+        F.slice("others.fingerprint", F.col("skipped") + 1, F.size("others")).alias("candidates"),
+    )
+    met = strips.select("*", F.inline(F.array(strip))).select("*", F.posexplode("probes").alias("place", "probe"))
+    met = met.select("*", F.posexplode("candidates").alias("other_place", "candidate"))
+    differing = F.col("probe").bitwiseXOR(F.col("candidate"))
+    first_table = F.coalesce(*(F.when(differing.bitwiseAND(mask) == 0, table) for table, mask in enumerate(masks)))
+    is_new = (first_table == F.col("table")) & (~F.col("same_list") | (F.col("place") < F.col("other_place")))
+    close = met.where((F.bit_count(differing) <= radius) & is_new)
 
+    one = F.get("ones", F.col("start") + F.col("place"))
+    other = F.get("others", F.col("skipped") + F.col("other_place"))
+    ways = [F.struct(left.alias("one"), right.alias("other")) for left, right in ((one, other), (other, one))]
+    return close.select(F.inline(F.array(*ways)))
 
-def _merge_equal(fingerprints: DataFrame) -> DataFrame:
-    groups = _complete(fingerprints).groupBy("fingerprint")
-    return groups.agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
+
+def _tiles(distinct: DataFrame, masks: list[Column], list_size: int) -> DataFrame:
+    """Each two lists of a bucket, `ones` and `others`, with their `table` and whether they are the `same_list`."""
+    tables = distinct.select(F.struct("*").alias("entry"), F.posexplode(F.array(*masks)).alias("table", "mask"))
+    tables = tables.select("entry", "table", F.col("entry.fingerprint").bitwiseAND(F.col("mask")).alias("key"))
+    shared = tables.groupBy("table", "key").count().where(F.col("count") > 1)
+    members = Lookup.of(shared, ["table", "key"]).join(tables).withColumn("lists", F.ceil(F.col("count") / list_size))
+    members = members.withColumn("own", F.pmod(F.xxhash64("entry"), "lists"))
+    seats = members.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("lists") - 1)))
+    seats = seats.withColumns({"low": F.least("own", "facing"), "high": F.greatest("own", "facing")})
+    tiles = seats.groupBy("table", "key", "low", "high").agg(
+        F.collect_list(F.when(F.col("own") <= F.col("facing"), F.col("entry"))).alias("ones"),
+        F.collect_list(F.when(F.col("own") > F.col("facing"), F.col("entry"))).alias("others"),
+    )
+    same_list = F.col("low") == F.col("high")
+    others = F.when(same_list, F.col("ones")).otherwise(F.col("others"))
+    return tiles.where(F.size("ones") > 0).select("table", "ones", others.alias("others"), same_list.alias("same_list"))
 
 
 def _table_masks(radius: int, blocks: int) -> list[Column]:
