@@ -95,6 +95,14 @@ def write_corpus(folder, texts, labels):
     return str(folder)
 
 
+def test_a_class_tells_how_many_links_each_member_has(spark, tmp_path):
+    words = [f"w{number}" for number in range(120)]
+    chain = [" ".join(words[start : start + 100]) for start in (0, 0, 5, 10)]
+    rows = by_id(queries.jaccard_classes(spark, write_corpus(tmp_path, [*chain, "alone", None], {})))
+    found = [(rows[doc_id]["component_id"], rows[doc_id]["n_links"]) for doc_id in sorted(rows)]
+    assert found == [(0, 2), (0, 2), (0, 3), (0, 1), (4, 0), (5, 0)]
+
+
 def test_each_stage_acts_on_its_planted_case_and_leaves_clean_documents_alone(spark, tmp_path):
     rng = random.Random(1)
     original, passage, *own = (prose(rng, 120) for _ in range(5))

@@ -49,13 +49,15 @@ def near_duplicate_classes(
     whole. Rows without an id are left out, rows with one id count once, other columns are ignored, and
     an empty table gives no rows.
     """
-    return _classes(texts_of(docs), shingle_words, threshold, block_shingles)
+    ratio = _as_ratio(shingle_words, threshold)
+    return _classes(*index_shingles(texts_of(docs), shingle_words, ratio), ratio, block_shingles)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the document with the least id of each of the `near_duplicate_classes`, with all its columns."""
     texts = texts_of(docs, other_columns(docs))
-    classes = _classes(texts.drop("others"), shingle_words, threshold, BLOCK_SHINGLES)
+    ratio = _as_ratio(shingle_words, threshold)
+    classes = _classes(*index_shingles(texts.drop("others"), shingle_words, ratio), ratio, BLOCK_SHINGLES)
     duplicates = Lookup.of(classes.where("doc_id != component_id").select("doc_id"), ["doc_id"])
     return restored(duplicates.join(texts, "left_anti"), docs)
 
@@ -69,7 +71,19 @@ def count_links(
     family of n near copies costs n squared comparisons, spread over its tiles.
     """
     ratio = _as_ratio(shingle_words, threshold)
-    sizes, entries = index_shingles(texts_of(docs), shingle_words, ratio)
+    return _link_totals(*index_shingles(texts_of(docs), shingle_words, ratio), ratio, block_shingles)
+
+
+def classes_with_link_counts(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """The `near_duplicate_classes` with the `n_links` of `count_links`. The shingles are indexed once for both."""
+    ratio = _as_ratio(shingle_words, threshold)
+    index = index_shingles(texts_of(docs), shingle_words, ratio)
+    return _classes(*index, ratio, block_shingles).join(_link_totals(*index, ratio, block_shingles), "doc_id")
+
+
+def _link_totals(sizes: DataFrame, entries: DataFrame, ratio: Fraction, block_shingles: int) -> DataFrame:
     entries, copies = _set_copies_aside(entries)
     unsettled = _choose_families(entries).withColumn("known_class", F.lit(None).cast("bigint"))
     members = _deal_into_blocks(unsettled, block_shingles)
@@ -82,9 +96,7 @@ def count_links(
     return sizes.select("doc_id").join(totals.union(of_copies), "doc_id", "left").fillna({"n_links": 0})
 
 
-def _classes(texts: DataFrame, shingle_words: int, threshold: float, block_shingles: int) -> DataFrame:
-    ratio = _as_ratio(shingle_words, threshold)
-    sizes, entries = index_shingles(texts, shingle_words, ratio)
+def _classes(sizes: DataFrame, entries: DataFrame, ratio: Fraction, block_shingles: int) -> DataFrame:
     entries, copies = _set_copies_aside(entries)
 
     def links_in(tiles: DataFrame, members: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.corpus import BLANKS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
-from txnrisk.llm.jaccard import near_duplicate_classes
+from txnrisk.llm.jaccard import classes_with_link_counts
 from txnrisk.llm.packing import pack_pieces, token_pieces
 from txnrisk.llm.quality import score_quality
 from txnrisk.llm.secret_scan import BASE_RULES, scan_secrets
@@ -74,8 +74,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, at 85% similarity of four-word shingles."""
-    return near_duplicate_classes(DOCUMENTS.read(spark, data_dir), shingle_words=4, threshold=0.85)
+    """Each document's class of near duplicates and its number of links, at 85% similarity of four-word shingles."""
+    return classes_with_link_counts(DOCUMENTS.read(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
 JACCARD_CLASSES_SQL = f"""
@@ -94,7 +94,8 @@ links AS MATERIALIZED (
     GROUP BY one, other, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))
 ),
 reach AS (SELECT doc_id, doc_id AS one FROM documents UNION SELECT doc_id, other FROM reach JOIN links USING (one))
-SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reach.doc_id) AS n_shingles, min(one) AS component_id
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reach.doc_id) AS n_shingles, min(one) AS component_id,
+       (SELECT count(*) FROM links WHERE links.one = reach.doc_id AND links.other <> links.one) AS n_links
 FROM reach GROUP BY doc_id
 """
 
