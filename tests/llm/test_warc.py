@@ -6,6 +6,7 @@ import hashlib
 import random
 from datetime import UTC, datetime
 from itertools import accumulate
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, prose, roughened, table
 from txnrisk.errors import JobError
+from txnrisk.llm import queries
 from txnrisk.llm.warc import load_warc, read_warc, resolve_revisits, write_warc
 from txnrisk.llm.warc_records import Gap, Record, format_record, salvage
 
@@ -162,3 +164,27 @@ def test_the_payload_is_the_body_however_the_server_framed_it(after_status, payl
     fields = {"WARC-Type": "response", "WARC-Record-ID": "<a>", "WARC-Date": "2024", "Content-Type": "application/http"}
     archive = format_record(fields, b"HTTP/1.1 200 OK" + after_status, compress=False)
     assert [record.payload for record in salvage(pa.BufferReader(archive), 1000)] == [payload]
+
+
+def test_a_page_beyond_the_usual_record_limit_is_read_back_with_its_revisit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(read_warc, "__defaults__", (2000,))
+    monkeypatch.setattr(queries, "LARGEST_RECORD", 2000, raising=False)
+    pages_table(spark, ["x" * 5000, "x" * 5000, "small"]).write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.archived_pages(spark, str(tmp_path)).drop("payload_digest").collect()
+    assert sorted(found) == [(0, 5000, "response", None), (1, 5000, "revisit", 0), (2, 5, "response", None)]
+
+
+@pytest.mark.parametrize("kept_bytes", [0, 50])
+def test_a_page_that_does_not_come_back_fails_the_query(spark, tmp_path, monkeypatch, kept_bytes):
+    def write_and_cut(pages, folder):
+        written = write_warc(pages, folder)
+        # This damage is made up for the test.
+        for archive in Path(folder).glob("*.gz"):
+            archive.write_bytes(archive.read_bytes()[:kept_bytes])
+        return written
+
+    monkeypatch.setattr(queries, "scratch_path", lambda *_: f"{tmp_path}/archives")
+    monkeypatch.setattr(queries, "write_warc", write_and_cut)
+    pages_table(spark, ["page"]).write.parquet(f"{tmp_path}/pages.parquet")
+    with pytest.raises(JobError, match="read back"):
+        queries.archived_pages(spark, str(tmp_path))

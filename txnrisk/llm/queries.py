@@ -8,6 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.errors import JobError
 from txnrisk.llm.corpus import BLANKS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from txnrisk.llm.jaccard import classes_with_link_counts
 from txnrisk.llm.packing import pack_pieces, token_pieces
@@ -18,7 +19,7 @@ from txnrisk.llm.substrings import remove_repeated_passages
 from txnrisk.llm.token_counts import count_tokens
 from txnrisk.llm.tokenizer_files import tokenizer_path
 from txnrisk.llm.vector_search import PivotIndex
-from txnrisk.llm.warc import PAGE_ID_FIELD, read_warc, resolve_revisits, write_warc
+from txnrisk.llm.warc import LARGEST_RECORD, PAGE_ID_FIELD, read_warc, resolve_revisits, write_warc
 from txnrisk.sources.scratch import scratch_path, scratch_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -146,17 +147,24 @@ def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, storing equal payloads once, and describe each page by what is read back."""
+    """Archive all pages, storing equal payloads once, and describe each page by what is read back.
+
+    The reader allows for the largest record written. A gap or a missing record raises a `JobError`.
+    """
     folder = scratch_path(spark, "warc")
-    write_warc(PAGES.read(spark, data_dir), folder)
+    archives = write_warc(PAGES.read(spark, data_dir), folder)
+    written, largest = archives.agg(F.zeroifnull(F.sum("records")), F.zeroifnull(F.max("largest_record"))).first()
     page_id = F.col("fields")[PAGE_ID_FIELD].cast("bigint")
     of_response = {
         "payload_bytes": F.length("payload").cast("bigint"),
         "payload_digest": F.sha2("payload", 256),
         "response_id": page_id,
     }
-    records = read_warc(spark, folder).where(F.col("damage").isNull()).withColumns({"page_id": page_id, **of_response})
-    records = scratch_table(records.select("page_id", "record_type", "record_id", "refers_to", *of_response))
+    records = read_warc(spark, folder, max(largest, LARGEST_RECORD)).withColumns({"page_id": page_id, **of_response})
+    records = scratch_table(records.select("page_id", "record_type", "record_id", "refers_to", "damage", *of_response))
+    sound, gaps = records.agg(F.count("record_id"), F.count("damage")).first()
+    if gaps or sound != written:
+        raise JobError(f"{written} records were written to {folder}, but {sound} were read back, with {gaps} gaps")
     refers_to = F.when(F.col("record_type") == "revisit", F.col("response_id"))
     return resolve_revisits(records, list(of_response)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to")

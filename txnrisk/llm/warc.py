@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from txnrisk.errors import JobError
 from txnrisk.llm.arrays import SLICE_BYTES, slices_by
 from txnrisk.llm.corpus import one_per_id
-from txnrisk.llm.warc_records import Gap, Record, format_record, salvage
+from txnrisk.llm.warc_records import Gap, Record, format_record, gzip_member, salvage
 from txnrisk.operators.lookup import Lookup
 from txnrisk.sources.files import exists, make_folder, qualified, require_input
 from txnrisk.sources.scratch import checkpoint
@@ -35,6 +35,9 @@ PAGE_ID_FIELD = "page-id"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 
+# Bounds what a damaged or hostile archive can make a reader hold in memory.
+LARGEST_RECORD = 256 << 20
+
 # One task reads as many bytes of an archive as so many of the largest records would take.
 RECORDS_PER_RANGE = 8
 
@@ -53,7 +56,8 @@ def write_warc(
 
     Of pages with one payload of `least_revisit_bytes` or more, that with the least id is the response, and
     the others are revisits that refer to it. Each task writes one archive and names it only when it is
-    complete, so a task that runs again replaces its own work. Returns `archive`, `records` and `bytes`.
+    complete, so a task that runs again replaces its own work. Returns `archive`, `records`, `bytes` and
+    `largest_record`, the uncompressed size that `read_warc` must allow to read all of it.
 
     A null html is an empty payload, and one of any length is written whole. A null or empty url becomes
     about:blank, and spaces and control characters in a url are percent-encoded. Rows without an id are left
@@ -74,10 +78,10 @@ def write_warc(
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archive, qualified(spark, folder), date, compress)
-    return checkpoint(records.mapInArrow(write, "archive string, records bigint, bytes bigint"))
+    return checkpoint(records.mapInArrow(write, "archive string, records bigint, bytes bigint, largest_record bigint"))
 
 
-def read_warc(spark: SparkSession, source: str, largest_record: int = 256 << 20) -> DataFrame:
+def read_warc(spark: SparkSession, source: str, largest_record: int = LARGEST_RECORD) -> DataFrame:
     """A row for each sound record in the archives of a folder, file or pattern, and for each gap between.
 
     Every row has its `archive`, `offset` and `length`. A gap has `damage`, the check that failed, and
@@ -136,15 +140,19 @@ def _write_archive(
     name = f"part-{task.partitionId():05}.warc{'.gz' * compress}"
     store, path = _open_store(folder)
     unfinished = f"{path}/_{name}.attempt-{task.taskAttemptId()}"
-    records = size = 0
+    records = size = largest = 0
     with store.open_output_stream(unfinished, compression=None, buffer_size=SLICE_BYTES) as archive:
         for page in chain([first], pages):
-            records, size = records + 1, size + archive.write(_page_record(page, folder, date, compress))
+            record = _page_record(page, folder, date)
+            records, largest = records + 1, max(largest, len(record))
+            size += archive.write(gzip_member(record) if compress else record)
     store.move(unfinished, f"{path}/{name}")
-    yield pa.record_batch({"archive": [f"{folder}/{name}"], "records": [records], "bytes": [size]})
+    yield pa.record_batch(
+        {"archive": [f"{folder}/{name}"], "records": [records], "bytes": [size], "largest_record": [largest]}
+    )
 
 
-def _page_record(page: dict, folder: str, date: str, compress: bool) -> bytes:
+def _page_record(page: dict, folder: str, date: str) -> bytes:
     def record_id(page_id: int) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{folder}#{page_id}').urn}>"
 
@@ -159,9 +167,9 @@ def _page_record(page: dict, folder: str, date: str, compress: bool) -> bytes:
     }
     head = HTTP_HEAD.format(page["size"]).encode()
     if page["original"] in (None, page["page_id"]):
-        return format_record(fields, head + page["payload"], compress)
+        return format_record(fields, head + page["payload"], compress=False)
     fields |= {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(page["original"])}
-    return format_record(fields, head, compress)
+    return format_record(fields, head, compress=False)
 
 
 def _read_archives(

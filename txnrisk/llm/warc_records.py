@@ -65,7 +65,12 @@ def format_record(fields: Mapping[str, str], block: bytes, compress: bool) -> by
     checks = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
     head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in {**fields, **checks}.items())])
     record = b"".join([head.encode(), BLANK_LINE, block, BLANK_LINE])
-    return zlib.compress(record, 3, GZIP_FRAMING) if compress else record
+    return gzip_member(record) if compress else record
+
+
+def gzip_member(record: bytes) -> bytes:
+    """A plain record, compressed so that it can be read without those before it."""
+    return zlib.compress(record, 3, GZIP_FRAMING)
 
 
 def salvage(archive: pa.NativeFile, largest_record: int, start: int = 0) -> Iterator[Record | Gap]:
