@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.builders import write_rows
 from tests.compare import assert_matches_sql, supplied_tables
-from tests.llm.corpora import by_id, edited, prose, roughened
+from tests.llm.corpora import by_id, documents, edited, prose, roughened
 from tests.llm.test_packing import assert_packed
 from tests.llm.test_secret_scan import HEX, base_spans
 from txnrisk.cli import main
@@ -125,5 +125,12 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_clean_documents_alone(sp
     assert sorted(row["doc_id"] for row in pieces) == sorted(expected) and assert_packed(pieces, 4096) < 20
 
 
+def test_the_pipeline_cuts_repeated_passages_from_35_words_on(spark):
+    passages = [" ".join(f"p{size}w{place}" for place in range(size)) for size in (34, 34, 35, 35, 49, 49)]
+    texts = [f"{passage} own{doc_id}" for doc_id, passage in enumerate(passages)]
+    rows = by_id(corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), ""))
+    assert [rows[doc_id]["text"] for doc_id in sorted(rows)] == [*texts[:2], "own2", "own3", "own4", "own5"]
+
+
 def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], {})).collect() == []
