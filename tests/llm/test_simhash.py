@@ -9,6 +9,7 @@ import xxhash
 
 from tests.compare import operators_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, roughened, table, words_of
+from txnrisk.llm import wide_search
 from txnrisk.llm.simhash import (
     fingerprint_documents,
     likeness,
@@ -16,6 +17,7 @@ from txnrisk.llm.simhash import (
     with_near_copy_counts,
     with_neighbour_counts,
 )
+from txnrisk.session import session_settings
 
 SPARK_HASH_SEED = 42
 
@@ -101,5 +103,34 @@ def test_near_copies_are_the_close_pairs_that_the_witness_confirms(spark):
     assert sorted(with_near_copy_counts(prints, witnesses).collect()) == expected
 
 
+@pytest.mark.parametrize(("radius", "list_size"), [(0, 64), (5, 3), (16, 5)])
+def test_the_wide_search_counts_each_neighbour_once(spark, prints, no_broadcasts, radius, list_size):
+    distinct = sorted(set(prints))
+    rows = table(spark, first_id=range(len(distinct)), fingerprint=distinct)
+    rows = rows.selectExpr("*", "~fingerprint AS witness", "first_id + 1 AS documents")
+    near = [[number for number, other in enumerate(distinct) if distance(one, other) <= radius] for one in distinct]
+    expected = [(one, ~one, sum(ids) + len(ids), ids[0]) for one, ids in zip(distinct, near)]
+    assert sorted(wide_search.neighbour_totals(rows, radius, list_size).collect()) == expected
+
+
+def test_the_wide_search_rules_out_half_of_all_unrelated_pairs(spark):
+    rows = spark.range(4000).selectExpr("xxhash64(id) AS fingerprint", "id witness", "1L documents", "id first_id")
+    tiles = wide_search._tiles(rows, wide_search._block_tables(16), wide_search.LIST_SIZE)
+    assert tiles.selectExpr("sum(size(ones.fingerprint) * size(others.fingerprint))").first()[0] < 4000**2 / 2
+
+
+def test_a_family_of_near_copies_is_counted_without_a_row_per_pair(spark):
+    def rows_made(step):
+        metric, children = step.metrics().get("numOutputRows"), step.children()
+        below = (rows_made(children.apply(number)) for number in range(children.size()))
+        return max([metric.get().value() if metric.isDefined() else 0, *below])
+
+    family = spark.range(1024).selectExpr("id AS fingerprint", "id AS witness", "1L AS documents", "id AS first_id")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        totals = wide_search.neighbour_totals(family, 16)
+        assert [row[2:] for row in totals.collect()] == [(1024, 0)] * 1024
+    assert 1024 <= rows_made(totals._jdf.queryExecution().executedPlan()) < 1024 * 1023 / 2
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     assert with_neighbour_counts(fingerprint_documents(documents(spark, []))).collect() == []

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from txnrisk.errors import SettingError
 from txnrisk.llm.corpus import BLANKS, texts_of
+from txnrisk.llm.wide_search import BITS, neighbour_totals
 from txnrisk.operators.lookup import Lookup
 from txnrisk.sources.scratch import checkpoint
 
-BITS = 64
 HEAVIEST_TERM = 16
 
 # Texts at a Jaccard similarity of 0.8 differ in 9.7 bits on average, and in at most 16 in 99 cases of 100.
@@ -87,7 +87,9 @@ def with_neighbour_counts(fingerprints: DataFrame, radius: int = 3, blocks: int
     """
     prints = _complete(fingerprints)
     distinct = _merge_equal(prints)
-    return _with_counts(prints, distinct, _close_pairs(distinct, radius, blocks, LIST_SIZE))
+    pairs = _close_pairs(distinct, radius, blocks, LIST_SIZE)
+    around = distinct.union(pairs.select("one.fingerprint", "other.documents", "other.first_id")).groupBy("fingerprint")
+    return _with_counts(prints, around.agg(F.sum("documents").alias("documents"), F.min("first_id").alias("first_id")))
 
 
 def with_near_copy_counts(fingerprints: DataFrame, witnesses: DataFrame, radius: int = NEAR_COPY_RADIUS) -> DataFrame:
@@ -96,14 +98,11 @@ def with_near_copy_counts(fingerprints: DataFrame, witnesses: DataFrame, radius:
     One pair of unrelated texts in 26,000 lies within 16 bits by chance. So `witnesses` has fingerprints of the
     same documents under another salt, and a pair counts if the mean of its two distances is within the radius too.
 
-    The keys are too short at such a radius to rule pairs out. The time grows with the square of the number
-    of different texts, spread over many tasks.
+    Keys are so short at such a radius that the comparisons grow with the square of the number of different
+    texts. They are spread over many tasks, and neighbours are counted where they are found.
     """
     prints = checkpoint(_complete(fingerprints).join(_complete(witnesses).toDF("doc_id", "witness"), "doc_id"))
-    distinct = _merge_equal(prints)
-    apart = sum(F.bit_count(F.col("one")[name].bitwiseXOR(F.col("other")[name])) for name in ("fingerprint", "witness"))
-    pairs = _close_pairs(distinct, radius, radius + 1, LIST_SIZE).where(apart <= 2 * radius)
-    return _with_counts(prints, distinct, pairs).drop("witness")
+    return _with_counts(prints, neighbour_totals(_merge_equal(prints), radius)).drop("witness")
 
 
 def _complete(fingerprints: DataFrame) -> DataFrame:
@@ -115,11 +114,9 @@ def _merge_equal(prints: DataFrame) -> DataFrame:
     return checkpoint(groups.agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id")))
 
 
-def _with_counts(prints: DataFrame, distinct: DataFrame, pairs: DataFrame) -> DataFrame:
+def _with_counts(prints: DataFrame, totals: DataFrame) -> DataFrame:
     keys = prints.drop("doc_id").columns
-    neighbours = pairs.select(*(f"one.{key}" for key in keys), "other.documents", "other.first_id")
-    around = distinct.union(neighbours).groupBy(*keys)
-    around = around.agg((F.sum("documents") - 1).alias("n_near"), F.min("first_id").alias("first_near_id"))
+    around = totals.select(*keys, (F.col("documents") - 1).alias("n_near"), F.col("first_id").alias("first_near_id"))
     counted = Lookup.of(around.where("n_near > 0"), keys).join(prints, "left")
     return counted.withColumns(
         {"n_near": F.zeroifnull("n_near"), "first_near_id": F.coalesce("first_near_id", "doc_id")}
