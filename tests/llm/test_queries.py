@@ -43,13 +43,21 @@ def test_a_query_returns_what_its_statement_says(spark, tables, name):
 
 def test_secret_spans(spark, tables, texts):
     expected = []
-    for doc_id, spans in zip(texts, map(base_spans, texts.values())):
+    for doc_id, spans in zip(texts, (base_spans(text, whole_match=True) for text in texts.values())):
         listed, kinds = ",".join(":".join(map(str, span)) for span in spans), [span[0] for span in spans]
         digest = hashlib.sha256(listed.encode()).hexdigest()
         expected.append((doc_id, *map(kinds.count, ("assign", "access", "hex")), digest, listed))
     assert sorted(queries.secret_spans(spark, tables).collect()) == sorted(expected)
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = ['😀 Token = "madeup123"', f"secret:{HEX}", "password=madeup1", "db://user:madeup@example.com", None]
+    rows = sorted(queries.secret_spans(spark, write_corpus(tmp_path, texts, {})).collect())
+    assert [row["spans"] for row in rows] == ["assign:2:20", "assign:0:39,hex:7:39", "", "url_password:10:16", ""]
+    assert rows[1][1:5] == (1, 0, 1, hashlib.sha256(b"assign:0:39,hex:7:39").hexdigest())
+
+
 def test_token_counts(spark, tables, texts):
     counts = map(len, SentencePieceProcessor(tokenizer_path(queries.PIECE_MODEL)).encode(list(texts.values())))
     expected = [

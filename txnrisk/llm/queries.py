@@ -13,7 +13,7 @@ from txnrisk.llm.corpus import BLANKS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from txnrisk.llm.jaccard import classes_with_link_counts
 from txnrisk.llm.packing import pack_pieces, token_pieces
 from txnrisk.llm.quality import score_quality
-from txnrisk.llm.secret_scan import BASE_RULES, scan_secrets
+from txnrisk.llm.secret_scan import BASE_RULES, FORMAT_RULES, scan_secrets
 from txnrisk.llm.segmentation import encode_n_best
 from txnrisk.llm.substrings import remove_repeated_passages
 from txnrisk.llm.token_counts import count_tokens
@@ -51,7 +51,11 @@ QUALIFY rank <= 5
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many secrets each base rule finds, a digest of those, and the spans of all rules."""
+    """Per document: how many secrets each base rule finds, a digest of those, and the spans of all rules.
+
+    The span of a base rule is its whole match, so that of an assignment starts at the name.
+    """
+    rules = (*(rule._replace(whole_match=True) for rule in BASE_RULES), *FORMAT_RULES)
     base_kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:
@@ -60,7 +64,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return scan_secrets(DOCUMENTS.read(spark, data_dir)).select(
+    return scan_secrets(DOCUMENTS.read(spark, data_dir), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

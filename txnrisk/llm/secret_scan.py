@@ -23,13 +23,14 @@ class Rule(NamedTuple):
 
     Matches are leftmost and do not overlap. One whose secret is shorter than `least_length` is dropped,
     though it still uses up its text. Patterns keep to the syntax that Python and Java share, and `secret`
-    cannot refer back to groups.
+    cannot refer back to groups. A span covers the secret alone, or with `whole_match` its lead as well.
     """
 
     kind: str
     secret: str
     least_length: int = 1
     lead: str = ""
+    whole_match: bool = False
 
     @property
     def pattern(self) -> str:
@@ -64,7 +65,7 @@ def scan_secrets(
 ) -> DataFrame:
     """Per document: `doc_id` and `spans`, the `kind`, `start` and `end` of each secret in the whole text.
 
-    A span covers the secret without its lead, in code points from 0, end excluded. Spans are ordered by
+    A span covers what its `Rule` says, in code points from 0, end excluded. Spans are ordered by
     start, and by the order of the rules on a tie; those of different rules may overlap. `postings` is a
     stored `build_postings` of the same documents, for a corpus that is searched more than once.
 
@@ -125,22 +126,23 @@ def _hits(rules: Sequence[Rule], rule: Rule, worthwhile: Column) -> Column:
         F.lit(rules.index(rule)).alias("rule"),
         F.lit(rule.kind).alias("kind"),
         F.lit(rule.least_length).alias("least_length"),
+        F.lit(rule.whole_match).alias("whole_match"),
         F.when(worthwhile, pieces).alias("pieces"),
     )
 
 
 def _locate(hits: DataFrame) -> DataFrame:
     """Spark reports no match positions, so they are summed from the lengths of gaps and matches."""
-    pieces = hits.select("doc_id", "rule", "kind", "least_length", F.posexplode("pieces").alias("number", "piece"))
-    steps = {}
+    pieces = hits.select("*", F.posexplode("pieces").alias("number", "piece")).drop("pieces")
+    steps = {"secret_chars": F.length("piece.whole") - F.length("piece.lead")}
     for unit, size in (("chars", F.length), ("bytes", F.octet_length)):
         steps[f"step_{unit}"] = size("piece.gap") + size("piece.whole")
-        steps[f"secret_{unit}"] = size("piece.whole") - size("piece.lead")
+        steps[f"span_{unit}"] = size("piece.whole") - F.when(F.col("whole_match"), 0).otherwise(size("piece.lead"))
     measured = pieces.where(F.col("piece.whole").isNotNull()).withColumns(steps).drop("piece")
 
     so_far = Window.partitionBy("doc_id", "rule").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     ends = {"end": F.sum("step_chars").over(so_far), "to_byte": F.sum("step_bytes").over(so_far).cast("int")}
-    starts = {"start": F.col("end") - F.col("secret_chars"), "from_byte": F.col("to_byte") - F.col("secret_bytes")}
+    starts = {"start": F.col("end") - F.col("span_chars"), "from_byte": F.col("to_byte") - F.col("span_bytes")}
     placed = measured.repartition("doc_id").withColumns(ends).withColumns(starts)
     return placed.where("secret_chars >= least_length").select("doc_id", "rule", "kind", *starts, *ends)
 
