@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import functions as F
 
 from tests.brute_force import roc_area
 from tests.builders import csv_line, is_usable, numbered, record, record_frame, write_csv_file, write_records
@@ -17,7 +18,7 @@ from txnrisk.jobs import training, validation
 from txnrisk.jobs.scoring import evaluate_model, score_table
 from txnrisk.models.baselines import BEHAVIOUR, cluster_by_behaviour, logistic_coefficients
 from txnrisk.plans import learning, live
-from txnrisk.schema import FEATURES
+from txnrisk.schema import FEATURES, FIELD_TYPES
 
 SAVING_JOBS = [training.train_binary, training.train_weighted, training.retrain_on_false_alerts, validation.tune_forest]
 
@@ -201,6 +202,22 @@ def test_tuning_fits_every_setting_on_every_fold_and_saves_the_best(
     assert [forest.getNumTrees, forest.getMaxDepth()] == chosen.iloc[0][["num_trees", "max_depth"]].tolist()
 
 
+@pytest.mark.parametrize(
+    ("job", "fit"), [(training.train_weighted, "fit_binary_forest"), (training.train_families, "fit_family_forest")]
+)
+def test_a_large_table_in_one_file_is_fitted_whole_in_small_tasks(spark, tmp_path, monkeypatch, job, fit):
+    features = (F.lit(1).cast(FIELD_TYPES[name]).alias(name) for name in FEATURES)
+    records = spark.range(700_000, numPartitions=1).toDF("txn_id")
+    records = records.selectExpr("*", "'a' AS address", "if(txn_id % 50 = 0, 'Ash', 'white') AS label")
+    records.select("*", *features).write.parquet(f"{tmp_path}/table")
+    fitting = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(training, fit, fitting)
+    with pytest.raises(InterruptedError):
+        job(spark, f"{tmp_path}/table", f"{tmp_path}/model")
+    shares = [row["count"] for row in fitting.call_args.args[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == pytest.approx(560_000, rel=0.005) and max(shares) < 25_000
+
+
 def standardised(table):
     return ((table - table.mean()) / table.std()).fillna(0).to_numpy()
 

@@ -21,6 +21,7 @@ from txnrisk.models.fitting import (
     fit_binary_forest,
     fit_family_forest,
     training_set,
+    unsampled_set,
 )
 from txnrisk.models.pipelines import PipelineScorer
 from txnrisk.models.store import load_model, save_and_reload, save_model
@@ -88,7 +89,7 @@ def train_families(
     a weight. Returns each labelled record's split and prediction.
     """
     require_apart(spark, table, model)
-    usable = validate_features(read_transactions(spark, table), on_invalid).records
+    usable, counts, _ = validate_features(read_transactions(spark, table), on_invalid)
     records = assign_split(usable.where(F.isnotnull("label")), train_share, seed)
     train, test = (records.where(F.col("split") == side) for side in ("train", "test"))
     if fail_on_unseen:
@@ -96,7 +97,8 @@ def train_families(
         if unseen is not None:
             raise InvalidRecordsError(f"the label {unseen['label']!r} occurs in test records only")
 
-    pipeline = fit_family_forest(train, ForestSettings(num_trees, max_depth, seed), max_classes)
+    training = unsampled_set(train, [*FEATURES, "label"], int(counts.total * train_share))
+    pipeline = fit_family_forest(training, ForestSettings(num_trees, max_depth, seed), max_classes)
     save_model(pipeline, model)
     forest = PipelineScorer(pipeline)
     labels = F.lit(forest.class_labels)
@@ -139,7 +141,7 @@ def train_weighted(
     counts = count_classes(records.where(trains))
     weighted = records.withColumn("row_weight", F.when(trains, counts.balancing_weight()))
 
-    training = weighted.where(trains).select(*FEATURES, "binary_label", "row_weight")
+    training = unsampled_set(weighted.where(trains), [*FEATURES, "binary_label", "row_weight"], counts.total)
     pipeline = fit_binary_forest(training, ForestSettings(num_trees, max_depth, seed), weight="row_weight")
     scored = save_and_reload(spark, pipeline, model).with_risk(weighted)
     return scored.select("txn_id", "binary_label", "split", "row_weight", "probability")

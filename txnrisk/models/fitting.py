@@ -29,6 +29,9 @@ MAX_CLASSES = 10_000
 MIN_ROWS_PER_TASK = 500
 MAX_ROWS_PER_TASK = 1_000_000
 
+# Up to so many rows, a fit is safe even if a single task of the scan holds them all.
+MAX_ROWS_FROM_SCAN = 500_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -56,11 +59,17 @@ def arranged(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
 
 
 def training_set(rows: DataFrame, columns: Sequence[str], size: int) -> AbstractContextManager[DataFrame]:
-    """A sample of a table, `arranged` and cached for the several passes that a pipeline's stages make.
+    """A sample of a table, `arranged` and cached for the several passes that a pipeline's stages make."""
+    return cached(arranged(rows, columns, size))
+
 
-    Unsampled records are fitted straight from their scan instead, since MLlib caches its own compact copy.
+def unsampled_set(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
+    """The given columns of about `size` rows for a forest: straight from their scan if few, else `arranged`.
+
+    MLlib caches its own copy, with a count per row and tree. That is many times the size of the stored row,
+    so the tasks of a scan, which are cut by stored bytes, are too large for it.
     """
-    return cached(arranged(rows, columns, size))
+    return rows.select(*columns) if size <= MAX_ROWS_FROM_SCAN else arranged(rows, columns, size)
 
 
 def balanced_training_set(usable: DataFrame, counts: ClassCounts, seed: int) -> AbstractContextManager[DataFrame]:
