@@ -10,6 +10,8 @@ from tests.compare import assert_same_rows, operators_of, plan_of
 from txnrisk.operators.lookup import BROADCAST_LIMIT_SETTING, COLUMN_BYTES, ROW_BYTES, Lookup
 from txnrisk.operators.ordering import among_highest, running_totals, with_successor
 from txnrisk.plans import exploration, intake, past_scores, preparation, saved_models
+from txnrisk.reports.models import feature_importance
+from txnrisk.schema import FEATURES
 from txnrisk.session import session_settings
 from txnrisk.sources.data_folder import identified_records
 
@@ -124,6 +126,23 @@ def test_scoring_reads_each_record_once(spark, awkward_tables, monkeypatch, quer
     assert query(spark, awkward_tables).collect() and reads.value == records.count()
 
 
+def test_scrambling_takes_more_tasks_for_more_records_and_gives_the_same_areas(spark, monkeypatch):
+    largest_tasks = []
+
+    class ByIncome:
+        def with_risk(self, rows):
+            tasks = rows.where("income >= 0").groupBy(F.spark_partition_id()).count()
+            largest_tasks.append(tasks.agg(F.max("count")).first()[0])
+            return rows.withColumn("probability", F.col("income") / 1000)
+
+    label = "if(id % 1000 < 900, 'white', 'Ash') AS label"
+    records = spark.range(8000).selectExpr("id AS txn_id", label, *(f"id % 1000 AS {name}" for name in FEATURES))
+    in_few_tasks = feature_importance(records, ByIncome()).collect()
+    monkeypatch.setattr("txnrisk.reports.models.SCRAMBLED_RECORDS_PER_TASK", 250)
+    assert feature_importance(records, ByIncome()).collect() == in_few_tasks
+    assert largest_tasks[1] < 2 * 9 * 250
+
+
 def test_filters_and_projections_reach_the_scan(spark, awkward_tables):
     plan = plan_of(exploration.family_summary(spark, awkward_tables))
     assert "Not(EqualTo(label,white))" in re.search(r"PushedFilters: .*", plan)[0]

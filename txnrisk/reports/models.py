@@ -20,6 +20,11 @@ from txnrisk.operators.metrics import ranking_areas
 from txnrisk.operators.ordering import running_totals
 from txnrisk.operators.sampling import deal_values
 from txnrisk.schema import FEATURES
+from txnrisk.session import shuffles_sized_for
+from txnrisk.sources.scratch import checkpoint
+
+# A task that scrambles features holds nine scores for each of so many records.
+SCRAMBLED_RECORDS_PER_TASK = 100_000
 
 
 def outcomes_by_year(records: DataFrame, model: Model, threshold: float = ALERT_THRESHOLD) -> DataFrame:
@@ -212,10 +217,15 @@ def unlabelled_suspects(records: DataFrame, model: Model, size: int = 100, min_r
 def feature_importance(records: DataFrame, model: Model, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per feature: how much ROC area the model loses when that feature alone is dealt out at random.
 
-    One deal serves all eight features, so the table is shuffled once and scored in one pass.
+    One deal serves all eight features, so the table is shuffled once and scored in one pass. The number
+    of tasks follows the number of records, so the memory of a task does not.
     """
     usable = usable_records(records).select("txn_id", "binary_label", *FEATURES)
+    with shuffles_sized_for(records.sparkSession, usable.count(), SCRAMBLED_RECORDS_PER_TASK):
+        return checkpoint(_areas_lost(usable, model, seed))
+
 
+def _areas_lost(usable: DataFrame, model: Model, seed: int) -> DataFrame:
     def variant(scrambled: str) -> Column:
         values = (F.col(f"dealt.{name}" if name == scrambled else name).alias(name) for name in FEATURES)
         return F.struct(F.lit(scrambled).alias("scrambled"), *values)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,6 +47,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def shuffles_sized_for(spark: SparkSession, rows: int, rows_per_task: int) -> AbstractContextManager[None]:
+    """Within this block, shuffles have a partition per `rows_per_task` rows, and at least one per core.
+
+    It is for work that needs far more memory than its shuffled bytes, by which Spark would merge partitions.
+    """
+    width = max(rows // rows_per_task + 1, spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.shuffle.partitions": str(width), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return session_settings(spark, settings)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a `with` block. Lost ones are computed again."""
