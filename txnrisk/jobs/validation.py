@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.confusion import precision_and_recall
 from txnrisk.functions.draws import DEFAULT_SEED, random_bucket
+from txnrisk.models.candidates import with_risks
 from txnrisk.models.fitting import (
     BINARY_TREES,
     ForestSettings,
@@ -147,10 +148,8 @@ def _cross_validate(
         with balanced_training_set(records.where(F.col("fold") != fold), training_counts[fold], seed) as training:
             fits = [partial(fit_binary_forest, training, ForestSettings(*setting, seed)) for setting in grid]
             pipelines = run_concurrently(spark, fits)
-        scored, risks = records.where(F.col("fold") == fold), [f"risk_{number}" for number in range(len(grid))]
-        for pipeline, risk in zip(pipelines, risks):
-            scored = PipelineScorer(pipeline).with_risk(scored, risk)
-        return scored.select("fold", "binary_label", F.posexplode(F.array(*risks)).alias("setting", "probability"))
+        scored = with_risks(records.where(F.col("fold") == fold), pipelines)
+        return scored.select("fold", "binary_label", F.posexplode("risks").alias("setting", "probability"))
 
     areas: dict[tuple[int, int], dict[int, float]] = {setting: {} for setting in grid}
     if folds := run_concurrently(spark, [partial(score_fold, fold) for fold in training_counts]):

@@ -112,6 +112,10 @@ class Forest:
         """Add the probability of class 1 alone, as a double."""
         return records.withColumn(column, self._summed(self._risk) / self.tree_count)
 
+    def votes(self, features: Sequence[Column | str]) -> Column:
+        """The class shares summed over the trees, for the given value of each feature."""
+        return self._summed(self._shares, features)
+
     def with_contributions(self, records: DataFrame) -> DataFrame:
         """Add `contributions`: how far each feature moved the class 1 probability from `baseline`.
 
@@ -123,7 +127,7 @@ class Forest:
     def _per_tree(self, sums: str, length: int) -> Column:
         return F.array(*(F.col(sums)[place] / self.tree_count for place in range(length)))
 
-    def _summed(self, values: np.ndarray) -> Column:
+    def _summed(self, values: np.ndarray, features: Sequence[Column | str] = FEATURES) -> Column:
         index, divisors = self._index, self._divisors
 
         @F.arrow_udf("double" if values.ndim == 2 else "array<double>")
@@ -136,7 +140,7 @@ class Forest:
             return pa.ListArray.from_arrays(offsets, total.ravel())
 
         # The function is pure. The mark only keeps Catalyst from scoring twice when a filter follows.
-        return sum_over_trees.asNondeterministic()(*FEATURES)
+        return sum_over_trees.asNondeterministic()(*features)
 
 
 def _class_shares(nodes: pa.Table, classes: int) -> np.ndarray:
