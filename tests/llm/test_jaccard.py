@@ -102,6 +102,22 @@ def test_a_large_family_takes_a_tile_per_block_and_not_per_pair_of_blocks(spark,
     assert sum(tile_counts) == 100
 
 
+def test_links_in_a_large_family_are_counted_without_a_tile_per_pair_of_blocks(spark, monkeypatch):
+    rng, tile_counts, compare = random.Random(1), [], jaccard._compare_tiles
+
+    def counting(tiles, *rest):
+        tile_counts.append(tiles.distinct().count())
+        return compare(tiles, *rest)
+
+    monkeypatch.setattr(jaccard, "_compare_tiles", counting)
+    original = prose(rng, 204)
+    texts = [edited(rng, original, changes) for changes in [1] * 400 + [0, 0, 0, 2, 3, 9]]
+    ends = Counter(end for link in all_links(texts, 4, 0.85) for end in link)
+    counted = count_links(documents(spark, texts), 4, 0.85, block_shingles=2000)
+    assert sorted(counted.collect()) == [(doc_id, ends[doc_id]) for doc_id in range(len(texts))]
+    assert sum(tile_counts) < 150
+
+
 def test_each_further_order_removes_candidates(spark):
     rng = random.Random(2)
     texts = [" ".join(rng.sample(string.ascii_lowercase, 10)) for _ in range(80)]

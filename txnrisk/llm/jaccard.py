@@ -22,7 +22,7 @@ from txnrisk.errors import SettingError
 from txnrisk.llm.components import connected_components
 from txnrisk.llm.corpus import other_columns, restored, texts_of
 from txnrisk.llm.shingle_index import index_shingles
-from txnrisk.llm.shingle_tiles import Tile, link_counts, spanning_links
+from txnrisk.llm.shingle_tiles import Tile, common_core, link_counts, shared_tokens, spanning_links
 from txnrisk.operators.lookup import Lookup
 from txnrisk.sources.scratch import checkpoint, scratch_table
 
@@ -67,8 +67,8 @@ def count_links(
 ) -> DataFrame:
     """Per document: `doc_id` and `n_links`, how many others it links with in `near_duplicate_classes`.
 
-    Copies are counted without being compared. But no pair of different texts can be skipped here, so a
-    family of n near copies costs n squared comparisons, spread over its tiles.
+    Copies are counted without being compared, and so are those near copies in a large family that must all
+    link with each other. Any other pair that may link is compared, in tiles.
     """
     ratio = _as_ratio(shingle_words, threshold)
     return _link_totals(*index_shingles(texts_of(docs), shingle_words, ratio), ratio, block_shingles)
@@ -85,10 +85,13 @@ def classes_with_link_counts(
 
 def _link_totals(sizes: DataFrame, entries: DataFrame, ratio: Fraction, block_shingles: int) -> DataFrame:
     entries, copies = _set_copies_aside(entries)
-    unsettled = _choose_families(entries).withColumn("known_class", F.lit(None).cast("bigint"))
-    members = _deal_into_blocks(unsettled, block_shingles)
+    families = _choose_families(entries)
+    cliques = _cliques(_deal_into_blocks(families, block_shingles), entries, ratio)
+    known = cliques.where("doc_id != component_id").select("doc_id", "component_id")
+    members = _deal_into_blocks(_grouped_by_class(families, known, ratio), block_shingles)
     tiles = _disputed_tiles(members, entries, ratio)
     found = _compare_tiles(tiles, members, entries, partial(link_counts, ratio), "n_links")
+    found = found.union(cliques.select("doc_id", "n_links"))
 
     own_copies = entries.select("doc_id", F.col("copies") - 1)
     totals = checkpoint(found.union(own_copies).groupBy("doc_id").agg(F.sum("n_links").alias("n_links")))
@@ -96,6 +99,27 @@ def _link_totals(sizes: DataFrame, entries: DataFrame, ratio: Fraction, block_sh
     return sizes.select("doc_id").join(totals.union(of_copies), "doc_id", "left").fillna({"n_links": 0})
 
 
+def _cliques(members: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """In each family of several blocks, documents that all link: `doc_id`, `component_id` and `n_links` among them.
+
+    Two sets that hold a and b of the c tokens of a core have at least a + b - c in common. They link at t if
+    each brings half of what that takes: 2 * ((1 + t) * a - t * size) >= (1 + t) * c. This holds for any core,
+    and for most documents with the tokens that the majority of the family's first block has.
+    """
+    large = members.where("blocks > 1").join(entries.select("doc_id", "copies", "tokens"), "doc_id")
+    first_blocks = large.where("block = parent_block").groupBy("family").agg(F.collect_list("tokens").alias("sets"))
+    cores = first_blocks.select("family", F.arrow_udf(common_core, "binary")("sets").alias("core"))
+    held = F.arrow_udf(shared_tokens, "bigint")("tokens", "core")
+    share, one_plus_share = threshold.numerator, threshold.numerator + threshold.denominator
+    core_size = F.floor(F.length("core") / np.dtype(np.int64).itemsize)
+    is_central = 2 * (one_plus_share * held - share * F.col("size")) >= one_plus_share * core_size
+    central = Lookup.of(cores, ["family"]).join(large, key_source=members).where(is_central)
+    central = checkpoint(central.select("doc_id", "family", "copies"))
+    totals = central.groupBy("family").agg(F.min("doc_id").alias("component_id"), F.sum("copies").alias("documents"))
+    n_links = (F.col("documents") - F.col("copies")).alias("n_links")
+    return Lookup.of(totals, ["family"]).join(central).select("doc_id", "component_id", n_links)
+
+
 def _classes(sizes: DataFrame, entries: DataFrame, ratio: Fraction, block_shingles: int) -> DataFrame:
     entries, copies = _set_copies_aside(entries)
 

@@ -3,6 +3,7 @@
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 
 from txnrisk.llm.arrays import list_sums, offsets_of, ranges
 from txnrisk.llm.shingle_index import ORDER_COARSENESS
@@ -72,3 +73,19 @@ def link_counts(threshold: Fraction, tile: Tile) -> list[tuple[int, int]]:
         counts[one] += tile.copies[partners].sum()
         counts[partners] += tile.copies[one]
     return [(doc_id, count) for doc_id, count in zip(tile.doc_ids, counts) if count]
+
+
+def common_core(blocks: pa.Array) -> pa.Array:
+    """For each list of token sets, the tokens that more than half of them have."""
+
+    def core(sets: list[bytes]) -> bytes:
+        tokens, holders = np.unique(np.frombuffer(b"".join(sets), np.int64), return_counts=True)
+        return tokens[2 * holders > len(sets)].tobytes()
+
+    return pa.array([core(sets.as_py()) for sets in blocks], pa.binary())
+
+
+def shared_tokens(ones: pa.Array, others: pa.Array) -> pa.Array:
+    """How many tokens each two sets have in common."""
+    pairs = ([np.frombuffer(tokens.as_py(), np.int64) for tokens in pair] for pair in zip(ones, others))
+    return pa.array([np.count_nonzero(np.isin(other, one)) for one, other in pairs], pa.int64())
