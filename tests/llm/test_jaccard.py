@@ -118,6 +118,26 @@ def test_links_in_a_large_family_are_counted_without_a_tile_per_pair_of_blocks(s
     assert sum(tile_counts) < 150
 
 
+def test_small_groups_around_a_large_family_share_their_tiles(spark, monkeypatch):
+    rng, sent, compare_tiles = random.Random(7), spark.sparkContext.accumulator(0), jaccard._compare_tiles
+
+    def counting(tiles, members, entries, compare, result):
+        def counted(tile):
+            sent.add(len(tile.doc_ids))
+            return compare(tile)
+
+        return compare_tiles(tiles, members, entries, counted, result)
+
+    monkeypatch.setattr(jaccard, "_compare_tiles", counting)
+    original = prose(rng, 150)
+    variants = [edited(rng, original, rng.choice([1, 2, 2, 3])) for _ in range(150)]
+    texts = [edited(rng, text, rng.choice([0, 1, 1, 2, 3])) for text in variants * 2 + [original] * 150]
+    ends = Counter(end for link in all_links(texts, 4, 0.85) for end in link)
+    counted = jaccard.classes_with_link_counts(documents(spark, texts), 4, 0.85)
+    assert sorted(counted.collect()) == [(*row, ends[row[0]]) for row in brute_force(texts, 4, 0.85)]
+    assert 0 < sent.value < 12 * len(texts)
+
+
 def test_each_further_order_removes_candidates(spark):
     rng = random.Random(2)
     texts = [" ".join(rng.sample(string.ascii_lowercase, 10)) for _ in range(80)]

@@ -5,13 +5,15 @@ similarity join", 2013). The prefixes of the first order bring candidates togeth
 verified only if its prefixes under all the other orders meet as well.
 
 No candidate pairs are shuffled. Documents that look alike are put in blocks of bounded size, and a
-task compares two blocks, a tile, at a time. Pairs that are already connected are skipped, within a tile
-and between tiles, so a family of n near copies costs about n comparisons and no class is ever split.
+task compares two blocks, a tile, at a time. Small blocks with the same rivals form a pack, which takes
+the place of one block. Pairs that are already connected are skipped, within a tile and between tiles,
+so a family of n near copies costs about n comparisons and no class is ever split.
 """
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,15 @@ FAN_IN = 16
 LONERS = 2**63 - 1
 
 
+class Index(NamedTuple):
+    """The `sizes` of all documents, the `entries` of different sets, the other `copies`, and the `families`."""
+
+    sizes: DataFrame
+    entries: DataFrame
+    copies: DataFrame
+    families: DataFrame
+
+
 def near_duplicate_classes(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
@@ -50,14 +61,14 @@ def near_duplicate_classes(
     an empty table gives no rows.
     """
     ratio = _as_ratio(shingle_words, threshold)
-    return _classes(*index_shingles(texts_of(docs), shingle_words, ratio), ratio, block_shingles)
+    return _classes(_index(texts_of(docs), shingle_words, ratio), ratio, block_shingles)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the document with the least id of each of the `near_duplicate_classes`, with all its columns."""
     texts = texts_of(docs, other_columns(docs))
     ratio = _as_ratio(shingle_words, threshold)
-    classes = _classes(*index_shingles(texts.drop("others"), shingle_words, ratio), ratio, BLOCK_SHINGLES)
+    classes = _classes(_index(texts.drop("others"), shingle_words, ratio), ratio, BLOCK_SHINGLES)
     duplicates = Lookup.of(classes.where("doc_id != component_id").select("doc_id"), ["doc_id"])
     return restored(duplicates.join(texts, "left_anti"), docs)
 
@@ -71,7 +82,7 @@ def count_links(
     link with each other. Any other pair that may link is compared, in tiles.
     """
     ratio = _as_ratio(shingle_words, threshold)
-    return _link_totals(*index_shingles(texts_of(docs), shingle_words, ratio), ratio, block_shingles)
+    return _link_totals(_index(texts_of(docs), shingle_words, ratio), ratio, block_shingles)
 
 
 def classes_with_link_counts(
@@ -79,17 +90,27 @@ def classes_with_link_counts(
 ) -> DataFrame:
     """The `near_duplicate_classes` with the `n_links` of `count_links`. The shingles are indexed once for both."""
     ratio = _as_ratio(shingle_words, threshold)
-    index = index_shingles(texts_of(docs), shingle_words, ratio)
-    return _classes(*index, ratio, block_shingles).join(_link_totals(*index, ratio, block_shingles), "doc_id")
+    index = _index(texts_of(docs), shingle_words, ratio)
+    # A checkpoint would pass on Spark's size estimate, which the joins of every pass have multiplied to a huge number.
+    classes = scratch_table(_classes(index, ratio, block_shingles))
+    # A document that is alone in its class has no links to count.
+    linked = classes.where("doc_id != component_id").select(F.explode(F.array("doc_id", "component_id")))
+    families = checkpoint(index.families.join(linked.toDF("doc_id").distinct(), "doc_id"))
+    return classes.join(_link_totals(index._replace(families=families), ratio, block_shingles), "doc_id")
 
 
-def _link_totals(sizes: DataFrame, entries: DataFrame, ratio: Fraction, block_shingles: int) -> DataFrame:
+def _index(texts: DataFrame, shingle_words: int, ratio: Fraction) -> Index:
+    sizes, entries = index_shingles(texts, shingle_words, ratio)
     entries, copies = _set_copies_aside(entries)
-    families = _choose_families(entries)
+    return Index(sizes, entries, copies, _choose_families(entries))
+
+
+def _link_totals(index: Index, ratio: Fraction, block_shingles: int) -> DataFrame:
+    sizes, entries, copies, families = index
     cliques = _cliques(_deal_into_blocks(families, block_shingles), entries, ratio)
     known = cliques.where("doc_id != component_id").select("doc_id", "component_id")
     members = _deal_into_blocks(_grouped_by_class(families, known, ratio), block_shingles)
-    tiles = _disputed_tiles(members, entries, ratio)
+    tiles = _disputed_tiles(members, entries, ratio, block_shingles)
     found = _compare_tiles(tiles, members, entries, partial(link_counts, ratio), "n_links")
     found = found.union(cliques.select("doc_id", "n_links"))
 
@@ -120,20 +141,19 @@ def _cliques(members: DataFrame, entries: DataFrame, threshold: Fraction) -> Dat
     return Lookup.of(totals, ["family"]).join(central).select("doc_id", "component_id", n_links)
 
 
-def _classes(sizes: DataFrame, entries: DataFrame, ratio: Fraction, block_shingles: int) -> DataFrame:
-    entries, copies = _set_copies_aside(entries)
+def _classes(index: Index, ratio: Fraction, block_shingles: int) -> DataFrame:
+    sizes, entries, copies, families = index
 
     def links_in(tiles: DataFrame, members: DataFrame) -> DataFrame:
         return _compare_tiles(tiles, members, entries, partial(spanning_links, ratio), "linked_id")
 
     # A tree of tiles through each family is enough to connect its near copies.
-    families = _choose_families(entries)
-    members = _deal_into_blocks(families, block_shingles)
-    known = connected_components(links_in(members.select("block", "parent_block"), members))
+    members = _deal_into_blocks(families, block_shingles).withColumn("known_class", F.lit(None))
+    known = connected_components(links_in(_tree_tiles(members), members))
 
     # Whatever may still link across the classes found so far is then compared in full.
     members = _deal_into_blocks(_grouped_by_class(families, known, ratio), block_shingles)
-    further = links_in(_disputed_tiles(members, entries, ratio), members)
+    further = links_in(_disputed_tiles(members, entries, ratio, block_shingles), members)
     classes = sizes.join(connected_components(known.union(further).union(copies)), "doc_id", "left")
     return classes.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -180,7 +200,7 @@ def _grouped_by_class(families: DataFrame, classes: DataFrame, threshold: Fracti
     known_class = F.coalesce("component_id", F.when(is_loner, LONERS))
     family = F.when(F.isnotnull("component_id"), F.xxhash64("component_id")).otherwise(F.xxhash64("family", is_loner))
     placed = families.join(linked, "doc_id", "left")
-    return checkpoint(placed.withColumns({"known_class": known_class, "family": family}))
+    return scratch_table(placed.withColumns({"known_class": known_class, "family": family}))
 
 
 def _deal_into_blocks(families: DataFrame, block_shingles: int) -> DataFrame:
@@ -191,46 +211,99 @@ def _deal_into_blocks(families: DataFrame, block_shingles: int) -> DataFrame:
     return checkpoint(Lookup.of(cuts, ["family"]).join(families, "left").withColumns(blocks))
 
 
-def _disputed_tiles(members: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs of blocks, other than of one known class, that share a prefix token and have fitting sizes.
+def _tree_tiles(members: DataFrame) -> DataFrame:
+    """A tile for each block and its parent."""
+    ends = (("block", "parent_block"), ("parent_block", "block"))
+    ways = [F.struct(F.col(one).alias("block"), F.col(other).alias("other_pack")) for one, other in ends]
+    return _tiles(members.select(F.inline(F.array(*ways))).withColumn("pack", F.col("block")))
+
 
-    A block without a known class is paired with itself as well.
+def _disputed_tiles(members: DataFrame, entries: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+    """Tiles in which each block meets the packs that have one of its prefix tokens in another class and a fitting size.
+
+    A block without a known class meets its own pack as well.
+    """
+    rivals = _rivals(members, entries, threshold)
+    packs = _packs(members, rivals, block_shingles)
+    blocks = scratch_table(rivals.join(packs.select("block", "pack").hint("merge"), "block"))
+    is_one_class = F.every(F.isnotnull("known_class")) & (F.min("known_class") == F.max("known_class"))
+    others = blocks.groupBy("token", F.col("pack").alias("other_pack")).agg(
+        F.when(is_one_class, F.min("known_class")).alias("other_class"),
+        F.every("is_main").alias("other_is_main"),
+        F.min("least").alias("other_least"),
+        F.max("reach").alias("other_reach"),
+    )
+
+    # A token's largest class asks for the other classes only, so that it is never joined with itself.
+    wanted = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("is_main"))))
+    met = blocks.withColumn("other_is_main", wanted).join(others.hint("merge"), ["token", "other_is_main"])
+    met = met.where("coalesce(known_class != other_class, true) AND least <= other_reach AND other_least <= reach")
+    at_home = packs.where(F.isnull("known_class")).select("block", "pack", "pack")
+    return _tiles(met.select("block", "pack", "other_pack").union(at_home))
+
+
+def _rivals(members: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `block` among the `holders` of a disputed prefix `token`, and whether its class `is_main` among them.
+
+    Of the block's documents with that token, `least` is the smallest size and `reach` the largest size of a
+    partner. A link at t needs (1 + t) * common >= t * (size + other size), and own shingles are never common.
     """
+    share, whole = threshold.numerator, threshold.denominator
+    reach = F.expr(f"({share + whole} * (size - own)) div {share} - size")
     postings = entries.select("doc_id", "prefix").join(members, "doc_id").withColumn("token", F.explode("prefix"))
     holders = postings.groupBy("token", "block", "known_class")
-    holders = scratch_table(holders.agg(F.min("size").alias("least"), F.max("size").alias("most")))
+    holders = scratch_table(holders.agg(F.min("size").alias("least"), F.max(reach).alias("reach")))
 
-    # A token's largest class is on one side of the join only, so that it is never joined with itself.
     shares = holders.groupBy("token", "known_class").count()
     largest = F.max(F.struct(F.col("known_class").isNotNull(), "count", "known_class"))["known_class"]
-    disputed = (F.sum("count") > 1) & ((F.count("*") > 1) | (F.count("known_class") == 0))
-    tokens = shares.groupBy("token").agg(largest.alias("main_class"), disputed.alias("disputed")).where("disputed")
-    rivals = checkpoint(Lookup.of(tokens, ["token"]).join(holders))
-    outsiders = rivals.where(F.coalesce(F.col("known_class") != F.col("main_class"), F.lit(True)))
-    may_link = [
-        F.col("token") == F.col("other_token"),
-        F.col("block") != F.col("other_block"),
-        F.coalesce(F.col("known_class") != F.col("other_known_class"), F.lit(True)),
-        F.col("most") * threshold.denominator >= F.col("other_least") * threshold.numerator,
-        F.col("other_most") * threshold.denominator >= F.col("least") * threshold.numerator,
-    ]
-    others = rivals.toDF(*(f"other_{name}" for name in rivals.columns))
-    with_itself = members.where(F.isnull("known_class")).select("block", "block")
-    return outsiders.join(others, may_link).select("block", "other_block").union(with_itself)
+    tokens = shares.groupBy("token").agg(
+        largest.alias("main_class"),
+        F.sum("count").alias("holders"),
+        ((F.count("*") > 1) | (F.count("known_class") == 0)).alias("disputed"),
+    )
+    rivals = Lookup.of(tokens.where("disputed AND holders > 1").drop("disputed"), ["token"]).join(holders)
+    return checkpoint(rivals.withColumn("is_main", F.expr("coalesce(known_class = main_class, false)")))
+
+
+def _packs(members: DataFrame, rivals: DataFrame, block_shingles: int) -> DataFrame:
+    """Each `block` with its `known_class` and `pack`.
+
+    Blocks that are at most half full are packed with those that have the same most widely held token. Their
+    rivals are then sent once per pack, and not once for each of the many small blocks around a large family.
+    """
+    held = rivals.select("block", "known_class", F.struct("holders", "token").alias("held"))
+    facts = members.select("block", "known_class", "size").unionByName(held, allowMissingColumns=True)
+    blocks = facts.groupBy("block", "known_class").agg(F.sum("size").alias("size"), F.max("held").alias("held"))
+    is_packed = F.isnotnull("held") & (2 * F.col("size") <= block_shingles)
+    hub = F.when(is_packed, F.xxhash64("held.token", F.col("known_class").eqNullSafe(LONERS)))
+    blocks = checkpoint(blocks.withColumn("hub", F.coalesce(hub, "block")))
+    cuts = blocks.groupBy("hub").agg(F.ceil(F.sum("size") / block_shingles).alias("packs"))
+    pack = F.xxhash64("hub", F.pmod("block", "packs")).alias("pack")
+    return scratch_table(blocks.join(cuts.hint("merge"), "hub").select("block", "known_class", pack))
+
+
+def _tiles(meetings: DataFrame) -> DataFrame:
+    """From each `block`, its `pack` and an `other_pack` to meet: a `tile` per two packs, with the `blocks` in it.
+
+    A link brings both its blocks to the tile, so a tile that only one of its packs comes to has none.
+    """
+    tile = F.array_distinct(F.sort_array(F.array("pack", "other_pack"))).alias("tile")
+    tiles = meetings.groupBy(tile).agg(F.collect_set(F.struct("block", "pack")).alias("blocks"))
+    return tiles.where(F.size(F.array_distinct("blocks.pack")) == F.size("tile"))
 
 
 def _compare_tiles(
     tiles: DataFrame, members: DataFrame, entries: DataFrame, compare: Callable[[Tile], list[tuple]], result: str
 ) -> DataFrame:
-    """Bring the sets of each two blocks together. `compare` makes rows of `doc_id` and `result` from them."""
+    """Bring the sets of each tile together. `compare` makes rows of `doc_id` and `result` from them."""
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [row for sets in batch["sets"] if len(sets) > 1 for row in compare(Tile(sets.as_py()))]
             yield pa.record_batch(list(np.array(rows, np.int64).reshape(-1, 2).T), ["doc_id", result])
 
-    tile = F.array_distinct(F.sort_array(F.array("one", "other"))).alias("tile")
-    sides = tiles.toDF("one", "other").select(tile).distinct().withColumn("block", F.explode("tile"))
-    seated = sides.join(members.select("block", "doc_id"), "block").join(entries, "doc_id")
-    sets = F.collect_list(F.struct("doc_id", "block", "copies", "size", "tokens", "marks")).alias("sets")
+    documents = members.select("block", "doc_id", F.coalesce("known_class", "doc_id").alias("known_class"))
+    seated = tiles.select("tile", F.inline("blocks")).join(documents, "block").join(entries, "doc_id")
+    entry = F.struct("doc_id", F.col("pack").alias("block"), "known_class", "copies", "size", "tokens", "marks")
+    sets = F.collect_list(entry).alias("sets")
     return seated.groupBy("tile").agg(sets).select("sets").mapInArrow(compare_all, f"doc_id bigint, {result} bigint")

@@ -26,12 +26,16 @@ class TokenLists:
 
 
 class Tile:
-    """The index entries of one or two blocks, numbered in the order of their ids."""
+    """The index entries of one or two blocks, numbered in the order of their ids.
+
+    Entries with the same `known_class` are not compared. One without is a class of its own.
+    """
 
     def __init__(self, entries: list[dict]):
         entries.sort(key=lambda entry: entry["doc_id"])
         facts = [(each["doc_id"], each["block"], each["copies"], each["size"], len(each["marks"])) for each in entries]
         self.doc_ids, self.blocks, self.copies, self.sizes, lengths = np.array(facts).T
+        self.known_classes = np.array([each.get("known_class", each["doc_id"]) for each in entries])
         marks = np.frombuffer(b"".join(entry["marks"] for entry in entries), np.uint8)
         tokens = np.frombuffer(b"".join(entry["tokens"] for entry in entries), np.int64)
         distinct, tokens = np.unique(tokens, return_inverse=True)
@@ -40,11 +44,12 @@ class Tile:
         self.sets = TokenLists(tokens, lengths, len(distinct))
 
     def later_partners(self, one: int, eligible: np.ndarray, threshold: Fraction) -> np.ndarray:
-        """The eligible documents after `one` that link with it."""
+        """The eligible documents after `one`, outside its known class, that link with it."""
 
         def reaches(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
             return part * threshold.denominator >= whole * threshold.numerator
 
+        eligible = eligible & (self.known_classes != self.known_classes[one])
         size, others = self.sizes[one], one + 1 + np.flatnonzero(eligible[one + 1 :])
         others = others[reaches(np.minimum(self.sizes[others], size), np.maximum(self.sizes[others], size))]
         for prefix in self.prefixes:
