@@ -4,6 +4,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -119,6 +120,34 @@ def test_the_wide_search_rules_out_half_of_all_unrelated_pairs(spark):
     assert tiles.selectExpr("sum(size(ones.fingerprint) * size(others.fingerprint))").first()[0] < 4000**2 / 2
 
 
+def test_the_wide_search_compares_under_a_tenth_of_the_pairs_of_a_large_table(spark):
+    size = 20_000
+    rows = spark.range(size).selectExpr("xxhash64(id) AS fingerprint", "id witness", "1L documents", "id first_id")
+    tiles = wide_search._tiles(rows, wide_search._block_tables(16, size), wide_search.LIST_SIZE)
+    compared = wide_search._strips_with_candidates(tiles)
+    assert size < compared.selectExpr("sum(filled)").first()[0] < size**2 / 10
+
+
+@pytest.mark.parametrize(("size", "radius", "list_size"), [(2000, 21, 50), (5000, 16, 200), (20_000, 16, None)])
+def test_long_keys_lose_no_pair_at_the_edge_of_the_radius(spark, size, radius, list_size):
+    rng = random.Random(5)
+
+    def flips(count):
+        # Evenly spread bits escape the most tables.
+        turn = rng.randrange(64)
+        spread = [(turn + step * 64 // count) % 64 for step in range(count)]
+        return sum(1 << bit for bit in rng.choice([spread, rng.sample(range(64), count)]))
+
+    centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(size // 4 - 2))]
+    values = {signed(centre ^ flips(count)) for centre in centres for count in (0, 1, radius, radius + 1)}
+    distinct = np.array(sorted(values))
+    rows = table(spark, first_id=range(len(distinct)), fingerprint=distinct)
+    rows = rows.selectExpr("*", "~fingerprint AS witness", "first_id + 1 AS documents")
+    near = (np.flatnonzero(np.bitwise_count((distinct ^ one).view(np.uint64)) <= radius) for one in distinct)
+    expected = [(one, ~one, ids.sum() + len(ids), ids[0]) for one, ids in zip(distinct, near)]
+    assert sorted(wide_search.neighbour_totals(rows, radius, list_size).collect()) == expected
+
+
 def test_a_family_of_near_copies_is_counted_without_a_row_per_pair(spark):
     def rows_made(step):
         metric, children = step.metrics().get("numOutputRows"), step.children()

@@ -98,8 +98,9 @@ def with_near_copy_counts(fingerprints: DataFrame, witnesses: DataFrame, radius:
     One pair of unrelated texts in 26,000 lies within 16 bits by chance. So `witnesses` has fingerprints of the
     same documents under another salt, and a pair counts if the mean of its two distances is within the radius too.
 
-    Keys are so short at such a radius that the comparisons grow with the square of the number of different
-    texts. They are spread over many tasks, and neighbours are counted where they are found.
+    At 16 bits the keys of a large table still leave 7% of all pairs to compare, so the comparisons grow with the
+    square of the number of different texts. They are spread over many tasks, and neighbours are counted where
+    they are found.
     """
     prints = checkpoint(_complete(fingerprints).join(_complete(witnesses).toDF("doc_id", "witness"), "doc_id"))
     return _with_counts(prints, neighbour_totals(_merge_equal(prints), radius)).drop("witness")

@@ -1,13 +1,19 @@
 """Counting neighbours at a radius too wide for equal keys, with DataFrame functions only.
 
 The tables are probed as in Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index
-hashing", 2012. Two fingerprints within r bits differ in at most one bit of one of r / 2 + 1 blocks, so a
-bucket meets only itself and the buckets whose key is one bit away. No pair is missed, and none becomes a row.
+hashing", 2012. Two fingerprints within r bits differ in at most r / m bits of one of m blocks, so an entry meets
+only those whose key is that close. No pair is missed. More entries get fewer and longer blocks, which rule out
+more pairs: at a radius of 16, nine blocks leave 47% of the unrelated pairs to compare, and four leave 7%.
+
+A long key has too many neighbours to send its entries to each. So only its first bits choose the list in which
+an entry is shuffled, and the others choose its cell in that list, which is looked up where two lists meet.
 """
 
 import math
 import operator
+from collections.abc import Iterable
 from functools import reduce
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +29,13 @@ FIELDS = ("fingerprint", "witness", "documents", "first_id")
 OWN_LIST = ["table", "key", "list"]
 OTHER_LIST = ["table", "other_key", "other_list"]
 
+# At a radius of 16, three blocks would need fifteen times as many probes, into cells too empty to fill a strip.
+FEWEST_BLOCKS = 4
+LIST_BITS = 4
+
+# Lists grow beyond `LIST_SIZE` only as far as evenly spread entries fill them, so a large family is still cut up.
 LIST_SIZE = 1 << 15
+LONGEST_LIST = 1 << 18
 PAIRS_PER_TASK = 1 << 28
 
 # So many entries meet a candidate in one compiled expression. Many more outgrow what the JVM compiles.
@@ -31,65 +43,81 @@ STRIP = 16
 
 
 class BlockTable(NamedTuple):
-    """The bits that key a table, and in how many of them, 0 or 1, a pair that it finds may differ."""
+    """The consecutive bits that key a table, and in how many of them a pair that it finds may differ."""
 
     bits: list[int]
     slack: int
 
     @property
-    def mask(self) -> str:
-        """The key's bits, as an SQL literal."""
-        return _long(sum(1 << bit for bit in self.bits))
+    def list_bits(self) -> list[int]:
+        """The bits that choose an entry's list: all of them if a key has few neighbours."""
+        return self.bits if self.slack <= 1 else self.bits[:LIST_BITS]
+
+    @property
+    def cells(self) -> int:
+        """Into how many cells the other bits divide a list."""
+        return 1 << (len(self.bits) - len(self.list_bits))
+
+    @property
+    def seat(self) -> Column:
+        """A struct of the `key` of a fingerprint's list, and its `cell` there."""
+        cell = f"int(shiftright(fingerprint, {self.list_bits[-1] + 1}) & {self.cells - 1})"
+        return F.expr(f"struct(fingerprint & {_mask(self.list_bits)} AS key, {cell} AS cell)")
 
     @property
     def flips(self) -> Column:
-        """Every difference between the keys of two buckets that meet."""
-        return F.array(*(F.expr(_long(flip)) for flip in [0, *(1 << bit for bit in self.bits if self.slack)]))
+        """Every difference between the keys of two lists that meet."""
+        flipped = (bits for count in range(self.slack + 1) for bits in combinations(self.list_bits, count))
+        return F.expr(f"array({', '.join(map(_mask, flipped))})")
 
 
-def neighbour_totals(distinct: DataFrame, radius: int, list_size: int = LIST_SIZE) -> DataFrame:
+def neighbour_totals(distinct: DataFrame, radius: int, list_size: int | None = None) -> DataFrame:
     """Per `fingerprint` and `witness`: the sum of `documents` and the least `first_id` over it and its neighbours.
 
     Neighbours have fingerprints within the radius, and their two distances add up to twice that at most.
-    `list_size` changes no result.
+    `list_size` changes no result, and by default follows the number of entries.
     """
     if not 0 <= radius < BITS:
         raise SettingError(f"the radius must lie between 0 and {BITS - 1}, not {radius}")
-    tables = _block_tables(radius)
+    entries = distinct.count()
+    tables = _block_tables(radius, entries)
+    if list_size is None:
+        list_size = min(LIST_SIZE + (entries >> LIST_BITS), LONGEST_LIST)
     met = _strips_with_candidates(_tiles(distinct, tables, list_size))
 
-    close, documents, first_ids = [], [], []
+    sums, documents, first_ids = [], [], []
     for place in range(STRIP):
         differing = f"(fingerprint ^ fingerprint_{place})"
         distance, witnessed = f"bit_count({differing})", f"bit_count(witness ^ get(strip_witness, {place}))"
-        close.append(f"{distance} <= {radius} AND {distance} + {witnessed} <= {2 * radius}")
-        finds = (f"WHEN bit_count({differing} & {each.mask}) <= {each.slack} THEN {n}" for n, each in enumerate(tables))
+        sums.append(f"{distance} + {witnessed}")
+        close = f"{distance} <= {radius} AND {sums[-1]} <= {2 * radius}"
+        meets = (f"bit_count({differing} & {_mask(table.bits)}) <= {table.slack}" for table in tables)
+        finds = (f"WHEN {condition} THEN {number}" for number, condition in enumerate(meets))
         # A pair that meets in several tables counts in the first of them.
-        counts = f"{close[-1]} AND CASE {' '.join(finds)} ELSE -1 END = `table`"
+        counts = f"{close} AND CASE {' '.join(finds)} ELSE -1 END = `table`"
         documents.append(F.expr(f"if({counts}, get(strip_documents, {place}), 0L)"))
         first_ids.append(F.expr(f"if({counts}, get(strip_first_id, {place}), NULL)"))
-    around = met.where(" OR ".join(close)).groupBy("fingerprint", "witness")
+    # This looser test is short enough for the JVM to compile into the inner loop. The counts are exact without it.
+    likely = met.where(f"({_any_within(radius)}) AND least({', '.join(sums)}) <= {2 * radius}")
+    around = likely.groupBy("fingerprint", "witness")
     total, least = F.sum(reduce(operator.add, documents)), F.min(F.least(*first_ids))
     return around.agg(total.alias("documents"), least.alias("first_id"))
 
 
-def _block_tables(radius: int) -> list[BlockTable]:
-    """Tables that a pair can all escape only by differing in radius + 1 bits."""
-    blocks = radius // 2 + 1
+def _block_tables(radius: int, entries: int = 0) -> list[BlockTable]:
+    """Tables that a pair can all escape only by differing in radius + 1 bits, with about as many keys as `entries`."""
+    blocks = min(max(round(BITS / math.log2(max(entries, 2))), FEWEST_BLOCKS), radius // 2 + 1)
     keys = ([bit for bit in range(BITS) if bit * blocks // BITS == block] for block in range(blocks))
-    return [BlockTable(bits, slack=int(2 * block < radius)) for block, bits in enumerate(keys)]
+    return [BlockTable(bits, slack=(radius - block) // blocks) for block, bits in enumerate(keys)]
 
 
 def _tiles(distinct: DataFrame, tables: list[BlockTable], list_size: int) -> DataFrame:
-    """Each two lists that meet in a `table`, as `ones` and `others`, once each way round."""
-    keys = F.array(*(F.expr(f"fingerprint & {table.mask}") for table in tables))
-    keyed = distinct.select(F.struct(*FIELDS).alias("entry"), F.posexplode(keys).alias("table", "key"))
+    """Each two lists that meet in a `table`, as `ones` and `others`, once each way round, with their `cell_flips`."""
+    seats = F.posexplode(F.array(*(table.seat for table in tables))).alias("table", "seat")
+    keyed = distinct.select(*FIELDS, seats).select("table", "seat.key", F.struct("seat.cell", *FIELDS).alias("entry"))
     buckets = checkpoint(keyed.groupBy("table", "key").count().withColumn("lists", F.ceil(F.col("count") / list_size)))
     members = Lookup.of(buckets.where("lists > 1"), ["table", "key"]).join(keyed, "left")
-    members = members.withColumn("list", F.zeroifnull(F.pmod(F.xxhash64("entry"), "lists")))
-    lists = members.groupBy(*OWN_LIST).agg(F.collect_list("entry").alias("entries"))
-    by_field = F.struct(*(F.col("entries")[name].alias(name) for name in FIELDS))
-    lists = checkpoint(lists.select(*OWN_LIST, by_field.alias("ones")))
+    lists = checkpoint(_lists(members.withColumn("list", F.zeroifnull(F.pmod(F.xxhash64("entry"), "lists"))), tables))
 
     meetings = checkpoint(_meetings(buckets, tables))
     pairs, list_count = meetings.agg(F.zeroifnull(F.sum("pairs")), F.count_distinct(*OTHER_LIST)).first()
@@ -99,33 +127,70 @@ def _tiles(distinct: DataFrame, tables: list[BlockTable], list_size: int) -> Dat
     same_list = (F.col("key") == F.col("other_key")) & (F.col("list") == F.col("other_list"))
     forth, back = F.struct("ones", "others"), F.struct(F.col("others").alias("ones"), F.col("ones").alias("others"))
     ways = F.when(same_list, F.array(forth)).otherwise(F.array(forth, back))
-    return ones.join(others.hint("merge"), OTHER_LIST).select("table", F.inline(ways))
+    return ones.join(others.hint("merge"), OTHER_LIST).select("table", "cell_flips", F.inline(ways))
+
+
+def _lists(members: DataFrame, tables: list[BlockTable]) -> DataFrame:
+    """Each list as `ones`: an array per field in the order of the cells, and the `bounds` between the cells."""
+    lists = members.groupBy(*OWN_LIST).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    cells = F.col("entries.cell")
+    opened = F.zip_with(F.array_append(cells, _cells(tables)), F.array_prepend(cells, -1), lambda own, last: own - last)
+    bounds = F.flatten(F.transform(opened, lambda count, place: F.array_repeat(place, count)))
+    by_field = (F.col("entries")[name].alias(name) for name in FIELDS)
+    return lists.select(*OWN_LIST, F.struct(*by_field, bounds.alias("bounds")).alias("ones"))
 
 
 def _meetings(buckets: DataFrame, tables: list[BlockTable]) -> DataFrame:
-    """The names of each two lists that meet, and about how many `pairs` they make."""
+    """The names of each two lists that meet, the `cell_flips` between cells that do, and about how many `pairs`."""
     numbers = F.explode(F.sequence(F.lit(0), F.col("lists") - 1)).alias("list")
     names = buckets.select("table", "key", numbers, (F.col("count") / F.col("lists")).alias("size"))
     probes = names.withColumn("flip", F.explode(F.array(*(table.flips for table in tables))[F.col("table")]))
     probes = probes.withColumn("other_key", F.col("key").bitwiseXOR(F.col("flip")))
     met = probes.join(names.toDF(*OTHER_LIST, "other_size"), ["table", "other_key"])
-    once = met.where("key < other_key OR key = other_key AND list <= other_list")
-    return once.select(*OWN_LIST, "other_key", "other_list", (F.col("size") * F.col("other_size")).alias("pairs"))
+    # A coin that both lists share decides which visits the other, so that each gets about as many visitors.
+    heads = "xxhash64(key & other_key, flip, list + other_list) < 0"
+    once = met.where(f"flip = 0 AND list = other_list OR if(flip = 0, list < other_list, key < other_key) = ({heads})")
+
+    slack = F.lit([table.slack for table in tables])[F.col("table")] - F.bit_count("flip")
+    cell_flips = F.filter(F.sequence(F.lit(0), _cells(tables) - 1), lambda flip: F.bit_count(flip) <= slack)
+    pairs = F.col("size") * F.col("other_size") * F.size("cell_flips") / _cells(tables)
+    once = once.withColumn("cell_flips", cell_flips)
+    return once.select(*OWN_LIST, "other_key", "other_list", "cell_flips", pairs.alias("pairs"))
 
 
 def _strips_with_candidates(tiles: DataFrame) -> DataFrame:
-    """Each `fingerprint` and `witness` of `others` beside each strip of `ones`, which has an array per field.
+    """Each strip of a cell of `ones`, beside each `fingerprint` and `witness` in the cells of `others` that it meets.
 
-    The strip's fingerprints are also numbered columns, so that the inner loop runs over plain numbers.
+    A strip has an array of `filled` values per field. Its fingerprints are also numbered columns, so that the
+    inner loop runs over plain numbers.
     """
-    strips = tiles.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("ones.fingerprint"), F.lit(STRIP))))
-    fields = (F.slice(f"ones.{name}", F.col("start"), STRIP).alias(f"strip_{name}") for name in FIELDS)
+    cells = tiles.withColumn("cell", F.explode(F.sequence(F.lit(0), F.size("ones.bounds") - 2)))
+    cells = cells.selectExpr("*", "ones.bounds[cell] AS low", "ones.bounds[cell + 1] AS high").where("low < high")
+    strips = cells.withColumn("start", F.explode(F.sequence("low", F.col("high") - 1, F.lit(STRIP))))
+    strips = strips.withColumn("filled", F.least(F.col("high") - F.col("start"), F.lit(STRIP)))
+    fields = (F.slice(f"ones.{name}", F.col("start") + 1, F.col("filled")).alias(f"strip_{name}") for name in FIELDS)
     candidates = (F.col("others.fingerprint").alias("fingerprints"), F.col("others.witness").alias("witnesses"))
     probes = {f"fingerprint_{place}": F.zeroifnull(F.get("strip_fingerprint", place)) for place in range(STRIP)}
-    met = strips.select("table", *candidates, *fields).withColumns(probes)
-    met = met.select("*", F.posexplode("fingerprints").alias("place", "fingerprint"))
-    return met.withColumn("witness", F.col("witnesses")[F.col("place")])
+    strips = strips.select("table", "cell", "cell_flips", "filled", "others.bounds", *candidates, *fields)
+
+    met = strips.withColumns(probes).withColumn("flip", F.explode("cell_flips"))
+    low, high = (F.zeroifnull(F.get("bounds", F.expr(place))) for place in ("cell ^ flip", "(cell ^ flip) + 1"))
+    met = met.withColumns({"low": low, "high": high}).where("low < high")
+    met = met.selectExpr("*", "posexplode(slice(fingerprints, low + 1, high - low)) AS (place, fingerprint)")
+    return met.selectExpr("*", "get(witnesses, low + place) AS witness")
+
+
+def _any_within(radius: int, start: int = 0) -> str:
+    """Whether `fingerprint` may be close to one of the strip's from `start` on. Unfilled quarters are skipped."""
+    end = start + STRIP // 4
+    distances = ", ".join(f"bit_count(fingerprint ^ fingerprint_{place})" for place in range(start, end))
+    within = f"least({distances}) <= {radius}"
+    return within if end == STRIP else f"{within} OR filled > {end} AND ({_any_within(radius, end)})"
+
+
+def _cells(tables: list[BlockTable]) -> Column:
+    return F.lit([table.cells for table in tables])[F.col("table")]
 
 
-def _long(bits: int) -> str:
-    return f"({int.from_bytes(bits.to_bytes(8), signed=True)}L)"
+def _mask(bits: Iterable[int]) -> str:
+    return f"({int.from_bytes(sum(1 << bit for bit in bits).to_bytes(8), signed=True)}L)"
